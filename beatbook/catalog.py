@@ -1,4 +1,4 @@
-"""Every job that runs on a data folder, by the name that the command line knows it under."""
+"""The jobs, by the names that the command line knows them under."""
 
 from beatbook.plans.estimates.sampling import sampled_domestic_share
 from beatbook.plans.estimates.sketches import (
@@ -56,24 +56,10 @@ from beatbook.plans.trends.breakdowns import (
     type_trend_by_year,
 )
 from beatbook.plans.trends.districts import district_daily_trend, weekday_hour_profile
-from beatbook.streaming.apps import (
-    feed_to_live_snapshots,
-    stream_domestic_and_types_app,
-    stream_years_and_blocks_app,
-)
-from beatbook.streaming.block_lists import stream_approx_top_blocks, stream_weekly_top_blocks
-from beatbook.streaming.block_watch import stream_block_bursts, stream_block_record_alerts
-from beatbook.streaming.boards import (
-    stream_domestic_counts,
-    stream_domestic_pct,
-    stream_top_blocks,
-    stream_top_types,
-    stream_year_counts,
-)
-from beatbook.streaming.landing import stream_archive_payloads, stream_upsert_incidents
-from beatbook.streaming.per_incident import stream_current_type_counts, stream_domestic_by_type
-from beatbook.streaming.totals import stream_reporting_delay, stream_serious_by_district
+from beatbook.sources.tables import read_incidents, read_offense_codes
+from beatbook.streaming import apps, block_lists, block_watch, boards, landing, per_incident, totals
 
+# Jobs that run once over the tables of a data folder.
 JOBS = {
     job.__name__: job
     for job in (
@@ -133,23 +119,43 @@ JOBS = {
         next_year_block_forecast,
         block_mix_clusters,
         incident_location_centers,
-        stream_domestic_and_types_app,
-        stream_years_and_blocks_app,
-        stream_domestic_counts,
-        stream_domestic_pct,
-        stream_top_types,
-        stream_year_counts,
-        stream_top_blocks,
-        feed_to_live_snapshots,
-        stream_archive_payloads,
-        stream_upsert_incidents,
-        stream_current_type_counts,
-        stream_domestic_by_type,
-        stream_weekly_top_blocks,
-        stream_block_bursts,
-        stream_reporting_delay,
-        stream_serious_by_district,
-        stream_block_record_alerts,
-        stream_approx_top_blocks,
+        apps.stream_domestic_and_types_app,
+        apps.stream_years_and_blocks_app,
+        boards.stream_domestic_counts,
+        boards.stream_domestic_pct,
+        boards.stream_top_types,
+        boards.stream_year_counts,
+        boards.stream_top_blocks,
+        apps.feed_to_live_snapshots,
+        landing.stream_archive_payloads,
+        landing.stream_upsert_incidents,
+        per_incident.stream_current_type_counts,
+        per_incident.stream_domestic_by_type,
+        block_lists.stream_weekly_top_blocks,
+        block_watch.stream_block_bursts,
+        totals.stream_reporting_delay,
+        totals.stream_serious_by_district,
+        block_watch.stream_block_record_alerts,
+        block_lists.stream_approx_top_blocks,
     )
 }
+
+# Jobs that follow a source, each with the readers of the stored tables that it also needs.
+LIVE_JOBS = {
+    "domestic_counts": (boards.DomesticBoard,),
+    "domestic_pct": (boards.DomesticPercentage,),
+    "top_types": (boards.TypeBoard,),
+    "year_counts": (boards.YearBoard,),
+    "top_blocks": (boards.BlockBoard,),
+    "block_counts": (totals.BlockCounts,),
+    "reporting_delay": (totals.ReportingDelay,),
+    "serious_by_district": (totals.SeriousByDistrict, read_offense_codes),
+    "archive_payloads": (landing.PayloadArchive,),
+    "upsert_incidents": (landing.LiveIncidents, read_incidents),
+    "current_type_counts": (per_incident.CurrentTypeCounts,),
+    "domestic_by_type": (per_incident.DomesticByType,),
+    "weekly_top_blocks": (block_lists.WeeklyTopBlocks,),
+    "approx_top_blocks": (block_lists.ApproxTopBlocks,),
+    "block_bursts": (block_watch.BlockBursts,),
+    "block_record_alerts": (block_watch.BlockRecordAlerts, read_incidents),
+}

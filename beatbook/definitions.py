@@ -25,6 +25,9 @@ def has_definition(name: str) -> bool:
 def definition(name: str, source: str | None = None) -> str:
     """The complete SQL for a result."""
     text = _files()[name].read_text(encoding="utf-8")
-    if source:
-        text = text.replace("${source}", source)
-    return _INCLUDE.sub(lambda match: f"\n{definition(*match.groups())}", text)
+    return expand(text.replace("${source}", source) if source else text)
+
+
+def expand(sql: str) -> str:
+    """Any SQL with the files that it names filled in."""
+    return _INCLUDE.sub(lambda match: f"\n{definition(*match.groups())}", sql)

@@ -1,33 +1,32 @@
 """Quote-aware reading of one CSV line.
 
 A field that starts with ``"`` runs to its closing quote or else to the end of the line, and ``""``
-inside it is one quote. Backslashes are ordinary and nothing is trimmed. Spark's ``from_csv`` is no
-faster and misreads some cut-off lines, such as one that ends on an opening quote.
+inside it is one quote; text between the closing quote and the next comma is ignored. Backslashes
+are ordinary and nothing is trimmed. Spark's ``from_csv`` is no faster and misreads some cut-off
+lines, such as one that ends on an opening quote.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_BODY = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_BODY})?+[^,]*+)'
+_FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+|[^,]*+)'
 
 
-def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Most lines have none and are simply split."""
+def split_fields(line: Column, count: int) -> Column:
+    """An array that starts with the line's first ``count`` fields, for :func:`field_text`.
+
+    A quoted field keeps its opening quote as a mark. Most lines have none and are simply split.
+    """
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", count + 1))
 
 
 def field_text(fields: Column, position: int) -> Column:
     """One of :func:`split_fields` without its quoting; null if it is empty or missing."""
     field = F.get(fields, position)
-    body = F.regexp_replace(field, rf'^"({_QUOTED_BODY})"?', "$1")
-    return (
-        F.when(field.isin("", '"', '""'), None)
-        .when(field.startswith('"'), F.replace(body, F.lit('""'), F.lit('"')))
-        .otherwise(field)
-    )
+    unquoted = F.replace(F.substr(field, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '"'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def is_blank(text: Column) -> Column:

@@ -26,7 +26,8 @@ def unwrap(column: str) -> Column:
 
 def is_header_message() -> Column:
     """Whether a message is a CSV header that was published by mistake."""
-    return unwrap("msg_key").eqNullSafe(HEADER_MARK)
+    is_header = F.col("msg_key").contains(HEADER_MARK) & (unwrap("msg_key") == HEADER_MARK)
+    return is_header.eqNullSafe(True)
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
@@ -38,7 +39,7 @@ def object_fields(text: Column, names: Sequence[str]) -> Column:
     members = ", ".join(f"{name}: string" for name in names)
     outer = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
     parsed = F.from_json(
-        F.when(text.rlike(r"^\s*+\{"), outer),
+        F.when(~text.startswith("["), outer),
         f"body struct<{members}>, closed boolean, {_DAMAGE} string",
         _OBJECT_OPTIONS,
     )

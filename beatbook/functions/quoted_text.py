@@ -26,11 +26,12 @@ def quote_text(text: Column) -> Column:
 def list_items(text: Column) -> Column:
     """The items of a complete list like ``['a', "b's"]``, unescaped; null for any other text.
 
-    Spark's JSON reader does the work. Only a list with an escape that JSON lacks is rewritten
-    first.
+    Spark's JSON reader does the work. A list with an escape that JSON lacks is rewritten first.
     """
-    readable = F.when(text.rlike(_list_shape(_JSON_ESCAPE)), text).when(
-        text.rlike(_list_shape(r"\\(?s:.)")), _with_json_escapes(text)
+    readable = (
+        F.when(text.startswith("{"), None)
+        .when(text.rlike(_list_shape(_JSON_ESCAPE)), text)
+        .when(text.rlike(_list_shape(r"\\(?s:.)")), _with_json_escapes(text))
     )
     return F.from_json(readable, "array<string>", _LIST_OPTIONS)
 

@@ -41,7 +41,8 @@ def parse_records(
 
     Empty, missing and invalid fields are null and further ones are ignored; no record is dropped.
     """
-    split = record_lines(lines).select(*keep, split_fields(F.col("line")).alias("fields"))
+    needed = max(FIELD_POSITION[name] for name in fields) + 1
+    split = record_lines(lines).select(*keep, split_fields(F.col("line"), needed).alias("fields"))
     texts = split.select(
         *keep, *(field_text(F.col("fields"), FIELD_POSITION[name]).alias(name) for name in fields)
     )

@@ -10,21 +10,26 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatbook.functions.arithmetic import floor_div
 from beatbook.workspace import materialize
 
 SLICE = "_slice"
+SLICE_ROWS = 2**16
 
 
 def range_slices(
-    rows: DataFrame, order: Sequence[Column | str], count: int | None = None
+    rows: DataFrame, order: Sequence[Column | str], size: int = SLICE_ROWS
 ) -> DataFrame:
-    """Number slices of about equal size along ``order``, however its values are distributed.
+    """Cut rows into slices of at most ``size`` along any order, however skewed its values are."""
+    return number_slices(rows.orderBy(*order), F.monotonically_increasing_id(), size)
 
-    The result is stored, because Spark draws the boundaries anew on every evaluation. Without a
-    ``count`` the session's shuffle settings decide how many slices there are.
+
+def number_slices(rows: DataFrame, number: Column, size: int = SLICE_ROWS) -> DataFrame:
+    """Cut rows into slices of at most ``size`` along a whole number that is unique in its group.
+
+    The result is stored, since the scan reads it twice and must find the same slices both times.
     """
-    spread = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
-    return materialize(spread.withColumn(SLICE, F.spark_partition_id()))
+    return materialize(rows.withColumn(SLICE, number).withColumn(SLICE, floor_div(F.col(SLICE), size)))
 
 
 def with_preceding(
@@ -37,15 +42,15 @@ def with_preceding(
 ) -> DataFrame:
     """Add to each row the named sums and maxima over the rows before it in its group.
 
-    For a group's first row the sums are 0 and the maxima null. The input needs the column
-    ``SLICE``, which must never fall along ``order`` within a group; it can come from
-    :func:`range_slices` or from the data, as a calendar day does. Group columns must not be null.
+    For a group's first row the sums are 0 and the maxima null. The input comes from
+    :func:`range_slices` or :func:`number_slices`, cut along the same order. Group columns must not
+    be null.
     """
     sums, maxima = sums or {}, maxima or {}
     measures = {name: (F.sum, value) for name, value in sums.items()}
     measures |= {name: (F.max, value) for name, value in maxima.items()}
     carried = {name: f"_carried_{name}" for name in measures}
-    slice_key = [*group, SLICE]
+    slice_key = [SLICE, *group]
     before = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*before)
     earlier_rows = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(*before)

@@ -33,7 +33,8 @@ def find_heavy_blocks(incidents: DataFrame, share: float = 0.002) -> DataFrame:
         F.call_function("approx_top_k_accumulate", F.col("block"), tracked).alias("sketch"),
         F.count("*").alias("rows"),
     )
-    merged = sketches.agg(
+    # Spark cannot combine zero sketches, which an aggregate without a key would ask of it.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         *sums("rows"),
     )

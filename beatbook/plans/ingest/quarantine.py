@@ -5,12 +5,10 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import field_text, split_fields
 from beatbook.operators.records import record_lines, typed_field
-from beatbook.schema import FIELD_POSITION, LINE_SCHEMA
+from beatbook.schema import FIELD_POSITION, LINE_SCHEMA, REQUIRED_FIELDS
 from beatbook.sources.tables import read_export
 from beatbook.workspace import output_folder
 
-# The reports read nothing past the tenth field.
-REQUIRED_FIELDS = 10
 # Fields that may be empty, but must be valid if they are not.
 _OPTIONAL_CHECKS = {"occurred_at": "bad_date", "arrest": "bad_arrest", "domestic": "bad_domestic"}
 
@@ -20,7 +18,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     fields = F.col("fields")
     texts = (
         record_lines(lines)
-        .withColumn("fields", split_fields(F.col("line")))
+        .withColumn("fields", split_fields(F.col("line"), REQUIRED_FIELDS))
         .withColumns(
             {name: field_text(fields, FIELD_POSITION[name]) for name in ("id", *_OPTIONAL_CHECKS)}
         )

@@ -8,12 +8,10 @@ from beatbook.functions.values import cast_flag
 from beatbook.operators.counting import count_by_key
 from beatbook.operators.filters import where_known
 from beatbook.operators.messages import UNREADABLE, decode_payloads, on_topics, unwrap_messages
-from beatbook.operators.running import SLICE, with_preceding
+from beatbook.operators.running import number_slices, with_preceding
 from beatbook.schema import DATE_TOPIC, FLAG_TOPIC, RECORD_TOPIC, SEND_ORDER, TOPICS, TYPE_TOPIC
 from beatbook.sources.tables import read_messages
 
-# A partition is scanned in slices of 2 ** 16 offsets, so that a busy one is shared by many tasks.
-_SLICE_BITS = 16
 _MESSAGE_COUNTS = {
     "block_messages": RECORD_TOPIC,
     "flag_messages": FLAG_TOPIC,
@@ -23,33 +21,28 @@ _MESSAGE_COUNTS = {
 
 
 def audit_delivery(messages: DataFrame) -> DataFrame:
-    """Per topic partition: redeliveries, missing offsets, their runs, and clocks that ran back."""
+    """Per topic partition: redeliveries, missing offsets, their runs, and clocks that ran back.
+
+    A partition is scanned in slices of offsets, so a busy one is shared by many tasks.
+    """
     partition = ["topic", "topic_partition"]
     offset, sent_at = F.col("msg_offset"), F.col("sent_at")
-    positions = messages.select(*partition, offset, sent_at).distinct()
     scanned = with_preceding(
-        positions.withColumn(SLICE, F.shiftright(offset, _SLICE_BITS)),
+        number_slices(count_by_key(messages, *partition, offset, sent_at), offset),
         partition,
         [offset],
         maxima={"offset_before": offset, "latest_before": sent_at},
     )
-    findings = scanned.groupBy(*partition).agg(
+    skipped = offset - F.col("offset_before") - 1
+    return scanned.groupBy(*partition).agg(
         F.count("*").alias("messages"),
+        F.sum(F.col("total") - 1).alias("redelivered"),
         F.min(offset).alias("first_offset"),
         F.max(offset).alias("last_offset"),
-        F.count_if(offset > F.col("offset_before") + 1).alias("gaps"),
+        F.zeroifnull(F.sum(skipped)).alias("missing"),
+        F.count_if(skipped > 0).alias("gaps"),
         F.count_if(sent_at < F.col("latest_before")).alias("out_of_order"),
     )
-    return findings.join(count_by_key(messages, *partition), partition).select(
-        *partition,
-        "messages",
-        (F.col("total") - F.col("messages")).alias("redelivered"),
-        "first_offset",
-        "last_offset",
-        (F.col("last_offset") - F.col("first_offset") - F.col("messages") + 1).alias("missing"),
-        "gaps",
-        "out_of_order",
-    )
 
 
 def reconcile_topics(messages: DataFrame) -> DataFrame:

@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div, rounded_ratio
 from beatbook.functions.times import second_number, time_of_second
-from beatbook.functions.values import cast_flag
+from beatbook.functions.values import cast_flag, not_false
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import on_topics, payload_records, unwrap_messages
-from beatbook.operators.running import SLICE, with_preceding
+from beatbook.operators.running import number_slices, with_preceding
 from beatbook.operators.versions import current_rows
 from beatbook.schema import FLAG_TOPIC, RECORD_TOPIC
 from beatbook.sources.tables import read_incidents, read_messages
 
-_TICKS_PER_SLICE = 2**16
-
 
 def replay_domestic_pct(messages: DataFrame, tick_seconds: int = 4) -> DataFrame:
     """The running flag counts and percentage at the end of every tick in which a flag was sent."""
@@ -29,7 +27,7 @@ def replay_domestic_pct(messages: DataFrame, tick_seconds: int = 4) -> DataFrame
         .agg(F.count_if(flag).alias("trues"), F.count_if(~flag).alias("falses"))
     )
     running = with_preceding(
-        ticks.withColumn(SLICE, floor_div(tick, _TICKS_PER_SLICE)),
+        number_slices(ticks, tick),
         [],
         [tick],
         sums={"trues_before": F.col("trues"), "falses_before": F.col("falses")},
@@ -46,21 +44,18 @@ def replay_domestic_pct(messages: DataFrame, tick_seconds: int = 4) -> DataFrame
 
 def combine_block_counts(incidents: DataFrame, messages: DataFrame) -> DataFrame:
     """Per block, the qualifying incidents of the history and those known only from the topic."""
-    stored = qualifying(current_rows(incidents)).select("block", F.lit(True).alias("stored"))
+    stored = current_rows(incidents).select("id", "block", not_false("arrest").alias("qualifies"))
     sent = payload_records(on_topics(messages, RECORD_TOPIC), ["id", "block", "arrest"])
-    live = (
-        where_known(qualifying(sent), "id")
-        .select("id", "block")
-        .distinct()
-        .join(incidents.select("id").distinct(), "id", "left_anti")
-        .select("block", F.lit(False).alias("stored"))
-    )
+    live = where_known(qualifying(sent), "id").select("id", F.col("block").alias("live_block"))
+    # Both sides are free of copies before they meet, and the history is shuffled only once.
+    is_new = F.isnull("qualifies")
     return (
-        stored.unionByName(live)
-        .groupBy("block")
+        stored.join(live.distinct(), "id", "full")
+        .where(is_new | F.col("qualifies"))
+        .groupBy(F.when(is_new, F.col("live_block")).otherwise(F.col("block")).alias("block"))
         .agg(
-            F.count_if("stored").alias("history_total"),
-            F.count_if(~F.col("stored")).alias("live_total"),
+            F.count_if(~is_new).alias("history_total"),
+            F.count_if(is_new).alias("live_total"),
             F.count("*").alias("total"),
         )
     )

@@ -1,68 +1,87 @@
-"""How likely an incident is to end in arrest: a logistic regression on what was reported."""
+"""How likely an incident is to end in arrest.
 
-from collections.abc import Callable
+The model adds up effects on the log odds: one for the incident's type, one for its setting, and so
+on. It is learned in a few stages, each one aggregate over what the earlier stages left unexplained.
+An effect is shrunk by how little its term varies beyond chance (empirical Bayes), so a term without
+signal drops out by itself. The saved model is a readable table of ``term``, ``level``, ``effect``.
+"""
+
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.times import new_year
-from beatbook.operators.counting import count_by_key
+from beatbook.operators.counting import sums
 from beatbook.operators.filters import where_known
 from beatbook.operators.versions import current_rows
+from beatbook.sources.folders import Folders
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import materialize, output_folder
 
-# The effects that the model learns, each with how large it is expected to be. A term is counted
-# that many times in the features, so the common penalty holds a large effect back less.
-_TERMS = {
-    ("kind",): 8,
-    ("setting",): 3,
-    ("domestic",): 3,
-    ("time_of_day",): 2,
-    ("era",): 2,
-    ("district",): 1,
-    ("kind", "setting"): 1,
-    ("kind", "domestic"): 1,
-}
-# The expected size, in log odds, of the effect of a term that is counted once.
-_UNIT_EFFECT = 0.15
-_FEATURE_SLOTS = 2**15
+# Terms of one stage are learned side by side, so terms that overlap stand in different stages.
+_STAGES = (
+    ("overall",),
+    ("kind",),
+    ("setting", "time_of_day", "era", "district"),
+    ("kind+setting", "domestic", "iucr"),
+)
+_REPORTED = ("occurred_at", "primary_type", "iucr", "location_description", "district", "domestic")
 _ERA_YEARS = 3
-
-
-def train_arrest_model(labelled: DataFrame, score_from: int) -> PipelineModel:
-    """Learn from incidents with a known arrest. Equal inputs are fitted as one weighted row."""
-    inputs = _inputs(score_from)
-    cells = count_by_key(labelled.withColumns(inputs), *inputs, "arrest").select(
-        _terms().alias("terms"), F.col("arrest").cast("double").alias("label"), "total"
-    )
-    # One featureless example of each outcome keeps the fit defined when the data lack one.
-    neutral = labelled.sparkSession.range(2, numPartitions=1).select(
-        F.array().cast("array<string>"), F.col("id").cast("double"), F.lit(1)
-    )
-    examples = materialize(cells.union(neutral).hint("rebalance"))
-    weight = examples.agg(F.sum("total")).first()[0]
-    regression = LogisticRegression(
-        weightCol="total",
-        probabilityCol="probabilities",
-        regParam=1 / (weight * _UNIT_EFFECT**2),
-        standardization=False,
-        maxIter=100,
-        tol=1e-5,
-    )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_FEATURE_SLOTS)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
-
-
-def score_arrests(model: PipelineModel, incidents: DataFrame, score_from: int) -> DataFrame:
-    """The incidents with their ``probability`` of arrest. Unseen values simply have no effect."""
-    described = incidents.withColumns(_inputs(score_from)).withColumn("terms", _terms())
-    probability = vector_to_array(F.col("probabilities"))[1].alias("probability")
-    return model.transform(described).select(*incidents.columns, probability)
+# Limits the variance of a term's effects where a type is nearly always or never an arrest.
+_MAX_VARIANCE = 9.0
+
+
+class ArrestModel:
+    """A model in a folder, for the incidents from the year ``score_from`` on."""
+
+    def __init__(self, spark: SparkSession, path: str, score_from: int):
+        self._spark = spark
+        self._path = path
+        # Arrest rates drift. Eras count back from the scored years, which join the latest era.
+        years_back = F.greatest(score_from - 1 - F.year("occurred_at"), F.lit(0))
+        self._inputs = {
+            "overall": F.lit("all"),
+            "kind": F.upper(F.trim("primary_type")),
+            "iucr": F.col("iucr"),
+            "setting": F.upper(F.trim("location_description")),
+            "district": F.col("district"),
+            "domestic": F.col("domestic"),
+            "time_of_day": F.floor(F.hour("occurred_at") / 6),
+            "era": F.floor(years_back / _ERA_YEARS),
+        }
+
+    def train(self, labelled: DataFrame) -> None:
+        """Learn from incidents with a known arrest and save the effects; the folder must be new."""
+        Folders(self._spark).require_absent(self._path)
+        cells = materialize(
+            labelled.withColumns(self._inputs)
+            .groupBy(*self._inputs)
+            .agg(F.count("*").alias("rows"), F.count_if("arrest").alias("arrests"))
+        )
+        for stage, terms in enumerate(_STAGES):
+            effects = _learn_effects(self._with_probability(cells, stage), terms)
+            effects.write.parquet(self._stage_path(stage))
+
+    def score(self, incidents: DataFrame) -> DataFrame:
+        """Add the ``probability`` by the saved effects. A value never seen has no effect."""
+        scored = self._with_probability(incidents.withColumns(self._inputs), len(_STAGES))
+        return scored.select(*incidents.columns, "probability")
+
+    def _with_probability(self, rows: DataFrame, stages: int) -> DataFrame:
+        log_odds = F.lit(0.0)
+        reader = self._spark.read.schema("term string, level string, effect double")
+        for stage, terms in enumerate(_STAGES[:stages]):
+            saved = reader.parquet(self._stage_path(stage))
+            for term in terms:
+                level, effect = f"level of {term}", f"effect of {term}"
+                effects = saved.where(F.col("term") == term).drop("term").toDF(level, effect)
+                rows = rows.join(effects, _level(term) == F.col(level), "left")
+                log_odds += F.zeroifnull(effect)
+        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+
+    def _stage_path(self, stage: int) -> str:
+        return f"{self._path}/stage={stage}"
 
 
 def compare_with_type_rates(scored: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -70,10 +89,11 @@ def compare_with_type_rates(scored: DataFrame, labelled: DataFrame) -> DataFrame
     outcome = F.col("arrest").cast("double")
     rates = labelled.groupBy("primary_type").agg(F.avg(outcome).alias("rate"))
     rate = F.coalesce("rate", labelled.agg(F.avg(outcome)).scalar())
+    model_error = F.sum((outcome - F.col("probability")) ** 2)
     return (
         where_known(scored, "arrest")
         .groupBy("primary_type", "arrest")
-        .agg(F.count("*").alias("rows"), F.sum((outcome - F.col("probability")) ** 2).alias("model"))
+        .agg(F.count("*").alias("rows"), model_error.alias("model"))
         .join(rates, "primary_type", "left")
         .withColumn("baseline", F.col("rows") * (outcome - rate) ** 2)
         .agg(
@@ -91,21 +111,20 @@ def model_arrests(
     report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Learn from the years before ``score_from``, save the model and score the rest with it."""
-    current = materialize(
-        current_rows(incidents).select(
-            "id", "occurred_at", "primary_type", "location_description", "district", "domestic", "arrest"
-        )
-    )
+    current = materialize(current_rows(incidents).select("id", "arrest", *_REPORTED))
     is_scored = F.col("occurred_at") >= new_year(score_from)
     labelled = where_known(current.where(~is_scored), "arrest")
-    train_arrest_model(labelled, score_from).save(model_path)
-    scored = score_arrests(PipelineModel.load(model_path), current.where(is_scored), score_from)
+    model = ArrestModel(incidents.sparkSession, model_path, score_from)
+    model.train(labelled)
+    scored = materialize(
+        model.score(current.where(is_scored)).select("id", "arrest", "probability", "primary_type")
+    )
     rows, model_error, baseline_error = compare_with_type_rates(scored, labelled).first()
     report(
         f"Mean squared error over {rows} incidents from {score_from} on: "
-        f"model {model_error}, arrest rate of the type {baseline_error}"
+        f"model {model_error or 0:.5f}, arrest rate of the type {baseline_error or 0:.5f}"
     )
-    return scored.select("id", "arrest", "probability")
+    return scored.drop("primary_type")
 
 
 def arrest_likelihood_model(
@@ -116,21 +135,36 @@ def arrest_likelihood_model(
     return model_arrests(read_incidents(spark, data_dir), model_path)
 
 
-def _inputs(score_from: int) -> dict[str, Column]:
-    # Arrest rates drift. Eras count back from the first scored year, which joins the latest era.
-    years_back = F.greatest(score_from - 1 - F.year("occurred_at"), F.lit(0))
-    return {
-        "kind": F.upper(F.trim("primary_type")),
-        "setting": F.upper(F.trim("location_description")),
-        "domestic": F.col("domestic"),
-        "district": F.col("district"),
-        "time_of_day": F.floor(F.hour("occurred_at") / 6),
-        "era": F.floor(years_back / _ERA_YEARS),
-    }
+def _level(term: str) -> Column:
+    values = (F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in term.split("+"))
+    return F.concat_ws(" / ", *values)
+
+
+def _learn_effects(cells: DataFrame, terms: Sequence[str]) -> DataFrame:
+    """For each level of the terms, the shrunk step from its predicted to its observed rate."""
+    rows, probability, noise = F.col("rows"), F.col("probability"), F.col("noise")
+    measures = ["rows", "arrests", "expected", "noise"]
+    levels = materialize(
+        cells.withColumns({term: _level(term) for term in terms})
+        .withColumn("expected", rows * probability)
+        .withColumn("noise", rows * probability * (1 - probability))
+        .unpivot(measures, list(terms), "term", "level")
+        .groupBy("term", "level")
+        .agg(*sums(*measures))
+        .where(noise > 0)
+    )
+    surprise = F.col("arrests") - F.col("expected")
+    beyond_chance = F.try_divide(F.sum(surprise**2 - noise), F.sum(noise**2))
+    variance = F.least(F.greatest(beyond_chance, F.lit(0.0)), F.lit(_MAX_VARIANCE))
+    variances = levels.groupBy("term").agg(variance.alias("variance"))
 
+    trust = F.col("variance") * noise / (1 + F.col("variance") * noise)
+    predicted = F.col("expected") / rows
+    step = _logit(predicted + trust * surprise / rows) - _logit(predicted)
+    # Rows near 0 or 1 hardly move, so a level of very different rows needs a longer step.
+    stretch = rows * predicted * (1 - predicted) / noise
+    return levels.join(variances, "term").select("term", "level", (step * stretch).alias("effect"))
 
-def _terms() -> Column:
-    def term(names: tuple[str, ...]) -> Column:
-        return F.xxhash64(F.lit("+".join(names)), *names).cast("string")
 
-    return F.concat(*(F.array_repeat(term(names), times) for names, times in _TERMS.items()))
+def _logit(rate: Column) -> Column:
+    return F.log(rate) - F.log1p(-rate)

@@ -62,7 +62,7 @@ def mine_type_sets(incidents: DataFrame, min_share: Fraction = Fraction(2, 100))
     basket_count = entries.select("block", "year").distinct().count()
     needed = max(math.ceil(min_share * basket_count), 1)
     common = as_lookup(count_by_key(entries, "primary_type").where(F.col("total") >= needed))
-    baskets = (
+    baskets = materialize(
         entries.join(common, "primary_type", "left")
         .groupBy("block", "year")
         .agg(F.collect_list(F.when(F.isnotnull("total"), F.col("primary_type"))).alias("items"))

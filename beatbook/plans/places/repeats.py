@@ -89,7 +89,7 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
     number of patches. The semi join stops at a site's first match and skips a patch whose bounding
     box is out of reach.
     """
-    x, y, day = F.col("x"), F.col("y"), F.col("day")
+    kind, x, y, day = "primary_type", F.col("x"), F.col("y"), F.col("day")
     square_x, square_y = floor_div(x, radius), floor_div(y, radius)
     period = _TILE_SPAN * max_days
 
@@ -98,7 +98,7 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
         return F.explode(F.sequence(first, last))
 
     patches = (
-        sites.groupBy("primary_type", day.alias("patch_day"), square_x.alias("i"), square_y.alias("j"))
+        sites.groupBy(day.alias("patch_day"), square_x.alias("i"), square_y.alias("j"), kind)
         .agg(
             F.collect_list(F.struct(x, y)).alias("points"),
             F.min(x).alias("west"),
@@ -109,8 +109,9 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
         .withColumn("tile_x", tiles("i", -1, 1, _TILE_SPAN))
         .withColumn("tile_y", tiles("j", -1, 1, _TILE_SPAN))
         .withColumn("period", tiles("patch_day", 1, max_days, period))
-        .withColumnRenamed("primary_type", "patch_type")
+        .withColumnRenamed(kind, "patch_type")
     )
+    own_tile = [floor_div(square_x, _TILE_SPAN), floor_div(square_y, _TILE_SPAN), floor_div(day, period)]
 
     def in_reach(dx: Column, dy: Column) -> Column:
         return dx * dx + dy * dy <= radius * radius
@@ -119,10 +120,8 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
         return F.greatest(F.col(low) - value, value - F.col(high), F.lit(0))
 
     matches = [
-        F.col("primary_type") == F.col("patch_type"),
-        floor_div(square_x, _TILE_SPAN) == F.col("tile_x"),
-        floor_div(square_y, _TILE_SPAN) == F.col("tile_y"),
-        floor_div(day, period) == F.col("period"),
+        F.xxhash64(kind, *own_tile) == F.xxhash64("patch_type", "tile_x", "tile_y", "period"),
+        F.col(kind) == F.col("patch_type"),
         (day - F.col("patch_day")).between(1, max_days),
         in_reach(outside(x, "west", "east"), outside(y, "south", "north")),
         F.exists("points", lambda point: in_reach(point["x"] - x, point["y"] - y)),

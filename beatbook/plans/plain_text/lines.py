@@ -8,8 +8,7 @@ from beatbook.functions.csv_text import field_text, is_blank, split_fields
 from beatbook.functions.plain_text import project_field, split_pieces
 from beatbook.functions.values import empty_to_null
 from beatbook.operators.records import record_lines
-from beatbook.plans.report.sections import REPORT_FIELDS
-from beatbook.schema import FIELD_POSITION, HEADER_MARK
+from beatbook.schema import FIELD_POSITION, HEADER_MARK, REPORT_FIELDS, REQUIRED_FIELDS
 from beatbook.sources.tables import read_export
 
 
@@ -31,7 +30,7 @@ def measure_split_damage(lines: DataFrame) -> DataFrame:
     # Only a line with quotes can be misread; the others are counted but never split.
     quoted = F.when(F.col("line").contains('"'), F.col("line"))
     readings = record_lines(lines).select(
-        split_fields(quoted).alias("fields"), split_pieces(quoted).alias("pieces")
+        split_fields(quoted, REQUIRED_FIELDS).alias("fields"), split_pieces(quoted).alias("pieces")
     )
     misread = []
     for name in REPORT_FIELDS:

@@ -1,3 +1,4 @@
+-- DuckDB maps each letter to one capital, so this cannot state letters like ß that become two.
 SELECT nullif(trim(regexp_replace(upper(block), '[ \t\xa0]+', ' ', 'g'), ' '), '') AS normal_block,
        count(*) AS total,
        count(*) FILTER (arrest IS NOT false) AS qualifying,

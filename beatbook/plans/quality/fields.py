@@ -55,7 +55,7 @@ def find_code_mismatches(incidents: DataFrame, offense_codes: DataFrame) -> Data
 
 def normal_block(block: Column) -> Column:
     """A block in upper case with single spaces between its words; null if nothing is left."""
-    return empty_to_null(F.trim(F.regexp_replace(F.upper(block), r"[ \t ]+", " ")))
+    return empty_to_null(F.trim(F.regexp_replace(F.upper(block), r"[ \t\u00a0]+", " ")))
 
 
 def merge_block_spellings(incidents: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from beatbook.operators.counting import count_by_key, sums
 from beatbook.operators.records import parse_records
-from beatbook.plans.report.sections import REPORT_FIELDS, in_section, section_counts
+from beatbook.plans.report.sections import in_section, section_counts
+from beatbook.schema import REPORT_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.tables import read_export, read_feed
 from beatbook.workspace import as_lookup, output_folder

@@ -15,7 +15,6 @@ SECTIONS = ("domestic", "type", "block", "year")
 RANKED_SECTIONS = ("year", "type", "block")
 # The count of all records, which is the base of the block shares.
 ALL = "all"
-REPORT_FIELDS = ("occurred_at", "block", "primary_type", "arrest", "domestic")
 
 
 def section_counts(records: DataFrame, sections: Sequence[str] = (*SECTIONS, ALL)) -> DataFrame:

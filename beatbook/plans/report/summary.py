@@ -13,12 +13,12 @@ from beatbook.operators.ranking import top_k
 from beatbook.plans.report.sections import (
     ALL,
     RANKED_SECTIONS,
-    REPORT_FIELDS,
     SECTIONS,
     in_section,
     section_counts,
     section_order,
 )
+from beatbook.schema import REPORT_FIELDS
 from beatbook.sources.folders import Folders
 from beatbook.sources.lines import scan_csv_records
 from beatbook.sources.results import sink_tuple_text

@@ -32,6 +32,9 @@ RECORD_SCHEMA = StructType(
 RECORD_FIELDS = tuple(RECORD_SCHEMA.names)
 RECORD_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
 FIELD_POSITION = {name: position for position, name in enumerate(RECORD_FIELDS)}
+# The four report questions use these fields, so a sound line needs only the first ten.
+REPORT_FIELDS = ("occurred_at", "block", "primary_type", "arrest", "domestic")
+REQUIRED_FIELDS = 10
 
 LINE_SCHEMA = StructType(
     [

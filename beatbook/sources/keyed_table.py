@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -162,8 +162,11 @@ def _covering(parts: list[_Part], before: int | None = None) -> list[_Part]:
 def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The hashes of some columns, for a broadcast join if they are few and else for a shuffle."""
     hashes = rows.select(F.xxhash64(*columns).alias("_hash"))
-    return F.broadcast(hashes) if rows.count() <= _MAX_BROADCAST_KEYS else hashes.distinct()
+    if rows.count() <= _MAX_BROADCAST_KEYS:
+        return F.broadcast(hashes)
+    # Spark would drop a plain distinct under a semi join and send all copies of a key to one task.
+    return hashes.groupBy(F.col("_hash").alias("_key")).agg(F.max("_hash").alias("_hash"))
 
 
-def _hash_match(columns: Sequence[str]):
+def _hash_match(columns: Sequence[str]) -> Column:
     return F.xxhash64(*columns) == F.col("_hash")
