@@ -83,8 +83,8 @@ def fit_kmeans(
             last = Clustering(centres, totals / weights[:, None], cost)
             centres = last.means
         else:
-            last = None
-            centres = np.vstack([centres[weights > 0], *_worst_served(points, centres)])
+            last, empty = None, int((weights == 0).sum())
+            centres = np.vstack([centres[weights > 0], *_worst_served(points, centres, empty)])
 
 
 def nearest_centre(centres: np.ndarray, measured_to: np.ndarray | None = None) -> Column:
@@ -125,11 +125,11 @@ def _cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, n
     return sums[:, dimensions], sums[:, :dimensions], sums[:, -1].sum()
 
 
-def _worst_served(points: DataFrame, centres: np.ndarray) -> list[np.ndarray]:
-    """The point that adds most to the cost, as the new centre of a cluster that ran empty."""
+def _worst_served(points: DataFrame, centres: np.ndarray, count: int) -> list[np.ndarray]:
+    """The points that add most to the cost, as new centres for clusters that ran empty."""
     costs = points.withColumn("cost", F.col("weight") * nearest_centre(centres)["squared_distance"])
-    worst = costs.orderBy(F.desc("cost"), "axes", "values").first()
-    return [np.bincount(worst["axes"], worst["values"], centres.shape[1])] if worst["cost"] else []
+    worst = costs.where(F.col("cost") > 0).orderBy(F.desc("cost"), "axes", "values").take(count)
+    return [np.bincount(point["axes"], point["values"], centres.shape[1]) for point in worst]
 
 
 def _first_centres(points: DataFrame, k: int, dimensions: int, seed: int) -> np.ndarray:

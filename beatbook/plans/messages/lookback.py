@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div, rounded_ratio
 from beatbook.functions.times import second_number, time_of_second
-from beatbook.functions.values import cast_flag, not_false
+from beatbook.functions.values import cast_flag
+from beatbook.operators.counting import count_by_key
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import on_topics, payload_records, unwrap_messages
 from beatbook.operators.running import number_slices, with_preceding
@@ -44,18 +45,19 @@ def replay_domestic_pct(messages: DataFrame, tick_seconds: int = 4) -> DataFrame
 
 def combine_block_counts(incidents: DataFrame, messages: DataFrame) -> DataFrame:
     """Per block, the qualifying incidents of the history and those known only from the topic."""
-    stored = current_rows(incidents).select("id", "block", not_false("arrest").alias("qualifies"))
     sent = payload_records(on_topics(messages, RECORD_TOPIC), ["id", "block", "arrest"])
-    live = where_known(qualifying(sent), "id").select("id", F.col("block").alias("live_block"))
-    # Both sides are free of copies before they meet, and the history is shuffled only once.
-    is_new = F.isnull("qualifies")
+    live = where_known(qualifying(sent), "id").select("id", "block").distinct()
+    # Both sides are free of copies before they meet, so a much revised incident is one row.
+    stored_ids = count_by_key(incidents, "id")
+    unknown = live.join(stored_ids, "id", "left").where(F.isnull("total"))
+    stored = qualifying(current_rows(incidents))
     return (
-        stored.join(live.distinct(), "id", "full")
-        .where(is_new | F.col("qualifies"))
-        .groupBy(F.when(is_new, F.col("live_block")).otherwise(F.col("block")).alias("block"))
+        stored.select("block", F.lit(True).alias("stored"))
+        .unionByName(unknown.select("block", F.lit(False).alias("stored")))
+        .groupBy("block")
         .agg(
-            F.count_if(~is_new).alias("history_total"),
-            F.count_if(is_new).alias("live_total"),
+            F.count_if("stored").alias("history_total"),
+            F.count_if(~F.col("stored")).alias("live_total"),
             F.count("*").alias("total"),
         )
     )

@@ -104,6 +104,9 @@ class DomesticBoard(Board):
         pct = F.zeroifnull(rounded_ratio(domestic, F.sum("total")))
         self._report(_percentage_line(leaders.agg(pct)))
 
+    def result(self) -> DataFrame:
+        return super().result().drop("rank")
+
 
 class TypeBoard(Board):
     """The most frequent incident types so far."""
@@ -134,6 +137,9 @@ class YearBoard(Board):
     def order(self) -> list[Column]:
         return by_key("year")
 
+    def result(self) -> DataFrame:
+        return super().result().drop("rank")
+
 
 class BlockBoard(Board):
     """The most dangerous blocks so far."""
@@ -174,7 +180,7 @@ def stream_domestic_counts(
 ) -> DataFrame:
     """Keep running counts of domestic and other incidents in the snapshot ``domesticRT``."""
     board = DomesticBoard(spark, output_folder(spark, output_root))
-    return board.catch_up(message_log(data_dir)).drop("rank")
+    return board.catch_up(message_log(data_dir))
 
 
 def stream_domestic_pct(
@@ -197,7 +203,7 @@ def stream_year_counts(
 ) -> DataFrame:
     """Keep running counts of the 15 earliest years in the snapshot ``yearRT``."""
     board = YearBoard(spark, output_folder(spark, output_root))
-    return board.catch_up(message_log(data_dir)).drop("rank")
+    return board.catch_up(message_log(data_dir))
 
 
 def stream_top_blocks(
