@@ -9,17 +9,19 @@ lines, such as one that ends on an opening quote.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD_AFTER_COMMA = r',("[^"]*+(?:""[^"]*+)*+|[^,]*+)'
+# The possessive loop over doubled quotes keeps matching off the stack, however long a field is.
+_FIELD_AFTER_COMMA = r',("[^"]*(?:""[^"]*)*+|[^,]*)'
 
 
 def split_fields(line: Column, count: int) -> Column:
     """An array that starts with the line's first ``count`` fields, for :func:`field_text`.
 
-    A quoted field keeps its opening quote as a mark. Most lines have none and are simply split.
+    A quoted field keeps its opening quote as a mark. Most lines have none among the wanted fields
+    and are simply split.
     """
+    head = F.substring_index(line, ",", count)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", count + 1))
+    return F.when(head.contains('"'), quoted).otherwise(F.split(head, ","))
 
 
 def field_text(fields: Column, position: int) -> Column:

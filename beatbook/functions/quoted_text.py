@@ -10,6 +10,7 @@ _JSON_ESCAPE = rf"""\\(?:[\\'"bfnrt]|u{_HEX}{{4}})"""
 _BYTE_ESCAPE = rf"\\x{_HEX}{{2}}"
 _WIDE_ESCAPE = rf"\\U00(?:0{_HEX}|10){_HEX}{{4}}"
 _TOKEN = rf"[^\\]++|{_JSON_ESCAPE}|{_BYTE_ESCAPE}|{_WIDE_ESCAPE}|\\"
+_SIMPLE_SEPARATOR = "', '"
 _LIST_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 
@@ -26,18 +27,27 @@ def quote_text(text: Column) -> Column:
 def list_items(text: Column) -> Column:
     """The items of a complete list like ``['a', "b's"]``, unescaped; null for any other text.
 
-    Spark's JSON reader does the work. A list with an escape that JSON lacks is rewritten first.
+    Most lists have no apostrophe or escape in any item and are simply split. Spark's JSON reader
+    takes the others, after escapes that JSON lacks have been rewritten.
     """
-    readable = (
+    inside = F.substr(text, F.lit(3), F.length(text) - 4)
+    is_simple = (
+        text.like("['%']")
+        & ~text.contains("\\")
+        & ~F.replace(inside, F.lit(_SIMPLE_SEPARATOR)).contains("'")
+    )
+    as_json = (
         F.when(text.startswith("{"), None)
         .when(text.rlike(_list_shape(_JSON_ESCAPE)), text)
         .when(text.rlike(_list_shape(r"\\(?s:.)")), _with_json_escapes(text))
     )
-    return F.from_json(readable, "array<string>", _LIST_OPTIONS)
+    return F.when(is_simple, F.split(inside, _SIMPLE_SEPARATOR)).otherwise(
+        F.from_json(as_json, "array<string>", _LIST_OPTIONS)
+    )
 
 
 def _list_shape(escape: str) -> str:
-    item = "|".join(rf"{q}[^{q}\\]*+(?:{escape}[^{q}\\]*+)*+{q}" for q in "'\"")
+    item = "|".join(rf"{q}(?>[^{q}\\]*(?:{escape}[^{q}\\]*)*+){q}" for q in "'\"")
     return rf"^\s*+\[\s*+(?:(?:{item})\s*+(?:,\s*+(?:{item})\s*+)*+)?+\]\s*+\z"
 
 
