@@ -1,17 +1,18 @@
 """How likely an incident is to end in arrest.
 
-The model adds up effects on the log odds: one for the incident's type, one for its setting, and so
-on. It is learned in a few stages, each one aggregate over what the earlier stages left unexplained.
-An effect is shrunk by how little its term varies beyond chance (empirical Bayes), so a term without
-signal drops out by itself. The saved model is a readable table of ``term``, ``level``, ``effect``.
+The model starts from the arrest rate of the incident's type. A logistic regression then corrects
+that rate for setting, time, district and the domestic flag. Its inputs are hashed, so it has a
+fixed size and accepts values that it has never seen.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.times import new_year
 from beatbook.operators.counting import sums
 from beatbook.operators.filters import where_known
 from beatbook.operators.versions import current_rows
@@ -19,17 +20,12 @@ from beatbook.sources.folders import Folders
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import materialize, output_folder
 
-# Terms of one stage are learned side by side, so terms that overlap stand in different stages.
-_STAGES = (
-    ("overall",),
-    ("kind",),
-    ("setting", "time_of_day", "era", "district"),
-    ("kind+setting", "domestic", "iucr"),
-)
-_REPORTED = ("occurred_at", "primary_type", "iucr", "location_description", "district", "domestic")
+_INPUTS = ("occurred_at", "primary_type", "location_description", "district", "domestic")
+_CORRECTIONS = ["setting", "time_of_day", "era", "district", "domestic"]
 _ERA_YEARS = 3
-# Limits the variance of a term's effects where a type is nearly always or never an arrest.
-_MAX_VARIANCE = 9.0
+_HASHED_FEATURES = 512
+# A correction that rests on about this many incidents is believed by half.
+_HALF_TRUST_INCIDENTS = 25
 
 
 class ArrestModel:
@@ -38,50 +34,64 @@ class ArrestModel:
     def __init__(self, spark: SparkSession, path: str, score_from: int):
         self._spark = spark
         self._path = path
+        self._types_path = f"{path}/type_rates"
+        self._pipeline_path = f"{path}/corrections"
         # Arrest rates drift. Eras count back from the scored years, which join the latest era.
         years_back = F.greatest(score_from - 1 - F.year("occurred_at"), F.lit(0))
-        self._inputs = {
-            "overall": F.lit("all"),
+        self._terms = {
             "kind": F.upper(F.trim("primary_type")),
-            "iucr": F.col("iucr"),
             "setting": F.upper(F.trim("location_description")),
-            "district": F.col("district"),
-            "domestic": F.col("domestic"),
             "time_of_day": F.floor(F.hour("occurred_at") / 6),
             "era": F.floor(years_back / _ERA_YEARS),
         }
 
     def train(self, labelled: DataFrame) -> None:
-        """Learn from incidents with a known arrest and save the effects; the folder must be new."""
+        """Learn from incidents with a known arrest and save the model; the folder must be new."""
         Folders(self._spark).require_absent(self._path)
-        cells = materialize(
-            labelled.withColumns(self._inputs)
-            .groupBy(*self._inputs)
-            .agg(F.count("*").alias("rows"), F.count_if("arrest").alias("arrests"))
+        cells = materialize(self._cells(labelled))
+        rows, arrests = cells.agg(*sums("rows", "arrests")).first()
+        _type_rates(cells, arrests / rows).write.parquet(self._types_path)
+        hasher = FeatureHasher(
+            inputCols=_CORRECTIONS,
+            categoricalCols=_CORRECTIONS,
+            outputCol="features",
+            numFeatures=_HASHED_FEATURES,
+        )
+        regression = GeneralizedLinearRegression(
+            family="binomial",
+            labelCol="rate",
+            weightCol="rows",
+            offsetCol="log_odds",
+            fitIntercept=False,
+            predictionCol="probability",
+            regParam=_HALF_TRUST_INCIDENTS / rows,
+            tol=1e-3,
         )
-        for stage, terms in enumerate(_STAGES):
-            effects = _learn_effects(self._with_probability(cells, stage), terms)
-            effects.write.parquet(self._stage_path(stage))
+        rated = self._with_log_odds(cells).withColumn("rate", F.col("arrests") / F.col("rows"))
+        Pipeline(stages=[hasher, regression]).fit(rated).save(self._pipeline_path)
 
     def score(self, incidents: DataFrame) -> DataFrame:
-        """Add the ``probability`` by the saved effects. A value never seen has no effect."""
-        scored = self._with_probability(incidents.withColumns(self._inputs), len(_STAGES))
+        """Add the ``probability`` by the saved model. A new type starts from the overall rate."""
+        prepared = self._with_log_odds(incidents.withColumns(self._terms))
+        scored = PipelineModel.load(self._pipeline_path).transform(prepared)
         return scored.select(*incidents.columns, "probability")
 
-    def _with_probability(self, rows: DataFrame, stages: int) -> DataFrame:
-        log_odds = F.lit(0.0)
-        reader = self._spark.read.schema("term string, level string, effect double")
-        for stage, terms in enumerate(_STAGES[:stages]):
-            saved = reader.parquet(self._stage_path(stage))
-            for term in terms:
-                level, effect = f"level of {term}", f"effect of {term}"
-                effects = saved.where(F.col("term") == term).drop("term").toDF(level, effect)
-                rows = rows.join(effects, _level(term) == F.col(level), "left")
-                log_odds += F.zeroifnull(effect)
-        return rows.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    def _cells(self, labelled: DataFrame) -> DataFrame:
+        """One row for all incidents that look alike, so that iterations do not read the history."""
+        observed = (
+            labelled.withColumns(self._terms)
+            .groupBy("kind", *_CORRECTIONS)
+            .agg(F.count("*").alias("rows"), F.count_if("arrest").alias("arrests"))
+        )
+        # One more incident of each outcome keeps the odds finite if the history lacks one or both.
+        prior = self._spark.sql("SELECT 2 AS rows, 1 AS arrests")
+        return observed.unionByName(prior, allowMissingColumns=True)
 
-    def _stage_path(self, stage: int) -> str:
-        return f"{self._path}/stage={stage}"
+    def _with_log_odds(self, rows: DataFrame) -> DataFrame:
+        saved = self._spark.read.schema("kind string, type_rate double").parquet(self._types_path)
+        overall = saved.where(F.isnull("kind")).agg(F.max("type_rate")).scalar()
+        rate = F.coalesce("type_rate", overall)
+        return rows.join(saved, "kind", "left").withColumn("log_odds", F.log(rate) - F.log1p(-rate))
 
 
 def compare_with_type_rates(scored: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -111,14 +121,13 @@ def model_arrests(
     report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Learn from the years before ``score_from``, save the model and score the rest with it."""
-    current = materialize(current_rows(incidents).select("id", "arrest", *_REPORTED))
-    is_scored = F.col("occurred_at") >= new_year(score_from)
+    current = materialize(current_rows(incidents).select("id", "arrest", *_INPUTS))
+    is_scored = F.year("occurred_at") >= score_from
     labelled = where_known(current.where(~is_scored), "arrest")
     model = ArrestModel(incidents.sparkSession, model_path, score_from)
     model.train(labelled)
-    scored = materialize(
-        model.score(current.where(is_scored)).select("id", "arrest", "probability", "primary_type")
-    )
+    scores = model.score(current.where(is_scored))
+    scored = materialize(scores.select("id", "arrest", "probability", "primary_type"))
     rows, model_error, baseline_error = compare_with_type_rates(scored, labelled).first()
     report(
         f"Mean squared error over {rows} incidents from {score_from} on: "
@@ -135,36 +144,8 @@ def arrest_likelihood_model(
     return model_arrests(read_incidents(spark, data_dir), model_path)
 
 
-def _level(term: str) -> Column:
-    values = (F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in term.split("+"))
-    return F.concat_ws(" / ", *values)
-
-
-def _learn_effects(cells: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """For each level of the terms, the shrunk step from its predicted to its observed rate."""
-    rows, probability, noise = F.col("rows"), F.col("probability"), F.col("noise")
-    measures = ["rows", "arrests", "expected", "noise"]
-    levels = materialize(
-        cells.withColumns({term: _level(term) for term in terms})
-        .withColumn("expected", rows * probability)
-        .withColumn("noise", rows * probability * (1 - probability))
-        .unpivot(measures, list(terms), "term", "level")
-        .groupBy("term", "level")
-        .agg(*sums(*measures))
-        .where(noise > 0)
-    )
-    surprise = F.col("arrests") - F.col("expected")
-    beyond_chance = F.try_divide(F.sum(surprise**2 - noise), F.sum(noise**2))
-    variance = F.least(F.greatest(beyond_chance, F.lit(0.0)), F.lit(_MAX_VARIANCE))
-    variances = levels.groupBy("term").agg(variance.alias("variance"))
-
-    trust = F.col("variance") * noise / (1 + F.col("variance") * noise)
-    predicted = F.col("expected") / rows
-    step = _logit(predicted + trust * surprise / rows) - _logit(predicted)
-    # Rows near 0 or 1 hardly move, so a level of very different rows needs a longer step.
-    stretch = rows * predicted * (1 - predicted) / noise
-    return levels.join(variances, "term").select("term", "level", (step * stretch).alias("effect"))
-
-
-def _logit(rate: Column) -> Column:
-    return F.log(rate) - F.log1p(-rate)
+def _type_rates(cells: DataFrame, overall_rate: float) -> DataFrame:
+    """Each type's arrest rate, never quite 0 or 1. The unknown type has the overall rate."""
+    own_rate = (F.sum("arrests") + overall_rate) / (F.sum("rows") + 1)
+    rate = F.when(F.isnull("kind"), overall_rate).otherwise(own_rate)
+    return cells.groupBy("kind").agg(rate.alias("type_rate"))
