@@ -1,4 +1,4 @@
-"""The two streaming applications, each of two snapshots, and the whole path from feed to snapshot."""
+"""The two streaming applications, each of two snapshots, and the path from feed to snapshot."""
 
 from collections.abc import Sequence
 from functools import reduce

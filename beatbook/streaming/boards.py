@@ -64,7 +64,8 @@ class Board(BatchwiseJob):
         """Show the leaders after a batch."""
         if not leaders.isEmpty():
             lines = leaders.coalesce(1).sortWithinPartitions("rank").select(self.label, "total")
-            sink_csv_snapshot(label_columns(lines, self.heading, TOTAL_HEADING), self.snapshot_folder)
+            headed = label_columns(lines, self.heading, TOTAL_HEADING)
+            sink_csv_snapshot(headed, self.snapshot_folder)
 
     def result(self) -> DataFrame:
         return self._leaders.read()
@@ -80,6 +81,7 @@ class DomesticBoard(Board):
 
     topics = (FLAG_TOPIC,)
     refresh_seconds = 4
+    few_keys = True
     snapshot = "domesticRT"
     heading = "TYPE"
     label = "domestic"
@@ -125,6 +127,7 @@ class YearBoard(Board):
     """The counts of the earliest years seen so far."""
 
     topics = (DATE_TOPIC,)
+    few_keys = True
     snapshot = "yearRT"
     heading = "YEAR"
     label = "year"
@@ -158,6 +161,7 @@ class DomesticPercentage(BatchwiseJob):
 
     topics = (FLAG_TOPIC,)
     refresh_seconds = 4
+    few_keys = True
 
     def __init__(self, spark: SparkSession, folder: str, report: Callable[[str], None] = print):
         super().__init__(spark, folder)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, resume and finish."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
@@ -11,13 +12,16 @@ from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.topics import source_topic
 
 # State never expires, so it is kept on disk, and a batch checkpoints only what it changed.
-_STATE_DEFAULTS = {
+_LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# At a cluster's shuffle width, every batch would commit thousands of nearly empty state stores.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
+_SETTINGS_LOCK = threading.Lock()
 
 
 class LiveJob(ABC):
@@ -28,6 +32,8 @@ class LiveJob(ABC):
 
     topics: Sequence[str]
     refresh_seconds = 7
+    # Whether the keys of the state are few whatever the data, as flags and calendar years are.
+    few_keys = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -55,7 +61,7 @@ class LiveJob(ABC):
             writer = writer.trigger(processingTime=f"{self.refresh_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        with _defaults(self.spark, _STATE_DEFAULTS):
+        with _state_settings(self.spark, self.few_keys):
             return writer.start()
 
     def catch_up(self, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -135,13 +141,19 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
+def _state_settings(spark: SparkSession, few_keys: bool) -> Iterator[None]:
+    """Suit the session to a query's state while the query starts and copies its settings.
+
+    Where the session names a state store of its own, that choice stands.
+    """
+    settings = _SMALL_STATE if few_keys else _LARGE_STATE
+    with _SETTINGS_LOCK, ExitStack() as undo:
+        for name, value in settings.items():
+            chosen = spark.conf.get(name, None)
+            if chosen is None:
+                undo.callback(spark.conf.unset, name)
+                spark.conf.set(name, value)
+            elif few_keys:
+                undo.callback(spark.conf.set, name, chosen)
+                spark.conf.set(name, value)
         yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

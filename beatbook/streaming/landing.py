@@ -12,6 +12,7 @@ from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import RECORD_DDL, RECORD_FIELDS, RECORD_TOPIC, SEND_ORDER
 from beatbook.sources.tables import message_log, read_incidents
 from beatbook.streaming.job import BatchwiseJob, LiveJob
+from beatbook.streaming.state import once_per_key
 from beatbook.workspace import output_folder
 
 _POSITION_DDL = "sent_at timestamp_ntz, topic_partition int, msg_offset long"
@@ -29,7 +30,7 @@ class PayloadArchive(LiveJob):
     topics = (RECORD_TOPIC,)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        unique = messages.dropDuplicates(["topic_partition", "msg_offset"])
+        unique = once_per_key(messages, ["topic_partition", "msg_offset"])
         outcome = (
             F.when(is_header_message(), "header")
             .when(F.col("form") == UNREADABLE, UNREADABLE)

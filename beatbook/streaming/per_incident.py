@@ -20,7 +20,7 @@ from beatbook.operators.messages import unwrap_messages
 from beatbook.operators.versions import latest_rows
 from beatbook.schema import FLAG_TOPIC, SEND_ORDER, TYPE_TOPIC
 from beatbook.sources.tables import message_log
-from beatbook.streaming.job import BatchwiseJob
+from beatbook.streaming.job import BatchwiseJob, cached
 from beatbook.workspace import output_folder
 
 
@@ -47,8 +47,12 @@ class IncidentsPerType(BatchwiseJob):
         """The measures per type for the incidents that these facts are about."""
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        before = self._facts.lookup(changes, ["key"], before=version)
-        after = self._facts.upsert(self.condense(before.unionByName(changes)), version)
+        with cached(changes):
+            before = self._facts.lookup(changes, ["key"], before=version)
+            after = self._facts.upsert(self.condense(before.unionByName(changes)), version)
+            self._recount(before, after, version)
+
+    def _recount(self, before: DataFrame, after: DataFrame, version: int) -> None:
         taken_back = self.count(before).withColumns({name: -F.col(name) for name in self.measures})
         totals = (
             self._totals.read(before=version)

@@ -1,7 +1,8 @@
-"""Steps that let a batch do work in proportion to its own size instead of to all that came before."""
+"""Steps that keep the work of a batch small, however much came before and however often."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,20 @@ def first_seen(stream: DataFrame) -> DataFrame:
     return seen.where("_new").drop("_new")
 
 
+def once_per_key(stream: DataFrame, key: list[str]) -> DataFrame:
+    """The first row of each key, for wide rows of which only the key may stay in the state.
+
+    Each task drops the copies that it reads close together before they are shuffled, so a flood of
+    them does not land on the one task that holds their key.
+    """
+
+    def drop_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(drop_close_copies, stream.schema).dropDuplicates(key)
+
+
 def contenders(leaders: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """All that can be in a top list after a batch: its last leaders and the counts that changed.
 

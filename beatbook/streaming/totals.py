@@ -28,6 +28,7 @@ class ReportingDelay(RunningTotals):
     """Per day of sending, the incidents that were sent within a day, within a week or later."""
 
     topics = (DATE_TOPIC,)
+    few_keys = True
     schema = "sent_date date, band string, total long"
     key = ("sent_date", "band")
 
