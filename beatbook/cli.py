@@ -27,13 +27,7 @@ _TOPICS = "kafka://host:port, or a folder of messages"
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the four batch results of CSV files and print their summary."""
-    run_report(
-        spark,
-        args.input,
-        args.output_root,
-        skip_first=args.skip_first,
-        single_file=not args.many_files,
-    )
+    run_report(spark, args.input, args.output_root, skip_first=args.skip_first)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
@@ -138,7 +132,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command(report, input=_CSV, output_root="gets the folders domestic, type, block, year")
     sub.add_argument("--skip-first", action="store_true", help="list years and types from the 2nd")
-    sub.add_argument("--many-files", action="store_true", help="write each result with all tasks")
 
     sub = command(refresh, input=_CSV, counts="folder of the stored counts")
     sub.add_argument("--export", help="the history, counted only if no counts are stored yet")

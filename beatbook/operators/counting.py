@@ -17,6 +17,11 @@ def sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def sum_where(condition: Column, name: str) -> Column:
+    """Aggregate: the sum of a column over the rows that meet a condition; 0 if none of them do."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def grand_total(groups: DataFrame, measure: Column | str) -> Column:
     """The sum of a measure over all groups, as a one-value subquery that any row can use."""
     return groups.agg(F.sum(measure)).scalar()

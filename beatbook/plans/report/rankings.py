@@ -27,7 +27,9 @@ def slice_rankings(incidents: DataFrame, skip: int, take: int) -> DataFrame:
     return reduce(DataFrame.unionByName, pages).select("section", "rank", "key", "total")
 
 
-def ranking_slice(spark: SparkSession, data_dir: str, *, skip: int = 1, take: int = 10) -> DataFrame:
+def ranking_slice(
+    spark: SparkSession, data_dir: str, *, skip: int = 1, take: int = 10
+) -> DataFrame:
     """Page through the history's rankings; by default the 2nd to 11th entries."""
     return slice_rankings(read_incidents(spark, data_dir), skip, take)
 
@@ -37,6 +39,6 @@ def tuple_text_round_trip(
 ) -> DataFrame:
     """Store the history's block counts as tuple text and recover them from the file."""
     folder = f"{output_folder(spark, output_root)}/block_counts"
-    counts = count_by_key(read_incidents(spark, data_dir), "block")
+    counts = materialize(count_by_key(read_incidents(spark, data_dir), "block"))
     sink_tuple_text(counts, folder, "block", "total", by_measure("total", "block"))
     return scan_tuple_text(spark, folder, "block", "total")

@@ -62,4 +62,5 @@ def refresh_stored_counts(
 
 
 def _as_previous(counts: DataFrame) -> DataFrame:
-    return counts.select("section", "key", F.col("total").alias("previous"), F.lit(0).alias("added"))
+    previous = F.col("total").alias("previous")
+    return counts.select("section", "key", previous, F.lit(0).alias("added"))

@@ -49,4 +49,6 @@ def in_section(counts: DataFrame, section: str) -> DataFrame:
 
 def section_order(section: str) -> list[Column]:
     """Years run from the earliest; everything else from the greatest count."""
-    return by_key(F.col("key").try_cast("long")) if section == "year" else by_measure("total", "key")
+    if section == "year":
+        return by_key(F.col("key").try_cast("long"))
+    return by_measure("total", "key")

@@ -1,14 +1,16 @@
 """The batch application: from CSV files to four stored results and a printed summary."""
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import rounded_ratio
 from beatbook.functions.tuple_text import format_report_line, format_tuple
-from beatbook.operators.counting import grand_total
+from beatbook.operators.counting import grand_total, sum_where
 from beatbook.operators.ranking import top_k
 from beatbook.plans.report.sections import (
     ALL,
@@ -39,7 +41,6 @@ def run_report(
     output_root: str,
     *,
     skip_first: bool = False,
-    single_file: bool = True,
     report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Read the input once, store the four results, print the summary and return its entries.
@@ -48,23 +49,27 @@ def run_report(
     """
     Folders(spark).require_absent(*(f"{output_root}/{section}" for section in SECTIONS))
     counts = materialize(section_counts(scan_csv_records(spark, input_path, REPORT_FIELDS)))
-    store_results(counts, output_root, single_file=single_file)
+    store_results(counts, output_root)
     summary = materialize(summary_report(counts, skip_first=skip_first))
     report(render_report(summary.collect()))
     return summary.drop("line")
 
 
-def store_results(counts: DataFrame, output_root: str, *, single_file: bool = True) -> None:
-    """Write section counts in full to the folders domestic, type, block and year."""
-    for section in SECTIONS:
-        sink_tuple_text(
-            _measured(counts, section),
-            f"{output_root}/{section}",
-            "key",
-            "measure",
-            section_order(section),
-            single_file=single_file,
-        )
+def store_results(counts: DataFrame, output_root: str) -> None:
+    """Write section counts in full to the folders domestic, type, block and year, side by side."""
+
+    def store(section: str) -> None:
+        folder, order = f"{output_root}/{section}", section_order(section)
+        sink_tuple_text(_measured(counts, section), folder, "key", "measure", order)
+
+    with ThreadPoolExecutor(len(SECTIONS)) as pool:
+        # Wrapping each call anew gives every thread its own copy of the job's properties.
+        writes = [
+            pool.submit(inheritable_thread_target(counts.sparkSession)(store), section)
+            for section in SECTIONS
+        ]
+    for write in writes:
+        write.result()
 
 
 def summary_report(counts: DataFrame, *, skip_first: bool = False) -> DataFrame:
@@ -115,7 +120,7 @@ def _leading_entries(counts: DataFrame, section: str, skip: int) -> DataFrame:
 
 
 def _domestic_entry(counts: DataFrame) -> DataFrame:
-    domestic = F.sum(F.when(F.col("key") == "true", F.col("total")).otherwise(0))
+    domestic = sum_where(F.col("key") == "true", "total")
     pct = rounded_ratio(domestic, F.sum("total"))
     written = F.coalesce(F.concat(pct.cast("string"), F.lit("%")), F.lit("unknown"))
     return in_section(counts, "domestic").agg(

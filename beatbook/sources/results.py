@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from beatbook.functions.tuple_text import format_tuple, tuple_key, tuple_measure
 from beatbook.sources.folders import Folders
 
+# The most lines that one task is asked to sort and write, about a gigabyte of text.
+ONE_FILE_LINES = 25_000_000
+
 SNAPSHOT_FILE = "part-00000.csv"
 _SNAPSHOT_FORMAT = {
     "header": "true",
@@ -20,22 +23,17 @@ _SNAPSHOT_FORMAT = {
 
 
 def sink_tuple_text(
-    result: DataFrame,
-    folder: str,
-    key: str,
-    measure: str,
-    order: Sequence[Column],
-    *,
-    single_file: bool = True,
+    result: DataFrame, folder: str, key: str, measure: str, order: Sequence[Column]
 ) -> None:
-    """Write an aggregated result as ordered ``('key', measure)`` lines; fail if the folder exists.
+    """Write a stored aggregate as ordered ``('key', measure)`` lines; fail if the folder exists.
 
-    One file means one writing task. With ``single_file=False`` all tasks write, and the files
-    hold the same lines in the order of their names.
+    Up to ``ONE_FILE_LINES`` lines make one file. A longer result is sorted and written by all
+    tasks, and its files hold the same lines in the order of their names.
     """
-    ordered = (
-        result.repartition(1).sortWithinPartitions(*order) if single_file else result.sort(*order)
-    )
+    if result.count() <= ONE_FILE_LINES:
+        ordered = result.repartition(1).sortWithinPartitions(*order)
+    else:
+        ordered = result.orderBy(*order)
     lines = ordered.select(format_tuple(F.col(key), F.col(measure)))
     lines.write.mode("errorifexists").text(folder)
 

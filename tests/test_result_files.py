@@ -29,10 +29,11 @@ def test_tuple_lines_are_python_literals_in_order(spark, tmp_path):
     assert_rows(scan_tuple_text(spark, str(tmp_path / "out"), "key", "total").drop("line"), PAIRS)
 
 
-def test_many_files_hold_the_same_lines_in_name_order(spark, tmp_path, settings):
+def test_a_very_long_result_is_split_into_ordered_files(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr("beatbook.sources.results.ONE_FILE_LINES", len(PAIRS) - 1)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     counts, order = frame(spark, PAIRS, "key string, total long"), by_measure("total", "key")
-    sink_tuple_text(counts, str(tmp_path / "out"), "key", "total", order, single_file=False)
+    sink_tuple_text(counts, str(tmp_path / "out"), "key", "total", order)
     files = sorted((tmp_path / "out").glob("part-*"))
     lines = b"".join(path.read_bytes() for path in files).decode().split("\n")[:-1]
     assert len(files) > 1 and [ast.literal_eval(line) for line in lines] == PAIRS[::-1]
