@@ -6,22 +6,31 @@ from beatbook.plans.estimates.sketches import (
     approx_filing_delay_quantiles,
     approx_heavy_blocks,
 )
+from beatbook.plans.filing.late_arrests import late_arrest_rates
+from beatbook.plans.filing.nowcast import late_filing_nowcast
+from beatbook.plans.filing.restatements import year_count_restatements
 from beatbook.plans.ingest.current import current_incidents, upsert_feed_into_incidents
 from beatbook.plans.ingest.load import load_incident_table
 from beatbook.plans.ingest.publish import publish_feed_topics
 from beatbook.plans.ingest.quarantine import quarantine_bad_lines
-from beatbook.plans.messages.audit import cross_topic_reconciliation, topic_delivery_audit
+from beatbook.plans.messages.audit import (
+    cross_topic_reconciliation,
+    live_count_inflation,
+    topic_delivery_audit,
+)
 from beatbook.plans.messages.cleaning import decode_row_payloads, unwrap_field_messages
 from beatbook.plans.messages.lookback import domestic_pct_timeline, history_plus_live_counts
 from beatbook.plans.models.arrests import arrest_likelihood_model
 from beatbook.plans.models.clusters import block_mix_clusters, incident_location_centers
 from beatbook.plans.models.domestic import domestic_flag_imputation
 from beatbook.plans.models.forecasts import monthly_type_forecast, next_year_block_forecast
-from beatbook.plans.places.hotspots import emerging_hotspot_scan, hotspot_areas
+from beatbook.plans.places.emerging import emerging_hotspot_scan
+from beatbook.plans.places.hotspots import hotspot_areas
 from beatbook.plans.places.profiles import block_profiles, frequent_type_sets
 from beatbook.plans.places.rankings import (
     block_concentration,
     block_rank_changes,
+    ranking_hit_rate,
     street_ranking,
     top_blocks_per_year_and_type,
 )
@@ -39,6 +48,7 @@ from beatbook.plans.quality.fields import (
     offense_code_mismatches,
 )
 from beatbook.plans.quality.linked_reports import linked_report_groups
+from beatbook.plans.quality.places import fill_missing_places
 from beatbook.plans.quality.revisions import type_reclassifications
 from beatbook.plans.report.questions import (
     block_arrest_share,
@@ -88,12 +98,17 @@ JOBS = {
         history_plus_live_counts,
         cross_topic_reconciliation,
         topic_delivery_audit,
+        live_count_inflation,
         domestic_pct_timeline,
         type_reclassifications,
         field_completeness_by_year,
         offense_code_mismatches,
         block_spelling_merge,
         linked_report_groups,
+        fill_missing_places,
+        year_count_restatements,
+        late_arrest_rates,
+        late_filing_nowcast,
         incident_cube,
         type_trend_by_year,
         domestic_arrests_by_setting,
@@ -102,6 +117,7 @@ JOBS = {
         top_blocks_per_year_and_type,
         block_concentration,
         block_rank_changes,
+        ranking_hit_rate,
         street_ranking,
         block_profiles,
         repeat_domestic_incidents,

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.functions.values import not_false
@@ -19,7 +19,12 @@ def qualifying(incidents: DataFrame) -> DataFrame:
     return incidents.where(not_false("arrest"))
 
 
+def is_located() -> Column:
+    """Whether an incident has a place on the map; the point (0, 0) stands for an unknown place."""
+    x, y = F.col("x_coord"), F.col("y_coord")
+    return x.isNotNull() & y.isNotNull() & ((x != 0) | (y != 0))
+
+
 def located(incidents: DataFrame) -> DataFrame:
-    """The incidents with a place on the map; the point (0, 0) stands for an unknown place."""
-    known = where_known(incidents, "x_coord", "y_coord")
-    return known.where((F.col("x_coord") != 0) | (F.col("y_coord") != 0))
+    """The incidents with a place on the map."""
+    return incidents.where(is_located())

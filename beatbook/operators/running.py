@@ -29,7 +29,8 @@ def number_slices(rows: DataFrame, number: Column, size: int = SLICE_ROWS) -> Da
 
     The result is stored, since the scan reads it twice and must find the same slices both times.
     """
-    return materialize(rows.withColumn(SLICE, number).withColumn(SLICE, floor_div(F.col(SLICE), size)))
+    numbered = rows.withColumn(SLICE, number)
+    return materialize(numbered.withColumn(SLICE, floor_div(F.col(SLICE), size)))
 
 
 def with_preceding(

@@ -48,7 +48,7 @@ def find_heavy_blocks(incidents: DataFrame, share: float = 0.002) -> DataFrame:
 
 def sketch_distinct(incidents: DataFrame) -> DataFrame:
     """Per year and type, HyperLogLog summaries of the different incidents and blocks."""
-    # The sketch would skip the empty text, which is a block like any other; its hash is not skipped.
+    # The sketch would skip the empty text, which is a block like any other, so it gets the hash.
     block = F.when(F.isnotnull("block"), F.xxhash64("block"))
     return (
         where_known(incidents, "occurred_at")

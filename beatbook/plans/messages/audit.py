@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.arithmetic import percentage
 from beatbook.functions.payloads import unwrap
 from beatbook.functions.values import cast_flag
 from beatbook.operators.counting import count_by_key
@@ -76,6 +77,30 @@ def reconcile_topics(messages: DataFrame) -> DataFrame:
     )
 
 
+def explain_type_counts(messages: DataFrame) -> DataFrame:
+    """Split each type's live count into different incidents and the messages that repeat them.
+
+    ``counted`` is what the live snapshot shows. It is the sum of ``redelivered`` copies of a
+    position, messages ``sent_again`` for an incident that already had the type, ``unkeyed`` ones
+    that cannot be told apart, and the ``incident_count``.
+    """
+    fields = unwrap_messages(on_topics(messages, TYPE_TOPIC))
+    primary_type = F.col("value").alias("primary_type")
+    types = (
+        count_by_key(fields, primary_type, "key", "topic_partition", "msg_offset")
+        .groupBy("primary_type")
+        .agg(
+            F.sum("total").alias("counted"),
+            F.sum(F.col("total") - 1).alias("redelivered"),
+            (F.count("key") - F.count_distinct("key")).alias("sent_again"),
+            F.count_if(F.isnull("key")).alias("unkeyed"),
+            F.count_distinct("key").alias("incident_count"),
+        )
+    )
+    repeats = F.col("redelivered") + F.col("sent_again")
+    return types.withColumn("inflation_pct", percentage(repeats, F.col("counted") - repeats))
+
+
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure redelivery, loss and disorder in each partition of the message log."""
     return audit_delivery(read_messages(spark, data_dir))
@@ -86,6 +111,11 @@ def cross_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_topics(read_messages(spark, data_dir))
 
 
+def live_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by how much repeated messages raise the live count of each type."""
+    return explain_type_counts(read_messages(spark, data_dir))
+
+
 def _claims(messages: DataFrame) -> DataFrame:
     """What each keyed message says about type and flag. Payloads are not shuffled, only this."""
     topic, value = F.col("topic"), F.col("value")

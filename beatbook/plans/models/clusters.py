@@ -1,4 +1,4 @@
-"""Clusters of places: blocks with a similar mix of incidents, and points that lie close together."""
+"""Clusters of places: blocks with a similar mix of incidents, and points close to each other."""
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,8 @@ def place_centers(incidents: DataFrame, k: int = 20) -> DataFrame:
         places.withColumn("own", nearest_centre(centres))
         .groupBy("own.cluster")
         .agg(
-            F.sum(weight).alias("total"), F.sum(weight * F.col("own.squared_distance")).alias("cost")
+            F.sum(weight).alias("total"),
+            F.sum(weight * F.col("own.squared_distance")).alias("cost"),
         )
         .select(
             (cluster + 1).alias("center_no"),
@@ -88,6 +89,8 @@ def incident_location_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _centre_shares(means: np.ndarray, axes: DataFrame) -> DataFrame:
     clusters, positions = np.nonzero(means)
-    entries = pa.table({"cluster": clusters, "axis": positions, "share": means[clusters, positions]})
+    entries = pa.table(
+        {"cluster": clusters, "axis": positions, "share": means[clusters, positions]}
+    )
     shares = axes.sparkSession.createDataFrame(entries)
     return shares.join(axes, "axis").select("cluster", "primary_type", "share")

@@ -37,7 +37,9 @@ def impute_domestic(incidents: DataFrame, report: Callable[[str], None] = print)
     estimates = estimate_domestic(incidents)
     expected = F.coalesce(F.col("domestic").cast("double"), "probability")
     stored, filled, weighted = estimates.agg(
-        true_ratio(F.col("domestic")), true_ratio(F.col("filled")), F.round(100 * F.avg(expected), 2)
+        true_ratio(F.col("domestic")),
+        true_ratio(F.col("filled")),
+        F.round(100 * F.avg(expected), 2),
     ).first()
     report(
         f"Domestic percentage: {stored} of the stored flags, {filled} with the missing ones "

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.counting import count_by_key, grand_total, sums
+from beatbook.operators.counting import count_by_key, grand_total, sum_where, sums
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.ranking import by_measure, rank_rows
 from beatbook.sources.tables import read_incidents
@@ -83,7 +83,7 @@ def _age(year: int) -> Column:
 
 def _outcomes() -> list[Column]:
     return [
-        F.sum(F.when(F.col("age") == age, F.col("total")).otherwise(0)).alias(name)
+        sum_where(F.col("age") == age, "total").alias(name)
         for name, age in (("previous", 1), ("actual", 0))
     ]
 
@@ -129,9 +129,7 @@ def _project(past: DataFrame, key: str) -> DataFrame:
 
 def _seasons(past: DataFrame) -> DataFrame:
     """For each type and ``month``, the month's part of a year as ``season``."""
-    by_month = F.array(
-        *(F.sum(F.when(F.col("month") == month, F.col("total")).otherwise(0)) for month in _MONTHS)
-    )
+    by_month = F.array(*(sum_where(F.col("month") == month, "total") for month in _MONTHS))
     shape = F.struct(by_month.alias("by_month"), *sums("total"))
     own, region, index = F.col("own"), F.col("region"), F.col("month") - 1
     region_part = (region["by_month"][index] + 1) / (region["total"] + len(_MONTHS))
@@ -151,4 +149,7 @@ def _error_line(forecasts: DataFrame, year: int) -> str:
     model, baseline = forecasts.agg(
         *(F.sum(F.abs(F.col(name) - F.col("actual"))) for name in ("forecast", "previous"))
     ).first()
-    return f"Absolute error for {year}: forecast {model or 0:.1f}, repeating {year - 1} {baseline or 0}"
+    return (
+        f"Absolute error for {year}: forecast {model or 0:.1f}, "
+        f"repeating the year before {baseline or 0}"
+    )

@@ -1,21 +1,14 @@
-"""Areas of the map with many incidents, and areas in which they have lately risen."""
+"""Areas of the map, of any shape, in which incidents are dense."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.arithmetic import floor_div
-from beatbook.functions.times import day_of
 from beatbook.operators.components import connected_components, relabel
-from beatbook.operators.counting import count_by_key, grand_total, sums
-from beatbook.operators.filters import located, where_known
-from beatbook.operators.versions import current_rows
+from beatbook.operators.counting import count_by_key, grand_total
+from beatbook.plans.places.grid import CELL, in_cells, moved
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import as_lookup, materialize
 
-CELL_METRES = 200
-_CELL = ["cell_x", "cell_y"]
 # Half of the eight neighbours is enough to find every pair of touching cells once.
 _FORWARD_STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
@@ -25,15 +18,15 @@ def join_hot_cells(incidents: DataFrame) -> DataFrame:
 
     Hot cells that touch at an edge or a corner share an area, which is named after its first cell.
     """
-    cells = materialize(count_by_key(_in_cells(incidents), *_CELL))
+    cells = materialize(count_by_key(in_cells(incidents), *CELL))
     cell_count = grand_total(cells, F.lit(1)).cast("decimal(19)")
     is_hot = 2 * F.col("total") * cell_count >= 3 * grand_total(cells, "total")
     hot = materialize(cells.where(is_hot).withColumn("area", F.monotonically_increasing_id()))
-    touching = _moved(hot.select(*_CELL, F.col("area").alias("a")), _FORWARD_STEPS).join(
-        hot.select(*_CELL, F.col("area").alias("b")), _CELL
+    touching = moved(hot.select(*CELL, F.col("area").alias("a")), _FORWARD_STEPS).join(
+        hot.select(*CELL, F.col("area").alias("b")), CELL
     )
     members = relabel(hot, "area", connected_components(touching))
-    first_cell = F.min(F.struct(*_CELL))
+    first_cell = F.min(F.struct(*CELL))
     areas = members.groupBy("area").agg(
         first_cell["cell_x"].alias("area_x"),
         first_cell["cell_y"].alias("area_y"),
@@ -43,146 +36,6 @@ def join_hot_cells(incidents: DataFrame) -> DataFrame:
     return members.join(as_lookup(areas), "area").drop("area")
 
 
-def scan_emerging_hotspots(
-    incidents: DataFrame,
-    *,
-    period_days: Sequence[int] = (30, 90, 180, 365),
-    radii: Sequence[int] = (0, 1, 2),
-    history_days: int = 5 * 365,
-    alpha: float = 0.05,
-) -> DataFrame:
-    """The zones and recent periods with more incidents than expected, each the best of its vicinity.
-
-    This is a space-time permutation scan (Kulldorff et al., 2005). A zone is a square of cells
-    reaching ``radii`` cells out from its middle, and a period the last ``period_days`` of the data.
-    A zone is expected to have had the same part of its last ``history_days`` in the period as the
-    whole region had, so neither a place that was always busy nor a general rise stands out.
-
-    ``score`` is the binomial log-likelihood ratio and ``p_value`` its Chernoff bound, which is
-    at most ``alpha`` for every row. ``significant`` marks the rows that still pass when the bound
-    is multiplied by the number of zones and periods tried; the others are worth watching.
-    """
-    dated = _in_cells(where_known(current_rows(incidents), "occurred_at"))
-    daily = materialize(count_by_key(dated, *_CELL, day_of("occurred_at").alias("day")))
-    last_day = _last_busy_day(daily)
-    age = F.datediff(last_day, "day")
-    recent = {f"last_{length}": length for length in period_days}
-    cells = materialize(
-        daily.where(age.between(0, history_days - 1))
-        .groupBy(*_CELL)
-        .agg(
-            *sums("total"),
-            *(
-                F.sum(F.when(age < length, F.col("total")).otherwise(0)).alias(name)
-                for name, length in recent.items()
-            ),
-        )
-    )
-    zones = materialize(
-        _spread(cells.withColumn("radius", F.explode(F.lit(list(radii)))), F.col("radius"))
-        .groupBy(*_CELL, "radius")
-        .agg(*sums("total", *recent))
-    )
-    region = cells.agg(*sums("total", *recent)).first()
-    periods = [
-        F.struct(
-            F.lit(length).alias("days"),
-            F.col(name).alias("observed"),
-            (F.col("total") * F.try_divide(F.lit(region[name]), F.lit(region["total"]))).alias("expected"),
-        )
-        for name, length in recent.items()
-    ]
-    rises = (
-        zones.select(*_CELL, "radius", "total", F.inline(F.array(*periods)))
-        .where(F.col("observed") > F.greatest("expected", F.lit(1)))
-        .withColumn("score", _log_likelihood_ratio("observed", "expected", "total"))
-        .withColumn("p_value", F.exp(-F.col("score")))
-        .where(F.col("p_value") <= alpha)
-    )
-    adjusted = F.least(F.col("p_value") * grand_total(zones, F.lit(len(recent))), F.lit(1.0))
-    return _strongest_in_vicinity(rises).select(
-        ((F.col("cell_x") + 0.5) * CELL_METRES).alias("center_x"),
-        ((F.col("cell_y") + 0.5) * CELL_METRES).alias("center_y"),
-        ((2 * F.col("radius") + 1) * CELL_METRES).cast("long").alias("width_metres"),
-        F.date_sub(last_day, F.col("days") - 1).alias("period_start"),
-        last_day.alias("period_end"),
-        "observed",
-        "expected",
-        (F.col("observed") / F.col("expected")).alias("relative_risk"),
-        "score",
-        "p_value",
-        adjusted.alias("adjusted_p_value"),
-        (adjusted <= alpha).alias("significant"),
-    )
-
-
 def hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find dangerous areas of any shape by joining neighbouring map cells with many incidents."""
     return join_hot_cells(read_incidents(spark, data_dir))
-
-
-def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find areas with more recent incidents than their past and the region's trend predict."""
-    return scan_emerging_hotspots(read_incidents(spark, data_dir))
-
-
-def _in_cells(incidents: DataFrame) -> DataFrame:
-    return located(incidents).withColumns(
-        {
-            "cell_x": floor_div(F.col("x_coord"), CELL_METRES),
-            "cell_y": floor_div(F.col("y_coord"), CELL_METRES),
-        }
-    )
-
-
-def _moved(cells: DataFrame, steps: Sequence[tuple[int, int]]) -> DataFrame:
-    """A copy of each row in every cell that one of the steps leads to."""
-    x, y = map(F.col, _CELL)
-    places = (F.struct((x + dx).alias("cell_x"), (y + dy).alias("cell_y")) for dx, dy in steps)
-    return cells.select(*cells.drop(*_CELL).columns, F.inline(F.array(*places)))
-
-
-def _spread(cells: DataFrame, radius: Column) -> DataFrame:
-    """A copy of each row in every cell of the square around it."""
-    for name in _CELL:
-        cells = cells.withColumn(
-            name, F.explode(F.sequence(F.col(name) - radius, F.col(name) + radius))
-        )
-    return cells
-
-
-def _last_busy_day(daily: DataFrame) -> Column:
-    """Where the data end. A few incidents misdated far into the future do not move that day."""
-    months = (
-        daily.groupBy(F.trunc("day", "month"))
-        .agg(F.max("day").alias("day"), *sums("total"))
-        .agg(
-            F.collect_list(F.struct("day", "total")).alias("months"),
-            F.median("total").alias("usual"),
-        )
-    )
-    busy = F.filter("months", lambda month: month["total"] * 10 >= F.col("usual"))
-    return F.lit(months.select(F.array_max(busy)["day"]).first()[0]).cast("date")
-
-
-def _log_likelihood_ratio(observed: str, expected: str, total: str) -> Column:
-    def term(count: Column, mean: Column) -> Column:
-        return F.when(count > 0, count * F.log(F.try_divide(count, mean))).otherwise(0.0)
-
-    inside, mean, whole = F.col(observed), F.col(expected), F.col(total)
-    return term(inside, mean) + term(whole - inside, whole - mean)
-
-
-def _strongest_in_vicinity(zones: DataFrame) -> DataFrame:
-    """The zones that no stronger one overlaps: each cell elects a zone, which needs all its cells."""
-    radius = F.col("radius")
-    candidate = F.struct("score", (-radius).alias("tightness"), F.struct("*").alias("zone"))
-    return (
-        _spread(zones.select(*_CELL, radius, candidate.alias("candidate")), radius)
-        .groupBy(*_CELL)
-        .agg(F.max("candidate")["zone"].alias("zone"))
-        .groupBy("zone")
-        .agg(F.count("*").alias("cells_won"))
-        .select("zone.*", "cells_won")
-        .where(F.col("cells_won") == (2 * radius + 1) * (2 * radius + 1))
-    )

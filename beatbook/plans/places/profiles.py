@@ -21,7 +21,9 @@ def profile_blocks(incidents: DataFrame) -> DataFrame:
     # One scan counts each block by year and by type; either half covers all of its rows.
     parts = (
         incidents.withColumn("year", year_of("occurred_at"))
-        .groupingSets([["block", "year"], ["block", "primary_type"]], "block", "year", "primary_type")
+        .groupingSets(
+            [["block", "year"], ["block", "primary_type"]], "block", "year", "primary_type"
+        )
         .agg(
             (F.grouping("primary_type") == 1).alias("by_year"),
             F.count("*").alias("rows"),

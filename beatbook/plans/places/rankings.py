@@ -1,17 +1,19 @@
 """Rankings of blocks and streets. Every stored row counts, and no task sorts all blocks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import percentage, rounded_ratio
 from beatbook.functions.times import year_of
 from beatbook.functions.values import empty_to_null, not_false
-from beatbook.operators.counting import count_by_key, grand_total, sums
+from beatbook.operators.counting import count_by_key, grand_total, sum_where, sums
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.ranking import by_measure, top_k_per_group, with_shared_rank
 from beatbook.operators.running import range_slices, with_preceding
 from beatbook.sources.tables import read_incidents
-from beatbook.workspace import materialize
+from beatbook.workspace import as_lookup, materialize
 
 
 def list_top_blocks(incidents: DataFrame, k: int = 10) -> DataFrame:
@@ -65,6 +67,40 @@ def trace_rank_changes(incidents: DataFrame) -> DataFrame:
     )
 
 
+def measure_hit_rates(
+    incidents: DataFrame, list_sizes: Sequence[int] = (10, 100, 1000)
+) -> DataFrame:
+    """For each year that follows another: how well last year's most dangerous blocks predict it.
+
+    ``hits`` are the qualifying incidents on the first ``list_size`` blocks of the year before.
+    ``best_pct`` is the share that the year's own first blocks have, which no list can beat.
+    """
+    known = qualifying(where_known(incidents, "block", "occurred_at"))
+    counts = materialize(count_by_key(known, year_of("occurred_at").alias("year"), "block"))
+    order = by_measure("total", "block")
+    leaders = as_lookup(top_k_per_group(counts, ["year"], order, max(list_sizes)).drop("total"))
+    carried = leaders.select(
+        (F.col("year") + 1).alias("year"), "block", F.col("rank").alias("previous_rank")
+    )
+    size, total = F.col("list_size"), F.sum("total")
+    hits = sum_where(F.col("previous_rank") <= size, "total")
+    return (
+        counts.join(leaders, ["year", "block"], "left")
+        .join(carried, ["year", "block"], "left")
+        .groupBy("year", "rank", "previous_rank")
+        .agg(*sums("total"))
+        .join(carried, "year", "left_semi")
+        .withColumn("list_size", F.explode(F.lit(list(list_sizes)).cast("array<long>")))
+        .groupBy("year", "list_size")
+        .agg(
+            total.alias("total"),
+            hits.alias("hits"),
+            percentage(hits, total).alias("hit_pct"),
+            percentage(sum_where(F.col("rank") <= size, "total"), total).alias("best_pct"),
+        )
+    )
+
+
 def street_of(block: Column) -> Column:
     """What follows the number in an address like ``012XX W MAIN ST``; null without a number."""
     return empty_to_null(F.regexp_extract(block, r"(?s)^[0-9]+XX (.+)", 1))
@@ -100,6 +136,11 @@ def block_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_rank_changes(read_incidents(spark, data_dir))
 
 
+def ranking_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much of a year's incidents last year's most dangerous blocks account for."""
+    return measure_hit_rates(read_incidents(spark, data_dir))
+
+
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lift the block ranking to whole streets."""
     return rank_streets(read_incidents(spark, data_dir))

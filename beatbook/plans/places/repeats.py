@@ -66,7 +66,10 @@ def measure_near_repeats(incidents: DataFrame, radius: int = 200, max_days: int
     return (
         sites.unionByName(repeats, allowMissingColumns=True)
         .groupBy("primary_type", year_of(F.date_from_unix_date("day")).alias("year"))
-        .agg(F.sum("total").alias("total"), F.zeroifnull(F.sum("near_repeats")).alias("near_repeats"))
+        .agg(
+            F.sum("total").alias("total"),
+            F.zeroifnull(F.sum("near_repeats")).alias("near_repeats"),
+        )
         .withColumn("near_repeat_pct", percentage(F.col("near_repeats"), F.col("total")))
     )
 
@@ -111,7 +114,11 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
         .withColumn("period", tiles("patch_day", 1, max_days, period))
         .withColumnRenamed(kind, "patch_type")
     )
-    own_tile = [floor_div(square_x, _TILE_SPAN), floor_div(square_y, _TILE_SPAN), floor_div(day, period)]
+    own_tile = [
+        floor_div(square_x, _TILE_SPAN),
+        floor_div(square_y, _TILE_SPAN),
+        floor_div(day, period),
+    ]
 
     def in_reach(dx: Column, dy: Column) -> Column:
         return dx * dx + dy * dy <= radius * radius

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 from beatbook.functions.csv_text import is_blank
 from beatbook.functions.times import year_of
 from beatbook.functions.values import empty_to_null, not_false
-from beatbook.operators.counting import count_by_key, most_frequent, sums
+from beatbook.operators.counting import count_by_key, most_frequent, sum_where, sums
 from beatbook.sources.tables import read_incidents, read_offense_codes
 
-PROFILED_FIELDS = ("block", "primary_type", "location_description", "district", "arrest", "domestic")
+PROFILED_FIELDS = (
+    "block",
+    "primary_type",
+    "location_description",
+    "district",
+    "arrest",
+    "domestic",
+)
 
 
 def profile_fields(incidents: DataFrame) -> DataFrame:
@@ -18,17 +25,13 @@ def profile_fields(incidents: DataFrame) -> DataFrame:
         year_of("occurred_at").alias("year"),
         *(F.col(name).cast("string").alias(name) for name in PROFILED_FIELDS),
     ).unpivot("year", list(PROFILED_FIELDS), "field", "value")
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("total")).otherwise(0))
-
     return (
         count_by_key(values, "year", "field", "value")
         .groupBy("year", "field")
         .agg(
             F.sum("total").alias("total"),
-            rows_where(F.isnull("value")).alias("null_count"),
-            rows_where(is_blank(F.col("value"))).alias("blank_count"),
+            sum_where(F.isnull("value"), "total").alias("null_count"),
+            sum_where(is_blank(F.col("value")), "total").alias("blank_count"),
             F.count("value").alias("distinct_count"),
         )
     )

@@ -64,7 +64,7 @@ def trace_type_trends(incidents: DataFrame) -> DataFrame:
 
 
 def compare_settings(incidents: DataFrame) -> DataFrame:
-    """Per type and setting: the domestic share, and the arrest rates of domestic and other cases."""
+    """Per type and setting: the domestic share, and arrest rates of domestic and other cases."""
     domestic, arrest = F.col("domestic"), F.col("arrest")
     return incidents.groupBy("primary_type", "location_description").agg(
         F.count("*").alias("total"),

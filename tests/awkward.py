@@ -39,9 +39,10 @@ ODD_TEXTS = [
     "e\u0301",
     "\xe9",
 ]
-BLOCKS = [f"{number:03d}XX {street}" for number in (1, 2, 3) for street in ("A ST", "O'B AVE", "É RD")]
+STREETS = ["A ST", "O'B AVE", "É RD"]
+BLOCKS = [f"{number:03d}XX {street}" for number in (1, 2, 3) for street in STREETS]
 BLOCKS += ["001xx a st", "001XX  A ST", "001XX\xa0A ST ", "XX A ST", "001XX ", "1XX 5"]
-TYPES = ["THEFT", "THEFT", "THEFT", "FRAUD", "FRAUD", "theft", "THEFT ", "DUMPING, ILLEGAL", "ARSON"]
+TYPES = ["THEFT"] * 3 + ["FRAUD"] * 2 + ["theft", "THEFT ", "DUMPING, ILLEGAL", "ARSON"]
 CODES = [
     {"iucr": "0110", "primary_type": "THEFT", "description": "MINOR", "serious": False},
     {"iucr": "011A", "primary_type": "FRAUD", "description": "GRAVE", "serious": True},
@@ -78,7 +79,8 @@ def _record(chance: random.Random, last_id: int) -> dict:
     def text(usual: list[str]) -> str | None:
         return chance.choice(usual if chance.random() < 0.8 else ODD_TEXTS)
 
-    occurred_at = chance.choice(_MOMENTS) + timedelta(days=chance.choice([0, 0, 1, 2, 7, 8, 30, 31]))
+    occurred_at = chance.choice(_MOMENTS)
+    occurred_at += timedelta(days=chance.choice([0, 0, 1, 2, 7, 8, 30, 31]))
     if chance.random() < 0.3:
         occurred_at = datetime(chance.choice(range(1985, 2021, 2)), chance.randint(1, 12), 5, 17)
     return {
@@ -118,7 +120,9 @@ def _field_texts(chance: random.Random, record: dict) -> list[str]:
             return chance.choice(BAD_FIELDS)
         if isinstance(value, datetime):
             return value.strftime("%m/%d/%Y %I:%M:%S %p")
-        return "" if value is None else str(value).lower() if isinstance(value, bool) else str(value)
+        if isinstance(value, bool):
+            return str(value).lower()
+        return "" if value is None else str(value)
 
     texts = [written(record[name]) for name in RECORD_FIELDS] + ["extra", "more, still"]
     return texts[: chance.choice([14] * 16 + [0, 3, 9, 10, 16])]
@@ -159,10 +163,12 @@ def _messages(chance: random.Random) -> list[dict]:
             payload = repr(texts)
         else:
             key = str(record["id"])
-            payload = json.dumps(record, default=datetime.isoformat, ensure_ascii=chance.random() < 0.5)
+            only_ascii = chance.random() < 0.5
+            payload = json.dumps(record, default=datetime.isoformat, ensure_ascii=only_ascii)
         if chance.random() < 0.08:
             cut = payload[: chance.randrange(len(payload))]
-            payload = chance.choice([cut, cut, None, "7", "[1, 2]", "{}", payload + "x", payload * 2])
+            damaged = [cut, cut, None, "7", "[1, 2]", "{}", payload + "x", payload * 2]
+            payload = chance.choice(damaged)
         if chance.random() < 0.08:
             key = chance.choice([None, "", "BR", "['BR'", "br", "007", "n/a"])
         sent_at = chance.choice(_MOMENTS) + timedelta(days=chance.choice([0, 1, 7]))

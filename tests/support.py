@@ -108,7 +108,7 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The result has these rows in any order. Only unrounded doubles may differ, in the last bits."""
+    """The result has these rows in any order. Only doubles may differ, in their last bits."""
     actual, expected = rows_of(result), _in_order(expected)
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_same, found, wanted)), (found, wanted)

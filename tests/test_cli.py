@@ -13,7 +13,8 @@ def test_help_lists_every_job_with_its_purpose(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     printed = capsys.readouterr().out
-    assert all(name in printed and job.__doc__.splitlines()[0] in printed for name, job in JOBS.items())
+    for name, job in JOBS.items():
+        assert name in printed and job.__doc__.splitlines()[0] in printed
 
 
 @pytest.mark.parametrize("command", ["domestic-and-types", "years-and-blocks"])

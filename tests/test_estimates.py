@@ -21,7 +21,8 @@ def assert_heavy_blocks(found: dict, truth: dict) -> None:
 def test_heavy_blocks(spark, data_dir):
     truth = exact(
         data_dir,
-        "SELECT block, count(*) FROM incidents WHERE block NOT NULL AND arrest IS NOT false GROUP BY 1",
+        """SELECT block, count(*) FROM incidents
+           WHERE block NOT NULL AND arrest IS NOT false GROUP BY 1""",
     )
     assert_heavy_blocks(dict(rows_of(sketches.approx_heavy_blocks(spark, data_dir))), dict(truth))
 
@@ -36,7 +37,9 @@ def test_heavy_blocks_among_far_more_blocks_than_the_sketch_holds(spark, setting
         .when(number % 3 == 0, "HOT")
         .otherwise(number.cast("string"))
     )
-    rows = spark.range(300_000, numPartitions=5).select(block.alias("block"), F.lit(True).alias("arrest"))
+    rows = spark.range(300_000, numPartitions=5).select(
+        block.alias("block"), F.lit(True).alias("arrest")
+    )
     found = dict(rows_of(sketches.find_heavy_blocks(rows)))
     assert set(found) == {"EARLY", "THINLY SPREAD", "HOT"}
     assert_heavy_blocks(found, dict(rows_of(rows.groupBy("block").count())))
@@ -65,7 +68,8 @@ def test_delay_quantiles_are_delays_of_about_the_right_rank(spark, data_dir):
            FROM (SELECT DISTINCT ON (id) * FROM incidents ORDER BY updated_at)
            WHERE occurred_at <= updated_at GROUP BY 1""",
     )
-    found = {row[0]: row[1:] for row in rows_of(sketches.approx_filing_delay_quantiles(spark, data_dir))}
+    estimates = sketches.approx_filing_delay_quantiles(spark, data_dir)
+    found = {row[0]: row[1:] for row in rows_of(estimates)}
     assert set(found) == set(dict(truth))
     for primary_type, delays in truth:
         total, *quantiles = found[primary_type]

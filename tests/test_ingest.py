@@ -26,7 +26,8 @@ def feed_line(number: int | str, block: str, updated_year: int | str) -> str:
 
 def test_lines_are_numbered_through_split_files_in_name_order(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "10"})
-    files = {name: [f"{name} {n}" for n in range(size)] for name, size in [("a", 9), ("b", 500), ("c", 30)]}
+    sizes = {"a": 9, "b": 500, "c": 30}
+    files = {name: [f"{name} {n}" for n in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     in_order = [(name, line) for name, lines in files.items() for line in lines]
@@ -61,7 +62,8 @@ def test_every_record_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_
 @pytest.fixture
 def merged(spark, tmp_path) -> MergedIncidents:
     table = MergedIncidents(spark, str(tmp_path))
-    table.start(frame(spark, [incident(number, block="OLD") for number in (1, 2, 3)], RECORD_SCHEMA))
+    history = [incident(number, block="OLD") for number in (1, 2, 3)]
+    table.start(frame(spark, history, RECORD_SCHEMA))
     return table
 
 
@@ -80,7 +82,8 @@ def test_a_feed_inserts_and_updates_once(spark, merged):
     after = [(1, None, "updated"), (2, "OLD", "kept"), (3, "OLD", "kept"), (4, "NEW", "inserted")]
     assert_rows(merged.read().select("id", "block", "action"), after)
     merged.merge(feed)
-    assert_rows(merged.read().select("id", "block", "action"), [(*row[:2], "kept") for row in after])
+    unchanged = [(*row[:2], "kept") for row in after]
+    assert_rows(merged.read().select("id", "block", "action"), unchanged)
     assert_rows(merged.set_aside().select("line"), [(line,) for line in lines[5:]])
 
 
@@ -105,9 +108,14 @@ def test_publishing_twice_continues_the_offsets_of_every_topic(spark, sample_csv
 
 
 def test_messages_survive_the_form_of_the_kafka_connector(spark):
-    sent = [("t", 1, 7, datetime(2018, 6, 1, 12), "5", "CAFÉ"), ("t", 1, 7, datetime(2018, 6, 1, 12), None, None)]
+    noon = datetime(2018, 6, 1, 12)
+    sent = [("t", 1, 7, noon, "5", "CAFÉ"), ("t", 1, 7, noon, None, None)]
     outgoing = to_kafka(frame(spark, sent, MESSAGE_SCHEMA))
     assert rows_of(outgoing) == [("t", b"5", "CAFÉ".encode()), ("t", None, None)]
-    stamps = {"partition": F.lit(1), "offset": F.lit(7), "timestamp": F.expr("TIMESTAMP '2018-06-01 12:00'")}
+    stamps = {
+        "partition": F.lit(1),
+        "offset": F.lit(7),
+        "timestamp": F.expr("TIMESTAMP '2018-06-01 12:00'"),
+    }
     assert rows_of(from_kafka(outgoing.withColumns(stamps))) == sent
     assert broker_options("kafka://a:1,b:2") == {"kafka.bootstrap.servers": "a:1,b:2"}

@@ -11,7 +11,7 @@ from beatbook.plans.models.arrests import ArrestModel, model_arrests
 from beatbook.plans.models.clusters import cluster_block_mixes, place_centers
 from beatbook.plans.models.domestic import estimate_domestic, impute_domestic
 from beatbook.plans.models.forecasts import forecast_blocks, forecast_types
-from beatbook.plans.places.hotspots import emerging_hotspot_scan, scan_emerging_hotspots
+from beatbook.plans.places.emerging import emerging_hotspot_scan, scan_emerging_hotspots
 from beatbook.schema import RECORD_SCHEMA
 from beatbook.sources.tables import read_incidents
 from tests.support import assert_rows, exact, exact_frame, frame, incident, rows_of
@@ -23,7 +23,8 @@ def squared_error(prediction, flag) -> float:
 
 def test_arrest_model_beats_the_type_rates_on_later_years(spark, data_dir, tmp_path):
     reported = []
-    scores = model_arrests(read_incidents(spark, data_dir), str(tmp_path / "m"), report=reported.append)
+    incidents = read_incidents(spark, data_dir)
+    scores = model_arrests(incidents, str(tmp_path / "m"), report=reported.append)
     current = exact_frame(data_dir, "SELECT *, year(occurred_at) AS year FROM (${current_rows})")
     later = current[current["year"] >= 2018]
     scored = later.merge(scores.select("id", "probability").toPandas(), on="id", how="outer")
@@ -33,19 +34,22 @@ def test_arrest_model_beats_the_type_rates_on_later_years(spark, data_dir, tmp_p
         earlier = current[current["year"] < 2018].dropna(subset="arrest")
         rates = earlier.groupby("primary_type")["arrest"].mean().astype(float)
         baseline = flagged["primary_type"].map(rates).fillna(earlier["arrest"].mean())
-        errors = [squared_error(guess, flagged["arrest"]) for guess in (flagged["probability"], baseline)]
+        guesses = (flagged["probability"], baseline)
+        errors = [squared_error(guess, flagged["arrest"]) for guess in guesses]
         assert errors[0] < errors[1] and all(f"{error:.5f}" in reported[0] for error in errors)
 
 
 def test_a_saved_arrest_model_scores_unseen_inputs_without_their_outcome(spark, tmp_path):
     past = [
-        incident(number, primary_type=kind, arrest=number % 10 < tenths, occurred_at=datetime(2016, 1, 1))
+        incident(n, primary_type=kind, arrest=n % 10 < tenths, occurred_at=datetime(2016, 1, 1))
         for kind, tenths in (("OFTEN", 9), ("RARELY", 1), ("NEVER", 0))
-        for number in range(200)
+        for n in range(200)
     ]
     ArrestModel(spark, str(tmp_path / "m"), 2018).train(frame(spark, past, RECORD_SCHEMA))
-    new = [incident(n, primary_type=kind) for n, kind in enumerate([" often", "RARELY", "NEVER", "NEW", None])]
-    scores = ArrestModel(spark, str(tmp_path / "m"), 2018).score(frame(spark, new, RECORD_SCHEMA).drop("arrest"))
+    kinds = [" often", "RARELY", "NEVER", "NEW", None]
+    new = [incident(n, primary_type=kind) for n, kind in enumerate(kinds)]
+    saved = ArrestModel(spark, str(tmp_path / "m"), 2018)
+    scores = saved.score(frame(spark, new, RECORD_SCHEMA).drop("arrest"))
     found = [probability for _, probability in rows_of(scores.select("id", "probability"))]
     assert found == pytest.approx([0.9, 0.1, 0, 1 / 3, 1 / 3], abs=0.02)
 
@@ -74,7 +78,8 @@ def test_domestic_estimates_beat_the_type_shares_on_hidden_flags(spark, sample_d
                   avg(domestic::INT) FILTER (id % 4 <> 0) OVER (PARTITION BY primary_type) AS share
            FROM (${current_rows}) WHERE domestic NOT NULL QUALIFY id % 4 = 0 AND share NOT NULL""",
     ).merge(estimates.select("id", "probability").toPandas(), on="id")
-    model, baseline = (squared_error(held_out[name], held_out["domestic"]) for name in ("probability", "share"))
+    model = squared_error(held_out["probability"], held_out["domestic"])
+    baseline = squared_error(held_out["share"], held_out["domestic"])
     assert model < baseline
 
 
@@ -91,7 +96,10 @@ def test_monthly_forecast_beats_repeating_last_year(spark, data_dir):
     assert [row[:3] for row in rows] == [(*key, counts.get(key, 0)) for key in months]
     assert all(0 <= forecast < np.inf for *_, forecast in rows)
     if sum(actual for _, _, actual, _ in rows) >= 500:
-        repeated = [abs(n - counts.get((kind, month.replace(2018)), 0)) for kind, month, n, _ in rows]
+        repeated = [
+            abs(actual - counts.get((kind, month.replace(2018)), 0))
+            for kind, month, actual, _ in rows
+        ]
         assert sum(abs(actual - forecast) for _, _, actual, forecast in rows) < sum(repeated)
 
 
@@ -117,13 +125,15 @@ def test_block_forecast_beats_repeating_last_year(spark, data_dir):
 def test_forecasts_do_not_look_at_the_year_that_they_forecast(spark, awkward_dir, forecast):
     incidents = read_incidents(spark, awkward_dir)
     past_only = incidents.where(F.year("occurred_at") < 2019).repartition(5)
-    assert rows_of(forecast(past_only).drop("actual")) == rows_of(forecast(incidents).drop("actual"))
+    blind, informed = (rows_of(forecast(rows).drop("actual")) for rows in (past_only, incidents))
+    assert blind == informed
 
 
 def test_one_bulk_filing_does_not_carry_into_the_forecast(spark):
     years = [*list(range(2010, 2019)) * 10, *[2017] * 5_000]
     rows = [incident(1, block="A", occurred_at=datetime(year, 5, 1)) for year in years]
-    assert forecast_blocks(frame(spark, rows, RECORD_SCHEMA)).first()["forecast"] == pytest.approx(10)
+    (block,) = forecast_blocks(frame(spark, rows, RECORD_SCHEMA)).collect()
+    assert block["forecast"] == pytest.approx(10)
 
 
 def test_block_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp_path):
@@ -137,7 +147,8 @@ def test_block_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp
     mixes, centres = (table.div(table.sum(axis=1), axis=0) for table in (counts, pooled))
     squared = ((mixes.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = squared[np.arange(len(found)), found["cluster"]]
-    assert list(centres.index) == [0, 1, 2, 3, 4] and list(found["total"]) == list(counts.sum(axis=1))
+    assert list(centres.index) == [0, 1, 2, 3, 4]
+    assert list(found["total"]) == list(counts.sum(axis=1))
     assert found["distance"].to_numpy() == pytest.approx(np.sqrt(own))
     assert found["total"] @ squared.min(axis=1) >= 0.99 * (found["total"] @ own)
     saved = rows_of(spark.read.parquet(str(tmp_path / "c")))
@@ -147,7 +158,11 @@ def test_block_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp
 
 def test_equal_mixes_share_a_cluster_and_few_mixes_get_one_each(spark, tmp_path):
     blocks = {"A": "xyy", "B": "xxxyyyyyy", "C": "x", "D": "z" * 50}
-    rows = [incident(1, block=block, primary_type=kind) for block, kinds in blocks.items() for kind in kinds]
+    rows = [
+        incident(1, block=block, primary_type=kind)
+        for block, kinds in blocks.items()
+        for kind in kinds
+    ]
     found = cluster_block_mixes(frame(spark, rows, RECORD_SCHEMA), str(tmp_path / "c"))
     a, b, c, d = (cluster for _, cluster in rows_of(found.select("block", "cluster")))
     assert a == b and len({a, c, d}) == 3 and found.where("distance > 1e-12").isEmpty()
@@ -166,8 +181,10 @@ def test_location_centres_are_settled(spark, data_dir):
     squared = ((points[:, None] - centres) ** 2).sum(axis=2)
     nearest, own = squared.argmin(axis=1), squared.min(axis=1)
     members = [nearest == number for number in range(20)]
-    assert list(found["total"]) == [member.sum() for member in members] and found["total"].min() >= 1
-    assert list(found["mean_squared_distance"]) == pytest.approx([own[member].mean() for member in members])
+    assert list(found["total"]) == [member.sum() for member in members]
+    assert found["total"].min() >= 1
+    spreads = [own[member].mean() for member in members]
+    assert list(found["mean_squared_distance"]) == pytest.approx(spreads)
     recentred = sum(points[member].var(axis=0).sum() * member.sum() for member in members)
     assert recentred >= 0.99 * own.sum()
 
@@ -184,7 +201,9 @@ def test_scan_finds_a_new_hotspot_but_not_an_old_one_or_a_general_rise(spark):
     def days_ago() -> int:
         return chance.randrange(365 if chance.random() < 0.3 else 1_800)
 
-    events = [(chance.randrange(1, 4_000), chance.randrange(4_000), days_ago()) for _ in range(12_000)]
+    events = [
+        (chance.randrange(1, 4_000), chance.randrange(4_000), days_ago()) for _ in range(12_000)
+    ]
     events += [(500, 500, days_ago()) for _ in range(6_000)]
     events += [(3_100, 2_100, chance.randrange(90)) for _ in range(40)]
     events += [(100, 100, -30_000)]
@@ -193,7 +212,8 @@ def test_scan_finds_a_new_hotspot_but_not_an_old_one_or_a_general_rise(spark):
         for number, (x, y, age) in enumerate(events)
     ]
     copies = [incident(-1, x_coord=900, y_coord=3_500, occurred_at=end)] * 100
-    (found,) = scan_emerging_hotspots(frame(spark, rows + copies, RECORD_SCHEMA)).where("significant").collect()
+    zones = scan_emerging_hotspots(frame(spark, rows + copies, RECORD_SCHEMA))
+    (found,) = zones.where("significant").collect()
     assert found[:5] == (3_100, 2_100, 200, date(2019, 10, 3), date(2019, 12, 31))
 
     ages = [age for x, y, age in events if (x // 200, y // 200) == (15, 10)]

@@ -22,7 +22,10 @@ def test_percentages_are_rounded_half_up_from_the_exact_ratio(spark):
         "pct", rounded_ratio(F.col("part"), F.col("whole"))
     )
     cent = Decimal("0.01")
-    expected = {(p, w): float((Decimal(100 * p) / w).quantize(cent, ROUND_HALF_UP)) for p, w in pairs}
+    expected = {
+        (part, whole): float((Decimal(100 * part) / whole).quantize(cent, ROUND_HALF_UP))
+        for part, whole in pairs
+    }
     assert {row[:2]: row[2] for row in rows_of(found)} == expected | {(0, 0): None}
 
 
@@ -41,7 +44,10 @@ def test_running_sums_and_maxima_cross_slices(spark, settings, by_range):
         for step in sorted(chance.sample(range(-500, 500), 400))
     ]
     table = frame(spark, rows, "key string, step long, value long").repartition(5)
-    sliced = range_slices(table, ["key", "step"], 16) if by_range else number_slices(table, F.col("step"), 16)
+    if by_range:
+        sliced = range_slices(table, ["key", "step"], 16)
+    else:
+        sliced = number_slices(table, F.col("step"), 16)
     assert max(size for _, _, size in sliced.groupBy("key", SLICE).count().collect()) <= 16
 
     expected = []
@@ -49,7 +55,8 @@ def test_running_sums_and_maxima_cross_slices(spark, settings, by_range):
         earlier = [v for k, _, v in rows[:index] if k == key and v is not None]
         expected.append((key, step, value, sum(earlier), max(earlier, default=None)))
     value = F.col("value")
-    assert_rows(with_preceding(sliced, ["key"], ["step"], sums={"s": value}, maxima={"m": value}), expected)
+    scanned = with_preceding(sliced, ["key"], ["step"], sums={"s": value}, maxima={"m": value})
+    assert_rows(scanned, expected)
 
 
 def test_ranks_with_and_without_ties(spark, settings):
@@ -67,7 +74,8 @@ def test_ranks_with_and_without_ties(spark, settings):
 def test_components_of_chains_stars_and_rings(spark, finish_edges):
     nodes = random.Random(4).sample(range(-(10**18), 10**18), 900)
     chain, star, ring, pair = nodes[:500], nodes[500:850], nodes[850:898], nodes[898:]
-    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star), *zip(ring, ring[1:] + ring)]
+    edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star)]
+    edges += zip(ring, ring[1:] + ring)
     edges += [tuple(pair), tuple(pair[::-1]), (7, 7)]
     labels = connected_components(frame(spark, edges, "a long, b long"), finish_edges=finish_edges)
     found = {}

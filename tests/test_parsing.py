@@ -63,7 +63,8 @@ def test_very_long_fields_are_read_whole(spark):
 
 def test_short_junk_and_wide_lines_are_records_but_headers_and_blanks_are_not(spark):
     lines = ["BR,Case", "BREAK", "", "  ", "9,HX9", "\t", "br,x", "7" + ",x" * 30]
-    records = parse_records(frame(spark, numbered(lines), LINE_SCHEMA), ["id", "case_number", "block"])
+    table = frame(spark, numbered(lines), LINE_SCHEMA)
+    records = parse_records(table, ["id", "case_number", "block"])
     assert_rows(records, [(9, "HX9", None), (None, None, None), (None, "x", None), (7, "x", "x")])
 
 
@@ -108,11 +109,13 @@ def test_iso_times_must_be_real_and_written_exactly(spark):
 def test_every_hour_of_a_year_is_written_as_it_is_read(spark):
     hours = (datetime(2018, 1, 1, 0, 30) + timedelta(hours=hour) for hour in range(365 * 24))
     texts = [hour.strftime("%m/%d/%Y %I:%M:%S %p") for hour in hours]
-    assert_reads(spark, lambda text: format_clock_time(parse_clock_time(text)), dict(zip(texts, texts)))
+    unchanged = {text: text for text in texts}
+    assert_reads(spark, lambda text: format_clock_time(parse_clock_time(text)), unchanged)
 
 
 def test_any_list_written_by_python_is_read_back(spark):
-    texts = random_texts("''\"\\\\, ][xuU0a\t\n\r\0\x7f\xa0\u200b\ufeff\U000e0001\U0001f6b2", 6_000, 8)
+    alphabet = "''\"\\\\, ][xuU0a\t\n\r\0\x7f\xa0\u200b\ufeff\U000e0001\U0001f6b2"
+    texts = random_texts(alphabet, 6_000, 8)
     lists = [texts[start : start + start % 4] for start in range(0, len(texts), 3)]
     assert_reads(spark, list_items, {repr(items): items for items in lists})
 
@@ -125,7 +128,8 @@ def test_only_complete_lists_and_objects_are_readable(spark):
     listed = repr(["1", "a']", "x"])
     named = json.dumps({"id": 1, "note": {"a": [1, "}"]}, "block": "}"})
     cases = {whole[:end]: "unreadable" for whole in (listed, named) for end in range(len(whole))}
-    others = [None, "null", "7", '"x"', "[1]", "[null]", "{'id': 1}", named * 2, named + "}", listed + "]"]
+    others = [None, "null", "7", '"x"', "[1]", "[null]", "{'id': 1}"]
+    others += [named * 2, named + "}", listed + "]"]
     cases |= dict.fromkeys(others, "unreadable")
     cases |= {listed: "list", "[]": "list", named: "json", f" {named} ": "json", "{}": "json"}
     values = frame(spark, [(value,) for value in cases], "msg_value string")
@@ -141,7 +145,8 @@ def test_published_records_decode_to_themselves(spark, awkward_dir):
 
 
 def test_unwrapping_strips_only_the_ends(spark):
-    keys = frame(spark, [("['BR'",), (" \"O'B, [X] Y\"]",), (" ''",), ("BRAWL",), (None,)], "msg_key string")
+    texts = ["['BR'", " \"O'B, [X] Y\"]", " ''", "BRAWL", None]
+    keys = frame(spark, [(text,) for text in texts], "msg_key string")
     assert_rows(
         keys.select(unwrap("msg_key"), is_header_message()),
         [("BR", True), ("O'B, [X] Y", False), (None, False), ("BRAWL", False), (None, False)],

@@ -61,7 +61,8 @@ def test_stops_crashes_and_batch_boundaries_change_nothing(spark, awkward_dir, t
     job_class, *readers = LIVE_JOBS[name]
 
     def restarted():
-        return job_class(spark, str(tmp_path / "job"), *(read(spark, awkward_dir) for read in readers))
+        tables = [read(spark, awkward_dir) for read in readers]
+        return job_class(spark, str(tmp_path / "job"), *tables)
 
     messages = awkward_tables()["topic_messages"]
     inbox = deliver(tmp_path / "inbox", messages[:2_500])
@@ -148,8 +149,12 @@ def test_one_failing_stream_stops_its_neighbour(spark, tmp_path):
 
 
 def test_dead_letters_keep_their_raw_value_and_reason(spark, tmp_path):
-    faulty = [("['BR'", "['BR', 'Case']", "header"), ("2", "['2', 'cut", "unreadable"), ("x", "['x']", "no_id")]
-    letters = [message(RECORD_TOPIC, 10 + n, key, value) for n, (key, value, _) in enumerate(faulty)]
+    faulty = [
+        ("['BR'", "['BR', 'Case']", "header"),
+        ("2", "['2', 'cut", "unreadable"),
+        ("x", "['x']", "no_id"),
+    ]
+    letters = [message(RECORD_TOPIC, n, key, value) for n, (key, value, _) in enumerate(faulty, 10)]
     job = PayloadArchive(spark, str(tmp_path))
     job.catch_up(deliver(tmp_path / "inbox", [payload(1, "A"), payload(1, "A"), *letters]))
     assert_rows(job.archive().select("id", "block"), [(1, "A")])
@@ -200,7 +205,8 @@ def test_a_bounded_summary_keeps_its_error_bound_for_a_block_that_trickles_in(sp
         inbox = deliver(tmp_path / "inbox", [payload(1, block) for block in blocks])
         if batch == 0:
             crash_before_commit(restarted(), inbox)
-    listed = {block: estimate for block, estimate, _ in rows_of(restarted().catch_up(inbox, FILE_BY_FILE))}
+    leaders = restarted().catch_up(inbox, FILE_BY_FILE)
+    listed = {block: estimate for block, estimate, _ in rows_of(leaders)}
     error = truth.total() / 40
     assert len(listed) == 15 and restarted().summary().count() == 40
     assert all(0 <= truth[block] - estimate <= error for block, estimate in listed.items())
