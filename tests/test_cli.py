@@ -1,5 +1,7 @@
 """The commands that the other tests do not already drive."""
 
+from pathlib import Path
+
 import pytest
 
 from beatbook.catalog import JOBS
@@ -17,6 +19,12 @@ def test_help_lists_every_job_with_its_purpose(capsys):
         assert name in printed and job.__doc__.splitlines()[0] in printed
 
 
+def test_the_documentation_lists_every_job_with_its_purpose():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name, job in JOBS.items():
+        assert f"| `{name}` | {job.__doc__.splitlines()[0]} |" in listed
+
+
 @pytest.mark.parametrize("command", ["domestic-and-types", "years-and-blocks"])
 def test_a_streaming_application_needs_a_source_and_two_topics(command, capsys):
     with pytest.raises(SystemExit):
