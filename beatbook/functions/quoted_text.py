@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from beatbook.functions.values import empty_to_null
+
 _WRITTEN_ESCAPES = (("\\", r"\\"), ("\t", r"\t"), ("\n", r"\n"), ("\r", r"\r"))
 
 _HEX = "[0-9a-fA-F]"
@@ -11,6 +13,7 @@ _BYTE_ESCAPE = rf"\\x{_HEX}{{2}}"
 _WIDE_ESCAPE = rf"\\U00(?:0{_HEX}|10){_HEX}{{4}}"
 _TOKEN = rf"[^\\]++|{_JSON_ESCAPE}|{_BYTE_ESCAPE}|{_WIDE_ESCAPE}|\\"
 _SIMPLE_SEPARATOR = "', '"
+_SIMPLE_LIST = rf"^\['([^'\\]*+(?:{_SIMPLE_SEPARATOR}[^'\\]*+)*+)'\]\z"
 _LIST_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedControlChars": "true"}
 
 
@@ -30,20 +33,13 @@ def list_items(text: Column) -> Column:
     Most lists have no apostrophe or escape in any item and are simply split. Spark's JSON reader
     takes the others, after escapes that JSON lacks have been rewritten.
     """
-    inside = F.substr(text, F.lit(3), F.length(text) - 4)
-    is_simple = (
-        text.like("['%']")
-        & ~text.contains("\\")
-        & ~F.replace(inside, F.lit(_SIMPLE_SEPARATOR)).contains("'")
-    )
+    simple = F.split(empty_to_null(F.regexp_extract(text, _SIMPLE_LIST, 1)), _SIMPLE_SEPARATOR)
     as_json = (
         F.when(text.startswith("{"), None)
         .when(text.rlike(_list_shape(_JSON_ESCAPE)), text)
         .when(text.rlike(_list_shape(r"\\(?s:.)")), _with_json_escapes(text))
     )
-    return F.when(is_simple, F.split(inside, _SIMPLE_SEPARATOR)).otherwise(
-        F.from_json(as_json, "array<string>", _LIST_OPTIONS)
-    )
+    return F.coalesce(simple, F.from_json(as_json, "array<string>", _LIST_OPTIONS))
 
 
 def _list_shape(escape: str) -> str:

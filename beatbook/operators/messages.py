@@ -8,7 +8,7 @@ from pyspark.sql.types import TimestampNTZType
 
 from beatbook.functions.payloads import encode_records, is_header_message, object_fields, unwrap
 from beatbook.functions.quoted_text import list_items
-from beatbook.functions.times import format_clock_time, parse_clock_time, parse_iso_time
+from beatbook.functions.times import format_clock_time, parse_iso_time
 from beatbook.operators.records import select_once, typed_field
 from beatbook.schema import (
     DATE_TOPIC,
@@ -65,15 +65,10 @@ def decode_payloads(
     parsed = messages.select(
         *keep, list_items(value).alias("items"), object_fields(value, fields).alias("members")
     )
-
-    def field(name: str) -> Column:
-        listed, named = F.get(items, FIELD_POSITION[name]), members[name]
-        if RECORD_SCHEMA[name].dataType == TimestampNTZType():
-            return F.coalesce(parse_clock_time(listed), parse_iso_time(named))
-        return typed_field(name, F.coalesce(listed, named))
-
     form = F.when(items.isNotNull(), "list").when(members.isNotNull(), "json").otherwise(UNREADABLE)
-    return select_once(parsed, keep, {"form": form} | {name: field(name) for name in fields})
+    texts = {name: F.coalesce(F.get(items, FIELD_POSITION[name]), members[name]) for name in fields}
+    untyped = select_once(parsed, keep, {"form": form} | texts)
+    return select_once(untyped, [*keep, "form"], {name: _payload_field(name) for name in fields})
 
 
 def payload_records(
@@ -82,3 +77,11 @@ def payload_records(
     """The records in whole-record messages; headers and unreadable values are left out."""
     decoded = decode_payloads(drop_header_messages(messages), fields, keep=keep)
     return decoded.where(F.col("form") != UNREADABLE).drop("form")
+
+
+def _payload_field(name: str) -> Column:
+    """A field's text as its type. Only times are written differently in objects and in lists."""
+    typed = typed_field(name, F.col(name))
+    if RECORD_SCHEMA[name].dataType == TimestampNTZType():
+        return F.when(F.col("form") == "json", parse_iso_time(F.col(name))).otherwise(typed)
+    return typed

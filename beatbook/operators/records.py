@@ -43,17 +43,18 @@ def parse_records(
     """
     needed = max(FIELD_POSITION[name] for name in fields) + 1
     split = record_lines(lines).select(*keep, split_fields(F.col("line"), needed).alias("fields"))
-    texts = split.select(
-        *keep, *(field_text(F.col("fields"), FIELD_POSITION[name]).alias(name) for name in fields)
-    )
-    return select_once(texts, keep, {name: typed_field(name, F.col(name)) for name in fields})
+    texts = {name: field_text(F.col("fields"), FIELD_POSITION[name]) for name in fields}
+    typed = {name: typed_field(name, F.col(name)) for name in fields}
+    return select_once(select_once(split, keep, texts), keep, typed)
 
 
 def select_once(rows: DataFrame, keep: Sequence[str], computed: dict[str, Column]) -> DataFrame:
     """Select costly expressions so that each is evaluated once per row.
 
     Spark moves a later filter below a projection by copying the expressions into it, which would
-    parse a line again for every condition. It cannot move one below a generator.
+    parse a line again for every condition. It cannot move one below a generator. A generator that
+    takes all columns also starts a new method in the generated code, which keeps the parser of a
+    whole record below the size at which the JVM would only interpret it.
     """
     projected = rows.select(*keep, *(value.alias(name) for name, value in computed.items()))
-    return projected.select(*keep, F.inline(F.array(F.struct(*computed))))
+    return projected.select(F.inline(F.array(F.struct(*keep, *computed))))

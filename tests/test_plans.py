@@ -12,6 +12,7 @@ from beatbook.operators.records import parse_records
 from beatbook.operators.versions import current_rows
 from beatbook.plans.ingest.load import load_lines, read_loaded
 from beatbook.plans.report.questions import count_years
+from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from beatbook.sources.tables import read_export, read_incidents, read_messages
 
 
@@ -49,7 +50,9 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, awkward_dir, plan):
 def test_parsing_a_whole_record_stays_short_enough_for_the_jit(spark, awkward_dir, plan):
     for records in (
         parse_records(read_export(spark, awkward_dir)),
+        parse_records(read_export(spark, awkward_dir), keep=LINE_SCHEMA.names),
         payload_records(read_messages(spark, awkward_dir)),
+        payload_records(read_messages(spark, awkward_dir), keep=MESSAGE_SCHEMA.names),
     ):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(records, "codegen"))
         assert max(map(int, sizes)) < 8_000
