@@ -10,7 +10,7 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,7 +52,7 @@ class KeyedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self._newest_by = [*newest_by, _VERSION]
+        self._newest_by = list(newest_by)
         self._schema = StructType.fromDDL(f"{schema}, {_VERSION} long")
         self.columns = self._schema.names[:-1]
         self._folders = Folders(spark)
@@ -76,9 +76,10 @@ class KeyedTable:
         parts = _covering(self._stored_parts(), before)
         rows = self._scan(parts)
         if parts:
-            rows = rows.join(_hashes(wanted, columns), _hash_match(columns), "left_semi")
+            match = F.xxhash64(*columns) == F.col("_hash")
+            rows = rows.join(_hashes(wanted, columns), match, "left_semi")
         if len(parts) > 1:
-            rows = latest_rows(rows, self.key, self._newest_by)
+            rows = self._newest(rows)
         return rows.drop(_VERSION)
 
     def replace(self, rows: DataFrame, version: int) -> DataFrame:
@@ -102,14 +103,18 @@ class KeyedTable:
         self._write(self._merged(merged), merged[0].first, merged[-1].last)
 
     def _merged(self, parts: list[_Part]) -> DataFrame:
-        """One row per key. Of the oldest folder, only the keys that were updated are shuffled."""
+        """One row per key. While the updates are small, the oldest folder is not shuffled."""
         if len(parts) <= 1:
             return self._scan(parts)
         oldest, updates = self._scan(parts[:1]), self._scan(parts[1:])
-        updated, match = _hashes(updates, self.key), _hash_match(self.key)
-        contested = oldest.join(updated, match, "left_semi").unionByName(updates)
-        untouched = oldest.join(updated, match, "left_anti")
-        return untouched.unionByName(latest_rows(contested, self.key, self._newest_by))
+        updated = updates.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+        match = [F.equal_null(name, f"_{name}") for name in self.key]
+        if self._newest_by:
+            updates = updates.unionByName(oldest.join(updated, match, "left_semi"))
+        return oldest.join(updated, match, "left_anti").unionByName(self._newest(updates))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self.key, [*self._newest_by, _VERSION])
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
         rows = self.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
@@ -166,7 +171,3 @@ def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         return F.broadcast(hashes)
     # Spark would drop a plain distinct under a semi join and send all copies of a key to one task.
     return hashes.groupBy(F.col("_hash").alias("_key")).agg(F.max("_hash").alias("_hash"))
-
-
-def _hash_match(columns: Sequence[str]) -> Column:
-    return F.xxhash64(*columns) == F.col("_hash")

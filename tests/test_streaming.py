@@ -161,6 +161,25 @@ def test_dead_letters_keep_their_raw_value_and_reason(spark, tmp_path):
     assert_rows(job.dead_letters().select("msg_key", "msg_value", "outcome"), faulty)
 
 
+def test_a_flood_of_redeliveries_is_archived_once_and_hardly_shuffled(spark, tmp_path):
+    flood = [payload(1, "A")] * 30_000 + [payload(2, "B")]
+    job = PayloadArchive(spark, str(tmp_path))
+    query = job.start(deliver(tmp_path / "inbox", flood), follow=False)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+    assert_rows(job.archive().select("id", "block"), [(1, "A"), (2, "B")])
+
+
+def test_few_keys_share_one_state_store_and_the_session_stays_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    inbox = deliver(tmp_path / "inbox", values(FLAG_TOPIC, "true", "false"))
+    query = DomesticBoard(spark, str(tmp_path)).start(inbox, follow=False)
+    assert spark.conf.getAll == before
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 1
+
+
 def test_a_late_event_joins_two_bursts(spark, tmp_path):
     def on_days(*days: int) -> str:
         events = [payload(day, "A", f"06/{day:02d}/2018 12:00:00 PM") for day in days]
