@@ -1,18 +1,22 @@
 """Areas in which incidents have lately risen.
 
-This is a space-time permutation scan (Kulldorff et al., 2005). A zone is a square of map cells, and
-a period the last days of the data. A zone is expected to have had the same part of all its
-incidents in the period as the whole region had, so neither a place that was always busy nor a
-general rise stands out.
+This is a space-time scan (Kulldorff et al., 2005). A zone is a square of map cells, and a period
+the last days of the data. A zone is expected to have had the same part of all its incidents in the
+period as the whole region had, so neither a place that was always busy nor a general rise stands
+out. Among thousands of zones some look high by chance. So the scan is repeated with incidents that
+fall into the periods at random, and a zone is judged against the best scores of those trials.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatbook.functions.arithmetic import floor_div
 from beatbook.functions.times import day_of
-from beatbook.operators.counting import count_by_key, grand_total, sum_where, sums
+from beatbook.operators.counting import count_by_key, sum_where, sums
 from beatbook.operators.filters import where_known
 from beatbook.operators.versions import current_rows
 from beatbook.plans.places.grid import CELL, CELL_METRES, in_cells, spread
@@ -21,6 +25,8 @@ from beatbook.workspace import materialize
 
 # A month with less than this part of the usual count lies beyond the end of the data.
 _STRAY_MONTH_SHARE = 0.1
+# Trials run apart for tiles of the map that are this many cells wide, which bounds a task's group.
+_TILE_CELLS = 16
 
 
 def scan_emerging_hotspots(
@@ -29,29 +35,32 @@ def scan_emerging_hotspots(
     period_days: Sequence[int] = (30, 90, 180, 365),
     radii: Sequence[int] = (0, 1, 2),
     alpha: float = 0.05,
+    trials: int = 99,
 ) -> DataFrame:
     """The zones and periods with more incidents than expected, each the best of its vicinity.
 
     A zone reaches one of the ``radii`` in cells out from its middle. ``score`` is the binomial
-    log-likelihood ratio and ``p_value`` its Chernoff bound, at most ``alpha`` in every row.
-    ``significant`` marks the rows that still pass when the bound is multiplied by the number of
-    zones and periods tried; the others are worth watching.
+    log-likelihood ratio. ``p_value`` bounds the chance of it in that one zone, and is at most
+    ``alpha`` in every row. ``adjusted_p_value`` is the chance of such a score anywhere on the map;
+    up to ``alpha`` the row is ``significant``. Zones that every trial beats are left out.
     """
     dated = in_cells(where_known(current_rows(incidents), "occurred_at"))
     daily = materialize(count_by_key(dated, *CELL, day_of("occurred_at").alias("day")))
     last_day = _last_busy_day(daily)
     cells = materialize(_count_periods(daily, last_day, period_days))
-    zones = materialize(_sum_zones(cells, radii))
-    rises = (
-        _with_expectations(zones, cells, period_days)
-        .where(F.col("observed") > F.greatest("expected", F.lit(1)))
-        .withColumn("score", _log_likelihood_ratio("observed", "expected", "total"))
-        .withColumn("p_value", F.exp(-F.col("score")))
-        .where(F.col("p_value") <= alpha)
-    )
-    tried = grand_total(zones, F.lit(len(period_days)))
-    adjusted = F.least(F.col("p_value") * tried, F.lit(1.0))
-    return _strongest_in_vicinity(rises).select(
+    counts = sums(*cells.drop(*CELL).columns)
+    region = cells.agg(*counts).fillna(0).first()
+    shares = {days: region[f"last_{days}"] / max(region["total"], 1) for days in period_days}
+
+    sized = cells.withColumn("radius", F.explode(F.lit(list(radii))))
+    members = spread(sized.withColumn("member", F.xxhash64(*CELL)), F.col("radius"))
+    zones = members.groupBy(*CELL, "radius").agg(*counts)
+    rises = _score_rises(zones, shares).where(F.col("p_value") <= alpha)
+    by_chance = _best_chance_scores(members, sorted(shares.values()), trials)
+    beaten = F.size(F.filter(by_chance, lambda best: best >= F.col("score") - 1e-9))
+    adjusted = (beaten + 1) / (trials + 1)
+    notable = _strongest_in_vicinity(rises.where(adjusted < 1))
+    return notable.select(
         ((F.col("cell_x") + 0.5) * CELL_METRES).alias("center_x"),
         ((F.col("cell_y") + 0.5) * CELL_METRES).alias("center_y"),
         ((2 * F.col("radius") + 1) * CELL_METRES).cast("long").alias("width_metres"),
@@ -87,35 +96,56 @@ def _count_periods(daily: DataFrame, last_day: Column, period_days: Sequence[int
     return daily.where(age >= 0).groupBy(*CELL).agg(*sums("total"), *recent)
 
 
-def _sum_zones(cells: DataFrame, radii: Sequence[int]) -> DataFrame:
-    """The cells' counts summed over each zone, which is named by its middle cell and ``radius``."""
-    sized = cells.withColumn("radius", F.explode(F.lit(list(radii))))
-    counts = cells.drop(*CELL).columns
-    return spread(sized, F.col("radius")).groupBy(*CELL, "radius").agg(*sums(*counts))
-
-
-def _with_expectations(zones: DataFrame, cells: DataFrame, period_days: Sequence[int]) -> DataFrame:
-    """One row per zone and period, with the ``observed`` and the ``expected`` count."""
-    region = cells.agg(F.struct(*sums(*cells.drop(*CELL).columns))).scalar()
-
-    def period(days: int) -> Column:
-        share = F.col(f"region.last_{days}") / F.col("region.total")
-        return F.struct(
+def _score_rises(zones: DataFrame, shares: Mapping[int, float]) -> DataFrame:
+    """A scored row for each period in which a zone had several incidents and more than expected."""
+    observed, expected, total = F.col("observed"), F.col("expected"), F.col("total")
+    periods = [
+        F.struct(
             F.lit(days).alias("days"),
             F.col(f"last_{days}").alias("observed"),
-            (F.col("total") * share).alias("expected"),
+            (total * share).alias("expected"),
         )
+        for days, share in shares.items()
+    ]
 
-    periods = F.inline(F.array(*map(period, period_days)))
-    return zones.withColumn("region", region).select(*CELL, "radius", "total", periods)
+    def surprise(count: Column, mean: Column) -> Column:
+        return F.when(count > 0, count * F.log(F.try_divide(count, mean))).otherwise(0.0)
+
+    score = surprise(observed, expected) + surprise(total - observed, total - expected)
+    return (
+        zones.select(*CELL, "radius", total, F.inline(F.array(*periods)))
+        .where(observed > F.greatest(expected, F.lit(1)))
+        .withColumns({"score": score, "p_value": F.exp(-score)})
+    )
 
 
-def _log_likelihood_ratio(observed: str, expected: str, total: str) -> Column:
-    def term(count: Column, mean: Column) -> Column:
-        return F.when(count > 0, count * F.log(F.try_divide(count, mean))).otherwise(0.0)
+def _best_chance_scores(members: DataFrame, shares: list[float], trials: int) -> Column:
+    """For each trial, the best score that :func:`_score_rises` would find anywhere on the map.
 
-    inside, mean, whole = F.col(observed), F.col(expected), F.col(total)
-    return term(inside, mean) + term(whole - inside, whole - mean)
+    ``members`` has a row for each cell of each zone, and the periods' ``shares`` are ascending.
+    """
+    zone = [*CELL, "radius"]
+
+    def run_trials(tile: pd.DataFrame) -> pd.DataFrame:
+        tile = tile.sort_values(zone)
+        cells, first, cell_of = np.unique(tile["member"], return_index=True, return_inverse=True)
+        totals, starts = tile["total"].to_numpy(), np.flatnonzero(~tile.duplicated(zone))
+        # The cells seed their own draws, so a repeated task gives the same answer.
+        random = np.random.default_rng(cells.view(np.uint64))
+        spans = random.multinomial(totals[first], np.diff([0, *shares, 1]), (trials, len(cells)))
+        observed = np.add.reduceat(spans.cumsum(axis=2)[:, cell_of, :-1], starts, axis=1)
+        total = np.add.reduceat(totals, starts)[:, None]
+        expected, rest = total * shares, total - observed
+        with np.errstate(divide="ignore", invalid="ignore"):
+            scores = observed * np.log(observed / expected)
+            scores += rest * np.log(rest.clip(min=1) / (total - expected))
+        best = np.where(observed > expected.clip(min=1), scores, 0).max(axis=(1, 2))
+        return pd.DataFrame({"trial": range(trials), "score": best})
+
+    tiles = {f"tile_{name}": floor_div(F.col(name), _TILE_CELLS) for name in CELL}
+    tiled = members.select(*zone, "member", "total").withColumns(tiles).groupBy(*tiles)
+    best = tiled.applyInPandas(run_trials, "trial long, score double").groupBy("trial").max("score")
+    return F.lit([score for _, score in best.collect()]).cast("array<double>")
 
 
 def _strongest_in_vicinity(zones: DataFrame) -> DataFrame:

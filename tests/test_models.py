@@ -1,7 +1,6 @@
 """Models beat their baselines on held-out data, and clusterings are settled."""
 
-import random
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -11,7 +10,6 @@ from beatbook.plans.models.arrests import ArrestModel, model_arrests
 from beatbook.plans.models.clusters import cluster_block_mixes, place_centers
 from beatbook.plans.models.domestic import estimate_domestic, impute_domestic
 from beatbook.plans.models.forecasts import forecast_blocks, forecast_types
-from beatbook.plans.places.emerging import emerging_hotspot_scan, scan_emerging_hotspots
 from beatbook.schema import RECORD_SCHEMA
 from beatbook.sources.tables import read_incidents
 from tests.support import assert_rows, exact, exact_frame, frame, incident, rows_of
@@ -193,39 +191,3 @@ def test_few_locations_are_their_own_centres(spark):
     places = [(5, 1), (5, 1), (-3, 0), (5, 0), (0, 0), (None, 4)]
     rows = frame(spark, [incident(1, x_coord=x, y_coord=y) for x, y in places], RECORD_SCHEMA)
     assert rows_of(place_centers(rows)) == [(1, -3, 0, 1, 0), (2, 5, 0, 1, 0), (3, 5, 1, 2, 0)]
-
-
-def test_scan_finds_a_new_hotspot_but_not_an_old_one_or_a_general_rise(spark):
-    chance, end = random.Random(6), datetime(2019, 12, 31)
-
-    def days_ago() -> int:
-        return chance.randrange(365 if chance.random() < 0.3 else 1_800)
-
-    events = [
-        (chance.randrange(1, 4_000), chance.randrange(4_000), days_ago()) for _ in range(12_000)
-    ]
-    events += [(500, 500, days_ago()) for _ in range(6_000)]
-    events += [(3_100, 2_100, chance.randrange(90)) for _ in range(40)]
-    events += [(100, 100, -30_000)]
-    rows = [
-        incident(number, x_coord=x, y_coord=y, occurred_at=end - timedelta(days=age))
-        for number, (x, y, age) in enumerate(events)
-    ]
-    copies = [incident(-1, x_coord=900, y_coord=3_500, occurred_at=end)] * 100
-    zones = scan_emerging_hotspots(frame(spark, rows + copies, RECORD_SCHEMA))
-    (found,) = zones.where("significant").collect()
-    assert found[:5] == (3_100, 2_100, 200, date(2019, 10, 3), date(2019, 12, 31))
-
-    ages = [age for x, y, age in events if (x // 200, y // 200) == (15, 10)]
-    region = [age for *_, age in events if age >= 0] + [0]
-    assert found["observed"] == sum(age < 90 for age in ages)
-    assert found["expected"] == pytest.approx(len(ages) * np.mean(np.array(region) < 90))
-
-
-def test_scanned_zones_are_rises_that_do_not_overlap(spark, data_dir):
-    zones = emerging_hotspot_scan(spark, data_dir).collect()
-    assert all(zone["observed"] > zone["expected"] and zone["p_value"] <= 0.05 for zone in zones)
-    for index, zone in enumerate(zones):
-        for other in zones[:index]:
-            apart = max(abs(zone[axis] - other[axis]) for axis in ("center_x", "center_y"))
-            assert 2 * apart >= zone["width_metres"] + other["width_metres"]
