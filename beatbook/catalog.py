@@ -42,6 +42,7 @@ from beatbook.plans.plain_text.pieces import (
     raw_not_false_block_share,
     raw_year_slice_counts,
 )
+from beatbook.plans.plain_text.results import raw_stored_results
 from beatbook.plans.quality.fields import (
     block_spelling_merge,
     field_completeness_by_year,
@@ -92,6 +93,7 @@ JOBS = {
         raw_boolean_token_counts,
         raw_not_false_block_share,
         raw_year_slice_counts,
+        raw_stored_results,
         comma_split_damage,
         decode_row_payloads,
         unwrap_field_messages,

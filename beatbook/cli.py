@@ -13,6 +13,7 @@ from beatbook.plans.ingest.current import MergedIncidents
 from beatbook.plans.ingest.load import load_lines
 from beatbook.plans.ingest.publish import publish_csv
 from beatbook.plans.ingest.quarantine import quarantine_lines
+from beatbook.plans.plain_text.results import store_plain_results
 from beatbook.plans.report.refresh import StoredCounts
 from beatbook.plans.report.summary import run_report, store_results
 from beatbook.schema import RECORD_SCHEMA
@@ -22,6 +23,7 @@ from beatbook.streaming.apps import run_domestic_and_types, run_years_and_blocks
 from beatbook.streaming.job import run_together
 
 _CSV = "CSV files, or a table of lines ending in .parquet"
+_RESULTS = "gets the folders domestic, type, block and year"
 _TOPICS = "kafka://host:port, or a folder of messages"
 
 
@@ -30,6 +32,11 @@ def report(spark: SparkSession, args: Namespace) -> None:
     run_report(spark, args.input, args.output_root, skip_first=args.skip_first)
 
 
+def plain_results(spark: SparkSession, args: Namespace) -> None:
+    """Store the four batch results by the older rules: cut at every comma, validate nothing."""
+    store_plain_results(scan_text_lines(spark, args.input), args.output_root)
+
+
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered CSV files to stored counts, without reading the history again."""
     counts = StoredCounts(spark, args.counts)
@@ -130,8 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         added.epilog = "\n".join(["jobs:", *purposes])
         return added
 
-    sub = command(report, input=_CSV, output_root="gets the folders domestic, type, block, year")
+    sub = command(report, input=_CSV, output_root=_RESULTS)
     sub.add_argument("--skip-first", action="store_true", help="list years and types from the 2nd")
+    command(plain_results, input=_CSV, output_root=_RESULTS)
 
     sub = command(refresh, input=_CSV, counts="folder of the stored counts")
     sub.add_argument("--export", help="the history, counted only if no counts are stored yet")

@@ -17,17 +17,20 @@ RANKED_SECTIONS = ("year", "type", "block")
 ALL = "all"
 
 
-def section_counts(records: DataFrame, sections: Sequence[str] = (*SECTIONS, ALL)) -> DataFrame:
+def section_counts(
+    records: DataFrame, sections: Sequence[str] = (*SECTIONS, ALL), *, year: Column | None = None
+) -> DataFrame:
     """Count records as ``section``, ``key`` and ``total``.
 
     Unknown flags and years are not counted, but an unknown type or block is a key of its own.
-    Blocks count only the records whose arrest is true or unknown.
+    Blocks count only the records whose arrest is true or unknown. The year is that of
+    ``occurred_at``, unless ``year`` gives another rule.
     """
     keys = {
         "domestic": F.col("domestic"),
         "type": F.col("primary_type"),
         "block": F.col("block"),
-        "year": year_of("occurred_at"),
+        "year": year_of("occurred_at") if year is None else year,
         ALL: F.lit(ALL),
     }
     entries = records.select(

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import rounded_ratio
@@ -55,12 +55,14 @@ def run_report(
     return summary.drop("line")
 
 
-def store_results(counts: DataFrame, output_root: str) -> None:
+def store_results(
+    counts: DataFrame, output_root: str, order: Callable[[str], list[Column]] = section_order
+) -> None:
     """Write section counts in full to the folders domestic, type, block and year, side by side."""
 
     def store(section: str) -> None:
-        folder, order = f"{output_root}/{section}", section_order(section)
-        sink_tuple_text(_measured(counts, section), folder, "key", "measure", order)
+        folder = f"{output_root}/{section}"
+        sink_tuple_text(_measured(counts, section), folder, "key", "measure", order(section))
 
     with ThreadPoolExecutor(len(SECTIONS)) as pool:
         # Wrapping each call anew gives every thread its own copy of the job's properties.
