@@ -7,6 +7,7 @@ from beatbook.operators.records import parse_records
 from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import LINE_SCHEMA, RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
+from beatbook.sources.lines import across_cores
 from beatbook.sources.tables import read_feed, read_incidents
 from beatbook.workspace import materialize, output_folder
 
@@ -50,7 +51,7 @@ class MergedIncidents:
         """
         merge_no = (self._incidents.version() or 0) + 1
         usable = F.isnotnull("id") & F.isnotnull("updated_at")
-        records = parse_records(feed, keep=LINE_SCHEMA.names)
+        records = parse_records(across_cores(feed), keep=LINE_SCHEMA.names)
         records = materialize(records.withColumn("line", F.when(~usable, F.col("line"))))
         self._set_aside.upsert(records.where(~usable), (self._set_aside.version() or 0) + 1)
 

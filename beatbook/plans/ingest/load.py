@@ -6,6 +6,7 @@ from beatbook.functions.times import year_of
 from beatbook.operators.records import parse_records
 from beatbook.schema import RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.folders import Folders
+from beatbook.sources.lines import across_cores
 from beatbook.sources.tables import read_export
 from beatbook.workspace import as_lookup, output_folder
 
@@ -17,7 +18,7 @@ def load_lines(lines: DataFrame, table: str) -> None:
     Undated records go to the folder of the null year. The rebalance gives a large year many
     writers and a small one few, which keeps the files at a useful size.
     """
-    spark = lines.sparkSession
+    spark, lines = lines.sparkSession, across_cores(lines)
     if Folders(spark).names(table):
         loaded = read_loaded(spark, table).select("file_name").distinct()
         lines = lines.join(as_lookup(loaded), "file_name", "left_anti")

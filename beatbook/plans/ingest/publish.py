@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatbook.operators.messages import fan_out_topics
 from beatbook.operators.records import parse_records
 from beatbook.schema import SEND_ORDER
-from beatbook.sources.lines import scan_csv_records, scan_numbered_lines
+from beatbook.sources.lines import across_cores, scan_csv_records, scan_numbered_lines
 from beatbook.sources.tables import table_path
 from beatbook.sources.topics import is_broker, scan_topic_folder, sink_topic, with_positions
 from beatbook.workspace import output_folder
@@ -16,8 +16,8 @@ def publish_csv(spark: SparkSession, input_path: str, destination: str) -> None:
     if is_broker(destination):
         messages = fan_out_topics(scan_csv_records(spark, input_path))
     else:
-        records = parse_records(scan_numbered_lines(spark, input_path), keep=["line_id"])
-        placed = with_positions(records, destination)
+        lines = across_cores(scan_numbered_lines(spark, input_path))
+        placed = with_positions(parse_records(lines, keep=["line_id"]), destination)
         messages = fan_out_topics(placed, keep=["line_id", *SEND_ORDER])
     sink_topic(messages, destination)
 

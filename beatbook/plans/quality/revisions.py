@@ -18,10 +18,13 @@ def count_reclassifications(incidents: DataFrame) -> DataFrame:
         .where("revised")
         .select("id")
     )
+    # Plain columns would be made distinct in the join's own partitions, and to keep those Spark
+    # would not split a hot id. A struct gets a shuffle of its own.
     versions = (
         incidents.join(as_lookup(revised), "id", "left_semi")
-        .select("id", "updated_at", "primary_type")
+        .select(F.struct("id", "updated_at", "primary_type").alias("version"))
         .distinct()
+        .select("version.*")
     )
     steps = with_preceding(
         range_slices(versions, ["id", "updated_at"]),

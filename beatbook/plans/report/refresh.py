@@ -32,8 +32,9 @@ class StoredCounts:
         """Add the lines of a delivery, but not those of files whose name was added before."""
         stored = self._with_totals()
         known = in_section(stored, _FILES).select(F.col("key").alias("file_name"))
-        lines = delivery.join(as_lookup(known), "file_name", "left_anti")
-        files = count_by_key(lines, F.lit(_FILES).alias("section"), F.col("file_name").alias("key"))
+        new = as_lookup(count_by_key(delivery, "file_name").join(known, "file_name", "left_anti"))
+        lines = delivery.join(new, "file_name", "left_semi")
+        files = new.select(F.lit(_FILES).alias("section"), F.col("file_name").alias("key"), "total")
         added = (
             section_counts(parse_records(lines, REPORT_FIELDS))
             .unionByName(files)

@@ -52,5 +52,15 @@ def scan_csv_records(
     return parse_records(scan_text_lines(spark, path), fields)
 
 
+def across_cores(lines: DataFrame) -> DataFrame:
+    """Numbered lines, shared out in their order if they come in too few pieces to use the cores.
+
+    A gzip file or a single row group is read by one task, which should not also parse all of it.
+    """
+    if 2 * lines.rdd.getNumPartitions() > lines.sparkSession.sparkContext.defaultParallelism:
+        return lines
+    return lines.repartitionByRange("line_id").sortWithinPartitions("line_id")
+
+
 def _is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
