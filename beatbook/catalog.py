@@ -67,7 +67,6 @@ from beatbook.plans.trends.breakdowns import (
     type_trend_by_year,
 )
 from beatbook.plans.trends.districts import district_daily_trend, weekday_hour_profile
-from beatbook.sources.tables import read_incidents, read_offense_codes
 from beatbook.streaming import apps, block_lists, block_watch, boards, landing, per_incident, totals
 
 # Jobs that run once over the tables of a data folder.
@@ -158,22 +157,22 @@ JOBS = {
     )
 }
 
-# Jobs that follow a source, each with the readers of the stored tables that it also needs.
+# Jobs that follow a source until they are stopped.
 LIVE_JOBS = {
-    "domestic_counts": (boards.DomesticBoard,),
-    "domestic_pct": (boards.DomesticPercentage,),
-    "top_types": (boards.TypeBoard,),
-    "year_counts": (boards.YearBoard,),
-    "top_blocks": (boards.BlockBoard,),
-    "block_counts": (totals.BlockCounts,),
-    "reporting_delay": (totals.ReportingDelay,),
-    "serious_by_district": (totals.SeriousByDistrict, read_offense_codes),
-    "archive_payloads": (landing.PayloadArchive,),
-    "upsert_incidents": (landing.LiveIncidents, read_incidents),
-    "current_type_counts": (per_incident.CurrentTypeCounts,),
-    "domestic_by_type": (per_incident.DomesticByType,),
-    "weekly_top_blocks": (block_lists.WeeklyTopBlocks,),
-    "approx_top_blocks": (block_lists.ApproxTopBlocks,),
-    "block_bursts": (block_watch.BlockBursts,),
-    "block_record_alerts": (block_watch.BlockRecordAlerts, read_incidents),
+    "domestic_counts": boards.DomesticBoard,
+    "domestic_pct": boards.DomesticPercentage,
+    "top_types": boards.TypeBoard,
+    "year_counts": boards.YearBoard,
+    "top_blocks": boards.BlockBoard,
+    "block_counts": totals.BlockCounts,
+    "reporting_delay": totals.ReportingDelay,
+    "serious_by_district": totals.SeriousByDistrict,
+    "archive_payloads": landing.PayloadArchive,
+    "upsert_incidents": landing.LiveIncidents,
+    "current_type_counts": per_incident.CurrentTypeCounts,
+    "domestic_by_type": per_incident.DomesticByType,
+    "weekly_top_blocks": block_lists.WeeklyTopBlocks,
+    "approx_top_blocks": block_lists.ApproxTopBlocks,
+    "block_bursts": block_watch.BlockBursts,
+    "block_record_alerts": block_watch.BlockRecordAlerts,
 }

@@ -86,10 +86,10 @@ def years_and_blocks(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run one streaming job on a source until it is stopped."""
-    job_class, *readers = LIVE_JOBS[args.job]
-    if readers and not args.data_dir:
+    job_class = LIVE_JOBS[args.job]
+    if job_class.stored_tables and not args.data_dir:
         raise SystemExit(f"{args.job} also reads stored tables; name their folder with --data-dir")
-    job = job_class(spark, args.folder, *(read(spark, args.data_dir) for read in readers))
+    job = job_class.with_tables(spark, args.folder, args.data_dir)
     run_together([job], args.source, follow=not args.once)
     job.result().show(truncate=False)
 
@@ -159,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
         command(domestic_and_types, source=_TOPICS, **first, **snapshots),
         command(years_and_blocks, source=_TOPICS, **second, **snapshots),
     ]
-    sub = job_command(follow, {name: entry[0] for name, entry in LIVE_JOBS.items()})
+    sub = job_command(follow, LIVE_JOBS)
     sub.add_argument("source", help=_TOPICS)
     sub.add_argument("folder", help="gets the job's results and its checkpoint")
     sub.add_argument("--data-dir", help="data folder with the history and the code list")

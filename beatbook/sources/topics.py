@@ -1,11 +1,12 @@
 """Topics, on Kafka brokers or in a folder.
 
-A location like ``kafka://host1:9092,host2:9092`` names brokers. Any other location is a Parquet
-log: a file, a folder of files, or a folder with one ``topic=<name>`` folder per topic. Jobs see
-the same message columns either way.
+A location like ``kafka://host1:9092,host2:9092`` names brokers, and may end in client settings such
+as ``?security.protocol=SSL``. Any other location is a Parquet log: a file, a folder of files, or a
+folder with one ``topic=<name>`` folder per topic. Jobs see the same message columns either way.
 """
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,7 +105,9 @@ def with_positions(records: DataFrame, folder: str) -> DataFrame:
 
 def broker_options(location: str) -> dict[str, str]:
     """The connector options that reach the brokers of a location."""
-    return {"kafka.bootstrap.servers": location.removeprefix(KAFKA_SCHEME)}
+    servers, _, query = location.removeprefix(KAFKA_SCHEME).partition("?")
+    settings = [("bootstrap.servers", servers), *parse_qsl(query)]
+    return {f"kafka.{name}": value for name, value in settings}
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -71,6 +71,7 @@ class BlockRecordAlerts(BatchwiseJob):
     """Raises one alert when a block's incidents of a live month pass its worst earlier month."""
 
     topics = (RECORD_TOPIC,)
+    stored_tables = (read_incidents,)
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, live_from: int = 2018):
         super().__init__(spark, folder)
@@ -130,8 +131,7 @@ def stream_block_record_alerts(
 ) -> DataFrame:
     """Raise an alert when a block's live month passes its worst month in the history."""
     folder = f"{output_folder(spark, output_root)}/block_record_alerts"
-    job = BlockRecordAlerts(spark, folder, read_incidents(spark, data_dir))
-    return job.catch_up(message_log(data_dir))
+    return BlockRecordAlerts.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))
 
 
 def _with_bursts(block_days: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,11 +34,18 @@ class LiveJob(ABC):
     refresh_seconds = 7
     # Whether the keys of the state are few whatever the data, as flags and calendar years are.
     few_keys = False
+    # The readers of the stored tables that the job takes after its folder.
+    stored_tables: Sequence[Callable[[SparkSession, str], DataFrame]] = ()
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    @classmethod
+    def with_tables(cls, spark: SparkSession, folder: str, data_dir: str) -> "LiveJob":
+        """The job, given the stored tables that it needs from a data folder."""
+        return cls(spark, folder, *(read(spark, data_dir) for read in cls.stored_tables))
+
     @abstractmethod
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """The query over a stream of the job's topics, ready but for checkpoint and trigger."""

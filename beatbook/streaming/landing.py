@@ -87,6 +87,7 @@ class LiveIncidents(BatchwiseJob):
     """
 
     topics = (RECORD_TOPIC,)
+    stored_tables = (read_incidents,)
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
@@ -128,5 +129,4 @@ def stream_upsert_incidents(
 ) -> DataFrame:
     """Keep the table of current incidents up to date from the whole-record topic."""
     folder = f"{output_folder(spark, output_root)}/live_incidents"
-    job = LiveIncidents(spark, folder, read_incidents(spark, data_dir))
-    return job.catch_up(message_log(data_dir))
+    return LiveIncidents.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))

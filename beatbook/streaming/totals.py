@@ -54,6 +54,7 @@ class SeriousByDistrict(RunningTotals):
     topics = (RECORD_TOPIC,)
     schema = "district string, month_start date, total long, serious long, unlisted long"
     key = ("district", "month_start")
+    stored_tables = (read_offense_codes,)
 
     def __init__(self, spark: SparkSession, folder: str, offense_codes: DataFrame):
         super().__init__(spark, folder)
@@ -86,5 +87,4 @@ def stream_serious_by_district(
 ) -> DataFrame:
     """Look live incidents up in the code list and count serious crime per district and month."""
     folder = f"{output_folder(spark, output_root)}/serious_by_district"
-    job = SeriousByDistrict(spark, folder, read_offense_codes(spark, data_dir))
-    return job.catch_up(message_log(data_dir))
+    return SeriousByDistrict.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))

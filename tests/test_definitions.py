@@ -1,12 +1,20 @@
 """Every job with an exact result returns what its SQL statement says, on every kind of data."""
 
+import re
+
 import pytest
 
 from beatbook.catalog import JOBS
 from beatbook.definitions import has_definition
 from tests.support import assert_matches_sql
 
+# Joins of all rows with all rows, and Python that is called row by row.
+UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+
 
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
+def test_job_matches_its_sql(spark, data_dir, capsys, name):
+    result = JOBS[name](spark, data_dir)
+    assert_matches_sql(result, name, data_dir)
+    result.explain()
+    assert not UNWANTED_STEPS.search(capsys.readouterr().out)

@@ -1,5 +1,6 @@
 """Loading, validating, merging and publishing CSV files. All records are made up."""
 
+import gzip
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +14,7 @@ from beatbook.plans.ingest.current import MergedIncidents
 from beatbook.plans.ingest.load import read_loaded
 from beatbook.plans.ingest.quarantine import quarantine_lines
 from beatbook.plans.messages.audit import audit_delivery
-from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, TOPICS
+from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, SEND_ORDER, TOPICS
 from beatbook.sources.lines import scan_numbered_lines
 from beatbook.sources.tables import read_export
 from beatbook.sources.topics import broker_options, from_kafka, scan_topic_folder, to_kafka
@@ -107,6 +108,17 @@ def test_publishing_twice_continues_the_offsets_of_every_topic(spark, sample_csv
     )
 
 
+def test_a_gzip_feed_is_published_by_many_tasks_in_its_order(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    feed, topics = tmp_path / "feed.csv.gz", str(tmp_path / "topics")
+    feed.write_bytes(gzip.compress("\n".join(map(str, range(500))).encode()))
+    main(["publish", str(feed), topics])
+    sent = scan_topic_folder(spark, topics).where(F.col("topic") == TOPICS[0])
+    in_order = sent.orderBy(*SEND_ORDER).collect()
+    assert [row["msg_key"] for row in in_order] == list(map(str, range(500)))
+    assert len({row["topic_partition"] for row in in_order}) > 1
+
+
 def test_messages_survive_the_form_of_the_kafka_connector(spark):
     noon = datetime(2018, 6, 1, 12)
     sent = [("t", 1, 7, noon, "5", "CAFÉ"), ("t", 1, 7, noon, None, None)]
@@ -118,4 +130,10 @@ def test_messages_survive_the_form_of_the_kafka_connector(spark):
         "timestamp": F.expr("TIMESTAMP '2018-06-01 12:00'"),
     }
     assert rows_of(from_kafka(outgoing.withColumns(stamps))) == sent
-    assert broker_options("kafka://a:1,b:2") == {"kafka.bootstrap.servers": "a:1,b:2"}
+
+
+def test_a_location_names_brokers_and_client_settings():
+    servers = {"kafka.bootstrap.servers": "a:1,b:2"}
+    assert broker_options("kafka://a:1,b:2") == servers
+    secured = broker_options("kafka://a:1,b:2?security.protocol=SSL")
+    assert secured == servers | {"kafka.security.protocol": "SSL"}

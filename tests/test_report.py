@@ -45,6 +45,17 @@ def test_report_can_start_years_and_types_at_their_second_entry(spark, sample_cs
     )
 
 
+def test_plain_text_results_are_shifted_by_quoted_commas(spark, sample_csv, tmp_path):
+    main(["plain-results", sample_csv, str(tmp_path)])
+    first_block, *other_blocks = STORED["block"]
+    assert {name: only_file(tmp_path / name) for name in STORED} == {
+        "domestic": ["('false', 4)", "('true', 2)"],
+        "type": STORED["type"],
+        "block": [first_block, "('003XX C ST', 25.0)", *other_blocks],
+        "year": [*STORED["year"], "('2019', 1)"],
+    }
+
+
 def test_report_writes_nothing_if_one_result_exists(spark, sample_csv, tmp_path):
     (tmp_path / "out" / "year").mkdir(parents=True)
     with pytest.raises(FileExistsError):

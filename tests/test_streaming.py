@@ -58,11 +58,10 @@ def crash_before_commit(job: BatchwiseJob, source: str) -> None:
 
 @pytest.mark.parametrize("name", [name for name in LIVE_JOBS if name != "approx_top_blocks"])
 def test_stops_crashes_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, name):
-    job_class, *readers = LIVE_JOBS[name]
+    job_class = LIVE_JOBS[name]
 
     def restarted():
-        tables = [read(spark, awkward_dir) for read in readers]
-        return job_class(spark, str(tmp_path / "job"), *tables)
+        return job_class.with_tables(spark, str(tmp_path / "job"), awkward_dir)
 
     messages = awkward_tables()["topic_messages"]
     inbox = deliver(tmp_path / "inbox", messages[:2_500])
