@@ -23,8 +23,8 @@ def top_k(rows: DataFrame, order: Sequence[Column], k: int, *, skip: int = 0) ->
 
     Each task passes on only its own first rows, and only the final ``k`` are numbered.
     """
-    page = rows.orderBy(*order).offset(skip).limit(k)
-    return page.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    page = rows.orderBy(*order).offset(skip).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return page.withColumn("rank", F.monotonically_increasing_id() + 1)
 
 
 def top_k_per_group(

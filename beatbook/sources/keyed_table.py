@@ -117,8 +117,10 @@ class KeyedTable:
         return latest_rows(rows, self.key, [*self._newest_by, _VERSION])
 
     def _scan(self, parts: list[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
-        return rows if parts else rows.limit(0)
+        if not parts:
+            # The limit tells the optimizer that there is nothing to run.
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        return self.spark.read.schema(self._schema).parquet(*(part.path for part in parts))
 
     def _stamped(self, rows: DataFrame, version: int) -> DataFrame:
         return rows.withColumn(_VERSION, F.lit(version)).to(self._schema)

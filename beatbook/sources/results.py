@@ -11,6 +11,7 @@ from beatbook.sources.folders import Folders
 # The most lines that one task is asked to sort and write, about a gigabyte of text.
 ONE_FILE_LINES = 25_000_000
 
+RESULT_FILE = "part-00000"
 SNAPSHOT_FILE = "part-00000.csv"
 _SNAPSHOT_FORMAT = {
     "header": "true",
@@ -27,15 +28,18 @@ def sink_tuple_text(
 ) -> None:
     """Write a stored aggregate as ordered ``('key', measure)`` lines; fail if the folder exists.
 
-    Up to ``ONE_FILE_LINES`` lines make one file. A longer result is sorted and written by all
-    tasks, and its files hold the same lines in the order of their names.
+    Up to ``ONE_FILE_LINES`` lines make the one file ``part-00000``. A longer result is sorted and
+    written by all tasks, and its files hold the same lines in the order of their names.
     """
-    if result.count() <= ONE_FILE_LINES:
-        ordered = result.repartition(1).sortWithinPartitions(*order)
-    else:
-        ordered = result.orderBy(*order)
-    lines = ordered.select(format_tuple(F.col(key), F.col(measure)))
-    lines.write.mode("errorifexists").text(folder)
+    line = format_tuple(F.col(key), F.col(measure))
+    if result.count() > ONE_FILE_LINES:
+        result.orderBy(*order).select(line).write.text(folder)
+        return
+    lines = result.repartition(1).sortWithinPartitions(*order).select(line)
+    lines.write.option("maxRecordsPerFile", 0).text(folder)
+    folders = Folders(result.sparkSession)
+    (written,) = folders.names(folder)
+    folders.move_into_place(f"{folder}/{written}", f"{folder}/{RESULT_FILE}")
 
 
 def scan_tuple_text(

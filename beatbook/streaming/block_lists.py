@@ -1,10 +1,10 @@
 """Further live lists of dangerous blocks: for each sliding week, and within bounded state."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.times import day_of
-from beatbook.operators.counting import count_by_key, sums
+from beatbook.operators.counting import count_by_key, grand_total, sums
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import payload_records
 from beatbook.operators.ranking import by_measure, top_k, top_k_per_group
@@ -61,7 +61,7 @@ class ApproxTopBlocks(BatchwiseJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "block string, counter long, estimate long"
+        schema = "block string, counter long, estimate long, rank long"
         self._summary = self.table("summary", schema, ["block"])
 
     def changes(self, messages: DataFrame) -> DataFrame:
@@ -71,12 +71,11 @@ class ApproxTopBlocks(BatchwiseJob):
         )
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        both = self._summary.read(before=version).unionByName(changes)
-        merged = both.groupBy("block").agg(*sums("counter", "estimate"))
-        kept = top_k(merged, by_measure("counter", "block"), self.capacity)
-        last = F.when(F.col("rank") == self.capacity, F.col("counter")).otherwise(0)
-        lowered = F.col("counter") - F.max(last).over(Window.partitionBy())
-        self._summary.replace(kept.withColumn("counter", lowered), version)
+        stored = self._summary.read(before=version)
+        least = grand_total(stored.where(F.col("rank") == self.capacity), "counter")
+        lowered = stored.withColumn("counter", F.col("counter") - F.zeroifnull(least)).drop("rank")
+        merged = lowered.unionByName(changes).groupBy("block").agg(*sums("counter", "estimate"))
+        self._summary.replace(top_k(merged, by_measure("counter", "block"), self.capacity), version)
 
     def summary(self) -> DataFrame:
         """All that the job remembers."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.arithmetic import floor_div, rounded_ratio
 from beatbook.operators import kmeans
 from beatbook.operators.components import connected_components
-from beatbook.operators.ranking import by_measure, rank_rows, with_shared_rank
+from beatbook.operators.ranking import by_measure, rank_rows, top_k, with_shared_rank
 from beatbook.operators.running import SLICE, number_slices, range_slices, with_preceding
 from tests.support import assert_rows, frame, rows_of
 
@@ -70,6 +70,14 @@ def test_ranks_with_and_without_ties(spark, settings):
     assert_rows(with_shared_rank(table, [], "total"), shared)
 
 
+@pytest.mark.parametrize(("skip", "k"), [(0, 5), (7, 5), (0, 1_000), (40, 1_000), (60, 5)])
+def test_a_top_list_is_numbered_from_one_also_if_rows_run_out(spark, settings, skip, k):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    page = top_k(spark.range(50, numPartitions=4), [F.desc("id")], k, skip=skip)
+    expected = [(n, rank) for rank, n in enumerate(range(49, -1, -1)[skip : skip + k], 1)]
+    assert_rows(page.union(page), expected * 2)
+
+
 @pytest.mark.parametrize("finish_edges", [0, 300, 10_000])
 def test_components_of_chains_stars_and_rings(spark, finish_edges):
     nodes = random.Random(4).sample(range(-(10**18), 10**18), 900)

@@ -26,6 +26,7 @@ def test_tuple_lines_are_python_literals_in_order(spark, tmp_path):
     counts = frame(spark, PAIRS, "key string, total long").repartition(4)
     sink_tuple_text(counts, str(tmp_path / "out"), "key", "total", by_measure("total", "key"))
     assert [ast.literal_eval(line) for line in only_file(tmp_path / "out")] == PAIRS[::-1]
+    assert (tmp_path / "out" / "part-00000").is_file()
     assert_rows(scan_tuple_text(spark, str(tmp_path / "out"), "key", "total").drop("line"), PAIRS)
 
 
