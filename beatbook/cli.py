@@ -21,6 +21,7 @@ from beatbook.session import build_session
 from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
 from beatbook.streaming.apps import run_domestic_and_types, run_years_and_blocks
 from beatbook.streaming.job import run_together
+from beatbook.streaming.publisher import start_publisher
 
 _CSV = "CSV files, or a table of lines ending in .parquet"
 _RESULTS = "gets the folders domestic, type, block and year"
@@ -71,6 +72,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     publish_csv(spark, args.input, args.destination)
 
 
+def publish_new(spark: SparkSession, args: Namespace) -> None:
+    """Publish CSV files as they land in a folder."""
+    places = (args.landing, args.destination, args.checkpoint)
+    start_publisher(spark, *places, follow=not args.once).awaitTermination()
+
+
 def domestic_and_types(spark: SparkSession, args: Namespace) -> None:
     """Keep the snapshots domesticRT and typeRT, refreshed every 4 seconds."""
     run_domestic_and_types(
@@ -156,6 +163,7 @@ def _parser() -> argparse.ArgumentParser:
     first = {"flag_topic": "topic of domestic flags", "type_topic": "topic of types"}
     second = {"date_topic": "topic of times", "record_topic": "topic of whole records"}
     streams = [
+        command(publish_new, landing="CSV folder", destination=_TOPICS, checkpoint="state folder"),
         command(domestic_and_types, source=_TOPICS, **first, **snapshots),
         command(years_and_blocks, source=_TOPICS, **second, **snapshots),
     ]
@@ -164,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("folder", help="gets the job's results and its checkpoint")
     sub.add_argument("--data-dir", help="data folder with the history and the code list")
     for stream in [*streams, sub]:
-        stream.add_argument("--once", action="store_true", help="stop when no message is waiting")
+        stream.add_argument("--once", action="store_true", help="stop when no input is waiting")
 
     sub = job_command(run, JOBS)
     sub.add_argument("data_dir", help="folder with the Parquet tables")

@@ -4,22 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.messages import fan_out_topics
 from beatbook.operators.records import parse_records
-from beatbook.schema import SEND_ORDER
+from beatbook.schema import RECORD_FIELDS
 from beatbook.sources.lines import across_cores, scan_csv_records, scan_numbered_lines
 from beatbook.sources.tables import table_path
 from beatbook.sources.topics import is_broker, scan_topic_folder, sink_topic, with_positions
 from beatbook.workspace import output_folder
 
 
+def send_records(records: DataFrame, destination: str) -> None:
+    """Send four messages per record. In a folder they keep any further columns of the records."""
+    if not is_broker(destination):
+        records = with_positions(records, destination)
+    sink_topic(fan_out_topics(records, keep=records.drop(*RECORD_FIELDS).columns), destination)
+
+
 def publish_csv(spark: SparkSession, input_path: str, destination: str) -> None:
     """Publish the records under a path to brokers or to a folder. Headers are not sent."""
     if is_broker(destination):
-        messages = fan_out_topics(scan_csv_records(spark, input_path))
+        records = scan_csv_records(spark, input_path)
     else:
         lines = across_cores(scan_numbered_lines(spark, input_path))
-        placed = with_positions(parse_records(lines, keep=["line_id"]), destination)
-        messages = fan_out_topics(placed, keep=["line_id", *SEND_ORDER])
-    sink_topic(messages, destination)
+        records = parse_records(lines, keep=["line_id"])
+    send_records(records, destination)
 
 
 def publish_feed_topics(

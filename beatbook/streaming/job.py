@@ -64,12 +64,8 @@ class LiveJob(ABC):
         messages = source_topic(self.spark, source, self.topics, options)
         self.prepare()
         writer = self.writer(messages).option("checkpointLocation", f"{self.folder}/checkpoint")
-        if follow:
-            writer = writer.trigger(processingTime=f"{self.refresh_seconds} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
         with _state_settings(self.spark, self.few_keys):
-            return writer.start()
+            return triggered(writer, self.refresh_seconds, follow).start()
 
     def catch_up(self, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
         """Work off the messages that are waiting, stop and return the result."""
@@ -120,6 +116,13 @@ class RunningTotals(BatchwiseJob):
         return self._totals.read()
 
 
+def triggered(writer: DataStreamWriter, refresh_seconds: int, follow: bool) -> DataStreamWriter:
+    """Set a query to refresh for good, or without ``follow`` to end when nothing is waiting."""
+    if follow:
+        return writer.trigger(processingTime=f"{refresh_seconds} seconds")
+    return writer.trigger(availableNow=True)
+
+
 def run_together(
     jobs: Sequence[LiveJob],
     source: str,

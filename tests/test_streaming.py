@@ -7,13 +7,15 @@ import random
 import time
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from beatbook.catalog import LIVE_JOBS
 from beatbook.cli import main
-from beatbook.schema import FLAG_TOPIC, RECORD_SCHEMA, RECORD_TOPIC, TYPE_TOPIC
+from beatbook.schema import FLAG_TOPIC, RECORD_SCHEMA, RECORD_TOPIC, TOPICS, TYPE_TOPIC
+from beatbook.sources.topics import scan_topic_folder
 from beatbook.streaming.block_lists import ApproxTopBlocks
 from beatbook.streaming.block_watch import BlockBursts, BlockRecordAlerts
 from beatbook.streaming.boards import DomesticBoard, TypeBoard
@@ -122,6 +124,18 @@ def test_published_csv_reaches_all_four_snapshots(spark, sample_csv, tmp_path):
     assert {path.parent.name for path in out.glob("state/*/checkpoint")} == set(expected)
 
 
+def test_files_are_published_once_as_they_land(spark, sample_csv, tmp_path):
+    topics = str(tmp_path / "topics")
+    command = ["publish-new", sample_csv, topics, str(tmp_path / "checkpoint"), "--once"]
+    main(command)
+    (Path(sample_csv) / "later.csv").write_text("9,HX9,,,,ARSON\n")
+    main(command)
+    main(command)
+    sent = scan_topic_folder(spark, topics).select("topic", "msg_offset", "msg_key")
+    assert_rows(sent, [(topic, offset, str(offset + 1)) for topic in TOPICS for offset in range(9)])
+    assert (2, "ARSON", 2) in rows_of(TypeBoard(spark, str(tmp_path)).catch_up(topics))
+
+
 def test_a_following_job_picks_up_topics_that_appear_later(spark, sample_csv, tmp_path):
     (tmp_path / "topics").mkdir()
     board = TypeBoard(spark, str(tmp_path))
