@@ -1,5 +1,6 @@
 WITH firsts AS (
-    SELECT DISTINCT ON (id) *, min(updated_at) FILTER (arrest) OVER (PARTITION BY id) AS arrested_at,
+    SELECT DISTINCT ON (id) *,
+           min(updated_at) FILTER (arrest) OVER (PARTITION BY id) AS arrested_at,
            max(updated_at) OVER () AS last_at
     FROM incidents
     ORDER BY updated_at

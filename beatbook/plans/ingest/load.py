@@ -18,8 +18,13 @@ def load_lines(lines: DataFrame, table: str) -> None:
     Undated records go to the folder of the null year. The rebalance gives a large year many
     writers and a small one few, which keeps the files at a useful size.
     """
-    spark, lines = lines.sparkSession, across_cores(lines)
-    if Folders(spark).names(table):
+    spark = lines.sparkSession
+    folders = Folders(spark)
+    # Spark would commit what a killed load left there together with this one, and so twice.
+    if folders.exists(f"{table}/_temporary"):
+        raise RuntimeError(f"another load of {table} is running or was killed; check the table")
+    lines = across_cores(lines)
+    if folders.names(table):
         loaded = read_loaded(spark, table).select("file_name").distinct()
         lines = lines.join(as_lookup(loaded), "file_name", "left_anti")
     records = parse_records(lines, keep=["line_id", "file_name"])
@@ -28,7 +33,10 @@ def load_lines(lines: DataFrame, table: str) -> None:
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded records. A filter on ``year`` reads only that year's folder."""
+    """The loaded records, each known by its ``file_name`` and ``line_id``.
+
+    A filter on ``year`` reads only that year's folder.
+    """
     schema = f"line_id long, file_name string, {RECORD_DDL}, year long"
     return spark.read.schema(schema).parquet(table)
 

@@ -18,6 +18,7 @@ from beatbook.sources.folders import Folders
 from beatbook.workspace import as_lookup
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
 
 # A backlog is worked off in batches of at most this much input for each core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -51,7 +52,8 @@ def source_topic(
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
         }
-        return from_kafka(spark.readStream.format("kafka").options(**defaults | options).load())
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**defaults | options)
+        return from_kafka(reader.load())
     if "maxFilesPerTrigger" not in options:
         options.setdefault("maxBytesPerTrigger", str(cores * _BATCH_BYTES_PER_CORE))
     if Folders(spark).is_file(location):
@@ -65,7 +67,8 @@ def source_topic(
 def sink_topic(messages: DataFrame, location: str) -> None:
     """Send each message to its topic. For a folder the messages need :func:`with_positions`."""
     if is_broker(location):
-        to_kafka(messages).write.format("kafka").options(**broker_options(location)).save()
+        writer = to_kafka(messages).write.format(KAFKA_FORMAT).options(**broker_options(location))
+        writer.mode("append").save()
     else:
         messages.write.mode("append").partitionBy("topic").parquet(location)
 

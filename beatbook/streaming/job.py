@@ -157,13 +157,16 @@ def _state_settings(spark: SparkSession, few_keys: bool) -> Iterator[None]:
     Where the session names a state store of its own, that choice stands.
     """
     settings = _SMALL_STATE if few_keys else _LARGE_STATE
-    with _SETTINGS_LOCK, ExitStack() as undo:
+    with _SETTINGS_LOCK:
+        before = {name: spark.conf.get(name, None) for name in settings}
         for name, value in settings.items():
-            chosen = spark.conf.get(name, None)
-            if chosen is None:
-                undo.callback(spark.conf.unset, name)
+            if few_keys or before[name] is None:
                 spark.conf.set(name, value)
-            elif few_keys:
-                undo.callback(spark.conf.set, name, chosen)
-                spark.conf.set(name, value)
-        yield
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -49,6 +49,13 @@ def test_loading_again_adds_only_new_files(spark, sample_csv, tmp_path):
     assert_rows(read_loaded(spark, str(table)).select("id"), [(n,) for n in range(1, 10)])
 
 
+def test_a_load_refuses_to_build_on_a_killed_one(spark, sample_csv, tmp_path):
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    with pytest.raises(RuntimeError, match="was killed"):
+        main(["load", sample_csv, str(tmp_path / "table")])
+    assert [path.name for path in (tmp_path / "table").iterdir()] == ["_temporary"]
+
+
 def test_every_record_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     lines = read_export(spark, awkward_dir)
     problems = quarantine_lines(lines, str(tmp_path / "out"))
