@@ -115,10 +115,22 @@ def run(spark: SparkSession, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def describe(args: Namespace) -> None:
+    """Tell what a job does and returns, and which parameters it has."""
+    job = JOBS[args.job]
+    print(inspect.getdoc(job), end="\n\n")
+    for parameter in inspect.signature(job).parameters.values():
+        if parameter.default is not parameter.empty:
+            print(f"--set {parameter.name}={json.dumps(parameter.default)}")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run their command."""
     args = _parser().parse_args(argv)
-    args.action(build_session(f"beatbook {args.command}"), args)
+    if args.action is describe:
+        describe(args)
+    else:
+        args.action(build_session(f"beatbook {args.command}"), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -174,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     for stream in [*streams, sub]:
         stream.add_argument("--once", action="store_true", help="stop when no input is waiting")
 
+    job_command(describe, JOBS)
     sub = job_command(run, JOBS)
     sub.add_argument("data_dir", help="folder with the Parquet tables")
     sub.add_argument("--save", help="a new folder for the whole result, as Parquet")

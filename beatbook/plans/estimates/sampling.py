@@ -30,5 +30,9 @@ def estimate_domestic_share(lines: DataFrame, fraction: float = 0.1, seed: int =
 
 
 def sampled_domestic_share(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
-    """Estimate the export's domestic share from a random tenth, with a margin of error."""
+    """Estimate the export's domestic share from a random tenth, with a margin of error.
+
+    Returns one row: ``sample_size``, ``domestic_pct`` and the ``margin_pct`` of its 95 percent
+    interval. The same seed draws the same lines.
+    """
     return estimate_domestic_share(read_export(spark, data_dir), seed=seed)

@@ -90,14 +90,22 @@ def estimate_filing_delays(incidents: DataFrame) -> DataFrame:
 
 
 def approx_heavy_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the blocks with a notable share of incidents, without counting every block."""
+    """Find the blocks with a notable share of incidents, without counting every block.
+
+    Returns ``block`` and its ``estimate`` for every block with 0.2 percent of the qualifying rows,
+    and perhaps for some with at least 0.1 percent.
+    """
     return find_heavy_blocks(read_incidents(spark, data_dir))
 
 
 def approx_distinct_rollup(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store ``distinct_summaries`` and estimate distinct incidents and blocks from them."""
+    """Store ``distinct_summaries`` and estimate distinct incidents and blocks from them.
+
+    Distinct counts cannot be added up, but their summaries can be merged. Returns ``level``,
+    ``year``, ``primary_type``, ``incident_estimate`` and ``block_estimate``.
+    """
     table = f"{output_folder(spark, output_root)}/distinct_summaries"
     summaries = sketch_distinct(read_incidents(spark, data_dir))
     summaries.write.parquet(table)
@@ -105,5 +113,9 @@ def approx_distinct_rollup(
 
 
 def approx_filing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how long filing takes, which tells when a period's counts are nearly complete."""
+    """Estimate how long filing takes, which tells when a period's counts are nearly complete.
+
+    Returns ``primary_type``, ``total`` and the delays ``p50``, ``p90`` and ``p99`` in seconds.
+    Incidents that were filed before they occurred are left out.
+    """
     return estimate_filing_delays(read_incidents(spark, data_dir))

@@ -50,5 +50,8 @@ def trace_late_arrests(
 
 
 def late_arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate per type how often and how soon a revision adds an arrest."""
+    """Estimate per type how often and how soon a revision adds an arrest.
+
+    Returns one row per ``primary_type`` for each of 7, 30, 90 and 365 days.
+    """
     return trace_late_arrests(read_incidents(spark, data_dir))

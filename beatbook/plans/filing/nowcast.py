@@ -60,7 +60,10 @@ def nowcast_districts(incidents: DataFrame, as_of: date, days: int = 14) -> Data
 def late_filing_nowcast(
     spark: SparkSession, data_dir: str, *, as_of: str = "2019-12-31"
 ) -> DataFrame:
-    """Estimate each district's last two weeks from the reports filed by a day."""
+    """Estimate each district's last two weeks from the reports filed by a day.
+
+    Returns ``district``, ``day``, ``filed``, ``completeness``, ``estimate`` and ``actual``.
+    """
     return nowcast_districts(read_incidents(spark, data_dir), date.fromisoformat(as_of))
 
 

@@ -44,5 +44,9 @@ def restate_year_counts(incidents: DataFrame) -> DataFrame:
 
 
 def year_count_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each year's count was at every later year's end, and what changed it."""
+    """Show what each year's count was at every later year's end, and what changed it.
+
+    Returns one row per ``year`` and ``filing_year``. A year's last ``total`` is its number of
+    current incidents.
+    """
     return restate_year_counts(read_incidents(spark, data_dir))

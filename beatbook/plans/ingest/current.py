@@ -81,7 +81,11 @@ class MergedIncidents:
 def current_incidents(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Reduce the history to one row per incident, in the table ``current_incidents``."""
+    """Reduce the history to one row per incident, in the table ``current_incidents``.
+
+    The history keeps every version, so counting its rows counts revised incidents twice. Returns
+    the last filed record with its numbers of ``versions`` and ``stored_rows``.
+    """
     table = f"{output_folder(spark, output_root)}/current_incidents"
     current = reduce_history(read_incidents(spark, data_dir))
     current.write.parquet(table)
@@ -91,7 +95,10 @@ def current_incidents(
 def upsert_feed_into_incidents(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Merge the feed into the current incidents: add new ones and replace revised ones."""
+    """Merge the feed into the current incidents: add new ones and replace revised ones.
+
+    Returns every incident of the merged table, with the ``action`` that this merge took on it.
+    """
     table = MergedIncidents(spark, f"{output_folder(spark, output_root)}/merged")
     table.start(read_incidents(spark, data_dir))
     table.merge(read_feed(spark, data_dir))

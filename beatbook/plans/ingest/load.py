@@ -44,7 +44,11 @@ def read_loaded(spark: SparkSession, table: str) -> DataFrame:
 def load_incident_table(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Load the export into the typed table ``incidents_by_year``."""
+    """Load the export into the typed table ``incidents_by_year``.
+
+    Later jobs then need not parse text, and can read single years. Returns the stored records, each
+    with its ``line_id``.
+    """
     table = f"{output_folder(spark, output_root)}/incidents_by_year"
     load_lines(read_export(spark, data_dir), table)
     return read_loaded(spark, table).select("line_id", *RECORD_FIELDS)

@@ -31,7 +31,10 @@ def publish_csv(spark: SparkSession, input_path: str, destination: str) -> None:
 def publish_feed_topics(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Publish the feed to the folder ``topics`` and return the messages found there."""
+    """Publish the feed to the folder ``topics`` and return the messages found there.
+
+    Each record gives four rows of ``line_id``, ``topic``, ``msg_key`` and ``msg_value``.
+    """
     topics = f"{output_folder(spark, output_root)}/topics"
     publish_csv(spark, table_path(data_dir, "feed_lines"), topics)
     return scan_topic_folder(spark, topics).select("line_id", "topic", "msg_key", "msg_value")

@@ -56,6 +56,10 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
 def quarantine_bad_lines(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Validate the export into ``checked_lines`` and list what is wrong with each bad line."""
+    """Validate the export into ``checked_lines`` and list what is wrong with each bad line.
+
+    The other jobs read a faulty field as null; this one lets the sender correct it. Returns
+    ``line_id``, ``problem``, ``file_name`` and ``line``, once for each problem of a line.
+    """
     folder = f"{output_folder(spark, output_root)}/checked_lines"
     return quarantine_lines(read_export(spark, data_dir), folder)

@@ -102,17 +102,28 @@ def explain_type_counts(messages: DataFrame) -> DataFrame:
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure redelivery, loss and disorder in each partition of the message log."""
+    """Measure redelivery, loss and disorder in each partition of the message log.
+
+    Redeliveries raise the live counts and lost offsets lower them. Returns one row per ``topic``
+    and ``topic_partition``.
+    """
     return audit_delivery(read_messages(spark, data_dir))
 
 
 def cross_topic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find incidents with lost messages, or with single fields that contradict their record."""
+    """Find incidents with lost messages, or with single fields that contradict their record.
+
+    Returns each ``incident_key`` with its messages per topic, whether these are ``balanced``, and
+    ``type_agrees`` and ``flag_agrees``, which are null where there is nothing to compare.
+    """
     return reconcile_topics(read_messages(spark, data_dir))
 
 
 def live_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure by how much repeated messages raise the live count of each type."""
+    """Measure by how much repeated messages raise the live count of each type.
+
+    Returns one row per ``primary_type``; ``inflation_pct`` sets the repeats against the rest.
+    """
     return explain_type_counts(read_messages(spark, data_dir))
 
 

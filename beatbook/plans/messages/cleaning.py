@@ -43,14 +43,22 @@ def clean_field_topics(messages: DataFrame) -> DataFrame:
 
 
 def decode_row_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the log's whole-record messages back into typed incident records."""
+    """Turn the log's whole-record messages back into typed incident records.
+
+    Returns each position once. An unreadable value keeps its row, with null fields, so that it can
+    be traced.
+    """
     return decode_record_topic(read_messages(spark, data_dir))
 
 
 def unwrap_field_messages(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Rewrite the three single-field topics without their wrapping into ``clean_topics``."""
+    """Rewrite the three single-field topics without their wrapping into ``clean_topics``.
+
+    Readers of the result need not know which publisher wrote a message. Returns each position once,
+    with ``sent_at``, ``id`` and ``clean_value``.
+    """
     folder = f"{output_folder(spark, output_root)}/clean_topics"
     cleaned = clean_field_topics(read_messages(spark, data_dir))
     cleaned.write.partitionBy("topic").parquet(folder)

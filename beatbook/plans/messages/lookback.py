@@ -64,10 +64,18 @@ def combine_block_counts(incidents: DataFrame, messages: DataFrame) -> DataFrame
 
 
 def domestic_pct_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the history of the running domestic percentage in ticks of 4 seconds."""
+    """Rebuild the history of the running domestic percentage in ticks of 4 seconds.
+
+    A snapshot overwrites the one before it; the log still tells what each showed. Returns
+    ``tick_end`` with the ``true_total``, ``false_total`` and ``domestic_pct`` up to then.
+    """
     return replay_domestic_pct(read_messages(spark, data_dir))
 
 
 def history_plus_live_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each block's incidents over history and topic together, no stored one twice."""
+    """Count each block's incidents over history and topic together, no stored one twice.
+
+    The topic also revises stored incidents, so adding the two counts would be too high. Returns
+    ``block``, ``history_total``, ``live_total`` and ``total``.
+    """
     return combine_block_counts(read_incidents(spark, data_dir), read_messages(spark, data_dir))

@@ -137,11 +137,15 @@ def model_arrests(
 
 
 def arrest_likelihood_model(
-    spark: SparkSession, data_dir: str, output_root: str | None = None
+    spark: SparkSession, data_dir: str, output_root: str | None = None, *, score_from: int = 2018
 ) -> DataFrame:
-    """Learn how likely an arrest is, save it as ``arrest_model`` and score 2018 and later."""
+    """Learn how likely an arrest is, save it as ``arrest_model`` and score later years.
+
+    Returns each current incident's ``id``, stored ``arrest`` and ``probability``, and prints the
+    error beside that of the types' plain rates.
+    """
     model_path = f"{output_folder(spark, output_root)}/arrest_model"
-    return model_arrests(read_incidents(spark, data_dir), model_path)
+    return model_arrests(read_incidents(spark, data_dir), model_path, score_from)
 
 
 def _type_rates(cells: DataFrame, overall_rate: float) -> DataFrame:

@@ -77,13 +77,21 @@ def place_centers(incidents: DataFrame, k: int = 20) -> DataFrame:
 def block_mix_clusters(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Sort blocks into five kinds by their mix of types, and save ``block_mix_centres``."""
+    """Sort blocks into five kinds by their mix of types, and save ``block_mix_centres``.
+
+    Blocks of one kind call for similar measures, whatever their size. Returns ``block``, ``total``,
+    ``cluster`` and ``distance``.
+    """
     centres_path = f"{output_folder(spark, output_root)}/block_mix_centres"
     return cluster_block_mixes(read_incidents(spark, data_dir), centres_path)
 
 
 def incident_location_centers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place twenty centres, such as patrol posts, so that incidents lie close to one."""
+    """Place twenty centres, such as patrol posts, so that incidents lie close to one.
+
+    Returns ``center_no``, ``center_x``, ``center_y``, and the ``total`` and
+    ``mean_squared_distance`` of the rows nearest to the centre.
+    """
     return place_centers(read_incidents(spark, data_dir))
 
 

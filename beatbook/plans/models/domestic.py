@@ -49,7 +49,11 @@ def impute_domestic(incidents: DataFrame, report: Callable[[str], None] = print)
 
 
 def domestic_flag_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the missing domestic flags, so that the domestic share can cover all incidents."""
+    """Estimate the missing domestic flags, so that the domestic share can cover all incidents.
+
+    Returns ``id``, ``domestic``, ``probability`` and ``filled`` for every current incident, and
+    prints the share with and without the estimates.
+    """
     return impute_domestic(read_incidents(spark, data_dir))
 
 

@@ -67,14 +67,22 @@ def forecast_blocks(
     return ranked
 
 
-def monthly_type_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each type's monthly counts of 2019 and set them beside what happened."""
-    return forecast_types(read_incidents(spark, data_dir))
+def monthly_type_forecast(spark: SparkSession, data_dir: str, *, year: int = 2019) -> DataFrame:
+    """Forecast each type's monthly counts of a year and set them beside what happened.
+
+    Only earlier years are learned from. Returns ``primary_type``, ``month_start``, ``actual`` and
+    ``forecast``, and prints the error beside that of repeating the year before.
+    """
+    return forecast_types(read_incidents(spark, data_dir), year)
 
 
-def next_year_block_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict the most dangerous blocks of 2019 from each block's past."""
-    return forecast_blocks(read_incidents(spark, data_dir))
+def next_year_block_forecast(spark: SparkSession, data_dir: str, *, year: int = 2019) -> DataFrame:
+    """Predict the most dangerous blocks of a year from each block's past.
+
+    Returns ``block``, its ``previous`` and ``actual`` count, ``forecast`` and ``rank``, and prints
+    the error beside that of repeating the year before.
+    """
+    return forecast_blocks(read_incidents(spark, data_dir), year)
 
 
 def _age(year: int) -> Column:

@@ -77,7 +77,11 @@ def scan_emerging_hotspots(
 
 
 def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find areas with more recent incidents than their past and the region's trend predict."""
+    """Find areas with more recent incidents than their past and the region's trend predict.
+
+    Returns zones that do not overlap, each with its middle, width, period, counts and chances. Rows
+    that are not ``significant`` are only worth watching.
+    """
     return scan_emerging_hotspots(read_incidents(spark, data_dir))
 
 

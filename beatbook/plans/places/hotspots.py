@@ -37,5 +37,9 @@ def join_hot_cells(incidents: DataFrame) -> DataFrame:
 
 
 def hotspot_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find dangerous areas of any shape by joining neighbouring map cells with many incidents."""
+    """Find dangerous areas of any shape by joining neighbouring map cells with many incidents.
+
+    Returns each hot cell of 200 by 200 metres with its ``total``, and with its area's first cell,
+    ``area_cells`` and ``area_total``.
+    """
     return join_hot_cells(read_incidents(spark, data_dir))

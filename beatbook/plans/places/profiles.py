@@ -89,10 +89,18 @@ def mine_type_sets(incidents: DataFrame, min_share: Fraction = Fraction(2, 100))
 
 
 def block_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all four report questions for each single block."""
+    """Answer all four report questions for each single block.
+
+    Returns one row per ``block``. Of equally frequent years and types, ``peak_year`` and
+    ``top_type`` name the first.
+    """
     return profile_blocks(read_incidents(spark, data_dir))
 
 
 def frequent_type_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sets of incident types that often occur on the same block in the same year."""
+    """Find the sets of incident types that often occur on the same block in the same year.
+
+    Returns each ``type_set``, its types joined by ``|``, with ``set_size``, ``baskets`` and
+    ``lift``.
+    """
     return mine_type_sets(read_incidents(spark, data_dir))

@@ -122,25 +122,45 @@ def rank_streets(incidents: DataFrame) -> DataFrame:
 
 
 def top_blocks_per_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most dangerous blocks for each year and incident type."""
+    """List the ten most dangerous blocks for each year and incident type.
+
+    The overall ranking hides blocks that stand out for one kind of crime. Returns ``year``,
+    ``primary_type``, ``rank``, ``block``, ``total`` and ``pct``.
+    """
     return list_top_blocks(read_incidents(spark, data_dir))
 
 
 def block_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank every block and show how few blocks account for most incidents."""
+    """Rank every block and show how few blocks account for most incidents.
+
+    Arrests play no part here. Returns ``block``, ``total``, ``rank``, ``running_total``,
+    ``incident_pct`` and ``block_pct``; the last two are the points of a Lorenz curve.
+    """
     return measure_concentration(read_incidents(spark, data_dir))
 
 
 def block_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which blocks climb or fall in the danger ranking from one year to the next."""
+    """Show which blocks climb or fall in the danger ranking from one year to the next.
+
+    Returns one row per ``year`` and ``block``. Equal totals share a rank, and ``climb`` is the
+    number of places gained, null if the block was not ranked the year before.
+    """
     return trace_rank_changes(read_incidents(spark, data_dir))
 
 
 def ranking_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of a year's incidents last year's most dangerous blocks account for."""
+    """Measure how much of a year's incidents last year's most dangerous blocks account for.
+
+    This tells whether the ranking is any guide for patrols. Returns ``year``, ``list_size``,
+    ``total``, ``hits``, ``hit_pct`` and ``best_pct``.
+    """
     return measure_hit_rates(read_incidents(spark, data_dir))
 
 
 def street_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift the block ranking to whole streets."""
+    """Lift the block ranking to whole streets.
+
+    A long street may have no outstanding block and still lead. Returns ``street``, its ``total`` of
+    qualifying rows, their ``blocks``, their ``pct`` of all rows and a ``rank`` that ties share.
+    """
     return rank_streets(read_incidents(spark, data_dir))

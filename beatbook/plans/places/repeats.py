@@ -75,12 +75,20 @@ def measure_near_repeats(incidents: DataFrame, radius: int = 200, max_days: int
 
 
 def repeat_domestic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every domestic incident how recently and how often its block had others."""
+    """Tell for every domestic incident how recently and how often its block had others.
+
+    Repeats mark the addresses that need a follow-up. Returns ``id``, ``block``, ``occurred_at``,
+    ``previous_id``, ``gap_seconds`` and ``prior_30_days``.
+    """
     return trace_domestic_repeats(read_incidents(spark, data_dir))
 
 
 def near_repeat_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often an incident follows another of its type within 200 metres and a week."""
+    """Measure how often an incident follows another of its type within 200 metres and a week.
+
+    Where that is common, one incident is a reason to watch its surroundings. Returns
+    ``primary_type``, ``year``, ``total``, ``near_repeats`` and ``near_repeat_pct``.
+    """
     return measure_near_repeats(read_incidents(spark, data_dir))
 
 

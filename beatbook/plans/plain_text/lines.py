@@ -46,10 +46,18 @@ def measure_split_damage(lines: DataFrame) -> DataFrame:
 
 
 def raw_line_census(spark: SparkSession, data_dir: str, *, prefix: str = HEADER_MARK) -> DataFrame:
-    """Show per file of the export how many lines the header filter drops and keeps."""
+    """Show per file of the export how many lines the header filter drops and keeps.
+
+    More than one ``dropped`` line in a file is worth a look. Returns ``file_name``, ``total``,
+    ``dropped``, ``kept``, the kept lines that are ``blank``, and the length of the ``longest``.
+    """
     return count_lines(read_export(spark, data_dir), prefix)
 
 
 def comma_split_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often plain comma splitting misreads each report field of the export."""
+    """Measure how often plain comma splitting misreads each report field of the export.
+
+    This explains why results under the plain-text rules differ from the report's. Returns one row
+    per ``field`` with the ``total`` of records, those ``misread`` and ``misread_pct``.
+    """
     return measure_split_damage(read_export(spark, data_dir))

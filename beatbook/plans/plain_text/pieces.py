@@ -62,20 +62,33 @@ def count_year_slices(lines: DataFrame) -> DataFrame:
 
 
 def raw_field_projection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull the six interpreted positions out of the export's lines by plain comma splitting."""
+    """Pull the six interpreted positions out of the export's lines by plain comma splitting.
+
+    Returns each ``line_id``, its number of ``pieces`` and the six texts; a missing one is null.
+    """
     return project_pieces(read_export(spark, data_dir), keep=["line_id"])
 
 
 def raw_boolean_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the export's domestic flags by the plain-text rule."""
+    """Count the export's domestic flags by the plain-text rule.
+
+    Returns each different ``token`` that has ``true`` or ``false`` in it, with its ``total``.
+    """
     return count_boolean_tokens(read_export(spark, data_dir))
 
 
 def raw_not_false_block_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the export's block shares by the plain-text rule."""
+    """Compute the export's block shares by the plain-text rule.
+
+    Returns ``block_text``, ``total`` and ``pct``. After a quoted comma the rule looks at the wrong
+    piece, so it counts more lines than the report does.
+    """
     return share_block_pieces(read_export(spark, data_dir))
 
 
 def raw_year_slice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the export's lines per unvalidated year text, which also shows malformed dates."""
+    """Count the export's lines per unvalidated year text, which also shows malformed dates.
+
+    Returns ``year_text``, which may be empty or no number at all, and ``total``.
+    """
     return count_year_slices(read_export(spark, data_dir))

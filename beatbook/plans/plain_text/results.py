@@ -39,7 +39,10 @@ def store_plain_results(lines: DataFrame, output_root: str) -> None:
 def raw_stored_results(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store the export's four results by the plain-text rules, and read them back."""
+    """Store the export's four results by the plain-text rules, and read them back.
+
+    Returns every stored line as ``section``, ``key`` and ``value``.
+    """
     root = output_folder(spark, output_root)
     store_plain_results(read_export(spark, data_dir), root)
 

@@ -74,16 +74,28 @@ def merge_block_spellings(incidents: DataFrame) -> DataFrame:
 
 
 def field_completeness_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile, year by year, how complete the fields behind the reports are."""
+    """Profile, year by year, how complete the fields behind the reports are.
+
+    A trend may be only a change in what was recorded. Returns six rows per ``year``, one for each
+    ``field``; undated rows form a year of their own.
+    """
     return profile_fields(read_incidents(spark, data_dir))
 
 
 def offense_code_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check codes and types against the code list, since wrong types distort the type ranking."""
+    """Check codes and types against the code list, since wrong types distort the type ranking.
+
+    Returns each faulty pair of ``iucr`` and ``primary_type`` with its ``problem``, the
+    ``listed_type``, its ``total`` of rows and a ``first_id`` to look up.
+    """
     codes = read_offense_codes(spark, data_dir)
     return find_code_mismatches(read_incidents(spark, data_dir), codes)
 
 
 def block_spelling_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge case and spacing variants of block names, so that no block's count is split."""
+    """Merge case and spacing variants of block names, so that no block's count is split.
+
+    Returns each ``normal_block`` with its ``total`` and ``qualifying`` rows, its number of
+    ``spellings`` and the ``usual_spelling``.
+    """
     return merge_block_spellings(read_incidents(spark, data_dir))

@@ -35,7 +35,11 @@ def link_reports(incidents: DataFrame) -> DataFrame:
 
 
 def linked_report_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the reports that describe one event, so that counts can be corrected."""
+    """Group the reports that describe one event, so that counts can be corrected.
+
+    Returns each ``id`` that is linked to another, with the least id of its group as ``group_id``,
+    and the ``group_size``.
+    """
     return link_reports(read_incidents(spark, data_dir))
 
 

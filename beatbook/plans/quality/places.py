@@ -45,5 +45,9 @@ def complete_places(incidents: DataFrame) -> DataFrame:
 
 
 def fill_missing_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill in missing coordinates and districts from other incidents on the same block."""
+    """Fill in missing coordinates and districts from other incidents on the same block.
+
+    The map and district jobs leave such incidents out. Returns one row for each ``id`` that lacks
+    either.
+    """
     return complete_places(read_incidents(spark, data_dir))

@@ -47,5 +47,9 @@ def count_reclassifications(incidents: DataFrame) -> DataFrame:
 
 
 def type_reclassifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how revisions move incidents between types, which is why published counts change."""
+    """Show how revisions move incidents between types, which is why published counts change.
+
+    Returns ``from_type``, ``to_type``, ``changes``, ``incident_count`` and ``mean_days``. A new
+    spelling of a type is a change too.
+    """
     return count_reclassifications(read_incidents(spark, data_dir))

@@ -51,7 +51,10 @@ def count_years(records: DataFrame, exclude_years: Sequence[int] = ()) -> DataFr
 def domestic_counts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Count domestic and other incidents of the export into the folder ``domestic``."""
+    """Count domestic and other incidents of the export into the folder ``domestic``.
+
+    Returns ``domestic`` and ``total``. A record without a valid flag counts for neither side.
+    """
     folder = _result_folder(spark, output_root, "domestic")
     counts = materialize(count_flags(parse_records(read_export(spark, data_dir), ["domestic"])))
     sink_tuple_text(counts, folder, "domestic", "total", by_measure("total", "domestic"))
@@ -59,12 +62,18 @@ def domestic_counts(
 
 
 def domestic_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the share of the export's incidents that are domestic."""
+    """Give the share of the export's incidents that are domestic.
+
+    Returns one row, ``domestic_fraction`` and ``domestic_pct``; both are null if no flag is valid.
+    """
     return measure_domestic_share(parse_records(read_export(spark, data_dir), ["domestic"]))
 
 
 def type_counts(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Count the export's incidents per type into the folder ``type``, most frequent first."""
+    """Count the export's incidents per type into the folder ``type``, most frequent first.
+
+    Returns ``primary_type`` and ``total``. Every record is in exactly one of the totals.
+    """
     folder = _result_folder(spark, output_root, "type")
     counts = materialize(count_types(parse_records(read_export(spark, data_dir), ["primary_type"])))
     sink_tuple_text(counts, folder, "primary_type", "total", by_measure("total", "primary_type"))
@@ -74,7 +83,11 @@ def type_counts(spark: SparkSession, data_dir: str, output_root: str | None = No
 def block_arrest_share(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Rank the export's most dangerous blocks into the folder ``block``."""
+    """Rank the export's most dangerous blocks into the folder ``block``.
+
+    Returns ``block``, its ``total`` of records with a true or unknown arrest, and their ``pct`` of
+    all records. The stored lines show the percentage but are ordered by the exact total.
+    """
     folder = _result_folder(spark, output_root, "block")
     shares = share_blocks(parse_records(read_export(spark, data_dir), ["block", "arrest"]))
     sink_tuple_text(shares, folder, "block", "pct", by_measure("total", "block"))
@@ -88,7 +101,10 @@ def year_counts(
     *,
     exclude_years: Sequence[int] = (),
 ) -> DataFrame:
-    """Count the export's incidents per year into the folder ``year``, earliest first."""
+    """Count the export's incidents per year into the folder ``year``, earliest first.
+
+    Returns ``year`` and ``total``. A record needs a valid date, not just a readable year.
+    """
     folder = _result_folder(spark, output_root, "year")
     records = parse_records(read_export(spark, data_dir), ["occurred_at"])
     counts = materialize(count_years(records, exclude_years))

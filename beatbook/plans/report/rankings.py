@@ -30,14 +30,22 @@ def slice_rankings(incidents: DataFrame, skip: int, take: int) -> DataFrame:
 def ranking_slice(
     spark: SparkSession, data_dir: str, *, skip: int = 1, take: int = 10
 ) -> DataFrame:
-    """Page through the history's rankings; by default the 2nd to 11th entries."""
+    """Page through the history's rankings; by default the 2nd to 11th entries.
+
+    The report shows only ten entries; this reaches any others. Returns ``section``, ``rank`` within
+    the page, ``key`` and ``total``.
+    """
     return slice_rankings(read_incidents(spark, data_dir), skip, take)
 
 
 def tuple_text_round_trip(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store the history's block counts as tuple text and recover them from the file."""
+    """Store the history's block counts as tuple text and recover them from the file.
+
+    Other tools read stored results, so no quote or comma in a name may get lost on the way. Returns
+    each stored ``line`` with the ``block`` and ``total`` read from it.
+    """
     folder = f"{output_folder(spark, output_root)}/block_counts"
     counts = materialize(count_by_key(read_incidents(spark, data_dir), "block"))
     sink_tuple_text(counts, folder, "block", "total", by_measure("total", "block"))

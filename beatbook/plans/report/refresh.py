@@ -55,7 +55,11 @@ class StoredCounts:
 def refresh_stored_counts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store the export's counts once, then add the feed files that are not in them yet."""
+    """Store the export's counts once, then add the feed files that are not in them yet.
+
+    A delivery is small beside the history, which is therefore not read again. Returns ``section``
+    and ``key`` with the ``previous`` count, the one ``added`` and their ``total``.
+    """
     counts = StoredCounts(spark, f"{output_folder(spark, output_root)}/counts")
     counts.start(read_export(spark, data_dir))
     counts.add(read_feed(spark, data_dir))

@@ -100,7 +100,11 @@ def render_report(entries: list[Row]) -> str:
 def batch_summary_report(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Store all four results of the export and print their ranked summary."""
+    """Store all four results of the export and print their ranked summary.
+
+    Returns the summary's entries as ``section``, ``rank``, ``key`` and ``value``. The value is a
+    count for years and types, and a percentage for blocks and for the domestic share.
+    """
     export = table_path(data_dir, "incident_lines")
     return run_report(spark, export, output_folder(spark, output_root))
 

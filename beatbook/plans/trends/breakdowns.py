@@ -75,15 +75,27 @@ def compare_settings(incidents: DataFrame) -> DataFrame:
 
 
 def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give counts and domestic share by year, type and district, with all subtotals."""
+    """Give counts and domestic share by year, type and district, with all subtotals.
+
+    A dashboard can drill down in this result without reading the history. ``rolled_up`` tells a
+    null that means "all" from a null in the data.
+    """
     return build_cube(read_incidents(spark, data_dir))
 
 
 def type_trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each type's count, share and rank develop from year to year."""
+    """Show how each type's count, share and rank develop from year to year.
+
+    Returns every ``year`` with every ``primary_type``, also where the ``total`` is 0, and
+    ``share_pct``, ``rank`` and ``change_pct``. Equal totals share a rank.
+    """
     return trace_type_trends(read_incidents(spark, data_dir))
 
 
 def domestic_arrests_by_setting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where domestic incidents happen and whether they end in arrest more often."""
+    """Show where domestic incidents happen and whether they end in arrest more often.
+
+    Returns one row per ``primary_type`` and ``location_description``. Each percentage is taken of
+    the known flags, and is null without any.
+    """
     return compare_settings(read_incidents(spark, data_dir))

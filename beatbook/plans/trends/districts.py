@@ -72,10 +72,18 @@ def trace_daily_trend(incidents: DataFrame) -> DataFrame:
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show when in the week incidents happen in each district, for shift planning."""
+    """Show when in the week incidents happen in each district, for shift planning.
+
+    Returns ``district``, ``weekday`` from 1 for Monday, ``hour``, ``total``, ``domestic_total`` and
+    the hour's ``share_pct`` of the district.
+    """
     return profile_week(read_incidents(spark, data_dir))
 
 
 def district_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each district an unbroken daily series with a weekly total and a score for odd days."""
+    """Give each district an unbroken daily series with a weekly total and a score for odd days.
+
+    Returns ``district``, ``day``, ``total``, the ``week_total`` that ends on the day, the
+    ``baseline`` and the ``score``. Days without incidents are in it, so that means are true.
+    """
     return trace_daily_trend(read_incidents(spark, data_dir))

@@ -54,7 +54,6 @@ class KeyedTable:
         self.key = list(key)
         self._newest_by = list(newest_by)
         self._schema = StructType.fromDDL(f"{schema}, {_VERSION} long")
-        self.columns = self._schema.names[:-1]
         self._folders = Folders(spark)
         self._complete: dict[str, _Part] = {}
 

@@ -50,7 +50,10 @@ def run_years_and_blocks(
 def stream_domestic_and_types_app(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Run the domestic and type snapshots side by side over the message log."""
+    """Run the domestic and type snapshots side by side over the message log.
+
+    Returns the lines of both snapshot files as ``snapshot``, ``label`` and ``total``.
+    """
     root = output_folder(spark, output_root)
     return run_domestic_and_types(
         spark, message_log(data_dir), FLAG_TOPIC, TYPE_TOPIC, root, follow=False
@@ -60,7 +63,10 @@ def stream_domestic_and_types_app(
 def stream_years_and_blocks_app(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Run the year and block snapshots side by side over the message log."""
+    """Run the year and block snapshots side by side over the message log.
+
+    Returns the lines of both snapshot files as ``snapshot``, ``rank``, ``label`` and ``total``.
+    """
     root = output_folder(spark, output_root)
     return run_years_and_blocks(
         spark, message_log(data_dir), DATE_TOPIC, RECORD_TOPIC, root, follow=False
@@ -70,7 +76,11 @@ def stream_years_and_blocks_app(
 def feed_to_live_snapshots(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Publish the feed to four topics and stream them into all four snapshots."""
+    """Publish the feed to four topics and stream them into all four snapshots.
+
+    This is the whole live path in one run. Returns the lines of the four snapshot files as
+    ``snapshot``, ``label`` and ``total``.
+    """
     root = output_folder(spark, output_root)
     topics = f"{root}/topics"
     publish_csv(spark, table_path(data_dir, "feed_lines"), topics)

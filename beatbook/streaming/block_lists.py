@@ -89,7 +89,11 @@ class ApproxTopBlocks(BatchwiseJob):
 def stream_weekly_top_blocks(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep the 15 most dangerous blocks for every sliding week of occurrence."""
+    """Keep the 15 most dangerous blocks for every sliding week of occurrence.
+
+    Counts since the start hardly move; these show what is happening now. Returns ``window_start``,
+    ``rank``, ``block`` and ``total``.
+    """
     job = WeeklyTopBlocks(spark, f"{output_folder(spark, output_root)}/weekly_top_blocks")
     return job.catch_up(message_log(data_dir))
 
@@ -97,6 +101,9 @@ def stream_weekly_top_blocks(
 def stream_approx_top_blocks(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep the 15 most dangerous blocks with state that does not grow with their number."""
+    """Keep the 15 most dangerous blocks with state that does not grow with their number.
+
+    Returns ``block``, ``estimate`` and ``rank``. An estimate is never too high.
+    """
     job = ApproxTopBlocks(spark, f"{output_folder(spark, output_root)}/approx_top_blocks")
     return job.catch_up(message_log(data_dir))

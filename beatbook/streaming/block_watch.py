@@ -121,7 +121,10 @@ class BlockRecordAlerts(BatchwiseJob):
 def stream_block_bursts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Detect bursts of incidents that follow each other within 24 hours on one block."""
+    """Detect bursts of incidents that follow each other within 24 hours on one block.
+
+    Returns ``block``, ``first_at``, ``last_at`` and the ``total`` of different events.
+    """
     job = BlockBursts(spark, f"{output_folder(spark, output_root)}/block_bursts")
     return job.catch_up(message_log(data_dir))
 
@@ -129,7 +132,11 @@ def stream_block_bursts(
 def stream_block_record_alerts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Raise an alert when a block's live month passes its worst month in the history."""
+    """Raise an alert when a block's live month passes its worst month in the history.
+
+    Returns ``block``, ``month_start``, the ``total`` by now and the ``record_total`` that it
+    passed. A block without a history has no record to pass.
+    """
     folder = f"{output_folder(spark, output_root)}/block_record_alerts"
     return BlockRecordAlerts.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))
 

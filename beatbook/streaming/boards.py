@@ -182,7 +182,10 @@ class DomesticPercentage(BatchwiseJob):
 def stream_domestic_counts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep running counts of domestic and other incidents in the snapshot ``domesticRT``."""
+    """Keep running counts of domestic and other incidents in the snapshot ``domesticRT``.
+
+    Returns the last ``domestic`` and ``total``. Values that are no valid flag are ignored.
+    """
     board = DomesticBoard(spark, output_folder(spark, output_root))
     return board.catch_up(message_log(data_dir))
 
@@ -190,7 +193,10 @@ def stream_domestic_counts(
 def stream_domestic_pct(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep and report the running percentage of domestic incidents."""
+    """Keep and report the running percentage of domestic incidents.
+
+    Returns one row with the last ``domestic_pct``.
+    """
     job = DomesticPercentage(spark, f"{output_folder(spark, output_root)}/domestic_pct")
     return job.catch_up(message_log(data_dir))
 
@@ -198,14 +204,20 @@ def stream_domestic_pct(
 def stream_top_types(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep the 15 most frequent incident types in the snapshot ``typeRT``."""
+    """Keep the 15 most frequent incident types in the snapshot ``typeRT``.
+
+    Returns the last ``rank``, ``primary_type`` and ``total``. Both publishers' forms count as one.
+    """
     return TypeBoard(spark, output_folder(spark, output_root)).catch_up(message_log(data_dir))
 
 
 def stream_year_counts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep running counts of the 15 earliest years in the snapshot ``yearRT``."""
+    """Keep running counts of the 15 earliest years in the snapshot ``yearRT``.
+
+    Returns the last ``year`` and ``total``. Values that are no valid time are ignored.
+    """
     board = YearBoard(spark, output_folder(spark, output_root))
     return board.catch_up(message_log(data_dir))
 
@@ -213,7 +225,10 @@ def stream_year_counts(
 def stream_top_blocks(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep the 15 most dangerous blocks in the snapshot ``blockRT``."""
+    """Keep the 15 most dangerous blocks in the snapshot ``blockRT``.
+
+    Returns the last ``rank``, ``block`` and ``total`` of records with a true or unknown arrest.
+    """
     return BlockBoard(spark, output_folder(spark, output_root)).catch_up(message_log(data_dir))
 
 

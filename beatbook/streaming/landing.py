@@ -119,7 +119,11 @@ class LiveIncidents(BatchwiseJob):
 def stream_archive_payloads(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Land each whole-record message once, in a typed archive or among the dead letters."""
+    """Land each whole-record message once, in a typed archive or among the dead letters.
+
+    Brokers forget old messages; the archive does not. Returns every stored position with its
+    ``outcome``, its ``sent_date`` and, if it was archived, the main fields.
+    """
     job = PayloadArchive(spark, f"{output_folder(spark, output_root)}/payload_archive")
     return job.catch_up(message_log(data_dir))
 
@@ -127,6 +131,10 @@ def stream_archive_payloads(
 def stream_upsert_incidents(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep the table of current incidents up to date from the whole-record topic."""
+    """Keep the table of current incidents up to date from the whole-record topic.
+
+    Returns each incident's latest version, and as ``origin`` whether it was ``stored`` already or
+    came from the ``stream``.
+    """
     folder = f"{output_folder(spark, output_root)}/live_incidents"
     return LiveIncidents.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))

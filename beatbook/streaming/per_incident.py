@@ -156,7 +156,10 @@ class DomesticByType(IncidentsPerType):
 def stream_current_type_counts(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Keep live type counts in which a revision moves an incident to its new type."""
+    """Keep live type counts in which a revision moves an incident to its new type.
+
+    Returns ``primary_type`` and ``total``. The totals sum to the number of different message keys.
+    """
     job = CurrentTypeCounts(spark, f"{output_folder(spark, output_root)}/current_type_counts")
     return job.catch_up(message_log(data_dir))
 
@@ -164,6 +167,10 @@ def stream_current_type_counts(
 def stream_domestic_by_type(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Join the type and flag topics for a live domestic share per incident type."""
+    """Join the type and flag topics for a live domestic share per incident type.
+
+    Returns ``primary_type``, the ``total`` and ``domestic_total`` of incidents with a match, and
+    ``domestic_pct``.
+    """
     job = DomesticByType(spark, f"{output_folder(spark, output_root)}/domestic_by_type")
     return job.catch_up(message_log(data_dir))

@@ -77,7 +77,11 @@ class SeriousByDistrict(RunningTotals):
 def stream_reporting_delay(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Monitor day by day how long after the event incidents reach the stream."""
+    """Monitor day by day how long after the event incidents reach the stream.
+
+    Returns ``sent_date``, ``band`` and ``total``. Besides ``day``, ``week`` and ``later``, a band
+    may be ``ahead`` of the event or ``undated``.
+    """
     job = ReportingDelay(spark, f"{output_folder(spark, output_root)}/reporting_delay")
     return job.catch_up(message_log(data_dir))
 
@@ -85,6 +89,9 @@ def stream_reporting_delay(
 def stream_serious_by_district(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Look live incidents up in the code list and count serious crime per district and month."""
+    """Look live incidents up in the code list and count serious crime per district and month.
+
+    Returns ``district``, ``month_start``, ``total``, ``serious`` and ``unlisted``.
+    """
     folder = f"{output_folder(spark, output_root)}/serious_by_district"
     return SeriousByDistrict.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))

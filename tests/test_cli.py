@@ -19,6 +19,12 @@ def test_help_lists_every_job_with_its_purpose(capsys):
         assert name in printed and job.__doc__.splitlines()[0] in printed
 
 
+def test_a_job_is_described_with_its_result_and_parameters(capsys):
+    main(["describe", "year_counts"])
+    printed = capsys.readouterr().out
+    assert "Returns ``year`` and ``total``" in printed and "--set exclude_years=[]" in printed
+
+
 def test_the_documentation_lists_every_job_with_its_purpose():
     listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name, job in JOBS.items():

@@ -15,6 +15,7 @@ from pyspark.errors import StreamingQueryException
 from beatbook.catalog import LIVE_JOBS
 from beatbook.cli import main
 from beatbook.schema import FLAG_TOPIC, RECORD_SCHEMA, RECORD_TOPIC, TOPICS, TYPE_TOPIC
+from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.topics import scan_topic_folder
 from beatbook.streaming.block_lists import ApproxTopBlocks
 from beatbook.streaming.block_watch import BlockBursts, BlockRecordAlerts
@@ -59,7 +60,11 @@ def crash_before_commit(job: BatchwiseJob, source: str) -> None:
 
 
 @pytest.mark.parametrize("name", [name for name in LIVE_JOBS if name != "approx_top_blocks"])
-def test_stops_crashes_and_batch_boundaries_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_stops_crashes_and_batch_boundaries_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    # Three batches are then enough to make the job's tables merge their folders too.
+    monkeypatch.setattr(KeyedTable, "max_parts", 2)
     job_class = LIVE_JOBS[name]
 
     def restarted():
