@@ -7,7 +7,7 @@ fixed size and accepts values that it has never seen.
 
 from collections.abc import Callable
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -68,7 +68,8 @@ class ArrestModel:
             tol=1e-3,
         )
         rated = self._with_log_odds(cells).withColumn("rate", F.col("arrests") / F.col("rows"))
-        Pipeline(stages=[hasher, regression]).fit(rated).save(self._pipeline_path)
+        hashed = materialize(hasher.transform(rated).select("features", "rate", "rows", "log_odds"))
+        PipelineModel([hasher, regression.fit(hashed)]).save(self._pipeline_path)
 
     def score(self, incidents: DataFrame) -> DataFrame:
         """Add the ``probability`` by the saved model. A new type starts from the overall rate."""

@@ -111,6 +111,7 @@ def _project(past: DataFrame, key: str) -> DataFrame:
     without a row counts as 0 for the key.
     """
     age, total = F.col("age"), F.col("total")
+    # There is at most one age per calendar year.
     ages = [row["age"] for row in past.select(age).distinct().collect()] or [1]
     weights = {each: round(_WEIGHT_UNITS * _DECAY ** (each - min(ages))) for each in sorted(ages)}
     weights = {each: weight for each, weight in weights.items() if weight}
