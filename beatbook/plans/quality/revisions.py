@@ -9,8 +9,8 @@ from beatbook.sources.tables import read_incidents
 from beatbook.workspace import as_lookup
 
 
-def count_reclassifications(incidents: DataFrame) -> DataFrame:
-    """Per pair of old and new type: the changes, their incidents and the mean days they took."""
+def revised_versions(incidents: DataFrame) -> DataFrame:
+    """The ``id``, time and type of each version of the incidents that have several."""
     # Few incidents are ever revised, and finding them shuffles only two narrow columns.
     revised = (
         incidents.groupBy("id")
@@ -20,14 +20,18 @@ def count_reclassifications(incidents: DataFrame) -> DataFrame:
     )
     # Plain columns would be made distinct in the join's own partitions, and to keep those Spark
     # would not split a hot id. A struct gets a shuffle of its own.
-    versions = (
+    return (
         incidents.join(as_lookup(revised), "id", "left_semi")
         .select(F.struct("id", "updated_at", "primary_type").alias("version"))
         .distinct()
         .select("version.*")
     )
+
+
+def count_reclassifications(incidents: DataFrame) -> DataFrame:
+    """Per pair of old and new type: the changes, their incidents and the mean days they took."""
     steps = with_preceding(
-        range_slices(versions, ["id", "updated_at"]),
+        range_slices(revised_versions(incidents), ["id", "updated_at"]),
         ["id"],
         ["updated_at"],
         maxima={"before": F.struct("updated_at", "primary_type")},

@@ -11,9 +11,11 @@ from beatbook.operators.messages import payload_records
 from beatbook.operators.records import parse_records
 from beatbook.operators.versions import current_rows
 from beatbook.plans.ingest.load import load_lines, read_loaded
+from beatbook.plans.quality.revisions import revised_versions
 from beatbook.plans.report.questions import count_years
 from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from beatbook.sources.tables import read_export, read_incidents, read_messages
+from beatbook.workspace import materialize
 
 
 @pytest.fixture
@@ -40,6 +42,27 @@ def test_top_lists_are_cut_in_every_task(spark, awkward_dir, plan):
     assert re.search(r"WindowGroupLimit .*10, Partial", grouped)
 
 
+def test_a_hot_id_is_split_when_its_lookup_is_too_large_to_broadcast(spark, settings, plan):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.shuffle.partitions": "32",
+            # A caller's own session does not force the split, as that of the command line does.
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    incidents = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS id",
+        "TIMESTAMP_NTZ '2018-01-01' + id * INTERVAL 1 SECOND AS updated_at",
+        "'THEFT' AS primary_type",
+    )
+    versions = revised_versions(materialize(incidents))
+    assert len(versions.collect()) == 20_000
+    assert "skew=true" in plan(versions)
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, awkward_dir, plan):
     years = count_years(parse_records(read_export(spark, awkward_dir), ["occurred_at"]), [2018])
     assert plan(years).count("regexp_extract_all(") == 1
