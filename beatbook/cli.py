@@ -15,7 +15,7 @@ from beatbook.plans.ingest.publish import publish_csv
 from beatbook.plans.ingest.quarantine import quarantine_lines
 from beatbook.plans.plain_text.results import store_plain_results
 from beatbook.plans.report.refresh import StoredCounts
-from beatbook.plans.report.summary import run_report, store_results
+from beatbook.plans.report.summary import require_no_results, run_report, store_results
 from beatbook.schema import RECORD_SCHEMA
 from beatbook.session import build_session
 from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
@@ -40,6 +40,8 @@ def plain_results(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered CSV files to stored counts, without reading the history again."""
+    if args.results:
+        require_no_results(spark, args.results)
     counts = StoredCounts(spark, args.counts)
     if args.export:
         counts.start(scan_text_lines(spark, args.export))

@@ -14,8 +14,7 @@ from beatbook.functions.plain_text import (
 from beatbook.operators.ranking import by_key
 from beatbook.plans.plain_text.pieces import DROPPED_DATE_TEXT, project_pieces
 from beatbook.plans.report.sections import SECTIONS, section_counts, section_order
-from beatbook.plans.report.summary import store_results
-from beatbook.sources.folders import Folders
+from beatbook.plans.report.summary import require_no_results, store_results
 from beatbook.sources.results import scan_tuple_text
 from beatbook.sources.tables import read_export
 from beatbook.workspace import materialize, output_folder
@@ -23,7 +22,7 @@ from beatbook.workspace import materialize, output_folder
 
 def store_plain_results(lines: DataFrame, output_root: str) -> None:
     """Read the lines once and write the folders domestic, type, block and year."""
-    Folders(lines.sparkSession).require_absent(*(f"{output_root}/{name}" for name in SECTIONS))
+    require_no_results(lines.sparkSession, output_root)
     flag, date = F.col("domestic_text"), F.col("date_text")
     records = project_pieces(lines).select(
         F.when(has_boolean_token(flag), flag).alias("domestic"),

@@ -47,7 +47,7 @@ def run_report(
 
     Nothing is read or written if one of the four folders exists.
     """
-    Folders(spark).require_absent(*(f"{output_root}/{section}" for section in SECTIONS))
+    require_no_results(spark, output_root)
     counts = materialize(section_counts(scan_csv_records(spark, input_path, REPORT_FIELDS)))
     store_results(counts, output_root)
     summary = materialize(summary_report(counts, skip_first=skip_first))
@@ -55,6 +55,11 @@ def run_report(
     return summary.drop("line")
 
 
+def require_no_results(spark: SparkSession, output_root: str) -> None:
+    """Fail if any of the four result folders exists, so that no run writes only some of them."""
+    Folders(spark).require_absent(*(f"{output_root}/{section}" for section in SECTIONS))
+
+
 def store_results(
     counts: DataFrame, output_root: str, order: Callable[[str], list[Column]] = section_order
 ) -> None:

@@ -47,6 +47,10 @@ class Folders:
         """Make a finished file the new content of ``target``; on HDFS this is one atomic step."""
         _, origin = self._locate(source)
         system, destination = self._locate(target)
+        if not system.exists(destination):
+            if not system.rename(origin, destination):
+                raise OSError(f"could not rename {source} to {target}")
+            return
         rename = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE

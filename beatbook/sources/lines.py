@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.records import parse_records
@@ -14,7 +14,7 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under the path, as ``file_name`` and ``line``."""
     if _is_line_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path).select("file_name", "line")
-    return spark.read.text(path).select("_metadata.file_name", F.col("value").alias("line"))
+    return spark.read.text(path).select(_file_name(), F.col("value").alias("line"))
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -28,7 +28,8 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     piece = ["file_path", "file_block_start"]
     lines = materialize(
         spark.read.text(path).select(
-            *(f"_metadata.{name}" for name in (*piece, "file_name")),
+            *(f"_metadata.{name}" for name in piece),
+            _file_name(),
             F.col("value").alias("line"),
             F.monotonically_increasing_id().alias("read_no"),
         )
@@ -62,5 +63,11 @@ def across_cores(lines: DataFrame) -> DataFrame:
     return lines.repartitionByRange("line_id").sortWithinPartitions("line_id")
 
 
+def _file_name() -> Column:
+    """The name of a line's file. Spark gives it as in a URL, but with plus signs unchanged."""
+    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
+    return F.url_decode(encoded).alias("file_name")
+
+
 def _is_line_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")

@@ -15,7 +15,7 @@ from beatbook.plans.ingest.load import read_loaded
 from beatbook.plans.ingest.quarantine import quarantine_lines
 from beatbook.plans.messages.audit import audit_delivery
 from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, SEND_ORDER, TOPICS
-from beatbook.sources.lines import scan_numbered_lines
+from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
 from beatbook.sources.tables import read_export
 from beatbook.sources.topics import broker_options, from_kafka, scan_topic_folder, to_kafka
 from tests.support import assert_rows, frame, incident, numbered, rows_of
@@ -36,6 +36,14 @@ def test_lines_are_numbered_through_split_files_in_name_order(spark, tmp_path, s
     assert rows_of(scan_numbered_lines(spark, str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize("scan", [scan_text_lines, scan_numbered_lines])
+def test_a_windows_file_keeps_its_name_and_loses_its_marks(spark, tmp_path, scan):
+    name = "export 1+2 100%.csv"
+    (tmp_path / name).write_bytes("BR,Case\r\n1,HX1\r\n".encode("utf-8-sig"))
+    lines = scan(spark, str(tmp_path)).select("file_name", "line")
+    assert_rows(lines, [(name, "BR,Case"), (name, "1,HX1")])
+
+
 def test_loading_again_adds_only_new_files(spark, sample_csv, tmp_path):
     table = tmp_path / "table"
     main(["load", sample_csv, str(table)])
