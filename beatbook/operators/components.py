@@ -4,34 +4,30 @@ The method is randomised contraction (Bögeholz, Brand and Todor, "In-database c
 analysis", 2020). Every node merges into whichever of itself and its neighbours has the least hash.
 That removes at least a quarter of the nodes on average, whatever the shape of the graph, so the
 work of all passes together is proportional to the first and a long chain needs few of them.
-"""
 
-from collections.abc import Iterator
+The first pass goes by the ids themselves. Links are often given as stars around a group's least id,
+and such a star is then gone at once.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.workspace import as_lookup, materialize
+from beatbook.workspace import as_lookup, store
 
-# Once no more edges than this are left, 4 MB of them, another pass costs more than it saves.
-FINISH_EDGES = 250_000
 
-
-def connected_components(edges: DataFrame, *, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For the ends ``a`` and ``b`` of all edges between different nodes: ``node``, ``component``.
 
     A component is named after one of its nodes.
     """
     passes = []
     remaining = _simplified(edges)
-    while remaining.count() > finish_edges:
-        passes.append(as_lookup(_merge_targets(remaining, seed=len(passes))))
+    while not passes or not remaining.isEmpty():
+        passes.append(as_lookup(_merge_targets(remaining, number=len(passes))))
         for end in ("a", "b"):
             remaining = relabel(remaining, end, passes[-1])
         remaining = _simplified(remaining)
-    labels = as_lookup(_finish(remaining))
+    labels = passes.pop()
     for targets in reversed(passes):
         labels = as_lookup(relabel(targets, "component", labels))
     return labels
@@ -47,33 +43,13 @@ def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     proper = edges.where(F.col("a") != F.col("b"))
     ordered = proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct())
+    return store(ordered.distinct())
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
-        return F.xxhash64(F.lit(seed), node)
+def _merge_targets(edges: DataFrame, number: int) -> DataFrame:
+    def priority(node: str) -> Column:
+        return F.xxhash64(F.lit(number), node) if number else F.col(node)
 
     target = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node"), target.alias("target"))
     return ends.groupBy("node").agg(F.min_by("target", priority("target")).alias("component"))
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label a graph that is known to be small within one task."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node long, component long")

@@ -44,6 +44,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table, of which later steps read only what they need."""
+    spark = rows.sparkSession
+    path = new_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Store the smaller side of a join as a table, so that Spark plans with its true size.
 
@@ -51,7 +59,4 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     Beyond it both sides get a plain shuffle, which is the form in which adaptive execution can
     split a hot key; a join that is fed straight by an aggregate cannot be split.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "lookup")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return store(rows)

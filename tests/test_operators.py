@@ -78,14 +78,13 @@ def test_a_top_list_is_numbered_from_one_also_if_rows_run_out(spark, settings, s
     assert_rows(page.union(page), expected * 2)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 300, 10_000])
-def test_components_of_chains_stars_and_rings(spark, finish_edges):
+def test_components_of_chains_stars_and_rings(spark):
     nodes = random.Random(4).sample(range(-(10**18), 10**18), 900)
     chain, star, ring, pair = nodes[:500], nodes[500:850], nodes[850:898], nodes[898:]
     edges = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star)]
     edges += zip(ring, ring[1:] + ring)
     edges += [tuple(pair), tuple(pair[::-1]), (7, 7)]
-    labels = connected_components(frame(spark, edges, "a long, b long"), finish_edges=finish_edges)
+    labels = connected_components(frame(spark, edges, "a long, b long"))
     found = {}
     for node, component in rows_of(labels):
         found.setdefault(component, []).append(node)
