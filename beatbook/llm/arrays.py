@@ -9,7 +9,7 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MIXER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MIXER = np.uint64(0x94D049BB133111EB)
-_INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
+INVERSE_GOLDEN = np.uint64(pow(int(GOLDEN), -1, 2**64))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -24,7 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, lengths) -> np.ndarray:
     """One hash for each stretch of ``hashes``, at a cost that does not depend on its length."""
     sums = offsets(hashes * np.cumprod(np.full(len(hashes), GOLDEN)), np.uint64)
-    undo_position = np.cumprod(np.full(len(hashes), _INVERSE_GOLDEN))
+    undo_position = np.cumprod(np.full(len(hashes), INVERSE_GOLDEN))
     return mix((sums[starts + lengths] - sums[starts]) * undo_position[starts])
 
 

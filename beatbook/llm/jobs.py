@@ -8,13 +8,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.llm.boosted_trees import Forest
-from beatbook.llm.corpus import read_table, texts
+from beatbook.llm.corpus import in_fold, read_table, texts
 from beatbook.llm.decontamination import find_contained_items, flag_contaminated
 from beatbook.llm.domains import domain_posteriors, fit_domains
+from beatbook.llm.jaccard_join import jaccard_join
+from beatbook.llm.language_model import score_texts
 from beatbook.llm.mixing import fit_rates
+from beatbook.llm.ngram_counts import fit_ngram_model
+from beatbook.llm.quality_classifier import (
+    describe_documents,
+    fit_quality_classifier,
+    score_quality,
+)
 from beatbook.llm.quality_rules import fit_quality_rules, judge_quality
+from beatbook.llm.repeated_passages import remove_repeated_passages
 from beatbook.llm.secret_scan import BASE_KINDS, find_secrets, findings_per_document
 from beatbook.llm.sharding import assign_shards, rendezvous_shard
+from beatbook.llm.toxicity import fit_severity, score_severity
 
 LANGUAGE_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}
 SHARD_WEIGHTS = (1.0,) * 8
@@ -86,6 +96,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_quality(read_table(spark, data_dir, "documents"), quality_forest(spark, data_dir))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its passages of 50 or more words that others share, and its cleaned text."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the probability that it is good, learnt from good and unlabelled texts only.
+
+    A fifth of the ids is ``held_out``: neither their labels nor their texts take part in the fit,
+    so the scores can be checked on them. A score of 0.3 or more is ``predicted`` as good.
+    """
+    held_out = in_fold(5, 0)
+    described = describe_documents(read_table(spark, data_dir, "documents"))
+    trusted = read_table(spark, data_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    scores = score_quality(described, fit_quality_classifier(described.where(~held_out), trusted))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its shard of eight, its slot there, and its shard once a ninth is added.
 
@@ -103,8 +132,42 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(entries, SHARD_WEIGHTS).withColumn("grown_shard", grown)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a bigram model of the corpus, and a baseline.
+
+    A seventh of the ids is ``held_out`` of the ``train_tokens``.
+    """
+    held_out, docs = in_fold(7, 2), read_table(spark, data_dir, "documents")
+    model = fit_ngram_model(docs.where(~held_out))
+    return score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the benchmark items of which it holds 80% of the five-word shingles."""
     docs = read_table(spark, data_dir, "documents")
     found = find_contained_items(docs, read_table(spark, data_dir, "benchmark"))
     return flag_contaminated(docs, found)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its expected severity, from 0 (harmless) to 3, and whether it is toxic."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return score_severity(docs, fit_severity(docs, labels, "toxic", split_flags=3))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the group that a Jaccard similarity of 0.8 on five-word shingles links it to."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of :func:`near_duplicate_groups`, with each document's number of links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"), count_links=True)
