@@ -7,6 +7,8 @@ from beatbook.sources.tables import table_path
 from beatbook.workspace import store
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Spark's hash table of this many ids, each with one number, takes about 100 MB.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +30,16 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def id_lookup(rows: DataFrame) -> DataFrame:
+    """Store a narrow table of ids for a join with the documents.
+
+    Up to ``MAX_BROADCAST_IDS`` rows it is broadcast, so that no text moves. A longer one is joined
+    by a shuffle.
+    """
+    stored = settle(rows)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_IDS else stored
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, with an empty text in place of null."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.corpus import one_text_per_id, settle, texts
+from beatbook.llm.corpus import id_lookup, one_text_per_id, settle, texts
 from beatbook.llm.count_tree import CountTree, as_points, overlap_needs, overlaps
 from beatbook.llm.jaccard_cells import seat_in_cells, sketch_documents
 from beatbook.llm.words import Words, pieces
@@ -65,7 +65,7 @@ def jaccard_join(
 
 def drop_near_duplicates(docs: DataFrame, components: DataFrame) -> DataFrame:
     """The rows of each component's least id, with all their columns. Rows without an id stay."""
-    later = settle(components.where("doc_id != component_id").select("doc_id"))
+    later = id_lookup(components.where("doc_id != component_id").select("doc_id"))
     return docs.join(later, "doc_id", "left_anti")
 
 

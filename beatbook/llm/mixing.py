@@ -15,8 +15,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.corpus import uniform
-from beatbook.workspace import as_lookup, store
+from beatbook.llm.corpus import id_lookup, uniform
+from beatbook.workspace import store
 
 _STEPS_BETWEEN_STORES = 10
 
@@ -69,7 +69,7 @@ def fit_rates(
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
     """Every row of ``docs``, with all its columns, as often as its id has ``copies``."""
-    chosen = as_lookup(rates.where("copies > 0").select("doc_id", "copies"))
+    chosen = id_lookup(rates.where("copies > 0").select("doc_id", "copies"))
     packed = docs.select(F.struct("*").alias("row"))
     joined = packed.join(chosen, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
     return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
