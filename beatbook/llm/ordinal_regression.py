@@ -1,4 +1,4 @@
-"""Cumulative-link regression on sparse rows (McCullagh, "Regression models for ordinal data", 1980).
+"""Cumulative-link ordinal regression on sparse rows (McCullagh, 1980).
 
 All grades share one weight per feature and differ only in their ordered thresholds:
 
@@ -11,7 +11,8 @@ import numpy as np
 
 from beatbook.llm.arrays import sigmoid
 
-_STEPS = 400
+_MAX_STEPS = 500
+_TOLERANCE = 1e-7
 _LEAST_GAP = 1e-3
 
 
@@ -37,37 +38,53 @@ def exceedance(evidence: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, width: int, grades: np.ndarray, top_grade: int, *, lasso: float
+    features: SparseRows, grades: np.ndarray, top_grade: int, penalties: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds for grades from 0 to ``top_grade``, by projected AdaGrad.
+    """The weights and thresholds that best explain grades from 0 to ``top_grade``.
 
-    Weights are not negative, so padding a text with harmless words never lowers its grade. The
-    ``lasso`` penalty on their sum leaves most of them at zero.
+    Weights are not negative, so padding a text with harmless words never lowers its grade. Each
+    has its own ridge penalty. Thresholds are fitted as the first one and the gaps after it, so that
+    all constraints are lower bounds. The loss is convex, and is minimised by accelerated projected
+    gradient steps, each scaled by its parameter's data.
     """
-    at_most = (np.cumsum(np.bincount(grades, minlength=top_grade + 1) + 0.5))[:-1]
-    thresholds = np.log(at_most / (len(grades) + (top_grade + 1) / 2 - at_most))
-    weights, gaps = np.zeros(width), _LEAST_GAP * np.arange(top_grade)
-    weight_energy, threshold_energy = np.full(width, 100.0), np.full(top_grade, 100.0)
-    for _ in range(_STEPS):
-        by_evidence, by_threshold = likelihood_slopes(features.times(weights), thresholds, grades)
-        entries = by_evidence[features.rows] * features.values
-        by_weight = np.bincount(features.columns, entries, width) - lasso
-        weight_energy += np.minimum(by_weight, 0) ** 2
-        threshold_energy += by_threshold**2
-        weights = np.maximum(weights + np.minimum(by_weight / np.sqrt(weight_energy), 1), 0)
-        thresholds = thresholds + 2 * by_threshold / np.sqrt(threshold_energy)
-        thresholds = np.maximum.accumulate(thresholds - gaps) + gaps
-    return weights, thresholds
-
+    width = len(penalties)
 
-def likelihood_slopes(
+    def loss_and_slopes(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, thresholds = parameters[:width], np.cumsum(parameters[width:])
+        loss, by_evidence, by_threshold = _log_loss(features.times(weights), thresholds, grades)
+        entries = by_evidence[features.rows] * features.values
+        by_weight = np.bincount(features.columns, entries, width) + penalties * weights
+        by_gap = np.cumsum(by_threshold[::-1])[::-1]
+        return loss + penalties @ weights**2 / 2, np.append(by_weight, by_gap)
+
+    sizes = np.bincount(grades, minlength=top_grade + 1) + 0.5
+    at_most = np.cumsum(sizes)[:-1]
+    above = sizes.sum() - at_most
+    scales = np.append(np.bincount(features.columns, features.values**2, width), above) + 1
+    least = np.concatenate([np.zeros(width), [-np.inf], np.full(top_grade - 1, _LEAST_GAP)])
+    best = np.append(np.zeros(width), np.diff(np.log(at_most / above), prepend=0))
+    before, best_loss, rate, streak = best, np.inf, 1.0, 0
+    for _ in range(_MAX_STEPS):
+        ahead = np.maximum(best + streak / (streak + 3) * (best - before), least)
+        tried = np.maximum(ahead - rate * loss_and_slopes(ahead)[1] / scales, least)
+        loss = loss_and_slopes(tried)[0]
+        if abs(best_loss - loss) <= _TOLERANCE * (1 + loss):
+            break
+        if loss < best_loss:
+            before, best, best_loss, rate, streak = best, tried, loss, 1.1 * rate, streak + 1
+        else:
+            rate, streak = rate / 2, 0
+    return best[:width], np.cumsum(best[width:])
+
+
+def _log_loss(
     evidence: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The derivatives of the log-likelihood by each row's evidence and by each threshold."""
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The negative log-likelihood, and its derivatives by each evidence and each threshold."""
     edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    below, above = sigmoid(edges[grades] - evidence), sigmoid(evidence - edges[grades + 1])
-    width = np.diff(edges)[grades]
-    narrowness = np.exp(-width) / -np.expm1(-width)
-    by_upper = np.bincount(grades + 1, above + narrowness, len(edges))
-    by_lower = np.bincount(grades, below + narrowness, len(edges))
-    return below - above, (by_upper - by_lower)[1:-1]
+    too_low = np.logaddexp(0, edges[grades] - evidence)
+    too_high = np.logaddexp(0, evidence - edges[grades + 1])
+    below, above, room = (-np.expm1(-part) for part in (too_low, too_high, np.diff(edges)[grades]))
+    by_lower = np.bincount(grades, below + 1 / room - 1, len(edges))
+    by_upper = np.bincount(grades + 1, above + 1 / room - 1, len(edges))
+    return (too_low + too_high - np.log(room)).sum(), above - below, (by_lower - by_upper)[1:-1]

@@ -1,7 +1,8 @@
-"""Toxicity: the expected severity of a text, by ordinal regression on the words that mark it.
+"""Toxicity: the expected severity of a text, by ordinal regression on the terms that mark it.
 
-Spark counts all words of the labelled sample and keeps those that lean towards toxic texts. Only
-the counts of these few words come to the fit. Scoring is one pass without a shuffle.
+Terms are words and their stems, so that an insult is also known in forms that no label covers.
+Spark counts all terms of the labelled sample and keeps those that lean towards toxic texts. Only
+the counts of these few markers come to the fit. Scoring is one pass without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,18 +13,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import find, runs
+from beatbook.llm.arrays import find, mix, runs
 from beatbook.llm.corpus import label_sample, settle, text_hash, texts
 from beatbook.llm.ordinal_regression import SparseRows, exceedance, fit_ordinal
 from beatbook.llm.words import Words, pieces
 
-# The likelihood-ratio statistic that one word in two hundred reaches by chance.
-_LEAST_ASSOCIATION = 7.9
+_STEM_BYTES = (4, 6)
+# A term's strength is a likelihood-ratio statistic; one in a thousand reaches the least by chance.
+# The weaker a marker is, the more its weight is held back.
+_LEAST_STRENGTH = 10.8
+_FULL_STRENGTH = 100.0
+_LEAST_PENALTY = 0.0025
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The sorted hashes of the marking words, their weights, and the thresholds of the grades."""
+    """The sorted hashes of the markers, their weights, and the thresholds of the grades."""
 
     markers: np.ndarray
     weights: np.ndarray
@@ -36,36 +41,36 @@ def fit_severity(
     grade: str,
     *,
     split_flags: int = 1,
-    lasso: float = 1.0,
     max_markers: int = 4096,
     max_train_rows: int = 30_000,
 ) -> SeverityModel:
     """Learn the column ``grade`` of at most ``max_train_rows`` labelled documents.
 
     Grades are whole numbers from 0, which is harmless. Where they are only the flags 0 and 1,
-    ``split_flags`` divides the flagged texts into that many grades of about equal size, by how often
-    they use the words that a fit to the flags finds toxic.
+    ``split_flags`` divides the flagged texts into that many grades of about equal size, by how
+    heavily they use the terms that a fit to the flags finds toxic.
 
     Null and negative grades are ignored. Copies of a text count once, with their highest grade.
     Without any toxic example, the model finds every text harmless.
     """
     graded = labels.select("doc_id", F.col(grade).cast("long").alias("grade")).where("grade >= 0")
     labelled = texts(docs).join(label_sample(graded, "grade", max_train_rows), "doc_id")
-    chosen = F.min("doc_id").alias("doc_id"), F.max("label").alias("grade")
-    examples = settle(labelled.groupBy("text").agg(*chosen).withColumn("example", text_hash()))
+    different = labelled.groupBy("text").agg(F.max("label").alias("grade"))
+    examples = settle(different.withColumn("example", text_hash()))
     known = examples.select("example", "grade").toArrow().sort_by("example")
     grades = known["grade"].to_numpy()
     if not grades.any():
         return SeverityModel(np.empty(0, np.int64), np.empty(0), np.full(split_flags, np.inf))
-    markers = _markers(examples, (np.count_nonzero(grades) + 0.5) / (len(grades) + 1), max_markers)
+    toxic_share = np.count_nonzero(grades) / (len(grades) + 1)
+    markers, strengths = _markers(examples, toxic_share, max_markers)
+    penalties = _LEAST_PENALTY * np.maximum(_FULL_STRENGTH / strengths, 1) ** 2
     counts = _collected_counts(examples, known["example"].to_numpy(), markers)
-    features, top_grade = _damped(counts), int(grades.max())
-    weights, thresholds = fit_ordinal(features, len(markers), grades, top_grade, lasso=lasso)
-    if top_grade == 1 and split_flags > 1:
-        uses = counts.times(weights > weights.max(initial=0) / 2)
+    weights, thresholds = fit_ordinal(_damped(counts), grades, grades.max(), penalties)
+    if grades.max() == 1 and split_flags > 1:
+        uses = counts.times(weights)
         cuts = np.quantile(uses[grades > 0], np.arange(1, split_flags) / split_flags)
         grades = grades * (1 + np.searchsorted(cuts, uses))
-        weights, thresholds = fit_ordinal(features, len(markers), grades, split_flags, lasso=lasso)
+        weights, thresholds = fit_ordinal(_damped(counts), grades, split_flags, penalties)
     return SeverityModel(markers[weights > 0], weights[weights > 0], thresholds)
 
 
@@ -74,7 +79,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
     ``p_toxic`` is the probability of any grade above 0, and ``toxic`` whether it reaches one half.
     ``grade`` is the median of the grade's distribution. Null and empty texts get the lowest scores
-    that the model has. Each row is scored by its whole text alone, so an id may be null or repeated.
+    that the model has. A row is scored by its whole text alone, so an id may be null or repeated.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,14 +100,21 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     return texts(docs).mapInArrow(score, schema)
 
 
-def _words(column: pa.Array) -> Words:
-    return Words(column, split_at_punctuation=True)
+def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word and stem, and the number of its text."""
+    words = Words(column, split_at_punctuation=True)
+    hashes, owners = [words.hashes], [words.owners]
+    for size in _STEM_BYTES:
+        longer = words.ends - words.starts >= size
+        hashes.append(mix(words.span_hashes(words.starts[longer], words.starts[longer] + size)))
+        owners.append(words.owners[longer])
+    return np.concatenate(hashes).view(np.int64), np.concatenate(owners)
 
 
 def _marker_counts(column: pa.Array, markers: np.ndarray) -> SparseRows:
-    words, width = _words(column), max(len(markers), 1)
-    found, places = find(markers, words.hashes.view(np.int64))
-    cells, counts = np.unique(words.owners[found] * width + places, return_counts=True)
+    (terms, owners), width = _terms(column), max(len(markers), 1)
+    found, places = find(markers, terms)
+    cells, counts = np.unique(owners[found] * width + places, return_counts=True)
     return SparseRows(len(column), cells // width, cells % width, counts)
 
 
@@ -110,31 +122,29 @@ def _damped(counts: SparseRows) -> SparseRows:
     return counts._replace(values=1 + np.log(counts.values))
 
 
-def _markers(examples: DataFrame, toxic_share: float, limit: int) -> np.ndarray:
-    """The words whose texts are most surely more often toxic than ``toxic_share``."""
+def _markers(examples: DataFrame, toxic_share: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose texts are most surely toxic above ``toxic_share``, and their strengths."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            words = _words(piece["text"])
-            order = np.argsort(words.hashes, kind="stable")
-            hashes, owners = words.hashes[order].view(np.int64), words.owners[order]
-            once, _ = runs(hashes ^ owners)
-            starts, holders = runs(hashes[once])
-            toxic = (piece["grade"].to_numpy() > 0)[owners[once]]
-            toxic = np.add.reduceat(toxic, starts, dtype=np.int64)
-            yield pa.record_batch({"word": hashes[once][starts], "all": holders, "toxic": toxic})
+            terms, owners = _terms(piece["text"])
+            _, once = np.unique(terms ^ owners, return_index=True)
+            terms, inverse, holders = np.unique(terms[once], return_inverse=True, return_counts=True)
+            is_toxic = piece["grade"].to_numpy()[owners[once]] > 0
+            toxic = np.bincount(inverse[is_toxic], minlength=len(terms))
+            yield pa.record_batch({"term": terms, "all": holders, "toxic": toxic})
 
     def surprise(observed: Column, share: float) -> Column:
         return F.zeroifnull(observed * F.log(observed / (F.col("all") * share)))
 
-    counted = examples.select("text", "grade").mapInArrow(count, "word long, all long, toxic long")
-    words = counted.groupBy("word").agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
+    counted = examples.select("text", "grade").mapInArrow(count, "term long, all long, toxic long")
+    terms = counted.groupBy("term").agg(F.sum("all").alias("all"), F.sum("toxic").alias("toxic"))
     toxic, harmless = F.col("toxic"), F.col("all") - F.col("toxic")
-    association = 2 * (surprise(toxic, toxic_share) + surprise(harmless, 1 - toxic_share))
-    leaning = words.where(toxic > F.col("all") * toxic_share).withColumn("strength", association)
-    strongest = leaning.where(F.col("strength") >= _LEAST_ASSOCIATION)
-    strongest = strongest.orderBy(F.desc("strength"), "word").limit(limit)
-    return np.array(sorted(row.word for row in strongest.collect()), np.int64)
+    strength = 2 * (surprise(toxic, toxic_share) + surprise(harmless, 1 - toxic_share))
+    leaning = terms.where(toxic > F.col("all") * toxic_share).withColumn("strength", strength)
+    strong = leaning.where(F.col("strength") >= _LEAST_STRENGTH)
+    chosen = strong.orderBy(F.desc("strength"), "term").limit(limit).toArrow().sort_by("term")
+    return chosen["term"].to_numpy(), chosen["strength"].to_numpy()
 
 
 def _collected_counts(examples: DataFrame, ids: np.ndarray, markers: np.ndarray) -> SparseRows:
