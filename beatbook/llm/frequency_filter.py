@@ -1,8 +1,8 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts without their keys.
 
 A count is quantised to a level on a logarithmic scale, and the key is inserted once for each level
-up to its own. To read it, the levels are probed in turn until one is missing. The filter never gives
-too low a level, and one too high for about one key in a thousand.
+up to its own. To read it, the levels are probed in turn until one is missing. The filter never
+gives too low a level, and one too high for about one key in a thousand.
 """
 
 from typing import NamedTuple

@@ -164,7 +164,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: the group that a Jaccard similarity of 0.8 on five-word shingles links it to."""
+    """Per document: its group under a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 

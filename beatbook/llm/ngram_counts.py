@@ -1,7 +1,7 @@
 """Counting the n-grams of a whole corpus into shards of a log-frequency Bloom filter.
 
-N-grams are 64-bit keys. Each task sums those of a few megabytes of text before it sends them, packed
-by shard, so a word that makes up a third of the corpus weighs no more than any other.
+N-grams are 64-bit keys. Each task sums those of a few megabytes of text before it sends them,
+packed by shard, so a word that makes up a third of the corpus weighs no more than any other.
 """
 
 from collections.abc import Iterable, Iterator

@@ -129,9 +129,9 @@ def _markers(examples: DataFrame, toxic_share: float, limit: int) -> tuple[np.nd
         for piece in pieces(batches):
             terms, owners = _terms(piece["text"])
             _, once = np.unique(terms ^ owners, return_index=True)
-            terms, inverse, holders = np.unique(terms[once], return_inverse=True, return_counts=True)
+            terms, which, holders = np.unique(terms[once], return_inverse=True, return_counts=True)
             is_toxic = piece["grade"].to_numpy()[owners[once]] > 0
-            toxic = np.bincount(inverse[is_toxic], minlength=len(terms))
+            toxic = np.bincount(which[is_toxic], minlength=len(terms))
             yield pa.record_batch({"term": terms, "all": holders, "toxic": toxic})
 
     def surprise(observed: Column, share: float) -> Column:

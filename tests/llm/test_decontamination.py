@@ -41,7 +41,8 @@ def test_the_search_equals_a_comparison_of_all_pairs(
         texts += [f"{writer.text(30)} {', '.join(variant).title()}?" for variant in variants]
     texts.append(" ".join([*questions[8][:40], writer.text(200_000), *questions[8][36:]]))
     rows = [*enumerate(texts), (20, texts[20]), (None, texts[30])]
-    items = [*enumerate([*map(" ".join, questions), None, "", "?!"]), (None, " ".join(questions[4]))]
+    items = list(enumerate([*map(" ".join, questions), None, "", "?!"]))
+    items.append((None, items[4][1]))
     docs, benchmark = documents(spark, rows), frame(spark, items * 2, TABLES["benchmark"])
     found = find_contained_items(
         docs, benchmark, min_percent=min_percent, max_broadcast_rows=max_broadcast_rows

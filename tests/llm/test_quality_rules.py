@@ -72,11 +72,13 @@ def test_held_out_documents_are_judged_by_their_labels(spark, sample_dir):
 
 def test_without_labels_only_the_fixed_limits_reject(spark):
     unique = [f"w{number}" for number in range(60)]
-    limits = [unique[:49], unique[:50], unique[:15] * 2 + unique[30:], unique[:15] * 2 + unique[31:]]
+    repeated = unique[:15] * 2
+    limits = [unique[:49], unique[:50], repeated + unique[30:], repeated + unique[31:]]
     rows = list(enumerate([*map(" ".join, limits), *ODD_TEXTS]))
     rows += [rows[1], (None, rows[1][1])]
     docs = documents(spark, rows)
-    forest = fit_quality_rules(docs, frame(spark, [(1, None), (None, 0), (99, 0)], TABLES["labels"]))
+    useless = frame(spark, [(1, None), (None, 0), (99, 0)], TABLES["labels"])
+    forest = fit_quality_rules(docs, useless)
     passes = [doc_id in (1, 2, None) for doc_id, _ in rows]
     expected = [(n, *plain_counts(text), not ok, ok, 0.5) for (n, text), ok in zip(rows, passes)]
     assert_rows(judge_quality(docs, forest), expected)
