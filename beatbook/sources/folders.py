@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,15 @@ class Folders:
             if self.exists(path):
                 raise FileExistsError(f"output already exists: {path}")
 
+    def concatenate(self, sources: list[str], target: str) -> None:
+        """Stream the bytes of some files, one after the other, into a new file."""
+        system, destination = self._locate(target)
+        copy = self._gateway.jvm.org.apache.hadoop.io.IOUtils.copyBytes
+        with closing(system.create(destination, False)) as whole:
+            for source in sources:
+                with closing(system.open(self._hadoop.Path(source))) as part:
+                    copy(part, whole, self._settings, False)
+
     def move_into_place(self, source: str, target: str) -> None:
         """Make a finished file the new content of ``target``; on HDFS this is one atomic step."""
         _, origin = self._locate(source)

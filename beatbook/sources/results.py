@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from beatbook.functions.tuple_text import format_tuple, tuple_key, tuple_measure
 from beatbook.sources.folders import Folders
 
-# The most lines that one task is asked to sort and write, about a gigabyte of text.
-ONE_FILE_LINES = 25_000_000
-
 RESULT_FILE = "part-00000"
 SNAPSHOT_FILE = "part-00000.csv"
 _SNAPSHOT_FORMAT = {
@@ -28,18 +25,20 @@ def sink_tuple_text(
 ) -> None:
     """Write a stored aggregate as ordered ``('key', measure)`` lines; fail if the folder exists.
 
-    Up to ``ONE_FILE_LINES`` lines make the one file ``part-00000``. A longer result is sorted and
-    written by all tasks, and its files hold the same lines in the order of their names.
+    All tasks sort and format their ranges of the result. These are then laid end to end as the one
+    file ``part-00000``, which appears only when it is complete.
     """
-    line = format_tuple(F.col(key), F.col(measure))
-    if result.count() > ONE_FILE_LINES:
-        result.orderBy(*order).select(line).write.text(folder)
-        return
-    lines = result.repartition(1).sortWithinPartitions(*order).select(line)
-    lines.write.option("maxRecordsPerFile", 0).text(folder)
     folders = Folders(result.sparkSession)
-    (written,) = folders.names(folder)
-    folders.move_into_place(f"{folder}/{written}", f"{folder}/{RESULT_FILE}")
+    folders.require_absent(folder)
+    draft = folders.reserve(f"{folder}/_draft-")
+    try:
+        lines = result.orderBy(*order).select(format_tuple(F.col(key), F.col(measure)))
+        lines.write.options(maxRecordsPerFile=0, compression="none").text(draft)
+        parts = sorted(folders.names(draft), key=lambda name: int(name.split("-")[1]))
+        folders.concatenate([f"{draft}/{name}" for name in parts], f"{draft}/{RESULT_FILE}")
+        folders.move_into_place(f"{draft}/{RESULT_FILE}", f"{folder}/{RESULT_FILE}")
+    finally:
+        folders.release(draft)
 
 
 def scan_tuple_text(

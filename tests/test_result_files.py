@@ -4,7 +4,6 @@ import ast
 import csv
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from beatbook.functions.tuple_text import format_tuple
@@ -30,19 +29,18 @@ def test_tuple_lines_are_python_literals_in_order(spark, tmp_path):
     assert_rows(scan_tuple_text(spark, str(tmp_path / "out"), "key", "total").drop("line"), PAIRS)
 
 
-def test_a_very_long_result_is_split_into_ordered_files(spark, tmp_path, settings, monkeypatch):
-    monkeypatch.setattr("beatbook.sources.results.ONE_FILE_LINES", len(PAIRS) - 1)
+def test_a_result_from_many_partitions_is_one_ordered_file(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    counts, order = frame(spark, PAIRS, "key string, total long"), by_measure("total", "key")
-    sink_tuple_text(counts, str(tmp_path / "out"), "key", "total", order)
-    files = sorted((tmp_path / "out").glob("part-*"))
-    lines = b"".join(path.read_bytes() for path in files).decode().split("\n")[:-1]
-    assert len(files) > 1 and [ast.literal_eval(line) for line in lines] == PAIRS[::-1]
+    counts = spark.range(5_000, numPartitions=6).selectExpr("string(id) AS key", "id % 9 AS total")
+    sink_tuple_text(counts, str(tmp_path / "out"), "key", "total", by_measure("total", "key"))
+    expected = sorted(((str(n), n % 9) for n in range(5_000)), key=lambda pair: (-pair[1], pair[0]))
+    assert [path.name for path in (tmp_path / "out").glob("[!.]*")] == ["part-00000"]
+    assert [ast.literal_eval(line) for line in only_file(tmp_path / "out")] == expected
 
 
 def test_tuple_text_refuses_an_existing_folder(spark, tmp_path):
     counts = frame(spark, PAIRS, "key string, total long")
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         sink_tuple_text(counts, str(tmp_path), "key", "total", by_measure("total", "key"))
 
 
