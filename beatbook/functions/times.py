@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROSECONDS = 1_000_000
 
 # How times are written in CSV fields and list payloads, and in JSON payloads.
 CLOCK_FORMAT = "MM/dd/yyyy hh:mm:ss a"
@@ -34,9 +35,22 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_ISO_SHAPE), text.try_cast("timestamp_ntz"))
 
 
+def parse_time(text: Column, pattern: str) -> Column:
+    """A real time written exactly in one of Spark's datetime patterns, or else null."""
+    if pattern == CLOCK_FORMAT:
+        return parse_clock_time(text)
+    time = F.from_csv(text, "time timestamp_ntz", _as_one_field(pattern))["time"]
+    return F.when(F.upper(format_time(time, pattern)) == F.upper(text), time)
+
+
+def format_time(time: Column, pattern: str) -> Column:
+    """The inverse of :func:`parse_time`."""
+    return F.when(time.isNotNull(), F.to_csv(F.struct(time), _as_one_field(pattern)))
+
+
 def format_clock_time(time: Column) -> Column:
     """The inverse of :func:`parse_clock_time`."""
-    return F.when(time.isNotNull(), F.to_csv(F.struct(time), {"timestampNTZFormat": CLOCK_FORMAT}))
+    return format_time(time, CLOCK_FORMAT)
 
 
 def year_of(time: Column | str) -> Column:
@@ -89,3 +103,22 @@ def second_number(time: str) -> Column:
 def time_of_second(number: Column) -> Column:
     """The start of the second with this :func:`second_number`."""
     return new_year(1970) + seconds(1) * number
+
+
+def microsecond_number(time: str) -> Column:
+    """The named time as a whole number, counted from the start of 1970."""
+    return (exact_seconds(new_year(1970), F.col(time)) * MICROSECONDS).cast("long")
+
+
+def time_of_microsecond(number: Column) -> Column:
+    """The time with this :func:`microsecond_number`."""
+    return new_year(1970) + F.expr("INTERVAL 1 MICROSECOND") * number
+
+
+def utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant. Unlike a local clock, it never runs backwards."""
+    return time_of_microsecond(F.unix_micros(instant))
+
+
+def _as_one_field(pattern: str) -> dict[str, str]:
+    return {"timestampNTZFormat": pattern, "sep": "\x1f"}

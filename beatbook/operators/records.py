@@ -1,50 +1,62 @@
 """From raw CSV lines to typed incident records."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
 from beatbook.functions.csv_text import field_text, is_blank, split_fields
-from beatbook.functions.times import parse_clock_time
+from beatbook.functions.times import CLOCK_FORMAT, parse_time
 from beatbook.functions.values import cast_flag, cast_number, empty_to_null
 from beatbook.schema import FIELD_POSITION, HEADER_MARK, RECORD_FIELDS, RECORD_SCHEMA
 
-_READERS = {
-    StringType(): empty_to_null,
-    LongType(): cast_number,
-    BooleanType(): cast_flag,
-    TimestampNTZType(): parse_clock_time,
-}
+_READERS = {StringType(): empty_to_null, LongType(): cast_number, BooleanType(): cast_flag}
+
+
+class CsvFormat(NamedTuple):
+    """What differs between senders: how a header line starts, and how times are written."""
+
+    header_prefix: str = HEADER_MARK
+    time_format: str = CLOCK_FORMAT
+
+
+USUAL_CSV = CsvFormat()
 
 
 def drop_prefixed_lines(lines: DataFrame, prefix: str = HEADER_MARK) -> DataFrame:
-    """Leave out the lines that start with ``prefix``, wherever in a file they stand."""
-    return lines.where(~F.col("line").startswith(prefix))
+    """Leave out the lines that start with ``prefix``, wherever they stand; none if it is empty."""
+    return lines.where(~F.col("line").startswith(prefix)) if prefix else lines
 
 
-def record_lines(lines: DataFrame) -> DataFrame:
+def record_lines(lines: DataFrame, csv: CsvFormat = USUAL_CSV) -> DataFrame:
     """The lines that hold a record: all but headers and blank lines."""
-    return drop_prefixed_lines(lines).where(~is_blank(F.col("line")))
+    return drop_prefixed_lines(lines, csv.header_prefix).where(~is_blank(F.col("line")))
 
 
-def typed_field(name: str, text: Column) -> Column:
+def typed_field(name: str, text: Column, csv: CsvFormat = USUAL_CSV) -> Column:
     """The text of a record's field as the type that the record schema declares for it."""
-    return _READERS[RECORD_SCHEMA[name].dataType](text)
+    kind = RECORD_SCHEMA[name].dataType
+    return parse_time(text, csv.time_format) if kind == TimestampNTZType() else _READERS[kind](text)
 
 
 def parse_records(
-    lines: DataFrame, fields: Sequence[str] = RECORD_FIELDS, *, keep: Sequence[str] = ()
+    lines: DataFrame,
+    fields: Sequence[str] = RECORD_FIELDS,
+    *,
+    keep: Sequence[str] = (),
+    csv: CsvFormat = USUAL_CSV,
 ) -> DataFrame:
     """One row per record, with the ``keep`` columns of its line and the typed ``fields``.
 
     Empty, missing and invalid fields are null and further ones are ignored; no record is dropped.
     """
     needed = max(FIELD_POSITION[name] for name in fields) + 1
-    split = record_lines(lines).select(*keep, split_fields(F.col("line"), needed).alias("fields"))
+    pieces = split_fields(F.col("line"), needed).alias("fields")
+    split = record_lines(lines, csv).select(*keep, pieces)
     texts = {name: field_text(F.col("fields"), FIELD_POSITION[name]) for name in fields}
-    typed = {name: typed_field(name, F.col(name)) for name in fields}
+    typed = {name: typed_field(name, F.col(name), csv) for name in fields}
     return select_once(select_once(split, keep, texts), keep, typed)
 
 

@@ -3,31 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.records import parse_records
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import LINE_SCHEMA, RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
-from beatbook.sources.lines import across_cores
 from beatbook.sources.tables import read_feed, read_incidents
-from beatbook.workspace import materialize, output_folder
+from beatbook.workspace import output_folder, store
 
 
 def reduce_history(incidents: DataFrame) -> DataFrame:
     """Each incident's current row, with the number of its versions and of its stored rows."""
-    history = incidents.groupBy("id").agg(
-        F.count_distinct("updated_at").alias("versions"), F.count("*").alias("stored_rows")
+    versions = incidents.groupBy("id", "updated_at").agg(
+        F.any_value(F.struct(*RECORD_FIELDS)).alias("row"), F.count("*").alias("copies")
     )
-    return current_rows(incidents).join(history, "id")
+    reduced = versions.groupBy("id").agg(
+        F.max_by("row", "updated_at").alias("row"),
+        F.count("*").alias("versions"),
+        F.sum("copies").alias("stored_rows"),
+    )
+    return reduced.select("row.*", "versions", "stored_rows")
 
 
 class MergedIncidents:
     """Current incidents into which CSV feeds are merged.
 
-    A merge writes only the rows that it inserts or updates, so its cost follows the feed and not
-    the table. Until it is complete, readers see the table as it was.
+    The table is stored in ranges of ids. A merge reads id and filing time in the ranges that its
+    feed touches, and writes only the rows that it inserts or updates. Until it is complete, readers
+    see the table as it was.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, csv: CsvFormat = USUAL_CSV):
+        self._csv = csv
         schema = f"{RECORD_DDL}, action string, merge_no long"
         self._incidents = KeyedTable(spark, f"{folder}/incidents", schema, ["id"])
         self._set_aside = KeyedTable(
@@ -41,7 +47,7 @@ class MergedIncidents:
         """Fill the table with the current rows of the history, unless it exists already."""
         if self._incidents.version() is None:
             marks = {"action": F.lit("kept"), "merge_no": F.lit(0)}
-            self._incidents.replace(current_rows(history).withColumns(marks), 0)
+            self._incidents.replace(current_rows(history).withColumns(marks).orderBy("id"), 0)
 
     def merge(self, feed: DataFrame) -> None:
         """Insert the feed's new incidents and replace those of which it has a later version.
@@ -49,14 +55,15 @@ class MergedIncidents:
         Of equally late versions in the feed, the last line wins. Records that lack an id or a
         filing time are set aside.
         """
+        self._incidents.compact()
         merge_no = (self._incidents.version() or 0) + 1
         usable = F.isnotnull("id") & F.isnotnull("updated_at")
-        records = parse_records(across_cores(feed), keep=LINE_SCHEMA.names)
-        records = materialize(records.withColumn("line", F.when(~usable, F.col("line"))))
+        records = parse_records(feed, keep=LINE_SCHEMA.names, csv=self._csv)
+        records = store(records.withColumn("line", F.when(~usable, F.col("line"))))
         self._set_aside.upsert(records.where(~usable), (self._set_aside.version() or 0) + 1)
 
         offered = records.where(usable)
-        stored = self._incidents.lookup(offered, ["id"])
+        stored = self._incidents.lookup(offered, "id")
         is_new = F.isnull("stored_at")
         changes = (
             latest_rows(offered, ["id"], ["updated_at", "line_id"])

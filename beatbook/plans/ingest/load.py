@@ -1,18 +1,22 @@
 """Loading CSV files into a typed Parquet table with one folder per year."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.functions.times import year_of
-from beatbook.operators.records import parse_records
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.schema import RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.folders import Folders
-from beatbook.sources.lines import across_cores
+from beatbook.sources.lines import new_files, with_file_paths
 from beatbook.sources.tables import read_export
-from beatbook.workspace import as_lookup, output_folder
+from beatbook.workspace import output_folder
 
 
-def load_lines(lines: DataFrame, table: str) -> None:
-    """Append the records of all files whose name is not in the table yet.
+def load_lines(
+    lines: DataFrame, table: str, csv: CsvFormat = USUAL_CSV, report: Callable[[str], None] = print
+) -> None:
+    """Append the records of all files whose path is not in the table yet, and report the others.
 
     So a rerun adds nothing, and a folder that keeps growing can be loaded again and again.
     Undated records go to the folder of the null year. The rebalance gives a large year many
@@ -23,21 +27,20 @@ def load_lines(lines: DataFrame, table: str) -> None:
     # Spark would commit what a killed load left there together with this one, and so twice.
     if folders.exists(f"{table}/_temporary"):
         raise RuntimeError(f"another load of {table} is running or was killed; check the table")
-    lines = across_cores(lines)
+    lines = with_file_paths(lines)
     if folders.names(table):
-        loaded = read_loaded(spark, table).select("file_name").distinct()
-        lines = lines.join(as_lookup(loaded), "file_name", "left_anti")
-    records = parse_records(lines, keep=["line_id", "file_name"])
+        lines = lines.join(new_files(lines, read_loaded(spark, table), report), "file_path", "semi")
+    records = parse_records(lines, keep=["line_id", "file_path"], csv=csv)
     by_year = records.withColumn("year", year_of("occurred_at")).hint("rebalance", "year")
     by_year.write.mode("append").partitionBy("year").parquet(table)
 
 
 def read_loaded(spark: SparkSession, table: str) -> DataFrame:
-    """The loaded records, each known by its ``file_name`` and ``line_id``.
+    """The loaded records, each known by its ``file_path`` and ``line_id``.
 
     A filter on ``year`` reads only that year's folder.
     """
-    schema = f"line_id long, file_name string, {RECORD_DDL}, year long"
+    schema = f"line_id long, file_path string, {RECORD_DDL}, year long"
     return spark.read.schema(schema).parquet(table)
 
 

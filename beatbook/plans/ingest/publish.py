@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatbook.operators.messages import fan_out_topics
-from beatbook.operators.records import parse_records
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.schema import RECORD_FIELDS
-from beatbook.sources.lines import across_cores, scan_csv_records, scan_numbered_lines
+from beatbook.sources.lines import scan_csv_records, scan_numbered_lines
 from beatbook.sources.tables import table_path
 from beatbook.sources.topics import is_broker, scan_topic_folder, sink_topic, with_positions
 from beatbook.workspace import output_folder
@@ -18,13 +18,14 @@ def send_records(records: DataFrame, destination: str) -> None:
     sink_topic(fan_out_topics(records, keep=records.drop(*RECORD_FIELDS).columns), destination)
 
 
-def publish_csv(spark: SparkSession, input_path: str, destination: str) -> None:
+def publish_csv(
+    spark: SparkSession, input_path: str, destination: str, csv: CsvFormat = USUAL_CSV
+) -> None:
     """Publish the records under a path to brokers or to a folder. Headers are not sent."""
     if is_broker(destination):
-        records = scan_csv_records(spark, input_path)
+        records = scan_csv_records(spark, input_path, csv=csv)
     else:
-        lines = across_cores(scan_numbered_lines(spark, input_path))
-        records = parse_records(lines, keep=["line_id"])
+        records = parse_records(scan_numbered_lines(spark, input_path), keep=["line_id"], csv=csv)
     send_records(records, destination)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.csv_text import field_text, split_fields
-from beatbook.operators.records import record_lines, typed_field
+from beatbook.operators.records import USUAL_CSV, CsvFormat, record_lines, typed_field
 from beatbook.schema import FIELD_POSITION, LINE_SCHEMA, REQUIRED_FIELDS
 from beatbook.sources.tables import read_export
 from beatbook.workspace import output_folder
@@ -13,11 +13,11 @@ from beatbook.workspace import output_folder
 _OPTIONAL_CHECKS = {"occurred_at": "bad_date", "arrest": "bad_arrest", "domestic": "bad_domestic"}
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, csv: CsvFormat = USUAL_CSV) -> DataFrame:
     """Every record's line with its ``problems``, separated by commas; empty if it is sound."""
     fields = F.col("fields")
     texts = (
-        record_lines(lines)
+        record_lines(lines, csv)
         .withColumn("fields", split_fields(F.col("line"), REQUIRED_FIELDS))
         .withColumns(
             {name: field_text(fields, FIELD_POSITION[name]) for name in ("id", *_OPTIONAL_CHECKS)}
@@ -25,7 +25,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
     def unreadable(name: str) -> Column:
-        return typed_field(name, F.col(name)).isNull()
+        return typed_field(name, F.col(name), csv).isNull()
 
     found = F.concat_ws(
         ",",
@@ -39,13 +39,13 @@ def check_lines(lines: DataFrame) -> DataFrame:
     return texts.select(*LINE_SCHEMA.names, problems.alias("problems"))
 
 
-def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
+def quarantine_lines(lines: DataFrame, folder: str, csv: CsvFormat = USUAL_CSV) -> DataFrame:
     """Sort records into ``verdict=accepted`` and ``verdict=quarantine``; return the problems.
 
     One write fills both folders, so each record lands in exactly one of them.
     """
     verdict = F.when(F.col("problems") == "", "accepted").otherwise("quarantine")
-    judged = check_lines(lines).withColumn("verdict", verdict)
+    judged = check_lines(lines, csv).withColumn("verdict", verdict)
     judged.write.partitionBy("verdict").parquet(folder)
     stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
     return stored.where(F.col("verdict") == "quarantine").select(

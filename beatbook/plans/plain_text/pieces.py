@@ -15,7 +15,7 @@ from beatbook.functions.plain_text import (
 )
 from beatbook.operators.counting import count_by_key, share_of_total
 from beatbook.operators.records import drop_prefixed_lines, select_once
-from beatbook.schema import FIELD_POSITION
+from beatbook.schema import FIELD_POSITION, HEADER_MARK
 from beatbook.sources.tables import read_export
 
 PIECE_FIELDS = {
@@ -31,10 +31,15 @@ DROPPED_DATE_TEXT = "2018"
 
 
 def project_pieces(
-    lines: DataFrame, names: Sequence[str] = tuple(PIECE_FIELDS), *, keep: Sequence[str] = ()
+    lines: DataFrame,
+    names: Sequence[str] = tuple(PIECE_FIELDS),
+    *,
+    keep: Sequence[str] = (),
+    header_prefix: str = HEADER_MARK,
 ) -> DataFrame:
     """For every line but the headers: the number of ``pieces`` and the named ones, unchanged."""
-    split = drop_prefixed_lines(lines).withColumn("split", split_pieces(F.col("line")))
+    kept = drop_prefixed_lines(lines, header_prefix)
+    split = kept.withColumn("split", split_pieces(F.col("line")))
     pieces = {
         name: project_field(F.col("split"), FIELD_POSITION[PIECE_FIELDS[name]]) for name in names
     }

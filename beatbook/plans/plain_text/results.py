@@ -15,16 +15,19 @@ from beatbook.operators.ranking import by_key
 from beatbook.plans.plain_text.pieces import DROPPED_DATE_TEXT, project_pieces
 from beatbook.plans.report.sections import SECTIONS, section_counts, section_order
 from beatbook.plans.report.summary import require_no_results, store_results
+from beatbook.schema import HEADER_MARK
 from beatbook.sources.results import scan_tuple_text
 from beatbook.sources.tables import read_export
 from beatbook.workspace import materialize, output_folder
 
 
-def store_plain_results(lines: DataFrame, output_root: str) -> None:
+def store_plain_results(
+    lines: DataFrame, output_root: str, header_prefix: str = HEADER_MARK
+) -> None:
     """Read the lines once and write the folders domestic, type, block and year."""
     require_no_results(lines.sparkSession, output_root)
     flag, date = F.col("domestic_text"), F.col("date_text")
-    records = project_pieces(lines).select(
+    records = project_pieces(lines, header_prefix=header_prefix).select(
         F.when(has_boolean_token(flag), flag).alias("domestic"),
         F.col("type_text").alias("primary_type"),
         F.col("block_text").alias("block"),

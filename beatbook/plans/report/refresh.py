@@ -1,55 +1,70 @@
 """Keeping the report's counts up to date from newly delivered files alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.operators.counting import count_by_key, sums
-from beatbook.operators.records import parse_records
+from beatbook.operators.counting import sums
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.plans.report.sections import in_section, section_counts
 from beatbook.schema import REPORT_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
+from beatbook.sources.lines import new_files, with_file_paths
 from beatbook.sources.tables import read_export, read_feed
-from beatbook.workspace import as_lookup, output_folder
+from beatbook.workspace import output_folder
 
 # Delivered files are remembered as a section of the counts, so one write stores both or neither.
 _FILES = "file"
 
 
 class StoredCounts:
-    """The section counts of an export and of all files that were delivered after it."""
+    """The section counts of an export and of all files that were delivered after it.
+
+    A delivery writes only the counts that it changes.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        schema = "section string, key string, previous long, added long"
+    def __init__(self, spark: SparkSession, path: str, csv: CsvFormat = USUAL_CSV):
+        schema = "section string, key string, total long, added long, delivery long"
         self._table = KeyedTable(spark, path, schema, ["section", "key"])
+        self._csv = csv
 
     def start(self, export: DataFrame) -> None:
         """Count the lines of the export, unless counts are stored already."""
         if self._table.version() is None:
-            counts = section_counts(parse_records(export, REPORT_FIELDS))
-            self._table.replace(_as_previous(counts), 0)
+            marks = {"added": F.lit(0), "delivery": F.lit(0)}
+            self._table.replace(self._counted(export).withColumns(marks), 0)
 
-    def add(self, delivery: DataFrame) -> None:
-        """Add the lines of a delivery, but not those of files whose name was added before."""
-        stored = self._with_totals()
-        known = in_section(stored, _FILES).select(F.col("key").alias("file_name"))
-        new = as_lookup(count_by_key(delivery, "file_name").join(known, "file_name", "left_anti"))
-        lines = delivery.join(new, "file_name", "left_semi")
-        files = new.select(F.lit(_FILES).alias("section"), F.col("file_name").alias("key"), "total")
-        added = (
-            section_counts(parse_records(lines, REPORT_FIELDS))
+    def add(self, delivery: DataFrame, report: Callable[[str], None] = print) -> None:
+        """Add the files whose path was not added before. If there is none, nothing changes."""
+        stored, delivery = self._table.read(), with_file_paths(delivery)
+        known = in_section(stored, _FILES).select(F.col("key").alias("file_path"))
+        new = new_files(delivery, known, report)
+        if new.isEmpty():
+            return
+        files = new.select(F.lit(_FILES).alias("section"), F.col("file_path").alias("key"), "total")
+        version = (self._table.version() or 0) + 1
+        changed = (
+            self._counted(delivery.join(new, "file_path", "semi"))
             .unionByName(files)
-            .select("section", "key", F.lit(0).alias("previous"), F.col("total").alias("added"))
+            .withColumn("added", F.col("total"))
+            .unionByName(stored.select("section", "key", "total", F.lit(0).alias("added")))
+            .groupBy("section", "key")
+            .agg(*sums("total", "added"))
+            .where(F.col("added") > 0)
         )
-        merged = _as_previous(stored).unionByName(added).groupBy("section", "key")
-        version = (self._table.version() or 0) + 1
-        self._table.replace(merged.agg(*sums("previous", "added")), version)
+        self._table.upsert(changed.withColumn("delivery", F.lit(version)), version)
 
     def read(self) -> DataFrame:
         """Per section and key: the count before the last delivery, its addition and their sum."""
-        return self._with_totals().where(F.col("section") != _FILES)
+        in_last_delivery = F.col("delivery") == F.lit(self._table.version())
+        added, total = F.when(in_last_delivery, F.col("added")).otherwise(0), F.col("total")
+        counts = self._table.read().where(F.col("section") != _FILES)
+        previous = (total - added).alias("previous")
+        return counts.select("section", "key", previous, added.alias("added"), total)
 
-    def _with_totals(self) -> DataFrame:
-        return self._table.read().withColumn("total", F.col("previous") + F.col("added"))
+    def _counted(self, lines: DataFrame) -> DataFrame:
+        return section_counts(parse_records(lines, REPORT_FIELDS, csv=self._csv))
 
 
 def refresh_stored_counts(
@@ -64,8 +79,3 @@ def refresh_stored_counts(
     counts.start(read_export(spark, data_dir))
     counts.add(read_feed(spark, data_dir))
     return counts.read()
-
-
-def _as_previous(counts: DataFrame) -> DataFrame:
-    previous = F.col("total").alias("previous")
-    return counts.select("section", "key", previous, F.lit(0).alias("added"))

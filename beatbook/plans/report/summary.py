@@ -12,6 +12,7 @@ from beatbook.functions.arithmetic import rounded_ratio
 from beatbook.functions.tuple_text import format_report_line, format_tuple
 from beatbook.operators.counting import grand_total, sum_where
 from beatbook.operators.ranking import top_k
+from beatbook.operators.records import USUAL_CSV, CsvFormat
 from beatbook.plans.report.sections import (
     ALL,
     RANKED_SECTIONS,
@@ -41,6 +42,7 @@ def run_report(
     output_root: str,
     *,
     skip_first: bool = False,
+    csv: CsvFormat = USUAL_CSV,
     report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Read the input once, store the four results, print the summary and return its entries.
@@ -48,7 +50,7 @@ def run_report(
     Nothing is read or written if one of the four folders exists.
     """
     require_no_results(spark, output_root)
-    counts = materialize(section_counts(scan_csv_records(spark, input_path, REPORT_FIELDS)))
+    counts = materialize(section_counts(scan_csv_records(spark, input_path, REPORT_FIELDS, csv)))
     store_results(counts, output_root)
     summary = materialize(summary_report(counts, skip_first=skip_first))
     report(render_report(summary.collect()))

@@ -30,6 +30,7 @@ RECORD_SCHEMA = StructType(
     ]
 )
 RECORD_FIELDS = tuple(RECORD_SCHEMA.names)
+TEXT_FIELDS = tuple(field.name for field in RECORD_SCHEMA if field.dataType == StringType())
 RECORD_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in RECORD_SCHEMA)
 FIELD_POSITION = {name: position for position, name in enumerate(RECORD_FIELDS)}
 # The four report questions use these fields, so a sound line needs only the first ten.

@@ -8,20 +8,24 @@ has one writer at a time.
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatbook.functions.arithmetic import floor_div
 from beatbook.operators.versions import latest_rows
 from beatbook.sources.folders import Folders
+from beatbook.workspace import as_lookup
 
 _VERSION = "_version"
 _PART_NAME = re.compile(r"v(\d+)-(\d+)-[0-9a-f]{32}")
 
-# Key hashes are 8 bytes each, so this many make a broadcast of a few tens of megabytes.
-_MAX_BROADCAST_KEYS = 1_000_000
+# A lookup describes its values to the scan as about this many ranges.
+_RANGES = 32
 
 
 class _Part(NamedTuple):
@@ -65,18 +69,17 @@ class KeyedTable:
         """The table as it is now, or as it was before a version."""
         return self._merged(_covering(self._stored_parts(), before)).drop(_VERSION)
 
-    def lookup(
-        self, wanted: DataFrame, columns: Sequence[str], *, before: int | None = None
-    ) -> DataFrame:
-        """The rows that agree with a ``wanted`` row in some key columns, without a table shuffle.
+    def lookup(self, wanted: DataFrame, column: str, *, before: int | None = None) -> DataFrame:
+        """The rows that agree with a ``wanted`` row in a key column of whole numbers.
 
-        Rows are matched by hash, so a few other whole groups may come along.
+        The ranges in which the wanted values lie go to the scan as a filter, so files and row
+        groups outside them are not read. ``wanted`` is read several times and should be stored.
         """
         parts = _covering(self._stored_parts(), before)
         rows = self._scan(parts)
         if parts:
-            match = F.xxhash64(*columns) == F.col("_hash")
-            rows = rows.join(_hashes(wanted, columns), match, "left_semi")
+            values = as_lookup(wanted.select(column).distinct())
+            rows = rows.where(_in_ranges(values, column)).join(values, column, "left_semi")
         if len(parts) > 1:
             rows = self._newest(rows)
         return rows.drop(_VERSION)
@@ -92,25 +95,36 @@ class KeyedTable:
         written = self._write(self._stamped(rows, version), version, version)
         parts = _covering(self._stored_parts())
         if len(parts) > self.max_parts:
-            self._compact(parts)
+            self._write(self._merged(parts[1:]), parts[1].first, version)
         return written.drop(_VERSION)
 
-    def _compact(self, parts: list[_Part]) -> None:
-        """Merge the updates, and the oldest folder with them once they reach a quarter of it."""
-        oldest, *updates = (self._folders.size(part.path) for part in parts)
-        merged = parts if 4 * sum(updates) >= oldest else parts[1:]
-        self._write(self._merged(merged), merged[0].first, merged[-1].last)
+    def compact(self) -> None:
+        """Rewrite the table as one folder if its updates have reached a quarter of the oldest.
+
+        An update merges only other updates, so it never waits for the whole table.
+        """
+        parts = _covering(self._stored_parts())
+        sizes = [self._folders.size(part.path) for part in parts]
+        if len(parts) > 1 and 4 * sum(sizes[1:]) >= sizes[0]:
+            self._write(self._merged(parts).orderBy(*self.key), parts[0].first, parts[-1].last)
 
     def _merged(self, parts: list[_Part]) -> DataFrame:
         """One row per key. While the updates are small, the oldest folder is not shuffled."""
         if len(parts) <= 1:
             return self._scan(parts)
+
+        def keys(rows: DataFrame) -> DataFrame:
+            return rows.select(*(F.col(name).alias(f"_{name}") for name in self.key))
+
         oldest, updates = self._scan(parts[:1]), self._scan(parts[1:])
-        updated = updates.select(*(F.col(name).alias(f"_{name}") for name in self.key))
         match = [F.equal_null(name, f"_{name}") for name in self.key]
         if self._newest_by:
-            updates = updates.unionByName(oldest.join(updated, match, "left_semi"))
-        return oldest.join(updated, match, "left_anti").unionByName(self._newest(updates))
+            # Only the columns that decide are read to find the updates that came too late.
+            rivals = oldest.select(*self.key, *self._newest_by, _VERSION)
+            rivals = rivals.join(keys(updates), match, "left_semi")
+            updates = updates.unionByName(rivals, allowMissingColumns=True)
+        winners = self._newest(updates).where(F.col(_VERSION) > parts[0].last)
+        return oldest.join(keys(winners), match, "left_anti").unionByName(winners)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, [*self._newest_by, _VERSION])
@@ -165,10 +179,11 @@ def _covering(parts: list[_Part], before: int | None = None) -> list[_Part]:
     return chosen[::-1]
 
 
-def _hashes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The hashes of some columns, for a broadcast join if they are few and else for a shuffle."""
-    hashes = rows.select(F.xxhash64(*columns).alias("_hash"))
-    if rows.count() <= _MAX_BROADCAST_KEYS:
-        return F.broadcast(hashes)
-    # Spark would drop a plain distinct under a semi join and send all copies of a key to one task.
-    return hashes.groupBy(F.col("_hash").alias("_key")).agg(F.max("_hash").alias("_hash"))
+def _in_ranges(values: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that hold all the values, and as little else as is easily found."""
+    least, greatest = values.agg(F.min(column), F.max(column)).first()
+    if least is None:
+        return F.lit(False)
+    section = floor_div(F.col(column), (greatest - least) // _RANGES + 1)
+    ranges = values.groupBy(section).agg(F.min(column), F.max(column)).collect()
+    return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges))

@@ -1,72 +1,98 @@
 """CSV input. A path names text files, or a table of lines if it ends in ``.parquet``."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.records import parse_records
+from beatbook.operators.counting import count_by_key
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.schema import LINE_SCHEMA, RECORD_FIELDS
-from beatbook.workspace import as_lookup, materialize
+from beatbook.workspace import as_lookup
+
+_LEAST_PIECES = "spark.sql.files.minPartitionNum"
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under the path, as ``file_name`` and ``line``."""
+    """Every ``line`` under the path with its ``file_name``, and in text files its ``file_path``."""
     if _is_line_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path).select("file_name", "line")
-    return spark.read.text(path).select(_file_name(), F.col("value").alias("line"))
+    names = (_decoded(F.col("_metadata")[name]).alias(name) for name in ("file_name", "file_path"))
+    return spark.read.text(path).select(*names, F.col("value").alias("line"))
 
 
 def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`scan_text_lines`, with a ``line_id`` that rises through the files by name.
-
-    Tasks number their own pieces of the files, and one row per piece says where each starts. The
-    lines are stored once in between, so jobs that need no ids should not ask for them.
-    """
+    """Like :func:`scan_text_lines`, with a ``line_id`` that rises through the files by path."""
     if _is_line_table(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path)
-    piece = ["file_path", "file_block_start"]
-    lines = materialize(
-        spark.read.text(path).select(
-            *(f"_metadata.{name}" for name in piece),
-            _file_name(),
-            F.col("value").alias("line"),
-            F.monotonically_increasing_id().alias("read_no"),
-        )
-    )
-    earlier = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
-    first_id = F.zeroifnull(F.sum("lines").over(earlier)) + 1
-    shifts = (
-        lines.groupBy(*piece)
-        .agg(F.count("*").alias("lines"), F.min("read_no").alias("first_read_no"))
-        .select(*piece, (first_id - F.col("first_read_no")).alias("shift"))
+    return number_text_lines(spark, path)
+
+
+def number_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their ``line_id`` among all, and ``line_no`` in their file.
+
+    A first pass only counts the lines in each piece of a file. The second numbers them as it reads,
+    so no line is stored or sorted. Both must cut the files alike, which is checked.
+    """
+    if spark.conf.get(_LEAST_PIECES, None) is None:
+        # By default the cuts follow the number of cores, which changes when an executor is lost.
+        spark.conf.set(_LEAST_PIECES, spark.sparkContext.defaultParallelism)
+    piece = ["file_path", "file_block_start", "file_block_length"]
+    read_no = F.col("read_no")
+    lines = spark.read.text(path).select(
+        *(f"_metadata.{name}" for name in (*piece, "file_name")),
+        F.col("value").alias("line"),
+        F.monotonically_increasing_id().alias("read_no"),
     )
-    return lines.join(as_lookup(shifts), piece).select(
-        (F.col("read_no") + F.col("shift")).alias("line_id"), "file_name", "line"
+    counted = lines.groupBy(*piece).agg(F.min(read_no).alias("first"), F.count("*").alias("lines"))
+
+    def lines_before(*scope: str) -> Column:
+        earlier = Window.partitionBy(*scope).orderBy(*piece)
+        return F.sum("lines").over(earlier) - F.col("lines")
+
+    starts = counted.withColumns({"in_all": lines_before(), "in_file": lines_before("file_path")})
+    place = read_no - F.col("first") + 1
+    changed = F.raise_error(F.lit(f"the files under {path} were cut differently when read again"))
+    place = F.when(place.between(1, F.col("lines")), place).otherwise(changed)
+    return lines.join(as_lookup(starts), piece, "left").select(
+        (place + F.col("in_all")).alias("line_id"),
+        _decoded(F.col("file_name")).alias("file_name"),
+        "line",
+        _decoded(F.col("file_path")).alias("file_path"),
+        (place + F.col("in_file")).alias("line_no"),
     )
 
 
 def scan_csv_records(
-    spark: SparkSession, path: str, fields: Sequence[str] = RECORD_FIELDS
+    spark: SparkSession,
+    path: str,
+    fields: Sequence[str] = RECORD_FIELDS,
+    csv: CsvFormat = USUAL_CSV,
 ) -> DataFrame:
     """The records of CSV files, typed by the declared schema; short and wide lines are kept."""
-    return parse_records(scan_text_lines(spark, path), fields)
-
+    return parse_records(scan_text_lines(spark, path), fields, csv=csv)
 
-def across_cores(lines: DataFrame) -> DataFrame:
-    """Numbered lines, shared out in their order if they come in too few pieces to use the cores.
 
-    A gzip file or a single row group is read by one task, which should not also parse all of it.
-    """
-    if 2 * lines.rdd.getNumPartitions() > lines.sparkSession.sparkContext.defaultParallelism:
+def with_file_paths(lines: DataFrame) -> DataFrame:
+    """Lines with the ``file_path`` that identifies their file. In a table that is its name."""
+    if "file_path" in lines.columns:
         return lines
-    return lines.repartitionByRange("line_id").sortWithinPartitions("line_id")
+    return lines.withColumn("file_path", F.col("file_name"))
+
+
+def new_files(lines: DataFrame, known: DataFrame, report: Callable[[str], None]) -> DataFrame:
+    """Each ``file_path`` that is not ``known``, with its ``total`` of lines. Reports the others."""
+    marked = known.select("file_path", F.lit(True).alias("known")).distinct()
+    files = as_lookup(count_by_key(lines, "file_path").join(marked, "file_path", "left"))
+    skipped, first = files.where("known").agg(F.count("*"), F.min("file_path")).first()
+    if skipped:
+        report(f"Files skipped because they were taken in before: {skipped}, such as {first}")
+    return files.where(F.isnull("known")).drop("known")
 
 
-def _file_name() -> Column:
-    """The name of a line's file. Spark gives it as in a URL, but with plus signs unchanged."""
-    encoded = F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+def _decoded(location: Column) -> Column:
+    """A file's name or path. Spark gives it as in a URL, but with plus signs unchanged."""
+    return F.url_decode(F.replace(location, F.lit("+"), F.lit("%2B")))
 
 
 def _is_line_table(path: str) -> bool:

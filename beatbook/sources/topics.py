@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from beatbook.functions.times import utc_clock
 from beatbook.operators.messages import on_topics
-from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from beatbook.schema import FLAG_TOPIC, LINE_SCHEMA, MESSAGE_SCHEMA
 from beatbook.sources.folders import Folders
-from beatbook.workspace import as_lookup
+from beatbook.sources.results import sink_csv_snapshot
 
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
+# By default a file stream ignores files a week older than its newest, such as a backfill's.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 # A backlog is worked off in batches of at most this much input for each core.
 _BATCH_BYTES_PER_CORE = 128 * 2**20
@@ -60,8 +63,8 @@ def source_topic(
         # A file stream takes a folder or a pattern, so a single file is given as a pattern.
         parent, slash, name = location.rpartition("/")
         location = f"{parent}{slash}{{{name}}}"
-    messages = spark.readStream.schema(_FOLDER_SCHEMA).options(**options).parquet(location)
-    return on_topics(messages, *topics).select(*MESSAGE_SCHEMA.names)
+    reader = spark.readStream.schema(_FOLDER_SCHEMA).options(**FILES_OF_ANY_AGE | options)
+    return on_topics(reader.parquet(location), *topics).select(*MESSAGE_SCHEMA.names)
 
 
 def sink_topic(messages: DataFrame, location: str) -> None:
@@ -89,18 +92,13 @@ def with_positions(records: DataFrame, folder: str) -> DataFrame:
         {
             "topic_partition": F.spark_partition_id(),
             "msg_offset": F.monotonically_increasing_id() % _ROWS_PER_TASK,
-            "sent_at": F.localtimestamp(),
+            "sent_at": utc_clock(F.current_timestamp()),
         }
     )
     if not Folders(spark).names(folder):
         return placed
-    ends = (
-        scan_topic_folder(spark, folder)
-        .groupBy("topic_partition")
-        .agg((F.max("msg_offset") + 1).alias("next_offset"))
-    )
     return (
-        placed.join(as_lookup(ends), "topic_partition", "left")
+        placed.join(_next_offsets(spark, folder), "topic_partition", "left")
         .withColumn("msg_offset", F.col("msg_offset") + F.zeroifnull("next_offset"))
         .drop("next_offset")
     )
@@ -114,12 +112,12 @@ def broker_options(location: str) -> dict[str, str]:
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:
-    """Rows of the Kafka connector as messages, with times on the session's wall clock."""
+    """Rows of the Kafka connector as messages, with their times in UTC."""
     return rows.select(
         "topic",
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
-        F.col("timestamp").cast("timestamp_ntz").alias("sent_at"),
+        utc_clock(F.col("timestamp")).alias("sent_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
     )
@@ -132,3 +130,24 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
     )
+
+
+def _next_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each partition of a log goes on; all four topics are at the same offsets.
+
+    The answer is noted beside the log, with the time of the newest file that it covers, so only
+    later files are read. Those include whatever a run wrote before it was killed.
+    """
+    notes, schema = f"{folder}/_offsets", "topic_partition int, next_offset long, until long"
+
+    def noted() -> DataFrame:
+        files = [f"{notes}/{name}" for name in Folders(spark).names(notes)]
+        return spark.read.csv(files, schema, header=True)
+
+    until = noted().agg(F.zeroifnull(F.max("until"))).first()[0]
+    written = F.unix_micros("_metadata.file_modification_time")
+    later = on_topics(scan_topic_folder(spark, folder), FLAG_TOPIC).where(written >= until)
+    ends = noted().union(later.select("topic_partition", F.col("msg_offset") + 1, written))
+    greatest = (F.max(name).alias(name) for name in ("next_offset", "until"))
+    sink_csv_snapshot(ends.groupBy("topic_partition").agg(*greatest), notes)
+    return noted().drop("until")

@@ -36,11 +36,13 @@ class WeeklyTopBlocks(BatchwiseJob):
 
     def apply(self, changes: DataFrame, version: int) -> None:
         with cached(changes):
-            leaders = self._leaders.lookup(changes, ["window_start"], before=version)
+            # The table has 15 rows per day of the calendar, however large the data are.
+            touched = changes.select("window_start").distinct()
+            leaders = self._leaders.read(before=version).join(touched, "window_start")
             candidates = contenders(leaders, changes, ["window_start", "block"])
             order = by_measure("total", "block")
             lists = top_k_per_group(candidates, ["window_start"], order, BOARD_SIZE)
-            self._leaders.upsert(lists, version)
+            self._leaders.upsert(lists.repartition(1), version)
 
     def result(self) -> DataFrame:
         return self._leaders.read()

@@ -3,22 +3,29 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from beatbook.operators.records import parse_records
+from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.plans.ingest.publish import send_records
+from beatbook.sources.topics import FILES_OF_ANY_AGE
 from beatbook.streaming.job import triggered
 
 REFRESH_SECONDS = 4
 
 
 def start_publisher(
-    spark: SparkSession, landing: str, destination: str, checkpoint: str, *, follow: bool = True
+    spark: SparkSession,
+    landing: str,
+    destination: str,
+    checkpoint: str,
+    *,
+    follow: bool = True,
+    csv: CsvFormat = USUAL_CSV,
 ) -> StreamingQuery:
     """Publish the files that ``checkpoint`` does not know yet, and with ``follow`` later ones too.
 
     A file must be complete when it appears. Sending cannot be taken back, so the files of a batch
     that a failure interrupts are sent again.
     """
-    lines = spark.readStream.text(landing).withColumnRenamed("value", "line")
-    writer = parse_records(lines).writeStream.option("checkpointLocation", checkpoint)
+    lines = spark.readStream.options(**FILES_OF_ANY_AGE).text(landing).toDF("line")
+    writer = parse_records(lines, csv=csv).writeStream.option("checkpointLocation", checkpoint)
     sending = writer.foreachBatch(lambda records, _batch_id: send_records(records, destination))
     return triggered(sending, REFRESH_SECONDS, follow).start()

@@ -6,7 +6,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from beatbook.sources import keyed_table
 from beatbook.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, frame, rows_of
 
@@ -72,11 +71,24 @@ def test_a_stale_row_does_not_replace_a_newer_one(spark, tmp_path):
     assert rows_of(table.read()) == [("a", 5), ("b", 6)]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
-def test_few_and_many_keys_are_looked_up_alike(spark, table, monkeypatch, broadcast_keys):
-    monkeypatch.setattr(keyed_table, "_MAX_BROADCAST_KEYS", broadcast_keys)
-    table.replace(frame(spark, [("a", 1), ("b", 1), (None, 1)], SCHEMA), 0)
-    table.upsert(frame(spark, [(None, 2), ("c", 2)], SCHEMA), 1)
-    wanted = frame(spark, [("a",), ("a",), (None,), ("z",)], "key string")
-    assert_rows(table.lookup(wanted, ["key"]), [("a", 1), (None, 2)])
-    assert_rows(table.read(), [("a", 1), ("b", 1), ("c", 2), (None, 2)])
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_few_and_many_keys_are_looked_up_alike(spark, tmp_path, settings, broadcast_bytes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes})
+    schema, least, greatest = "key long, value long", -(2**63), 2**63 - 1
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    table.replace(frame(spark, [(least, 1), (5, 1), (greatest, 1)], schema), 0)
+    table.upsert(frame(spark, [(greatest, 2), (7, 2)], schema), 1)
+    wanted = frame(spark, [(least,), (least,), (None,), (4,), (6,), (greatest,)], "key long")
+    assert_rows(table.lookup(wanted, "key"), [(least, 1), (greatest, 2)])
+    assert_rows(table.read(), [(least, 1), (5, 1), (7, 2), (greatest, 2)])
+
+
+def test_only_a_compaction_rewrites_the_oldest_folder(spark, table, tmp_path):
+    table.max_parts = 2
+    table.replace(frame(spark, [("a", 0), ("b", 0)], SCHEMA), 0)
+    for version in (1, 2, 3):
+        table.upsert(frame(spark, [("a", version)], SCHEMA), version)
+    assert len(list(tmp_path.glob("v000000000-*"))) == 1
+    table.compact()
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 1
+    assert rows_of(table.read()) == [("a", 3), ("b", 0)]

@@ -108,9 +108,10 @@ def test_a_second_delivery_of_a_file_changes_no_count(spark, tmp_path):
     counts.start(lines("a.csv"))
     counts.add(lines("a.csv"))
     assert all_records() == [(8, 8, 16)]
+    written = set(tmp_path.rglob("*"))
     counts.start(lines("a.csv"))
     counts.add(lines("a.csv"))
-    assert all_records() == [(16, 0, 16)]
+    assert all_records() == [(8, 8, 16)] and set(tmp_path.rglob("*")) == written
     counts.add(lines("a.csv", "b.csv"))
     assert all_records() == [(16, 8, 24)]
 
