@@ -1,121 +1,129 @@
-"""Watching single blocks: bursts of incidents, and months that break a block's record."""
+"""Watching single blocks: bursts of incidents, and months that break a block's record.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+Both jobs keep what they know about a block in Spark's state store. Their tables only take results,
+so a batch reads nothing but its own messages.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatbook.functions.times import day_of, days, month_of, new_year
-from beatbook.operators.counting import count_by_key, sums
+from beatbook.functions.times import (
+    day_of,
+    microsecond_number,
+    month_of,
+    new_year,
+    time_of_microsecond,
+)
+from beatbook.operators.counting import count_by_key
 from beatbook.operators.filters import where_known
 from beatbook.operators.messages import payload_records
 from beatbook.schema import RECORD_TOPIC
+from beatbook.sources.folders import Folders
 from beatbook.sources.tables import message_log, read_incidents
-from beatbook.streaming.job import BatchwiseJob, cached
-from beatbook.streaming.state import first_seen
+from beatbook.streaming.job import BatchwiseJob, cached, in_full_files
+from beatbook.streaming.state import folded_nearby, once_per_key, per_key
+from beatbook.streaming.transitions import link_bursts, pass_records
 from beatbook.workspace import output_folder
 
-_EVENT = ("id", "block", "occurred_at")
+_EVENT = ["id", "block", "occurred_at"]
 
 
 class BlockBursts(BatchwiseJob):
     """Runs of two or more events on one block, each at most 24 hours after the one before.
 
-    The events of one calendar day always share a burst, so the job stores one row per block and
-    day, and a block has no more rows than the calendar has days. A batch links the days of the
-    blocks that it touched anew, which lets a late event join two bursts. A burst is noted on the
-    row of its first day.
+    The events of one calendar day always share a burst, so they are merged before they meet their
+    block's state. A late event may join two bursts.
     """
 
     topics = (RECORD_TOPIC,)
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = (
-            "block string, day date, first_at timestamp_ntz, last_at timestamp_ntz, events long, "
-            "burst struct<last_at: timestamp_ntz, total: long>"
-        )
-        self._days = self.table("block_days", schema, ["block", "day"])
+        schema = "block string, first_at timestamp_ntz, last_at timestamp_ntz, total long"
+        self._bursts = self.table("bursts", schema, ["block", "first_at"])
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        return first_seen(where_known(payload_records(messages, _EVENT), *_EVENT)).select(
+        ends, run = ("first_at", "last_at"), "first_at long, last_at long, total long"
+        events = once_per_key(where_known(payload_records(messages, _EVENT), *_EVENT), _EVENT)
+        events = events.select(
             "block",
             day_of("occurred_at").alias("day"),
-            F.col("occurred_at").alias("first_at"),
-            F.col("occurred_at").alias("last_at"),
-            F.lit(1).alias("events"),
-            F.lit(True).alias("grown"),
+            *(microsecond_number("occurred_at").alias(end) for end in ends),
+            F.lit(1).cast("long").alias("total"),
         )
+        days = folded_nearby(events, {"first_at": "min", "last_at": "max", "total": "sum"})
+        state = f"runs array<struct<{run}>>"
+        bursts = per_key(days.drop("day"), ["block"], link_bursts, state, run)
+        return bursts.withColumns({end: time_of_microsecond(F.col(end)) for end in ends})
 
     def apply(self, changes: DataFrame, version: int) -> None:
         with cached(changes):
-            block_days = (
-                self._days.lookup(changes, ["block"], before=version)
-                .unionByName(changes, allowMissingColumns=True)
-                .groupBy("block", "day")
-                .agg(
-                    F.min("first_at").alias("first_at"),
-                    F.max("last_at").alias("last_at"),
-                    F.sum("events").alias("events"),
-                    F.max("grown").alias("grown"),
-                    F.max("burst.total").alias("noted_total"),
-                )
-            )
-            outdated = F.col("grown") | ~F.col("burst.total").eqNullSafe(F.col("noted_total"))
-            self._days.upsert(_with_bursts(block_days).where(outdated), version)
+            self._bursts.upsert(in_full_files(changes), version)
 
     def result(self) -> DataFrame:
-        bursts = self._days.read().where(F.col("burst.total") >= 2)
-        return bursts.select("block", "first_at", "burst.last_at", "burst.total")
+        return self._bursts.read().where(F.col("total") > 0)
 
 
 class BlockRecordAlerts(BatchwiseJob):
-    """Raises one alert when a block's incidents of a live month pass its worst earlier month."""
+    """Raises one alert when a block's incidents of a live month pass its worst earlier month.
+
+    The records are stored once. The stream reads them as a second source, which hands them to the
+    state with the first batch.
+    """
 
     topics = (RECORD_TOPIC,)
+    output_mode = "append"
     stored_tables = (read_incidents,)
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame, live_from: int = 2018):
         super().__init__(spark, folder)
         self._history = history
         self._is_live = F.col("occurred_at") >= new_year(live_from)
-        month, key = "block string, month_start date, total long", ["block", "month_start"]
-        self._records = self.table("records", "block string, record_total long", ["block"])
-        self._months = self.table("months", f"{month}, record_total long, added long", key)
-        self._alerts = self.table("alerts", f"{month}, record_total long, batch_no long", key)
+        self._records = f"{self.folder}/records"
+        schema = "block string, month_start date, total long, record_total long"
+        self._months = self.table("months", schema, ["block", "month_start"])
+        self._alerts = self.table("alerts", f"{schema}, batch_no long", ["block", "month_start"])
 
     def prepare(self) -> None:
-        if self._records.version() is None:
+        super().prepare()
+        folders = Folders(self.spark)
+        if not folders.exists(self._records):
             earlier = _monthly_ids(self._history.where(~self._is_live)).distinct()
-            months = count_by_key(earlier, "block", "month_start")
-            records = months.groupBy("block").agg(F.max("total").alias("record_total"))
-            self._records.replace(records, 0)
+            months = count_by_key(earlier, "block", "month")
+            draft = folders.reserve(f"{self.folder}/_records-")
+            months.groupBy("block").agg(F.max("total").alias("record_total")).write.parquet(draft)
+            folders.move_into_place(draft, self._records)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         live = _monthly_ids(payload_records(messages, _EVENT).where(self._is_live))
-        return first_seen(live).select(
-            "block", "month_start", F.lit(1).alias("total"), F.lit(1).alias("added")
+        new = once_per_key(live, live.columns).drop("id").withColumn("total", F.lit(1).cast("long"))
+        records = self.spark.readStream.schema("block string, record_total long")
+        additions = folded_nearby(new, {"total": "sum"}).unionByName(
+            records.parquet(self._records), allowMissingColumns=True
         )
+        months = per_key(
+            additions.fillna(0),
+            ["block"],
+            pass_records,
+            "record_total long, months array<struct<month int, total long>>",
+            "month int, total long, record_total long, passed_now boolean",
+        )
+        return months.withColumn("month_start", F.date_from_unix_date("month"))
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        key, total, record = self._months.key, F.col("total"), F.col("record_total")
         with cached(changes):
-            months = (
-                self._months.lookup(changes, key, before=version)
-                .select(*key, "total", F.lit(0).alias("added"))
-                .unionByName(changes)
-                .groupBy(*key)
-                .agg(*sums("total", "added"))
-                .join(self._records.lookup(changes, ["block"]), "block")
-            )
-            stored = self._months.upsert(months, version)
-        passed_now = stored.where((total > record) & (total - F.col("added") <= record))
-        self._alerts.upsert(passed_now.withColumn("batch_no", F.lit(version)), version)
+            months = in_full_files(changes)
+            self._months.upsert(months, version)
+            raised = months.where("passed_now").withColumn("batch_no", F.lit(version))
+            self._alerts.upsert(raised, version)
 
     def alerts(self) -> DataFrame:
         """Each alert as it was raised: with the count at that time and its batch, from 1."""
         return self._alerts.read()
 
     def result(self) -> DataFrame:
-        return self._months.read().where(F.col("total") > F.col("record_total")).drop("added")
+        return self._months.read()
 
 
 def stream_block_bursts(
@@ -141,21 +149,6 @@ def stream_block_record_alerts(
     return BlockRecordAlerts.with_tables(spark, folder, data_dir).catch_up(message_log(data_dir))
 
 
-def _with_bursts(block_days: DataFrame) -> DataFrame:
-    """Add ``burst`` to each day that opens one: when it ends and how many events it has."""
-    by_day = Window.partitionBy("block").orderBy("day")
-    pause = F.col("first_at") - F.lag("last_at").over(by_day)
-    whole = Window.partitionBy("block", "burst_no")
-    burst = F.struct(
-        F.max("last_at").over(whole).alias("last_at"), F.sum("events").over(whole).alias("total")
-    )
-    return (
-        block_days.withColumn("opens", F.coalesce(pause > days(1), F.lit(True)))
-        .withColumn("burst_no", F.count_if("opens").over(by_day))
-        .withColumn("burst", F.when(F.col("opens"), burst))
-    )
-
-
 def _monthly_ids(incidents: DataFrame) -> DataFrame:
     events = where_known(incidents, *_EVENT)
-    return events.select("block", month_of("occurred_at").alias("month_start"), "id")
+    return events.select("block", F.unix_date(month_of("occurred_at")).alias("month"), "id")

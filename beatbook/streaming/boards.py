@@ -81,7 +81,7 @@ class DomesticBoard(Board):
 
     topics = (FLAG_TOPIC,)
     refresh_seconds = 4
-    few_keys = True
+    max_partitions = 1
     snapshot = "domesticRT"
     heading = "TYPE"
     label = "domestic"
@@ -115,6 +115,7 @@ class TypeBoard(Board):
 
     topics = (TYPE_TOPIC,)
     refresh_seconds = 4
+    max_partitions = 4
     snapshot = "typeRT"
     heading = "TYPE"
     label = "primary_type"
@@ -127,7 +128,7 @@ class YearBoard(Board):
     """The counts of the earliest years seen so far."""
 
     topics = (DATE_TOPIC,)
-    few_keys = True
+    max_partitions = 1
     snapshot = "yearRT"
     heading = "YEAR"
     label = "year"
@@ -161,7 +162,7 @@ class DomesticPercentage(BatchwiseJob):
 
     topics = (FLAG_TOPIC,)
     refresh_seconds = 4
-    few_keys = True
+    max_partitions = 1
 
     def __init__(self, spark: SparkSession, folder: str, report: Callable[[str], None] = print):
         super().__init__(spark, folder)

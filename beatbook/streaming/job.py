@@ -19,8 +19,8 @@ _LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# At a cluster's shuffle width, every batch would commit thousands of nearly empty state stores.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "1"}
+_WIDTH = "spark.sql.shuffle.partitions"
+_ROWS_PER_FILE = 500_000
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -32,8 +32,9 @@ class LiveJob(ABC):
 
     topics: Sequence[str]
     refresh_seconds = 7
-    # Whether the keys of the state are few whatever the data, as flags and calendar years are.
-    few_keys = False
+    # Every batch commits one state store per partition, so a job whose keys do not grow with the
+    # data, such as flags, years or types, takes fewer than a cluster's shuffle width.
+    max_partitions: int | None = None
     # The readers of the stored tables that the job takes after its folder.
     stored_tables: Sequence[Callable[[SparkSession, str], DataFrame]] = ()
 
@@ -55,7 +56,7 @@ class LiveJob(ABC):
         """The result so far. It can be read while the job runs, also by another application."""
 
     def prepare(self) -> None:
-        """Store what the first batch needs, unless an earlier run did. Most jobs need nothing."""
+        """Do the work on stored tables that no batch should have to wait for."""
 
     def start(
         self, source: str, *, follow: bool = True, options: Mapping[str, str] | None = None
@@ -64,7 +65,7 @@ class LiveJob(ABC):
         messages = source_topic(self.spark, source, self.topics, options)
         self.prepare()
         writer = self.writer(messages).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_settings(self.spark, self.few_keys):
+        with _state_settings(self.spark, self.max_partitions):
             return triggered(writer, self.refresh_seconds, follow).start()
 
     def catch_up(self, source: str, options: Mapping[str, str] | None = None) -> DataFrame:
@@ -76,6 +77,16 @@ class LiveJob(ABC):
 class BatchwiseJob(LiveJob):
     """A job that writes what each batch changed into tables of its own."""
 
+    output_mode = "update"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._tables: list[KeyedTable] = []
+
+    def prepare(self) -> None:
+        for table in self._tables:
+            table.compact()
+
     @abstractmethod
     def changes(self, messages: DataFrame) -> DataFrame:
         """The streaming plan. An aggregate in it emits only the groups that a batch touched."""
@@ -89,14 +100,16 @@ class BatchwiseJob(LiveJob):
         """
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        updates = self.changes(messages).writeStream.outputMode("update")
+        updates = self.changes(messages).writeStream.outputMode(self.output_mode)
         return updates.foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
 
     def table(
         self, name: str, schema: str, key: Sequence[str], newest_by: Sequence[str] = ()
     ) -> KeyedTable:
         """A table in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, newest_by=newest_by)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, newest_by=newest_by)
+        self._tables.append(table)
+        return table
 
 
 class RunningTotals(BatchwiseJob):
@@ -110,7 +123,8 @@ class RunningTotals(BatchwiseJob):
         self._totals = self.table("totals", self.schema, self.key)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        self._totals.upsert(changes, version)
+        with cached(changes):
+            self._totals.upsert(in_full_files(changes), version)
 
     def result(self) -> DataFrame:
         return self._totals.read()
@@ -150,18 +164,24 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def in_full_files(batch: DataFrame) -> DataFrame:
+    """A cached batch in as many partitions as its rows fill files, not one per state store."""
+    return batch.repartition(batch.count() // _ROWS_PER_FILE + 1)
+
+
 @contextmanager
-def _state_settings(spark: SparkSession, few_keys: bool) -> Iterator[None]:
+def _state_settings(spark: SparkSession, max_partitions: int | None) -> Iterator[None]:
     """Suit the session to a query's state while the query starts and copies its settings.
 
     Where the session names a state store of its own, that choice stands.
     """
-    settings = _SMALL_STATE if few_keys else _LARGE_STATE
     with _SETTINGS_LOCK:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        for name, value in settings.items():
-            if few_keys or before[name] is None:
+        before = {name: spark.conf.get(name, None) for name in (*_LARGE_STATE, _WIDTH)}
+        for name, value in _LARGE_STATE.items():
+            if before[name] is None and max_partitions != 1:
                 spark.conf.set(name, value)
+        if max_partitions:
+            spark.conf.set(_WIDTH, min(max_partitions, int(spark.conf.get(_WIDTH))))
         try:
             yield
         finally:

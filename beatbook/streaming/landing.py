@@ -4,27 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from beatbook.functions.arithmetic import floor_div
 from beatbook.functions.payloads import is_header_message
-from beatbook.functions.times import day_of
+from beatbook.functions.times import day_of, month_of
 from beatbook.operators.filters import where_known
 from beatbook.operators.messages import UNREADABLE, decode_payloads, payload_records
 from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import RECORD_DDL, RECORD_FIELDS, RECORD_TOPIC, SEND_ORDER
 from beatbook.sources.tables import message_log, read_incidents
-from beatbook.streaming.job import BatchwiseJob, LiveJob
+from beatbook.streaming.job import BatchwiseJob, LiveJob, cached, in_full_files
 from beatbook.streaming.state import once_per_key
 from beatbook.workspace import output_folder
 
 _POSITION_DDL = "sent_at timestamp_ntz, topic_partition int, msg_offset long"
 _RAW = ("msg_key", "msg_value")
+# A file of the archive spans at most this many partitions of the topic, and offsets of each.
+_FILE_PARTITIONS = 16
+_FILE_OFFSETS = 2**16
 
 
 class PayloadArchive(LiveJob):
     """Appends every message once: typed to the archive, or raw to the dead letters.
 
     The two are the folders ``destination=archive`` and ``destination=dead_letter`` of one file
-    sink. Spark commits a batch to both or to neither, also across a failure. Redeliveries are
-    recognised by their position, which is all that the state holds.
+    sink, each divided by the month of sending. Spark commits a batch to both or to neither, also
+    across a failure. Redeliveries are recognised by their position, which is all that the state
+    holds. A file takes a range of positions, so a batch writes only as many as its size calls for.
     """
 
     topics = (RECORD_TOPIC,)
@@ -45,8 +50,15 @@ class PayloadArchive(LiveJob):
             *(F.when(archived, F.col(name)).alias(name) for name in RECORD_FIELDS),
             *(F.when(~archived, F.col(name)).alias(name) for name in _RAW),
             F.when(archived, "archive").otherwise("dead_letter").alias("destination"),
+            month_of("sent_at").alias("sent_month"),
         )
-        sink = routed.writeStream.format("parquet").partitionBy("destination")
+        folder = ["destination", "sent_month"]
+        files = routed.repartition(
+            *folder,
+            floor_div(F.col("topic_partition"), _FILE_PARTITIONS),
+            floor_div(F.col("msg_offset"), _FILE_OFFSETS),
+        )
+        sink = files.writeStream.format("parquet").partitionBy(*folder)
         return sink.option("path", f"{self.folder}/messages")
 
     def archive(self) -> DataFrame:
@@ -74,7 +86,7 @@ class PayloadArchive(LiveJob):
     def _stored(self) -> DataFrame:
         schema = (
             f"{_POSITION_DDL}, outcome string, {RECORD_DDL}, "
-            "msg_key string, msg_value string, destination string"
+            "msg_key string, msg_value string, destination string, sent_month date"
         )
         return self.spark.read.schema(schema).parquet(f"{self.folder}/messages")
 
@@ -100,6 +112,7 @@ class LiveIncidents(BatchwiseJob):
         )
 
     def prepare(self) -> None:
+        super().prepare()
         if self._incidents.version() is None:
             marks = {"stored": F.lit(True)} | {name: F.lit(None) for name in SEND_ORDER}
             self._incidents.replace(current_rows(self._history).withColumns(marks), 0)
@@ -109,7 +122,9 @@ class LiveIncidents(BatchwiseJob):
 
     def apply(self, changes: DataFrame, version: int) -> None:
         winners = latest_rows(changes, ["id"], ["updated_at", *SEND_ORDER])
-        self._incidents.upsert(winners.withColumn("stored", F.lit(False)), version)
+        with cached(winners):
+            offered = in_full_files(winners).withColumn("stored", F.lit(False))
+            self._incidents.upsert(offered, version)
 
     def result(self) -> DataFrame:
         origin = F.when(F.col("stored"), "stored").otherwise("stream")

@@ -1,66 +1,48 @@
-"""Live counts of incidents instead of messages, where a new message can take back an old count.
+"""Live counts of incidents instead of messages, where one incident may send many.
 
-Spark cannot chain such an aggregate onto a running one. So these jobs store a few facts about each
-incident. A batch recounts only the incidents that it mentions: it subtracts what they gave before
-and adds what they give now.
+What is known about each incident lies in Spark's state store. A batch looks up only the incidents
+that it mentions, and emits what they add to or take from each type's counts. Inside the state an
+unknown type is the empty text, which no unwrapped value can be.
 """
 
-from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div, rounded_ratio
-from beatbook.functions.times import second_number, seconds
-from beatbook.functions.values import cast_flag
-from beatbook.operators.counting import count_by_key, sums
+from beatbook.functions.times import microsecond_number
+from beatbook.functions.values import cast_flag, empty_to_null
+from beatbook.operators.counting import sums
 from beatbook.operators.filters import where_known
 from beatbook.operators.messages import unwrap_messages
-from beatbook.operators.versions import latest_rows
 from beatbook.schema import FLAG_TOPIC, SEND_ORDER, TYPE_TOPIC
 from beatbook.sources.tables import message_log
-from beatbook.streaming.job import BatchwiseJob, cached
+from beatbook.streaming.job import BatchwiseJob
+from beatbook.streaming.state import folded_nearby, greatest_nearby, per_key
+from beatbook.streaming.transitions import MATCH_REACH, match_types_and_flags, move_to_latest_type
 from beatbook.workspace import output_folder
 
+_PERIOD_MINUTES = 240
+_SPAN = "minute long, is_flag boolean, value string, first long, last long"
+
 
 class IncidentsPerType(BatchwiseJob):
-    """Counts per ``primary_type``, to which each message ``key`` contributes by itself."""
+    """Sums the changes of some ``measures`` per ``primary_type``."""
 
     refresh_seconds = 4
-    fact_schema: str
-    fact_key: Sequence[str]
+    output_mode = "append"
     measures: Sequence[str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._facts = self.table("facts", self.fact_schema, self.fact_key)
         measures = ", ".join(f"{name} long" for name in self.measures)
         self._totals = self.table("totals", f"primary_type string, {measures}", ["primary_type"])
 
-    @abstractmethod
-    def condense(self, facts: DataFrame) -> DataFrame:
-        """Old and new facts reduced to one row per fact key."""
-
-    @abstractmethod
-    def count(self, facts: DataFrame) -> DataFrame:
-        """The measures per type for the incidents that these facts are about."""
-
     def apply(self, changes: DataFrame, version: int) -> None:
-        with cached(changes):
-            before = self._facts.lookup(changes, ["key"], before=version)
-            after = self._facts.upsert(self.condense(before.unionByName(changes)), version)
-            self._recount(before, after, version)
-
-    def _recount(self, before: DataFrame, after: DataFrame, version: int) -> None:
-        taken_back = self.count(before).withColumns({name: -F.col(name) for name in self.measures})
-        totals = (
-            self._totals.read(before=version)
-            .unionByName(taken_back)
-            .unionByName(self.count(after))
-            .groupBy("primary_type")
-            .agg(*sums(*self.measures))
-        )
+        kind = empty_to_null(F.col("primary_type")).alias("primary_type")
+        both = self._totals.read(before=version).unionByName(changes.select(kind, *self.measures))
+        totals = both.groupBy("primary_type").agg(*sums(*self.measures))
         self._totals.replace(totals.where(F.col("total") > 0), version)
 
     def result(self) -> DataFrame:
@@ -71,82 +53,63 @@ class CurrentTypeCounts(IncidentsPerType):
     """Each incident counts once, under the type of its last message."""
 
     topics = (TYPE_TOPIC,)
-    fact_schema = (
-        "key string, primary_type string, "
-        "sent_at timestamp_ntz, topic_partition int, msg_offset long"
-    )
-    fact_key = ("key",)
     measures = ("total",)
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        keyed = where_known(unwrap_messages(messages), "key")
-        return keyed.select("key", F.col("value").alias("primary_type"), *SEND_ORDER)
-
-    def condense(self, facts: DataFrame) -> DataFrame:
-        return latest_rows(facts, ["key"], SEND_ORDER)
-
-    def count(self, facts: DataFrame) -> DataFrame:
-        return count_by_key(facts, "primary_type")
+        sent = where_known(unwrap_messages(messages), "key").select(
+            "key",
+            microsecond_number("sent_at").alias("sent_at"),
+            "topic_partition",
+            "msg_offset",
+            F.coalesce("value", F.lit("")).alias("primary_type"),
+        )
+        state = "sent_at long, topic_partition int, msg_offset long, primary_type string"
+        last = greatest_nearby(sent, ["key"], SEND_ORDER)
+        return per_key(last, ["key"], move_to_latest_type, state, "primary_type string, total long")
 
 
 class DomesticByType(IncidentsPerType):
     """Joins type and flag messages of one incident that were sent within a minute of each other.
 
-    Pairing the messages themselves would be quadratic for a busy key. It is enough to know when
-    each value was first and last sent in each minute: within a minute everything matches, and
-    between neighbouring minutes the nearest ends decide. So a type meets at most six flag rows.
+    A join of the two streams would pair the messages themselves, which is quadratic for a busy key.
+    Here the state only knows when each value was first and last sent in each minute. It is kept per
+    incident and period of four hours, and a flag at the edge of a period also goes to the next.
     """
 
     topics = (TYPE_TOPIC, FLAG_TOPIC)
-    match_seconds = 60
-    # A fact with a null flag stands for type messages.
-    fact_schema = (
-        "key string, slot long, primary_type string, flag boolean, "
-        "first_at timestamp_ntz, last_at timestamp_ntz"
-    )
-    fact_key = ("key", "slot", "primary_type", "flag")
     measures = ("total", "domestic_total")
 
     def changes(self, messages: DataFrame) -> DataFrame:
-        is_type, value = F.col("topic") == TYPE_TOPIC, F.col("value")
-        return (
-            where_known(unwrap_messages(messages), "key")
-            .withColumn("flag", F.when(~is_type, cast_flag(value)))
-            .where(is_type | F.isnotnull("flag"))
+        is_flag, minute = F.col("topic") == FLAG_TOPIC, floor_div(F.col("sent"), MATCH_REACH)
+        value = F.when(is_flag, cast_flag(F.col("value")).cast("string"))
+        ends = (floor_div(minute + side * is_flag.cast("int"), _PERIOD_MINUTES) for side in (-1, 1))
+        sightings = (
+            unwrap_messages(messages)
+            .withColumn("value", value.otherwise(F.coalesce("value", F.lit(""))))
+            .dropna(subset=["key", "value"])
+            .withColumn("sent", microsecond_number("sent_at"))
             .select(
                 "key",
-                floor_div(second_number("sent_at"), self.match_seconds).alias("slot"),
-                F.when(is_type, value).alias("primary_type"),
-                "flag",
-                F.col("sent_at").alias("first_at"),
-                F.col("sent_at").alias("last_at"),
+                F.explode(F.sequence(*ends)).alias("period"),
+                minute.alias("minute"),
+                is_flag.alias("is_flag"),
+                "value",
+                F.col("sent").alias("first"),
+                F.col("sent").alias("last"),
             )
         )
-
-    def condense(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(*self.fact_key).agg(
-            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-        )
-
-    def count(self, facts: DataFrame) -> DataFrame:
-        slot, reach = F.col("slot"), seconds(self.match_seconds)
-        types = facts.where(F.isnull("flag")).drop("flag")
-        flags = where_known(facts, "flag").select(
-            "key",
-            F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"),
-            "flag",
-            (F.col("first_at") - reach).alias("reach_from"),
-            (F.col("last_at") + reach).alias("reach_to"),
-        )
-        return (
-            types.join(flags, ["key", "slot"])
-            .where(F.col("last_at") >= F.col("reach_from"))
-            .where(F.col("first_at") <= F.col("reach_to"))
-            .groupBy("key", "primary_type")
-            .agg(F.max("flag").alias("domestic"))
-            .groupBy("primary_type")
-            .agg(F.count("*").alias("total"), F.count_if("domestic").alias("domestic_total"))
+        matches = per_key(
+            folded_nearby(sightings, {"first": "min", "last": "max"}),
+            ["key", "period"],
+            match_types_and_flags,
+            f"spans array<struct<{_SPAN}>>",
+            "primary_type string, flag string",
         )
+        # An incident adds to each measure of a type once: to the second only with a true flag.
+        earned = F.slice(F.lit(list(self.measures)), 1, 1 + (F.col("flag") == "true").cast("int"))
+        claims = matches.select("key", "primary_type", F.explode(earned).alias("measure"))
+        counted = {name: (F.col("measure") == name).cast("long") for name in self.measures}
+        return claims.dropDuplicates().withColumns(counted)
 
     def result(self) -> DataFrame:
         pct = rounded_ratio(F.col("domestic_total"), F.col("total"))

@@ -1,22 +1,13 @@
 """Steps that keep the work of a batch small, however much came before and however often."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-
-def first_seen(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first arrives. Needs update mode.
-
-    Unlike ``dropDuplicates`` on a stream, an aggregate folds copies before the shuffle, so a flood
-    of them does not land on one task. In a stream the current time is the time of the batch, and
-    a replayed batch keeps it; a row is new if only one such time has ever come with it.
-    """
-    stamped = stream.withColumn("_batch", F.current_timestamp())
-    seen = stamped.groupBy(*stream.columns).agg((F.min("_batch") == F.max("_batch")).alias("_new"))
-    return seen.where("_new").drop("_new")
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 
 def once_per_key(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -25,12 +16,64 @@ def once_per_key(stream: DataFrame, key: list[str]) -> DataFrame:
     Each task drops the copies that it reads close together before they are shuffled, so a flood of
     them does not land on the one task that holds their key.
     """
+    return greatest_nearby(stream, key, []).dropDuplicates(key)
+
 
-    def drop_close_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def greatest_nearby(stream: DataFrame, key: list[str], order: Sequence[str]) -> DataFrame:
+    """Of the rows of a key that a task reads close together, only the greatest in ``order``."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+            rows = batch.sort_by([(name, "descending") for name in order]) if order else batch
+            places = pa.table(rows.select(key)).append_column("_at", pa.array(range(len(rows))))
+            firsts = places.group_by(key, use_threads=False).aggregate([("_at", "min")])
+            yield rows.take(firsts["_at_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def folded_nearby(stream: DataFrame, folds: Mapping[str, str]) -> DataFrame:
+    """Merge rows that a task reads close together and that differ only in the columns of ``folds``.
+
+    These take their ``min``, ``max`` or ``sum``. It does for :func:`per_key` what Spark does for an
+    aggregate by itself: a hot key arrives as few rows.
+    """
+    key = [name for name in stream.columns if name not in folds]
+    names = [f"{name}_{folds[name]}" if name in folds else name for name in stream.columns]
+    aggregates = list(folds.items())
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.table(batch).group_by(key, use_threads=False).aggregate(aggregates)
+            yield from merged.select(names).rename_columns(batch.column_names).to_batches()
+
+    return stream.mapInArrow(fold, stream.schema)
+
+
+def per_key(
+    stream: DataFrame, key: Sequence[str], transition: Callable, state: str, emitted: str
+) -> DataFrame:
+    """Keep a ``state`` for each key in Spark's state store; a batch touches only its own keys.
+
+    ``transition`` gets the state and the key's new rows without the key columns. The result has the
+    key and the ``emitted`` columns. It needs append mode, and the rows must have no nulls.
+    """
+    values = [name for name in stream.columns if name not in key]
+    schema = StructType([*(stream.schema[name] for name in key), *StructType.fromDDL(emitted)])
+
+    def update(group: tuple, frames: Iterator[pd.DataFrame], kept: GroupState):
+        rows = (tuple(row[len(group) :]) for frame in frames for row in frame.to_numpy(object))
+        new_state, results = transition(kept.getOption, rows)
+        kept.update(new_state)
+        if results:
+            keyed = [(*group, *row) for row in results]
+            yield pd.DataFrame(keyed, columns=schema.names, dtype=object)
 
-    return stream.mapInArrow(drop_close_copies, stream.schema).dropDuplicates(key)
+    return (
+        stream.select(*key, *values)
+        .groupBy(*key)
+        .applyInPandasWithState(update, schema, state, "append", GroupStateTimeout.NoTimeout)
+    )
 
 
 def contenders(leaders: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

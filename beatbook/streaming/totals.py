@@ -28,7 +28,7 @@ class ReportingDelay(RunningTotals):
     """Per day of sending, the incidents that were sent within a day, within a week or later."""
 
     topics = (DATE_TOPIC,)
-    few_keys = True
+    max_partitions = 1
     schema = "sent_date date, band string, total long"
     key = ("sent_date", "band")
 
@@ -52,6 +52,7 @@ class SeriousByDistrict(RunningTotals):
     """Per district and month: all incidents, the serious ones and those with an unlisted code."""
 
     topics = (RECORD_TOPIC,)
+    max_partitions = 8
     schema = "district string, month_start date, total long, serious long, unlisted long"
     key = ("district", "month_start")
     stored_tables = (read_offense_codes,)

@@ -3,6 +3,7 @@
 All messages are made up for the tests.
 """
 
+import os
 import random
 import time
 from collections import Counter
@@ -46,6 +47,11 @@ def values(topic: str, *texts: str) -> list[dict]:
     return [message(topic, offset, "1", text) for offset, text in enumerate(texts)]
 
 
+def backdate(path: Path) -> None:
+    month_ago = time.time() - 30 * 86_400
+    os.utime(path, (month_ago, month_ago))
+
+
 def crash_before_commit(job: BatchwiseJob, source: str) -> None:
     """Let the job store a batch and fail before Spark notes that batch as done."""
     store = job.apply
@@ -94,6 +100,14 @@ def test_a_restart_reads_only_what_is_new(spark, tmp_path):
     assert rows_of(BlockCounts(spark, str(tmp_path)).result()) == [("A", 2), ("B", 1)]
 
 
+def test_a_file_that_is_30_days_old_is_counted_after_a_restart(spark, tmp_path):
+    job = BlockCounts(spark, str(tmp_path))
+    job.catch_up(deliver(tmp_path / "inbox", [payload(1, "FRESH")]))
+    inbox = deliver(tmp_path / "inbox", [payload(2, "LATE")])
+    backdate(max(Path(inbox).iterdir()))
+    assert rows_of(job.catch_up(inbox)) == [("FRESH", 1), ("LATE", 1)]
+
+
 def test_the_percentage_is_reported_at_once_but_a_snapshot_only_with_counts(spark, tmp_path):
     reported = []
     board = DomesticBoard(spark, str(tmp_path), report=reported.append)
@@ -129,11 +143,12 @@ def test_published_csv_reaches_all_four_snapshots(spark, sample_csv, tmp_path):
     assert {path.parent.name for path in out.glob("state/*/checkpoint")} == set(expected)
 
 
-def test_files_are_published_once_as_they_land(spark, sample_csv, tmp_path):
+def test_files_are_published_once_as_they_land_however_old(spark, sample_csv, tmp_path):
     topics = str(tmp_path / "topics")
     command = ["publish-new", sample_csv, topics, str(tmp_path / "checkpoint"), "--once"]
     main(command)
     (Path(sample_csv) / "later.csv").write_text("9,HX9,,,,ARSON\n")
+    backdate(Path(sample_csv) / "later.csv")
     main(command)
     main(command)
     sent = scan_topic_folder(spark, topics).select("topic", "msg_offset", "msg_key")
