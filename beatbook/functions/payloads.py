@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.times import ISO_FORMAT
 from beatbook.functions.values import empty_to_null
-from beatbook.schema import HEADER_MARK, RECORD_FIELDS
+from beatbook.schema import HEADER_MARK, RECORD_FIELDS, TEXT_FIELDS
 
 # What the old publisher leaves at the ends of keys and single fields.
 _WRAPPING = " '\"[]"
-_DAMAGE = "_damage"
-_OBJECT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _DAMAGE,
-}
+_SEAL = "_seal"
+_OBJECT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def unwrap(column: str) -> Column:
@@ -31,19 +27,29 @@ def is_header_message() -> Column:
 
 
 def object_fields(text: Column, names: Sequence[str]) -> Column:
-    """The named members of a complete JSON object, as a struct of texts; null for any other text.
+    """The named members of a complete JSON object, for :func:`member_text`; else null.
 
     Spark's JSON reader stops after the first value and returns the start of a cut-off one. So the
-    text is read inside an outer object, which is sound only if it holds exactly one whole value.
+    text is read as the first of two items of a list. The second holds the text's own hash, which
+    the text cannot supply, so it is in its place only if exactly one whole value came before it.
     """
-    members = ", ".join(f"{name}: string" for name in names)
-    outer = F.concat(F.lit('{"body":'), text, F.lit(',"closed":true}'))
-    parsed = F.from_json(
-        F.when(~text.startswith("["), outer),
-        f"body struct<{members}>, closed boolean, {_DAMAGE} string",
+    kinds = (f"{name}: {'variant' if name in TEXT_FIELDS else 'string'}" for name in names)
+    seal = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal.cast("string"), F.lit("}]"))
+    items = F.from_json(
+        F.when(text.rlike(r"^\s*\{"), listed),
+        f"array<struct<{', '.join(kinds)}, {_SEAL}: string>>",
         _OBJECT_OPTIONS,
     )
-    return F.when(parsed["closed"] & parsed[_DAMAGE].isNull(), parsed["body"])
+    return F.when(F.get(items, 1)[_SEAL] == seal.cast("string"), F.get(items, 0))
+
+
+def member_text(members: Column, name: str) -> Column:
+    """One member as text. A field of text is valid only as a JSON string."""
+    member = members[name]
+    if name in TEXT_FIELDS:
+        return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return member
 
 
 def encode_records() -> Column:

@@ -27,7 +27,9 @@ WITH shaped AS (
             FOR quoted IN regexp_extract_all(msg_value, item)
         ]
         WHEN 'json' THEN [
-            CASE WHEN NOT ends_with(name, '_at') THEN object ->> name
+            CASE WHEN name IN ('id', 'arrest', 'domestic', 'x_coord', 'y_coord') THEN object ->> name
+                 WHEN json_type(object, name) <> 'VARCHAR' THEN NULL
+                 WHEN NOT ends_with(name, '_at') THEN object ->> name
                  WHEN regexp_full_match(object ->> name, '\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d')
                  THEN strftime(
                      try_strptime(object ->> name, '%Y-%m-%dT%H:%M:%S'), '%m/%d/%Y %I:%M:%S %p')

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from beatbook.functions.payloads import encode_records, is_header_message, object_fields, unwrap
+from beatbook.functions.payloads import (
+    encode_records,
+    is_header_message,
+    member_text,
+    object_fields,
+    unwrap,
+)
 from beatbook.functions.quoted_text import list_items
 from beatbook.functions.times import format_clock_time, parse_iso_time
 from beatbook.operators.records import select_once, typed_field
@@ -66,7 +72,10 @@ def decode_payloads(
         *keep, list_items(value).alias("items"), object_fields(value, fields).alias("members")
     )
     form = F.when(items.isNotNull(), "list").when(members.isNotNull(), "json").otherwise(UNREADABLE)
-    texts = {name: F.coalesce(F.get(items, FIELD_POSITION[name]), members[name]) for name in fields}
+    texts = {
+        name: F.coalesce(F.get(items, FIELD_POSITION[name]), member_text(members, name))
+        for name in fields
+    }
     untyped = select_once(parsed, keep, {"form": form} | texts)
     return select_once(untyped, [*keep, "form"], {name: _payload_field(name) for name in fields})
 

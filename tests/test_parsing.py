@@ -130,6 +130,8 @@ def test_only_complete_lists_and_objects_are_readable(spark):
     cases = {whole[:end]: "unreadable" for whole in (listed, named) for end in range(len(whole))}
     others = [None, "null", "7", '"x"', "[1]", "[null]", "{'id': 1}"]
     others += [named * 2, named + "}", listed + "]"]
+    others += ['{"id":1,"block":"A"},"x":1', '{"id":1,"block":"A"},"body":{"id":2,"block":"B"}']
+    others += [f"{named},{named}", named + "]", named + ',{"_seal":0}]', f"[{named}]"]
     cases |= dict.fromkeys(others, "unreadable")
     cases |= {listed: "list", "[]": "list", named: "json", f" {named} ": "json", "{}": "json"}
     values = frame(spark, [(value,) for value in cases], "msg_value string")
@@ -138,6 +140,15 @@ def test_only_complete_lists_and_objects_are_readable(spark):
     assert all(row["id"] is None for row in decoded if row["form"] == "unreadable")
 
 
+def test_a_member_of_the_wrong_kind_is_null_and_spoils_no_other(spark):
+    blocks = {'{"a":1}': None, '{"a":1,"a":2}': None, "[1,2]": None, "7": None, "true": None}
+    blocks |= {"null": None, '""': None, '"[1,2]"': "[1,2]", '"7"': "7"}
+    values = [(block, f'{{"x_coord":[1],"block":{block},"id":5}}') for block in blocks]
+    messages = frame(spark, values, "written string, msg_value string")
+    decoded = decode_payloads(messages, ["id", "block", "x_coord"], keep=["written"])
+    assert_rows(decoded, [(written, "json", 5, read, None) for written, read in blocks.items()])
+
+
 def test_published_records_decode_to_themselves(spark, awkward_dir):
     records = parse_records(read_export(spark, awkward_dir))
     decoded = payload_records(on_topics(fan_out_topics(records), RECORD_TOPIC))
