@@ -1,8 +1,14 @@
-WITH firsts AS (
-    SELECT DISTINCT ON (id) *,
-           min(updated_at) FILTER (arrest) OVER (PARTITION BY id) AS arrested_at,
-           max(updated_at) OVER () AS last_at
+WITH weeks AS (
+    SELECT updated_at::DATE AS day,
+           sum(count(*)) OVER (ORDER BY updated_at::DATE RANGE INTERVAL 6 DAYS PRECEDING) AS week
     FROM incidents
+    GROUP BY updated_at::DATE
+), watched AS (
+    SELECT max(day) AS last_at FROM weeks WHERE week >= 0.1 * (SELECT median(week) FROM weeks)
+), firsts AS (
+    SELECT DISTINCT ON (id) *,
+           min(updated_at) FILTER (arrest) OVER (PARTITION BY id) AS arrested_at
+    FROM incidents JOIN watched ON updated_at::DATE <= last_at
     ORDER BY updated_at
 ), exits AS (
     SELECT primary_type, coalesce(arrested_at, last_at)::DATE - updated_at::DATE AS days,

@@ -1,27 +1,33 @@
 """Arrests that are filed after the first report, and so reach the block ranking late."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.times import day_of
+from beatbook.operators.counting import count_by_key
+from beatbook.operators.periods import last_day_of
 from beatbook.sources.tables import read_incidents
 
 
 def trace_late_arrests(
-    incidents: DataFrame, horizons: Sequence[int] = (7, 30, 90, 365)
+    incidents: DataFrame, horizons: Sequence[int] = (7, 30, 90, 365), as_of: date | None = None
 ) -> DataFrame:
     """Per type, how many of the incidents first filed without an arrest have one ``within_days``.
 
     ``open_cases`` counts those incidents, under their first type, and ``arrests`` the arrests seen.
     ``arrest_pct`` is the Kaplan-Meier estimate: an incident filed shortly before the data end
     counts only for the days for which it could be watched. Days are counted by the calendar.
+    Watching ends with the day ``as_of``, by default the last day of regular filing.
     """
     filed_on, arrested_on = F.col("filed_on"), F.col("arrested_on")
-    last_day = incidents.agg(F.max(day_of("updated_at"))).scalar()
+    as_of = as_of or last_day_of(count_by_key(incidents, day_of("updated_at").alias("day")))
+    last_day = F.lit(as_of).cast("date")
     cases = (
-        incidents.groupBy("id")
+        incidents.where(day_of("updated_at") <= last_day)
+        .groupBy("id")
         .agg(
             F.min_by("primary_type", "updated_at").alias("primary_type"),
             F.min_by("arrest", "updated_at").alias("first_arrest"),
@@ -49,9 +55,10 @@ def trace_late_arrests(
     )
 
 
-def late_arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrest_rates(spark: SparkSession, data_dir: str, *, as_of: str | None = None) -> DataFrame:
     """Estimate per type how often and how soon a revision adds an arrest.
 
     Returns one row per ``primary_type`` for each of 7, 30, 90 and 365 days.
     """
-    return trace_late_arrests(read_incidents(spark, data_dir))
+    last_day = date.fromisoformat(as_of) if as_of else None
+    return trace_late_arrests(read_incidents(spark, data_dir), as_of=last_day)

@@ -11,18 +11,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.operators.counting import count_by_key, sum_where, sums
+from beatbook.operators.periods import last_day_of
 from beatbook.operators.versions import first_rows
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import materialize
 
 
-def nowcast_districts(incidents: DataFrame, as_of: date, days: int = 14) -> DataFrame:
+def nowcast_districts(incidents: DataFrame, as_of: date | None = None, days: int = 14) -> DataFrame:
     """For each district and each of the last days: the incidents ``filed`` and the ``estimate``.
 
     ``completeness`` is the part expected to be filed, and ``actual`` also counts what the table
-    has from after ``as_of``. Incidents count once, with the date and district first filed.
+    has from after ``as_of``. Incidents count once, with the date and district first filed. By
+    default ``as_of`` is the last day on which the data have incidents occur.
     """
     age, lag, day = F.col("age"), F.col("lag"), F.col("occurred_at").cast("date")
+    as_of = as_of or last_day_of(count_by_key(incidents, day.alias("day")))
     dated = first_rows(incidents).select(
         "district",
         F.datediff(F.lit(as_of), day).alias("age"),
@@ -58,13 +61,14 @@ def nowcast_districts(incidents: DataFrame, as_of: date, days: int = 14) -> Data
 
 
 def late_filing_nowcast(
-    spark: SparkSession, data_dir: str, *, as_of: str = "2019-12-31"
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None
 ) -> DataFrame:
     """Estimate each district's last two weeks from the reports filed by a day.
 
     Returns ``district``, ``day``, ``filed``, ``completeness``, ``estimate`` and ``actual``.
     """
-    return nowcast_districts(read_incidents(spark, data_dir), date.fromisoformat(as_of))
+    last_day = date.fromisoformat(as_of) if as_of else None
+    return nowcast_districts(read_incidents(spark, data_dir), last_day)
 
 
 def _completeness(known: DataFrame, days: int) -> DataFrame:

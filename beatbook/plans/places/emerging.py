@@ -8,6 +8,7 @@ fall into the periods at random, and a zone is judged against the best scores of
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -18,13 +19,12 @@ from beatbook.functions.arithmetic import floor_div
 from beatbook.functions.times import day_of
 from beatbook.operators.counting import count_by_key, sum_where, sums
 from beatbook.operators.filters import where_known
+from beatbook.operators.periods import last_day_of
 from beatbook.operators.versions import current_rows
 from beatbook.plans.places.grid import CELL, CELL_METRES, in_cells, spread
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import materialize
 
-# A month with less than this part of the usual count lies beyond the end of the data.
-_STRAY_MONTH_SHARE = 0.1
 # Trials run apart for tiles of the map that are this many cells wide, which bounds a task's group.
 _TILE_CELLS = 16
 
@@ -32,6 +32,7 @@ _TILE_CELLS = 16
 def scan_emerging_hotspots(
     incidents: DataFrame,
     *,
+    as_of: date | None = None,
     period_days: Sequence[int] = (30, 90, 180, 365),
     radii: Sequence[int] = (0, 1, 2),
     alpha: float = 0.05,
@@ -39,6 +40,8 @@ def scan_emerging_hotspots(
 ) -> DataFrame:
     """The zones and periods with more incidents than expected, each the best of its vicinity.
 
+    All periods end with the day ``as_of``, by default the last day of the data.
+
     A zone reaches one of the ``radii`` in cells out from its middle. ``score`` is the binomial
     log-likelihood ratio. ``p_value`` bounds the chance of it in that one zone, and is at most
     ``alpha`` in every row. ``adjusted_p_value`` is the chance of such a score anywhere on the map;
@@ -46,7 +49,7 @@ def scan_emerging_hotspots(
     """
     dated = in_cells(where_known(current_rows(incidents), "occurred_at"))
     daily = materialize(count_by_key(dated, *CELL, day_of("occurred_at").alias("day")))
-    last_day = _last_busy_day(daily)
+    last_day = F.lit(as_of or last_day_of(daily)).cast("date")
     cells = materialize(_count_periods(daily, last_day, period_days))
     counts = sums(*cells.drop(*CELL).columns)
     region = cells.agg(*counts).fillna(0).first()
@@ -76,21 +79,16 @@ def scan_emerging_hotspots(
     )
 
 
-def emerging_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def emerging_hotspot_scan(
+    spark: SparkSession, data_dir: str, *, as_of: str | None = None
+) -> DataFrame:
     """Find areas with more recent incidents than their past and the region's trend predict.
 
     Returns zones that do not overlap, each with its middle, width, period, counts and chances. Rows
     that are not ``significant`` are only worth watching.
     """
-    return scan_emerging_hotspots(read_incidents(spark, data_dir))
-
-
-def _last_busy_day(daily: DataFrame) -> Column:
-    """Where the data end. A few incidents misdated far into the future do not move that day."""
-    months = daily.groupBy(F.trunc("day", "month")).agg(F.max("day").alias("day"), *sums("total"))
-    usual = months.agg(F.median("total")).scalar()
-    busy = months.where(F.col("total") >= _STRAY_MONTH_SHARE * usual)
-    return F.lit(busy.agg(F.max("day")).first()[0]).cast("date")
+    last_day = date.fromisoformat(as_of) if as_of else None
+    return scan_emerging_hotspots(read_incidents(spark, data_dir), as_of=last_day)
 
 
 def _count_periods(daily: DataFrame, last_day: Column, period_days: Sequence[int]) -> DataFrame:

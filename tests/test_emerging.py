@@ -67,3 +67,18 @@ def test_adjusted_p_value_is_the_chance_of_such_a_score_in_any_zone(spark):
     assert found["adjusted_p_value"] == pytest.approx(1 - fewer ** len(recent), abs=0.03)
     assert found["p_value"] >= 1 - fewer and not found["significant"]
     assert rows_of(scan_emerging_hotspots(incidents.repartition(3), **scan)) == [tuple(found)]
+
+
+def test_a_burst_on_the_first_two_days_of_a_month_is_found(spark):
+    chance, end = random.Random(9), datetime(2020, 1, 2)
+    events = [(chance.randrange(1, 4_000), 1, chance.randrange(300)) for _ in range(12_000)]
+    events += [(2_100, 1, number % 2) for number in range(100)]
+    rows = [
+        incident(number, x_coord=x, y_coord=y, occurred_at=end - timedelta(days=age))
+        for number, (x, y, age) in enumerate(events)
+    ]
+    incidents = frame(spark, rows, RECORD_SCHEMA)
+    (found,) = scan_emerging_hotspots(incidents).where("significant").collect()
+    assert (found["center_x"], found["period_end"]) == (2_100, end.date())
+    earlier = scan_emerging_hotspots(incidents, as_of=date(2019, 12, 31))
+    assert earlier.where("significant").isEmpty()

@@ -1,7 +1,7 @@
 """Late filings and revisions, on histories whose answers are known."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
@@ -49,6 +49,14 @@ def test_a_case_that_was_just_filed_does_not_lower_the_late_arrest_rate(spark):
     assert_rows(rates, [(None, 9, 3, 0, 0.0), (None, 10, 3, 1, 50.0)])
 
 
+def test_one_misdated_filing_moves_neither_the_last_days_nor_the_end_of_watching(spark):
+    rows = [filing(number, 400 + number % 20, 0) | {"arrest": False} for number in range(200)]
+    rows += [filing(19, 419, 15) | {"arrest": True}, filing(-1, -9_000, 0)]
+    incidents = frame(spark, rows, RECORD_SCHEMA)
+    assert nowcast_districts(incidents).agg(F.max("day")).first()[0] == date(2018, 11, 26)
+    assert_rows(trace_late_arrests(incidents, horizons=[30]), [(None, 30, 200, 1, 2.0)])
+
+
 def test_a_steady_filing_pattern_is_completed_exactly(spark):
     pattern = [(age, lag) for age in range(30) for lag in (-1, 0, 1, 5)]
     rows = [filing(number, age, lag, None) for number, (age, lag) in enumerate(pattern)]
@@ -79,7 +87,7 @@ def test_estimates_beat_the_filed_counts_without_seeing_later_filings(spark):
 
 
 def test_a_nowcast_covers_every_recent_incident_and_only_adds(spark, data_dir):
-    found = late_filing_nowcast(spark, data_dir).collect()
+    found = late_filing_nowcast(spark, data_dir, as_of="2019-12-31").collect()
     ((recent,),) = exact(
         data_dir,
         """SELECT count(*) FROM (SELECT DISTINCT ON (id) * FROM incidents ORDER BY updated_at)
