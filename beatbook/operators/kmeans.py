@@ -1,8 +1,8 @@
 """Weighted k-means that ends only when every cluster has points and the centres have settled.
 
-Spark's own KMeans promises neither. A point is a sparse vector: the array ``axes`` holds ascending
-positions, at least one, and ``values`` what stands at them. Every pass assigns all points in
-parallel and brings back only the sums of the clusters.
+Spark's own KMeans promises neither, so it only gives the first centres. A point is a sparse vector:
+the array ``axes`` holds ascending positions, at least one, and ``values`` what stands at them.
+Every pass assigns all points in parallel and brings back only the sums of the clusters.
 """
 
 import sys
@@ -11,16 +11,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Tasks receive this module's code with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The first centres are the best of several starts on a sample; they only save passes.
-_SAMPLE_POINTS = 2_000
-_SAMPLE_STARTS = 4
-_SAMPLE_PASSES = 15
+# The centres go to every task and their sums come back, so they may hold this many numbers at most.
+MAX_CENTRE_NUMBERS = 2_000_000
+_FIRST_PASSES = 8
 
 
 class Clustering(NamedTuple):
@@ -54,12 +56,6 @@ class _Vectors(NamedTuple):
         covered = np.add.reduceat(facing != 0, starts, dtype=int) == (centres != 0).sum(axis=1)
         return on_own_axes + np.where(covered, 0, elsewhere.clip(min=0))
 
-    def dense(self, index: int, dimensions: int) -> np.ndarray:
-        """One of the vectors in full."""
-        start = self.lengths[:index].sum()
-        entries = slice(start, start + self.lengths[index])
-        return np.bincount(self.axes[entries], self.values[entries], dimensions)
-
 
 def fit_kmeans(
     points: DataFrame, k: int, dimensions: int, *, tolerance: float = 0.005, seed: int = 0
@@ -70,20 +66,22 @@ def fit_kmeans(
     weighted sum of squared distances by at most ``tolerance``. The centres are sorted by their
     coordinates. ``points`` is read once per pass, so it should be stored.
     """
-    centres = _first_centres(points, k, dimensions, seed)
-    if not len(centres):
-        return Clustering(centres, centres, 0.0)
-    last = None
+    if k * dimensions > MAX_CENTRE_NUMBERS:
+        raise ValueError(f"{k} centres of {dimensions} dimensions are too large for one machine")
+    k = points.limit(k).count()
+    if k == 0:
+        return Clustering(*np.empty((2, 0, dimensions)), 0.0)
+    centres, last = _first_centres(points, k, dimensions, seed), None
     while True:
         centres = centres[np.lexsort(centres.T[::-1])]
         weights, totals, cost = _cluster_sums(points, centres)
         if last is not None and last.cost - cost <= tolerance * cost:
             return last
-        if weights.all():
+        if np.count_nonzero(weights) == k:
             last = Clustering(centres, totals / weights[:, None], cost)
             centres = last.means
         else:
-            last, empty = None, int((weights == 0).sum())
+            last, empty = None, k - int(np.count_nonzero(weights))
             centres = np.vstack([centres[weights > 0], *_worst_served(points, centres, empty)])
 
 
@@ -133,44 +131,16 @@ def _worst_served(points: DataFrame, centres: np.ndarray, count: int) -> list[np
 
 
 def _first_centres(points: DataFrame, k: int, dimensions: int, seed: int) -> np.ndarray:
-    """Cluster a priority sample, in which a light point stands for those that were left out."""
-    chance = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "axes", "values"), 11) + 1) / 2**53
-    ranked = points.select("axes", "values", "weight", (F.col("weight") / chance).alias("priority"))
-    sample = ranked.orderBy(F.desc("priority")).limit(max(_SAMPLE_POINTS, k)).toArrow()
-    if not len(sample):
-        return np.empty((0, dimensions))
-    vectors = _Vectors.of(sample["axes"].combine_chunks(), sample["values"].combine_chunks())
-    threshold = sample["priority"][-1].as_py() if len(sample) >= _SAMPLE_POINTS else 0.0
-    weights = np.maximum(sample["weight"].to_numpy(), threshold)
-    random = np.random.default_rng(seed)
-    starts = [
-        _improved(vectors, weights, _spread_out(vectors, weights, k, dimensions, random))
-        for _ in range(_SAMPLE_STARTS)
-    ]
-    return min(starts, key=lambda centres: weights @ vectors.squared_distances(centres).min(axis=1))
-
-
-def _spread_out(
-    vectors: _Vectors, weights: np.ndarray, k: int, dimensions: int, random: np.random.Generator
-) -> np.ndarray:
-    """Pick centres among the vectors, each likely far from those picked before (k-means++)."""
-    centres, odds, gaps = [], weights, np.inf
-    while len(centres) < k and odds.any():
-        centres.append(vectors.dense(random.choice(len(odds), p=odds / odds.sum()), dimensions))
-        gaps = np.minimum(gaps, vectors.squared_distances(centres[-1][None])[:, 0])
-        odds = weights * gaps
-    return np.array(centres)
-
-
-def _improved(vectors: _Vectors, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Move the centres to the means of their vectors a few times."""
-    if len(centres) == len(weights):
-        return centres
-    weighted_values = np.repeat(weights, vectors.lengths) * vectors.values
-    for _ in range(_SAMPLE_PASSES):
-        clusters = vectors.squared_distances(centres).argmin(axis=1)
-        totals = np.zeros_like(centres)
-        np.add.at(totals, (np.repeat(clusters, vectors.lengths), vectors.axes), weighted_values)
-        mass = np.bincount(clusters, weights, len(centres))[:, None]
-        centres = np.divide(totals, mass, out=centres.copy(), where=mass > 0)
-    return centres
+    """At most ``k`` centres from Spark's weighted k-means||, over all points."""
+    # Reading its JSON form is the only built-in way to make a sparse vector from arrays.
+    sparse = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("axes").alias("indices"),
+        "values",
+    )
+    written = F.to_json(F.struct(sparse.alias("features")))
+    features = F.from_json(written, StructType().add("features", VectorUDT()))["features"]
+    kmeans = KMeans(k=max(k, 2), weightCol="weight", seed=seed, maxIter=_FIRST_PASSES)
+    model = kmeans.fit(points.select(features.alias("features"), "weight"))
+    return np.array(model.clusterCenters()[:k])

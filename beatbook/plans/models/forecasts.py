@@ -2,7 +2,7 @@
 
 A series is forecast as the mean of its past years, the recent ones weighing most, carried forward
 along a trend. A series with few incidents borrows its trend and its seasons from the whole region.
-All sums are taken over integers, so a forecast does not depend on the order of the rows.
+Every sum runs in a fixed order or over integers, so the order of the rows changes no forecast.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatbook.operators.counting import count_by_key, grand_total, sum_where, sums
+from beatbook.operators.counting import count_by_key, sum_where, sums
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.ranking import by_measure, rank_rows
 from beatbook.sources.tables import read_incidents
@@ -18,7 +18,6 @@ from beatbook.workspace import materialize
 
 # Each year weighs this much of the year after it.
 _DECAY = 0.7
-_WEIGHT_UNITS = 1_000
 # Flattens a trend that rests on very few years; in weighted squared years.
 _TREND_DAMPING = 1.0
 # With this many incidents in its weighted past, a series trusts its own trend, or its own seasons,
@@ -36,7 +35,7 @@ def forecast_types(
     monthly = materialize(
         count_by_key(known, "primary_type", F.month("occurred_at").alias("month"), _age(year))
     )
-    past = _without_spikes(monthly.where(F.col("age") >= 1), ["primary_type", "month"])
+    past = _with_peaks_damped(monthly.where(F.col("age") >= 1), ["primary_type", "month"])
     outcomes = monthly.groupBy("primary_type", "month").agg(*_outcomes())
     forecasts = materialize(
         _seasons(past)
@@ -60,7 +59,7 @@ def forecast_blocks(
     """For each block with a past: its counts in and before the year, its forecast and its rank."""
     known = qualifying(where_known(incidents, "occurred_at", "block"))
     yearly = materialize(count_by_key(known, "block", _age(year)))
-    past = _without_spikes(yearly.where(F.col("age") >= 1), ["block"])
+    past = _with_peaks_damped(yearly.where(F.col("age") >= 1), ["block"])
     forecasts = yearly.groupBy("block").agg(*_outcomes()).join(_project(past, "block"), "block")
     ranked = rank_rows(forecasts, by_measure("forecast", "block"))
     report(_error_line(ranked, year))
@@ -96,43 +95,51 @@ def _outcomes() -> list[Column]:
     ]
 
 
-def _without_spikes(past: DataFrame, series: Sequence[str]) -> DataFrame:
-    """Lower a year that dwarfs all others of its series, as a bulk filing does, to the next one."""
-    runner_up = F.lead("total").over(Window.partitionBy(*series).orderBy(F.desc("total"), "age"))
-    is_peak = F.col("total") == F.max("total").over(Window.partitionBy(*series))
-    is_spike = is_peak & (F.col("total") > 3 * runner_up + 20)
-    return past.withColumn("total", F.when(is_spike, runner_up).otherwise(F.col("total")))
+def _with_peaks_damped(past: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Weigh down what a year has above all later years of its series, as a bulk filing would.
+
+    The weight falls smoothly with the size of that excess. A rise that lasts has none, and the
+    latest year always counts in full, since nothing has refuted it yet.
+    """
+    total = F.col("total")
+    since = Window.partitionBy(*series).orderBy("age").rowsBetween(Window.unboundedPreceding, -1)
+    confirmed = F.least(total, F.zeroifnull(F.max(total).over(since)))
+    excess = total - confirmed
+    weight = 1 / (1 + F.pow(excess / (3 * confirmed + 20), 4))
+    damped = confirmed + F.round(weight * excess).cast("long")
+    is_latest = F.col("age") == past.agg(F.min("age")).scalar()
+    return materialize(past.withColumn("total", F.when(is_latest, total).otherwise(damped)))
 
 
 def _project(past: DataFrame, key: str) -> DataFrame:
     """Per key, the ``forecast`` for age 0 from totals at ages 1 and up.
 
     It is a weighted straight line through the years in which the region has any data; a year
-    without a row counts as 0 for the key.
+    without a row counts as 0 for the key. The calendar bounds the years of a series.
     """
-    age, total = F.col("age"), F.col("total")
-    # There is at most one age per calendar year.
-    ages = [row["age"] for row in past.select(age).distinct().collect()] or [1]
-    weights = {each: round(_WEIGHT_UNITS * _DECAY ** (each - min(ages))) for each in sorted(ages)}
-    weights = {each: weight for each, weight in weights.items() if weight}
+    region = dict(sorted(past.groupBy("age").agg(*sums("total")).collect())) or {1: 0}
+    weights = {age: _DECAY ** (age - min(region)) for age in region}
     all_weight = sum(weights.values())
-    mean_age = sum(weight * each for each, weight in weights.items()) / all_weight
-    spread = sum(weight * (each - mean_age) ** 2 for each, weight in weights.items())
-    leverage = mean_age * all_weight / (spread + _TREND_DAMPING * _WEIGHT_UNITS)
+    mean_age = sum(weight * age for age, weight in weights.items()) / all_weight
+    spread = sum(weight * (age - mean_age) ** 2 for age, weight in weights.items())
+    leverage = mean_age * all_weight / (spread + _TREND_DAMPING)
+    region_mass = sum(weights[age] * total for age, total in region.items())
+    region_moment = sum(weights[age] * total * age for age, total in region.items())
+    region_age = region_moment / region_mass if region_mass else mean_age
 
-    weight = F.try_element_at(
-        F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values()))), age
-    )
-    series = materialize(
-        past.groupBy(key).agg(
-            F.sum(weight * total).alias("mass"), F.sum(weight * total * age).alias("moment")
-        )
-    )
+    def weighted_sum(value: Callable[[Column], Column]) -> Column:
+        def add(so_far: Column, year: Column) -> Column:
+            return so_far + F.pow(_DECAY, year["age"] - min(region)) * value(year)
+
+        return F.aggregate("years", F.lit(0.0), add)
+
+    mass = weighted_sum(lambda year: year["total"])
+    moment = weighted_sum(lambda year: year["total"] * year["age"])
     # The younger a series' incidents are than the years themselves, the faster it is growing.
-    borrowed = _OWN_TREND_INCIDENTS * _WEIGHT_UNITS
-    region_age = F.try_divide(grand_total(series, "moment"), grand_total(series, "mass"))
-    incident_age = (F.col("moment") + borrowed * region_age) / (F.col("mass") + borrowed)
-    forecast = F.col("mass") / all_weight * (1 + leverage * (mean_age - incident_age))
+    incident_age = (moment + _OWN_TREND_INCIDENTS * region_age) / (mass + _OWN_TREND_INCIDENTS)
+    forecast = mass / all_weight * (1 + leverage * (mean_age - incident_age))
+    years = F.sort_array(F.collect_list(F.struct("age", "total"))).alias("years")
+    series = past.groupBy(key).agg(years)
     return series.select(key, F.greatest(forecast, F.lit(0.0)).alias("forecast"))
 
 

@@ -134,6 +134,15 @@ def test_one_bulk_filing_does_not_carry_into_the_forecast(spark):
     assert block["forecast"] == pytest.approx(10)
 
 
+def test_a_block_that_rises_tenfold_in_the_last_year_gets_a_clearly_higher_forecast(spark):
+    steady = list(range(2010, 2019)) * 10
+    years = {"RISING": steady + [2018] * 90, "STEADY": steady}
+    rows = [incident(1, block=b, occurred_at=datetime(y, 5, 1)) for b in years for y in years[b]]
+    found = forecast_blocks(frame(spark, rows, RECORD_SCHEMA)).select("block", "forecast")
+    forecasts = dict(rows_of(found))
+    assert forecasts["RISING"] > 3 * forecasts["STEADY"] and forecasts["RISING"] > 35
+
+
 def test_block_clusters_are_settled_and_their_centres_saved(spark, data_dir, tmp_path):
     found = cluster_block_mixes(read_incidents(spark, data_dir), str(tmp_path / "c")).toPandas()
     rows = exact_frame(data_dir, "SELECT block, primary_type FROM incidents").dropna()
