@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from beatbook.functions.arithmetic import floor_div, rounded_ratio
 from beatbook.functions.times import second_number, time_of_second
 from beatbook.functions.values import cast_flag
-from beatbook.operators.counting import count_by_key
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import on_topics, payload_records, unwrap_messages
 from beatbook.operators.running import number_slices, with_preceding
 from beatbook.operators.versions import current_rows
 from beatbook.schema import FLAG_TOPIC, RECORD_TOPIC
 from beatbook.sources.tables import read_incidents, read_messages
+from beatbook.workspace import store
 
 
 def replay_domestic_pct(messages: DataFrame, tick_seconds: int = 4) -> DataFrame:
@@ -48,11 +48,11 @@ def combine_block_counts(incidents: DataFrame, messages: DataFrame) -> DataFrame
     sent = payload_records(on_topics(messages, RECORD_TOPIC), ["id", "block", "arrest"])
     live = where_known(qualifying(sent), "id").select("id", "block").distinct()
     # Both sides are free of copies before they meet, so a much revised incident is one row.
-    stored_ids = count_by_key(incidents, "id")
-    unknown = live.join(stored_ids, "id", "left").where(F.isnull("total"))
-    stored = qualifying(current_rows(incidents))
+    current = store(current_rows(incidents).select("id", "block", "arrest"))
+    unknown = store(live).join(current, "id", "left_anti")
     return (
-        stored.select("block", F.lit(True).alias("stored"))
+        qualifying(current)
+        .select("block", F.lit(True).alias("stored"))
         .unionByName(unknown.select("block", F.lit(False).alias("stored")))
         .groupBy("block")
         .agg(

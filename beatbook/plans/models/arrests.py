@@ -18,7 +18,7 @@ from beatbook.operators.filters import where_known
 from beatbook.operators.versions import current_rows
 from beatbook.sources.folders import Folders
 from beatbook.sources.tables import read_incidents
-from beatbook.workspace import materialize, output_folder
+from beatbook.workspace import materialize, output_folder, store
 
 _INPUTS = ("occurred_at", "primary_type", "location_description", "district", "domestic")
 _CORRECTIONS = ["setting", "time_of_day", "era", "district", "domestic"]
@@ -122,13 +122,13 @@ def model_arrests(
     report: Callable[[str], None] = print,
 ) -> DataFrame:
     """Learn from the years before ``score_from``, save the model and score the rest with it."""
-    current = materialize(current_rows(incidents).select("id", "arrest", *_INPUTS))
+    current = store(current_rows(incidents).select("id", "arrest", *_INPUTS))
     is_scored = F.year("occurred_at") >= score_from
     labelled = where_known(current.where(~is_scored), "arrest")
     model = ArrestModel(incidents.sparkSession, model_path, score_from)
     model.train(labelled)
     scores = model.score(current.where(is_scored))
-    scored = materialize(scores.select("id", "arrest", "probability", "primary_type"))
+    scored = store(scores.select("id", "arrest", "probability", "primary_type"))
     rows, model_error, baseline_error = compare_with_type_rates(scored, labelled).first()
     report(
         f"Mean squared error over {rows} incidents from {score_from} on: "

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.arithmetic import true_ratio
 from beatbook.operators.versions import current_rows
 from beatbook.sources.tables import read_incidents
-from beatbook.workspace import as_lookup, materialize
+from beatbook.workspace import as_lookup, materialize, store
 
 # A cell with this many known flags is believed as much as its type.
 _HALF_TRUST_FLAGS = 10
@@ -25,7 +25,7 @@ def estimate_domestic(incidents: DataFrame) -> DataFrame:
     # Inside a struct a null is equal to a null, so unknown values are cells like any other.
     kind = F.struct("primary_type").alias("kind")
     cell = F.struct(kind, "location_description", "arrest").alias("cell")
-    current = materialize(current_rows(incidents).select("id", "domestic", cell))
+    current = store(current_rows(incidents).select("id", "domestic", cell))
     filled = F.coalesce("domestic", F.col("probability") >= 0.5)
     return current.join(as_lookup(_cell_probabilities(current)), "cell").select(
         "id", "domestic", "probability", filled.alias("filled")

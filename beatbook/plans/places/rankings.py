@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import percentage, rounded_ratio
 from beatbook.functions.times import year_of
-from beatbook.functions.values import empty_to_null, not_false
+from beatbook.functions.values import empty_to_null, not_false, not_false
 from beatbook.operators.counting import count_by_key, grand_total, sum_where, sums
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.ranking import by_measure, top_k_per_group, with_shared_rank
@@ -18,17 +18,19 @@ from beatbook.workspace import as_lookup, materialize
 
 def list_top_blocks(incidents: DataFrame, k: int = 10) -> DataFrame:
     """Per year and type, the ``k`` most dangerous blocks and their share of the group's rows."""
+    group, total = ["year", "primary_type"], F.col("total")
+    counts = materialize(
+        where_known(incidents, "occurred_at")
+        .groupBy(year_of("occurred_at").alias("year"), "primary_type", "block")
+        .agg(F.count_if(not_false("arrest")).alias("total"), F.count("*").alias("rows"))
+    )
+    leaders = top_k_per_group(counts.where(total > 0), group, by_measure("total", "block"), k)
     # As a struct, a group whose type is null is equal to itself in the join.
-    group = F.struct(year_of("occurred_at").alias("year"), "primary_type")
-    dated = where_known(incidents, "occurred_at").withColumn("group", group)
-    counts = count_by_key(qualifying(dated), "group.year", "group.primary_type", "block")
-    leaders = top_k_per_group(counts, ["year", "primary_type"], by_measure("total", "block"), k)
-    sizes = count_by_key(dated, "group").withColumnRenamed("total", "rows")
-    pct = rounded_ratio(F.col("total"), F.col("rows"))
+    sizes = counts.groupBy(F.struct(*group).alias("group")).agg(F.sum("rows").alias("size"))
     return (
-        leaders.withColumn("group", F.struct("year", "primary_type"))
+        leaders.withColumn("group", F.struct(*group))
         .join(sizes, "group")
-        .select("year", "primary_type", "rank", "block", "total", pct.alias("pct"))
+        .select(*group, "rank", "block", total, rounded_ratio(total, F.col("size")).alias("pct"))
     )
 
 

@@ -7,7 +7,7 @@ from beatbook.operators.components import connected_components, relabel
 from beatbook.operators.filters import where_known
 from beatbook.operators.versions import current_rows
 from beatbook.sources.tables import read_incidents
-from beatbook.workspace import as_lookup, materialize
+from beatbook.workspace import as_lookup, store
 
 _SAME_EVENT = ["block", "occurred_at", "iucr"]
 
@@ -18,10 +18,10 @@ def link_reports(incidents: DataFrame) -> DataFrame:
     Reports are never paired with each other. Those that share a value all point to the least id
     among them, and only a report that points to two different ids becomes an edge of the graph.
     """
-    reports = materialize(current_rows(incidents).select("id", "case_number", *_SAME_EVENT))
+    reports = store(current_rows(incidents).select("id", "case_number", *_SAME_EVENT))
     by_case = _leaders(reports.where(F.col("case_number") != ""), ["case_number"])
     by_event = _leaders(where_known(reports, *_SAME_EVENT), _SAME_EVENT)
-    linked = materialize(
+    linked = store(
         by_case.unionByName(by_event)
         .groupBy("id")
         .agg(F.min("leader").alias("a"), F.max("leader").alias("b"))

@@ -7,7 +7,7 @@ from beatbook.operators.counting import most_frequent
 from beatbook.operators.filters import is_located
 from beatbook.operators.versions import current_rows
 from beatbook.sources.tables import read_incidents
-from beatbook.workspace import as_lookup, materialize
+from beatbook.workspace import as_lookup, store
 
 
 def complete_places(incidents: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def complete_places(incidents: DataFrame) -> DataFrame:
     is null. Of equally usual values the least is taken.
     """
     point = F.when(is_located(), F.struct("x_coord", "y_coord")).alias("point")
-    places = materialize(current_rows(incidents).select("id", "block", "district", point))
+    places = store(current_rows(incidents).select("id", "block", "district", point))
     tallies = [["block", "point"], ["block", "district"]]
     usual = (
         places.groupingSets(tallies, "block", "point", "district")

@@ -12,8 +12,27 @@ from tests.support import assert_matches_sql
 UNWANTED_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
+@pytest.fixture
+def explain_inner_plans(spark, monkeypatch) -> None:
+    """Print the plan of whatever a job checkpoints, writes or streams on the way."""
+    frames = type(spark.range(0))
+
+    def explaining(method):
+        def explained(rows):
+            rows.explain()
+            return method(rows)
+
+        return explained
+
+    monkeypatch.setattr(frames, "checkpoint", explaining(frames.checkpoint))
+    for name in ("write", "writeStream"):
+        monkeypatch.setattr(frames, name, property(explaining(getattr(frames, name).fget)))
+
+
 @pytest.mark.parametrize("name", [name for name in JOBS if has_definition(name)])
-def test_job_matches_its_sql(spark, data_dir, capsys, name):
+def test_job_matches_its_sql(spark, data_dir, awkward_dir, request, capsys, name):
+    if data_dir == awkward_dir:
+        request.getfixturevalue("explain_inner_plans")
     result = JOBS[name](spark, data_dir)
     assert_matches_sql(result, name, data_dir)
     result.explain()

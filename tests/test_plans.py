@@ -10,13 +10,27 @@ from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import payload_records
 from beatbook.operators.records import parse_records
 from beatbook.operators.versions import current_rows
+from beatbook.plans.ingest.current import reduce_history
 from beatbook.plans.ingest.load import load_lines, read_loaded
+from beatbook.plans.places.hotspots import join_hot_cells
+from beatbook.plans.quality.linked_reports import link_reports
+from beatbook.plans.quality.places import complete_places
 from beatbook.plans.quality.revisions import revised_versions
 from beatbook.plans.report.questions import count_years
 from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.tables import read_export, read_incidents, read_messages
 from beatbook.workspace import materialize
 
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    # A caller's own session does not force the split, as that of the command line does.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def plan(capsys, settings):
@@ -43,16 +57,7 @@ def test_top_lists_are_cut_in_every_task(spark, awkward_dir, plan):
 
 
 def test_a_hot_id_is_split_when_its_lookup_is_too_large_to_broadcast(spark, settings, plan):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            # A caller's own session does not force the split, as that of the command line does.
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SKEW_SETTINGS)
     incidents = spark.range(60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 0, id) AS id",
         "TIMESTAMP_NTZ '2018-01-01' + id * INTERVAL 1 SECOND AS updated_at",
@@ -63,11 +68,44 @@ def test_a_hot_id_is_split_when_its_lookup_is_too_large_to_broadcast(spark, sett
     assert "skew=true" in plan(versions)
 
 
+@pytest.mark.parametrize("job", [complete_places, link_reports, join_hot_cells])
+def test_a_hot_block_case_or_area_is_split_when_it_is_looked_up(spark, settings, plan, job):
+    # The rows of a hot key compress well, so in bytes these few stand out less than in number.
+    settings(SKEW_SETTINGS | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
+    incidents = spark.range(30_000, numPartitions=8).selectExpr(
+        "id",
+        "string(if(id % 3 = 0, -1, id DIV 3)) AS block",
+        "block AS case_number",
+        "string(NULL) AS iucr",
+        "string(NULL) AS district",
+        "TIMESTAMP_NTZ '2018-01-01' AS occurred_at",
+        "occurred_at AS updated_at",
+        "if(id < 15000, id % 50, 2 * id) * 200 + 1 AS x_coord",
+        "id % 5000 DIV 50 * 200 AS y_coord",
+    )
+    result = job(materialize(incidents))
+    assert len(result.collect()) == (5_000 if job is join_hot_cells else 30_000)
+    assert "skew=true" in plan(result)
+
+
+def test_the_history_is_reduced_in_one_scan(spark, awkward_dir, plan):
+    assert plan(reduce_history(read_incidents(spark, awkward_dir))).count("FileScan") == 1
+
+
+def test_a_small_merge_reads_only_the_ranges_of_its_ids(spark, tmp_path, plan):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.replace(spark.range(10_000), 0)
+    found = table.lookup(spark.range(10_000).where("id IN (5, 7, 9000)"), "id")
+    pushed = plan(found).split("PushedFilters")[1]
+    assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,7))" in pushed and found.count() == 3
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, awkward_dir, plan):
     years = count_years(parse_records(read_export(spark, awkward_dir), ["occurred_at"]), [2018])
     assert plan(years).count("regexp_extract_all(") == 1
     records = payload_records(read_messages(spark, awkward_dir), ["id", "block", "arrest"])
-    assert plan(where_known(qualifying(records), "id", "block")).count("from_json(ArrayType") == 1
+    text = plan(where_known(qualifying(records), "id", "block"))
+    assert text.count("from_json(ArrayType(StringType") == 1
 
 
 def test_parsing_a_whole_record_stays_short_enough_for_the_jit(spark, awkward_dir, plan):
