@@ -10,9 +10,11 @@ from beatbook.plans.filing.late_arrests import late_arrest_rates
 from beatbook.plans.filing.nowcast import late_filing_nowcast
 from beatbook.plans.filing.restatements import year_count_restatements
 from beatbook.plans.ingest.current import current_incidents, upsert_feed_into_incidents
+from beatbook.plans.ingest.export import export_incident_csv
 from beatbook.plans.ingest.load import load_incident_table
 from beatbook.plans.ingest.publish import publish_feed_topics
 from beatbook.plans.ingest.quarantine import quarantine_bad_lines
+from beatbook.plans.ingest.validity import incident_version_history
 from beatbook.plans.messages.audit import (
     cross_topic_reconciliation,
     live_count_inflation,
@@ -87,6 +89,8 @@ JOBS = {
         publish_feed_topics,
         current_incidents,
         upsert_feed_into_incidents,
+        incident_version_history,
+        export_incident_csv,
         raw_line_census,
         raw_field_projection,
         raw_boolean_token_counts,

@@ -9,8 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from beatbook.catalog import JOBS, LIVE_JOBS
+from beatbook.operators.records import USUAL_CSV, CsvFormat
 from beatbook.plans.ingest.current import MergedIncidents
 from beatbook.plans.ingest.load import load_lines
+from beatbook.plans.ingest.preview import preview_feed
 from beatbook.plans.ingest.publish import publish_csv
 from beatbook.plans.ingest.quarantine import quarantine_lines
 from beatbook.plans.plain_text.results import store_plain_results
@@ -30,19 +32,19 @@ _TOPICS = "kafka://host:port, or a folder of messages"
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Store the four batch results of CSV files and print their summary."""
-    run_report(spark, args.input, args.output_root, skip_first=args.skip_first)
+    run_report(spark, args.input, args.output_root, skip_first=args.skip_first, csv=_csv(args))
 
 
 def plain_results(spark: SparkSession, args: Namespace) -> None:
     """Store the four batch results by the older rules: cut at every comma, validate nothing."""
-    store_plain_results(scan_text_lines(spark, args.input), args.output_root)
+    store_plain_results(scan_text_lines(spark, args.input), args.output_root, args.header_prefix)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Add newly delivered CSV files to stored counts, without reading the history again."""
     if args.results:
         require_no_results(spark, args.results)
-    counts = StoredCounts(spark, args.counts)
+    counts = StoredCounts(spark, args.counts, _csv(args))
     if args.export:
         counts.start(scan_text_lines(spark, args.export))
     counts.add(scan_text_lines(spark, args.input))
@@ -52,18 +54,27 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files into a typed table with one folder per year."""
-    load_lines(scan_numbered_lines(spark, args.input), args.table)
+    load_lines(scan_numbered_lines(spark, args.input), args.table, _csv(args))
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> None:
     """Sort the records of CSV files into accepted and faulty ones, and count the problems."""
-    problems = quarantine_lines(scan_numbered_lines(spark, args.input), args.folder)
+    problems = quarantine_lines(scan_numbered_lines(spark, args.input), args.folder, _csv(args))
     problems.groupBy("problem").count().orderBy("problem").show()
 
 
+def preview(spark: SparkSession, args: Namespace) -> None:
+    """Show how the records of CSV files differ from the stored incidents, before any merge."""
+    history = spark.read.schema(RECORD_SCHEMA).parquet(args.history)
+    changes = preview_feed(spark, args.input, history, _csv(args))
+    if args.save:
+        changes.write.parquet(args.save)
+    changes.groupBy("status").count().orderBy("status").show()
+
+
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a CSV feed into the table of current incidents."""
-    table = MergedIncidents(spark, args.folder)
+    table = MergedIncidents(spark, args.folder, _csv(args))
     if args.history:
         table.start(spark.read.schema(RECORD_SCHEMA).parquet(args.history))
     table.merge(scan_numbered_lines(spark, args.input))
@@ -71,13 +82,13 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish every record of CSV files as one message on each of the four topics."""
-    publish_csv(spark, args.input, args.destination)
+    publish_csv(spark, args.input, args.destination, _csv(args))
 
 
 def publish_new(spark: SparkSession, args: Namespace) -> None:
     """Publish CSV files as they land in a folder."""
     places = (args.landing, args.destination, args.checkpoint)
-    start_publisher(spark, *places, follow=not args.once).awaitTermination()
+    start_publisher(spark, *places, follow=not args.once, csv=_csv(args)).awaitTermination()
 
 
 def domestic_and_types(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +160,10 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         for name, meaning in positionals.items():
             added.add_argument(name, help=meaning)
+        if positionals.keys() & {"input", "landing"}:
+            added.add_argument("--header-prefix", help="how a header line starts (%(default)s)")
+            added.add_argument("--time-format", help="a Spark datetime pattern (%(default)s)")
+            added.set_defaults(**USUAL_CSV._asdict())
         return added
 
     def job_command(action: Callable, jobs: dict[str, object]) -> argparse.ArgumentParser:
@@ -170,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     command(quarantine, input=_CSV, folder="a new folder for accepted and faulty lines")
     command(publish, input=_CSV, destination=_TOPICS)
 
+    sub = command(preview, input="CSV files", history="Parquet incidents to compare with")
+    sub.add_argument("--save", help="a new folder for the verdict on every record, as Parquet")
+
     sub = command(merge, input=_CSV, folder="folder of the current incidents")
     sub.add_argument("--history", help="Parquet incidents to start from, if the table is new")
 
@@ -204,6 +222,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _csv(args: Namespace) -> CsvFormat:
+    return CsvFormat(args.header_prefix, args.time_format)
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """A name with a JSON value, or with plain text where the value is not JSON."""
     name, value = text.split("=", 1)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.operators.ranking import top_k_per_group
+from beatbook.schema import RECORD_FIELDS
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
@@ -25,3 +26,13 @@ def current_rows(incidents: DataFrame) -> DataFrame:
 def first_rows(incidents: DataFrame) -> DataFrame:
     """Each incident once, as it was first filed."""
     return top_k_per_group(incidents, ["id"], [F.asc("updated_at")], 1).drop("rank")
+
+
+def changed_fields(other: Column) -> Column:
+    """The fields in which a record differs from ``other``, joined by commas; null without it.
+
+    The filing time is not compared, and null equals only null.
+    """
+    compared = (name for name in RECORD_FIELDS if name != "updated_at")
+    differing = (F.when(~F.col(name).eqNullSafe(other[name]), name) for name in compared)
+    return F.when(other.isNotNull(), F.concat_ws(",", *differing))

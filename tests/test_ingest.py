@@ -1,6 +1,7 @@
 """Loading, validating, merging and publishing CSV files. All records are made up."""
 
 import gzip
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -12,13 +13,16 @@ from beatbook.cli import main
 from beatbook.operators.records import record_lines
 from beatbook.plans.ingest.current import MergedIncidents
 from beatbook.plans.ingest.load import read_loaded
+from beatbook.plans.ingest.preview import preview_feed
 from beatbook.plans.ingest.quarantine import quarantine_lines
+from beatbook.plans.ingest.validity import as_it_stood, with_validity
 from beatbook.plans.messages.audit import audit_delivery
+from beatbook.plans.report.refresh import StoredCounts
 from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, SEND_ORDER, TOPICS
 from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
 from beatbook.sources.tables import read_export
 from beatbook.sources.topics import broker_options, from_kafka, scan_topic_folder, to_kafka
-from tests.support import assert_rows, frame, incident, numbered, rows_of
+from tests.support import assert_rows, frame, incident, numbered, only_file, rows_of
 
 
 def feed_line(number: int | str, block: str, updated_year: int | str) -> str:
@@ -33,7 +37,12 @@ def test_lines_are_numbered_through_split_files_in_name_order(spark, tmp_path, s
         (tmp_path / name).write_text("\n".join(lines))
     in_order = [(name, line) for name, lines in files.items() for line in lines]
     expected = [(line_id, *pair) for line_id, pair in enumerate(in_order, 1)]
-    assert rows_of(scan_numbered_lines(spark, str(tmp_path))) == expected
+    found = scan_numbered_lines(spark, str(tmp_path))
+    assert rows_of(found.select(*LINE_SCHEMA.names)) == expected
+    assert all(row.line == f"{row.file_name} {row.line_no - 1}" for row in found.collect())
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    with pytest.raises(SparkRuntimeException, match="cut differently"):
+        found.select("line_id").collect()
 
 
 @pytest.mark.parametrize("scan", [scan_text_lines, scan_numbered_lines])
@@ -57,6 +66,39 @@ def test_loading_again_adds_only_new_files(spark, sample_csv, tmp_path):
     assert_rows(read_loaded(spark, str(table)).select("id"), [(n,) for n in range(1, 10)])
 
 
+def test_files_of_one_name_in_two_folders_are_both_taken_in(spark, tmp_path, capsys):
+    table, counts = str(tmp_path / "table"), str(tmp_path / "counts")
+    for month, lines in {"jan": "1\n2\n", "feb": "3\n4\n5\n"}.items():
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "export.csv").write_text(lines)
+    for month in ("jan", "feb", "jan"):
+        main(["load", str(tmp_path / month), table])
+        main(["refresh", str(tmp_path / month), counts])
+    assert_rows(read_loaded(spark, table).select("id"), [(n,) for n in range(1, 6)])
+    assert ("all", "all", 2, 3, 5) in rows_of(StoredCounts(spark, counts).read())
+    skipped = capsys.readouterr().out.splitlines()
+    assert len(skipped) == 2 and all(line.endswith("jan/export.csv") for line in skipped)
+
+
+def test_another_header_and_clock_are_read_by_every_command(spark, tmp_path, capsys):
+    (tmp_path / "in").mkdir()
+    header = "ID,Case,Date,Block,IUCR,Primary Type,Description,Setting,Arrest,Domestic"
+    record = "1,,2018-03-11 02:30,A,,THEFT,,,true,true,,,,2019-01-01 23:00"
+    (tmp_path / "in" / "export.csv").write_text(f"{header}\n{record}\n")
+    form = ["--header-prefix", "ID,", "--time-format", "yyyy-MM-dd HH:mm"]
+    for command in ("report", "refresh", "load", "merge", "publish", "quarantine"):
+        main([command, str(tmp_path / "in"), str(tmp_path / command), *form])
+    assert "bad_" not in capsys.readouterr().out
+    assert only_file(tmp_path / "report" / "year") == ["('2018', 1)"]
+    assert only_file(tmp_path / "report" / "type") == ["('THEFT', 1)"]
+    assert ("year", "2018", 0, 1, 1) in rows_of(StoredCounts(spark, f"{tmp_path}/refresh").read())
+    merged = MergedIncidents(spark, f"{tmp_path}/merge").read()
+    for table in (read_loaded(spark, f"{tmp_path}/load"), merged):
+        assert rows_of(table.select("occurred_at")) == [(datetime(2018, 3, 11, 2, 30),)]
+    sent = rows_of(scan_topic_folder(spark, f"{tmp_path}/publish").select("msg_value"))
+    assert len(sent) == 4 and ("03/11/2018 02:30:00 AM",) in sent
+
+
 def test_a_load_refuses_to_build_on_a_killed_one(spark, sample_csv, tmp_path):
     (tmp_path / "table" / "_temporary").mkdir(parents=True)
     with pytest.raises(RuntimeError, match="was killed"):
@@ -103,6 +145,31 @@ def test_a_feed_inserts_and_updates_once(spark, merged):
     assert_rows(merged.set_aside().select("line"), [(line,) for line in lines[5:]])
 
 
+def test_a_preview_gives_every_record_the_first_status_that_applies(spark, tmp_path):
+    feed = {
+        feed_line(1, "OTHER", "21"): ("unusable", "block"),
+        feed_line(2, "OLD", 2020): ("new", None),
+        feed_line(1, "OLD", 2019): ("stale", ""),
+        feed_line(1, "", 2021): ("revised", "block"),
+        feed_line(1, "old", 2020): ("conflict", "block"),
+        feed_line(1, "OLD", 2020): ("same", ""),
+    }
+    (tmp_path / "feed.csv").write_text("\n".join(["BR,Case", "", *feed]))
+    history = [incident(1, block="OLD", iucr=""), incident(1, updated_at=datetime(2019, 1, 1))]
+    found = preview_feed(spark, str(tmp_path), frame(spark, history * 2, RECORD_SCHEMA))
+    expected = [(line_no, *verdict) for line_no, verdict in enumerate(feed.values(), 3)]
+    assert_rows(found.select("line_no", "status", "changed_fields"), expected)
+
+
+def test_exactly_one_version_holds_from_the_first_filing_on(spark):
+    filings = [(2012, ""), (2010, None), (2014, "")]
+    rows = [incident(1, block=block, updated_at=datetime(year, 1, 1)) for year, block in filings]
+    history = with_validity(frame(spark, rows * 2, RECORD_SCHEMA))
+    assert_rows(history.select("version_no", "changed_fields"), [(1, None), (2, "block"), (3, "")])
+    for year, blocks in {2009: [], 2011: [(None,)], 2012: [("",)], 2030: [("",)]}.items():
+        assert rows_of(as_it_stood(history, datetime(year, 1, 1)).select("block")) == blocks
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, merged):
     before = rows_of(merged.read())
     feed = frame(spark, numbered([feed_line(1, "NEW", 2021)]), LINE_SCHEMA)
@@ -111,27 +178,42 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, merged):
     assert rows_of(merged.read()) == before
 
 
-def test_publishing_twice_continues_the_offsets_of_every_topic(spark, sample_csv, tmp_path):
+def test_publishing_again_continues_the_offsets_of_every_topic(spark, sample_csv, tmp_path):
     topics = tmp_path / "topics"
-    for _ in range(2):
+    for _ in range(3):
         main(["publish", sample_csv, str(topics)])
     assert {path.name for path in topics.glob("topic=*")} == {f"topic={name}" for name in TOPICS}
     audit = audit_delivery(scan_topic_folder(spark, str(topics)))
     assert_rows(
         audit.select("topic", "messages", "redelivered", "missing"),
-        [(topic, 16, 0, 0) for topic in TOPICS],
+        [(topic, 24, 0, 0) for topic in TOPICS],
     )
 
 
-def test_a_gzip_feed_is_published_by_many_tasks_in_its_order(spark, tmp_path, settings):
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+def test_publishing_does_not_read_the_old_files_of_the_log_again(spark, sample_csv, tmp_path):
+    command = ["publish", sample_csv, str(tmp_path / "topics")]
+    main(command)
+    oldest = {path: path.stat() for path in tmp_path.glob("topics/topic=*/*.parquet")}
+    main(command)
+    main(command)
+    for path, status in oldest.items():
+        path.write_text("made unreadable for the test")
+        os.utime(path, (status.st_atime, status.st_mtime))
+    main(command)
+    later = set(tmp_path.glob("topics/topic=*/*.parquet")) - set(oldest)
+    log = spark.read.parquet(*map(str, later))
+    assert log.agg(F.max("msg_offset")).first()[0] == 31
+
+
+def test_a_gzip_feed_is_published_to_one_partition_in_its_order(spark, tmp_path):
     feed, topics = tmp_path / "feed.csv.gz", str(tmp_path / "topics")
     feed.write_bytes(gzip.compress("\n".join(map(str, range(500))).encode()))
     main(["publish", str(feed), topics])
     sent = scan_topic_folder(spark, topics).where(F.col("topic") == TOPICS[0])
     in_order = sent.orderBy(*SEND_ORDER).collect()
     assert [row["msg_key"] for row in in_order] == list(map(str, range(500)))
-    assert len({row["topic_partition"] for row in in_order}) > 1
+    positions = [(row.topic_partition, row.msg_offset) for row in in_order]
+    assert positions == [(0, offset) for offset in range(500)]
 
 
 def test_messages_survive_the_form_of_the_kafka_connector(spark):
@@ -142,7 +224,7 @@ def test_messages_survive_the_form_of_the_kafka_connector(spark):
     stamps = {
         "partition": F.lit(1),
         "offset": F.lit(7),
-        "timestamp": F.expr("TIMESTAMP '2018-06-01 12:00'"),
+        "timestamp": F.expr("TIMESTAMP '2018-06-01 12:00:00Z'"),
     }
     assert rows_of(from_kafka(outgoing.withColumns(stamps))) == sent
 
