@@ -16,7 +16,7 @@ The result therefore equals that of comparing every pair. Only built-in function
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.corpus import settle, texts
+from beatbook.llm.corpus import id_lookup, settle, texts
 from beatbook.workspace import as_lookup, store
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
@@ -77,7 +77,7 @@ def flag_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows, with all their columns, in whose document no item was found."""
-    return docs.join(settle(found.select("doc_id").distinct()), "doc_id", "left_anti")
+    return docs.join(id_lookup(found.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
 def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
@@ -131,7 +131,7 @@ def _document_sketches(docs: DataFrame, partitions: list, width: int) -> DataFra
     for partition in sorted(partitions, key=lambda partition: partition.cutoff):
         cutoff = F.when(F.col("size") >= partition.needed, partition.cutoff).otherwise(cutoff)
     shingled = _with_shingles(docs, width).withColumn("size", F.size("shingles"))
-    # Before a plain explode, Spark would compute all shingles once more to test that there are any.
+    # Before a plain explode, Spark would compute all shingles again to test that there are any.
     each = shingled.select("doc_id", "size", F.explode_outer("shingles").alias("shingle"))
     hashed = each.select("doc_id", "size", F.xxhash64("shingle").alias("hash"))
     return hashed.where(F.coalesce(F.col("hash") <= cutoff, F.lit(False)))
@@ -146,7 +146,8 @@ def _verified(docs: DataFrame, candidates: DataFrame, sets: DataFrame, width: in
         size = F.size(item["wanted"])
         return F.struct(item["item_id"], item["needed"], common.alias("common"), size.alias("size"))
 
-    shingled = _with_shingles(docs.join(suspects, "doc_id"), width)
+    suspect_texts = docs.join(id_lookup(suspects.select("doc_id")), "doc_id", "semi")
+    shingled = _with_shingles(suspect_texts.join(suspects, "doc_id"), width)
     # Read in two places, the shingles stay a column and are not computed again for every item.
     comparisons = F.when(F.size("shingles") > 0, F.transform("suspected", compared))
     found = shingled.select("doc_id", F.inline(comparisons)).where("common >= needed")
