@@ -67,9 +67,9 @@ def language_rates(docs: DataFrame, data_dir: str, *, max_rate: float) -> DataFr
     documents it is then predicted from the text.
     """
     corpus = read_table(docs.sparkSession, data_dir, "documents")
-    reviewed = read_table(docs.sparkSession, data_dir, "labels").select("doc_id")
+    labelled = read_table(docs.sparkSession, data_dir, "labels").select("doc_id")
     stated = corpus.select("doc_id", F.col("lang").alias("domain"))
-    model = fit_domains(corpus, stated.join(reviewed, "doc_id", "semi"), list(LANGUAGE_WEIGHTS))
+    model = fit_domains(corpus, stated.join(labelled, "doc_id", "semi"), list(LANGUAGE_WEIGHTS))
     memberships = domain_posteriors(docs, model)
     rates = fit_rates(memberships, model.domains, LANGUAGE_WEIGHTS, max_rate=max_rate)
     shares = {f"p_{language}": F.lit(0.0) for language in LANGUAGE_WEIGHTS}
@@ -171,3 +171,21 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of :func:`near_duplicate_groups`, with each document's number of links."""
     return jaccard_join(read_table(spark, data_dir, "documents"), count_links=True)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        secret_report,
+        language_mix,
+        quality_verdicts,
+        repeated_passages,
+        quality_scores,
+        shard_manifest,
+        language_model_scores,
+        benchmark_leaks,
+        toxicity_scores,
+        near_duplicate_groups,
+        near_duplicate_links,
+    )
+}

@@ -149,7 +149,7 @@ def _epoch(model: QualityModel, blocks: DataFrame, positives: np.ndarray) -> Qua
 
 
 def _descend(model: QualityModel, positives: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Adam with a falling rate, over batches that go round both sets of rows."""
+    """Adam with a falling rate, over batches that cycle through both sets of rows."""
     random = np.random.default_rng(0)
     good, mixed = (
         np.array_split(random.permutation(rows), len(rows) // _STEP_ROWS + 1)

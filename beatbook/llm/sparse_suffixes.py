@@ -54,7 +54,7 @@ def cut_suffixes(
 ) -> pa.RecordBatch:
     """The suffix at each anchor with the ``lead`` words before it, as far as its windows reach.
 
-    Where a text goes round in circles, equal suffixes follow each other closely. They become one
+    Where a text repeats itself in a loop, equal suffixes follow each other closely. They become one
     row, which reaches from the ``first`` of these anchors to the ``last``.
     """
     sizes = anchors.lead + anchors.tail

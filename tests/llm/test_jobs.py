@@ -6,30 +6,18 @@ import pytest
 
 import corpus_pipeline
 from beatbook.llm import jobs
+from beatbook.llm.__main__ import main
 from beatbook.workspace import store
 from tests.llm.support import ODD_TEXTS, Writer, documents, write_corpus
 from tests.support import assert_rows, rows_of
 
-JOBS = [
-    jobs.secret_report,
-    jobs.language_mix,
-    jobs.quality_verdicts,
-    jobs.repeated_passages,
-    jobs.quality_scores,
-    jobs.shard_manifest,
-    jobs.language_model_scores,
-    jobs.benchmark_leaks,
-    jobs.toxicity_scores,
-    jobs.near_duplicate_groups,
-]
 
-
-@pytest.mark.parametrize("job", [*JOBS, corpus_pipeline.run])
+@pytest.mark.parametrize("job", [*jobs.JOBS.values(), corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", jobs.JOBS.values())
 def test_documents_without_any_value_each_get_a_row_without_nulls(spark, tmp_path, job):
     labels = [(1, 1, 1), (2, None, None), (3, 0, 0)]
     docs = [(1,), (2, ""), (3, " ", "en")]
@@ -43,7 +31,8 @@ def test_sizes_checksums_and_folds_are_those_of_the_encoded_values(spark, tmp_pa
     rows = list(enumerate(ODD_TEXTS, -3))
     folder = write_corpus(tmp_path, documents=rows)
     encoded = [(n, (text or "").encode()) for n, text in rows]
-    manifest = jobs.shard_manifest(spark, folder).where("grown_shard IN (shard, 8)")
+    main(["shard_manifest", folder, f"{folder}/manifest"])
+    manifest = spark.read.parquet(f"{folder}/manifest").where("grown_shard IN (shard, 8)")
     expected = [(n, len(text) + 1, zlib.crc32(text), "key") for n, text in encoded]
     assert_rows(manifest.select("doc_id", "size", "text_crc32", "law"), expected)
     folds = jobs.language_model_scores(spark, folder).select("doc_id", "held_out")

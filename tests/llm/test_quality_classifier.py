@@ -44,7 +44,7 @@ def test_odd_rows_get_scores_that_do_not_depend_on_the_partitioning(spark):
 
 
 @pytest.mark.parametrize(("shift", "overfitted"), [(0.0, False), (3.0, True)])
-def test_the_gradient_is_that_of_the_risk_and_turns_round_below_zero(shift, overfitted):
+def test_the_gradient_is_that_of_the_risk_and_reverses_below_zero(shift, overfitted):
     random, prior, weights = np.random.default_rng(13), 0.6, np.array([1.0, 0.5])
     positives, unlabelled = random.normal(shift, size=(50, 2)), random.normal(size=(80, 2))
 
