@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import find, mix, runs
+from beatbook.llm.arrays import find, mix
 from beatbook.llm.corpus import label_sample, settle, text_hash, texts
 from beatbook.llm.ordinal_regression import SparseRows, exceedance, fit_ordinal
 from beatbook.llm.words import Words, pieces
