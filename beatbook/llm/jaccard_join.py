@@ -50,7 +50,7 @@ def jaccard_join(
     sketches = sketch_documents(named, width, min_percent)
     documents = _with_nodes(sketches)
     nodes = documents.where("doc_id = node").drop("node")
-    tiles = _Tiles(one_text_per_id(named), width, min_percent, chunk_shingles)
+    tiles = _Tiles(named, width, min_percent, chunk_shingles)
     seats = seat_in_cells(sketches, nodes).withColumn("settled", F.lit(False))
     links = tiles.compare_all(seats) if count_links else tiles.connect(seats)
     result = documents.withColumn("component_id", F.col("node"))
@@ -146,7 +146,8 @@ class _Tiles:
             return _verified(tile.sort_by("doc_id"), width, min_percent)
 
         hopeful = settle(tiled.groupBy(*_TILE).applyInArrow(screen, tiled.schema))
-        with_texts = hopeful.join(self.corpus, "doc_id").groupBy(*_TILE)
+        wanted = self.corpus.join(id_lookup(hopeful.select("doc_id").distinct()), "doc_id", "semi")
+        with_texts = hopeful.join(one_text_per_id(wanted), "doc_id").groupBy(*_TILE)
         return settle(with_texts.applyInArrow(verify, "a long, b long, links long"))
 
 
