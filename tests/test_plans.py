@@ -72,11 +72,13 @@ def test_a_hot_id_is_split_when_its_lookup_is_too_large_to_broadcast(spark, sett
 def test_a_hot_block_case_or_area_is_split_when_it_is_looked_up(spark, settings, plan, job):
     # The rows of a hot key compress well, so in bytes these few stand out less than in number.
     settings(SKEW_SETTINGS | {"spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"})
+    # A key is split between the tasks that sent it, and so few rows would all come from one.
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
     incidents = spark.range(30_000, numPartitions=8).selectExpr(
         "id",
-        "string(if(id % 3 = 0, -1, id DIV 3)) AS block",
-        "block AS case_number",
-        "string(NULL) AS iucr",
+        "string(if(id % 3 = 0, -1, id DIV 3)) AS case_number",
+        "if(id IN (1, 4), 'one event', NULL) AS iucr",
+        "coalesce(iucr, case_number) AS block",
         "string(NULL) AS district",
         "TIMESTAMP_NTZ '2018-01-01' AS occurred_at",
         "occurred_at AS updated_at",
