@@ -38,14 +38,19 @@ def exceedance(evidence: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def fit_ordinal(
-    features: SparseRows, grades: np.ndarray, top_grade: int, penalties: np.ndarray
+    features: SparseRows,
+    grades: np.ndarray,
+    top_grade: int,
+    penalties: np.ndarray,
+    start: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and thresholds that best explain grades from 0 to ``top_grade``.
 
     Weights are not negative, so padding a text with harmless words never lowers its grade. Each
     has its own ridge penalty. Thresholds are fitted as the first one and the gaps after it, so that
     all constraints are lower bounds. The loss is convex, and is minimised by accelerated projected
-    gradient steps, each scaled by its parameter's data.
+    gradient steps, each scaled by its parameter's data. They begin at the weights and thresholds in
+    ``start``, or else without any weight.
     """
     width = len(penalties)
 
@@ -62,7 +67,8 @@ def fit_ordinal(
     above = sizes.sum() - at_most
     scales = np.append(np.bincount(features.columns, features.values**2, width), above) + 1
     least = np.concatenate([np.zeros(width), [-np.inf], np.full(top_grade - 1, _LEAST_GAP)])
-    best = np.append(np.zeros(width), np.diff(np.log(at_most / above), prepend=0))
+    first_weights, first_thresholds = start or (np.zeros(width), np.log(at_most / above))
+    best = np.maximum(np.append(first_weights, np.diff(first_thresholds, prepend=0)), least)
     before, best_loss, rate, streak = best, np.inf, 1.0, 0
     for _ in range(_MAX_STEPS):
         ahead = np.maximum(best + streak / (streak + 3) * (best - before), least)

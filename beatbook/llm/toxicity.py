@@ -64,13 +64,14 @@ def fit_severity(
     toxic_share = np.count_nonzero(grades) / (len(grades) + 1)
     markers, strengths = _markers(examples, toxic_share, max_markers)
     penalties = _LEAST_PENALTY * np.maximum(_FULL_STRENGTH / strengths, 1) ** 2
-    counts = _collected_counts(examples, known["example"].to_numpy(), markers)
-    weights, thresholds = fit_ordinal(_damped(counts), grades, grades.max(), penalties)
+    features = _damped(_collected_counts(examples, known["example"].to_numpy(), markers))
+    weights, thresholds = fit_ordinal(features, grades, grades.max(), penalties)
     if grades.max() == 1 and split_flags > 1:
-        uses = counts.times(weights)
-        cuts = np.quantile(uses[grades > 0], np.arange(1, split_flags) / split_flags)
-        grades = grades * (1 + np.searchsorted(cuts, uses))
-        weights, thresholds = fit_ordinal(_damped(counts), grades, split_flags, penalties)
+        evidence = features.times(weights)
+        cuts = np.quantile(evidence[grades > 0], np.arange(1, split_flags) / split_flags)
+        grades = grades * (1 + np.searchsorted(cuts, evidence))
+        start = weights, np.append(thresholds, cuts)
+        weights, thresholds = fit_ordinal(features, grades, split_flags, penalties, start)
     return SeverityModel(markers[weights > 0], weights[weights > 0], thresholds)
 
 
