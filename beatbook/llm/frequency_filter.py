@@ -15,7 +15,8 @@ GROWTH = 1.5
 _BITS_PER_ENTRY = 16
 # An entry sets five bits in each of two 64-bit words, so a probe reads memory twice at most.
 _WORDS_PER_ENTRY = 2
-_BITS_PER_WORD = 5
+_PATTERN_BITS = (mix(np.arange(5 * 2**12, dtype=np.uint64)) & 63).reshape(5, -1)
+_PATTERNS = np.bitwise_or.reduce(np.uint64(1) << _PATTERN_BITS)
 _LEAST_COUNTS = np.unique(np.ceil(GROWTH ** np.arange(100)))
 _TYPICAL_COUNTS = np.append(0, np.sqrt(_LEAST_COUNTS[:-1] * (_LEAST_COUNTS[1:] - 1)))
 
@@ -51,7 +52,5 @@ class FrequencyFilter(NamedTuple):
 
 def _probes(keys: np.ndarray, steps: np.ndarray, sizes) -> tuple[np.ndarray, np.ndarray]:
     hashes = mix(keys + steps.astype(np.uint64) * GOLDEN)
-    patterns = np.zeros(len(keys), np.uint64)
-    for bit in range(_BITS_PER_WORD):
-        patterns |= np.uint64(1) << (hashes >> (6 * bit) & 63)
-    return ((hashes >> 32) * sizes >> 32).astype(np.intp), patterns
+    words, patterns = (hashes >> 32) * sizes >> 32, hashes & (len(_PATTERNS) - 1)
+    return words.view(np.int64), _PATTERNS[patterns.view(np.int64)]

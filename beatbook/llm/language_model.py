@@ -26,6 +26,7 @@ from beatbook.llm.ngram_counts import (
     REPEATS,
     NgramModel,
     Ngrams,
+    by_shard,
     filter_keys,
     packed_by_shard,
     shard_of,
@@ -65,7 +66,7 @@ def score_texts(
     arrays = docs.sparkSession.sparkContext.broadcast(_assembled(model))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, _BLOCK_BYTES):
+        for piece in pieces(batches):
             yield smoothing.score(piece, _Counts(**arrays.value).read)
 
     return texts(docs).mapInArrow(score, _SCORE_SCHEMA)
@@ -179,9 +180,9 @@ def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing
     size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     block = F.pmod(F.xxhash64("doc_id", "text"), size // _BLOCK_BYTES + 1)
     blocks = settle(docs.groupBy("doc_id", "text").count().withColumn("block", block))
-    asked = blocks.groupBy("block").applyInArrow(ask, "shard long, keys binary, block long")
-    meetings = asked.groupBy("shard").cogroup(model.shards.groupBy("shard"))
-    replies = settle(meetings.applyInArrow(reply, "shard long, block long, reply binary"))
+    asked = blocks.groupBy("block").applyInArrow(ask, "shard int, keys binary, block long")
+    meetings = by_shard(asked, shard_count).cogroup(by_shard(model.shards, shard_count))
+    replies = settle(meetings.applyInArrow(reply, "shard int, block long, reply binary"))
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     scores = answered.applyInArrow(score, f"{_SCORE_SCHEMA}, count long")
     return scores.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")

@@ -6,20 +6,22 @@ packed by shard, so a word that makes up a third of the corpus weighs no more th
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import GOLDEN, INVERSE_GOLDEN, mix, runs, spread, unpack
 from beatbook.llm.corpus import settle, texts
 from beatbook.llm.frequency_filter import build_filter
-from beatbook.llm.words import PIECE_BYTES, Words, pieces
+from beatbook.llm.words import Words, pieces
 
 # What the filter holds for an n-gram: its count less one; the sum of that over the longer n-grams
 # which begin with it; and the number of different words that follow it.
 REPEATS, FOLLOWING_REPEATS, FOLLOWERS = range(3)
+_PIECES_PER_SENDING = 6
 _BOUNDARY = np.uint64(2**63)
 _COUNTED = {"keys": np.uint64, "tags": np.uint32, "counts": np.uint32}
 _SUMMED = {"keys": np.uint64, "is_word": np.uint8, "counts": np.int64, "following": np.int64}
@@ -65,7 +67,7 @@ class Ngrams:
 
 def shard_of(keys: np.ndarray, shard_count: int) -> np.ndarray:
     """The shard of each key. Shards are ranges, so sorted keys are sorted by shard too."""
-    return ((keys >> 32) * np.uint64(shard_count) >> 32).astype(np.int64)
+    return ((keys >> 32) * np.uint64(shard_count) >> 32).astype(np.int32)
 
 
 def filter_keys(keys: np.ndarray, statistic: int) -> np.ndarray:
@@ -85,6 +87,12 @@ def packed_by_shard(columns: dict[str, np.ndarray], shard_count: int) -> pa.Reco
     return pa.record_batch({"shard": shards[starts], **packed})
 
 
+def by_shard(rows: DataFrame, shard_count: int) -> GroupedData:
+    """Group by shard, dealing the shards to the tasks in turn; a hash would give some task many."""
+    tasks = min(shard_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, "shard").groupBy("shard")
+
+
 def fit_ngram_model(docs: DataFrame, *, order: int = 2, shard_bytes: int = 2**23) -> NgramModel:
     """Count the n-grams of every row up to ``order``, with one shard per ``shard_bytes`` of text.
 
@@ -95,26 +103,26 @@ def fit_ngram_model(docs: DataFrame, *, order: int = 2, shard_bytes: int = 2**23
     shard_count = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, 4 * PIECE_BYTES):
-            yield packed_by_shard(_counted(Ngrams(piece["text"], order)), shard_count)
+        counted = (_counted(Ngrams(piece["text"], order)) for piece in pieces(batches))
+        while several := list(islice(counted, _PIECES_PER_SENDING)):
+            yield packed_by_shard(_narrowed(_merged(several)), shard_count)
 
     def credit_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed_by_shard(_with_contexts(_total(batches, _COUNTED)), shard_count)
 
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = {"shard": key[0].as_py(), **_shard(_total(batches, _SUMMED))}
-        yield pa.RecordBatch.from_pylist([shard])
+        yield pa.RecordBatch.from_pylist([{"shard": key[0], **_shard(_total(batches, _SUMMED))}])
 
     counted = corpus.mapInArrow(count, _schema(_COUNTED))
-    summed = counted.groupBy("shard").applyInArrow(credit_contexts, _schema(_SUMMED))
+    summed = by_shard(counted, shard_count).applyInArrow(credit_contexts, _schema(_SUMMED))
     schema = f"{_schema(['bits', 'words', 'counts'])}, tokens long, vocabulary long, size long"
-    shards = settle(summed.groupBy("shard").applyInArrow(build, schema))
+    shards = settle(by_shard(summed, shard_count).applyInArrow(build, schema))
     totals = (F.zeroifnull(F.sum(name)) for name in ("tokens", "vocabulary", "size"))
     return NgramModel(order, shard_count, shards, *shards.agg(*totals).first())
 
 
 def _schema(packed: Iterable[str]) -> str:
-    return "shard long, " + ", ".join(f"{name} binary" for name in packed)
+    return "shard int, " + ", ".join(f"{name} binary" for name in packed)
 
 
 def _merged(parts: list[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
@@ -145,7 +153,11 @@ def _counted(ngrams: Ngrams) -> dict[str, np.ndarray]:
         ends = ngrams.predicted(context_length)
         tags = ngrams.tags[ends] * np.uint32(context_length > 0)
         parts.append({"keys": keys[ends], "tags": tags, "counts": np.ones(len(ends), np.uint8)})
-    return {name: values.astype(_COUNTED[name]) for name, values in _merged(parts).items()}
+    return _narrowed(_merged(parts))
+
+
+def _narrowed(counted: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {name: values.astype(_COUNTED[name], copy=False) for name, values in counted.items()}
 
 
 def _with_contexts(total: dict[str, np.ndarray]) -> dict[str, np.ndarray]:

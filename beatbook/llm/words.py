@@ -14,11 +14,11 @@ PIECE_BYTES = 2**20
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into smaller ones with about ``size`` bytes of ``text``. No text is ever cut."""
+def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into smaller ones with about ``PIECE_BYTES`` of ``text``. No text is cut."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        for start, count in zip(*runs(offsets(lengths)[:-1] // size)):
+        for start, count in zip(*runs(offsets(lengths)[:-1] // PIECE_BYTES)):
             yield batch.slice(start, count)
 
 
