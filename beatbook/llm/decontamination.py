@@ -13,7 +13,7 @@ by partition, in the spirit of Zhu et al., "LSH Ensemble", 2016:
 The result therefore equals that of comparing every pair. Only built-in functions are used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from beatbook.llm.corpus import id_lookup, settle, texts
@@ -47,7 +47,7 @@ def find_contained_items(
         raise ValueError("min_percent must lie between 1 and 100")
     named = texts(docs).where(F.col("doc_id").isNotNull())
     sets = store(_item_sets(items, width, min_percent))
-    index = store(_item_sketches(sets, min_percent))
+    index = store(_item_sketches(sets, width, min_percent))
     partitions = index.groupBy("partition").agg(
         F.min("needed").alias("needed"), F.max("hash").alias("cutoff"), F.count("*").alias("rows")
     )
@@ -80,13 +80,27 @@ def drop_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
     return docs.join(id_lookup(found.select("doc_id").distinct()), "doc_id", "left_anti")
 
 
+def _with_words(rows: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0)
+    return rows.withColumn("words", words).drop("text")
+
+
+def _shingle_count(width: int) -> Column:
+    """How many shingles a text with ``words`` has, repeats included."""
+    return F.greatest(F.size("words") - (width - 1), F.lit(1))
+
+
+def _shingle_hash(words: Column, start: Column, width: int) -> Column:
+    """The hash of the shingle at ``start``, taken from its words without joining them."""
+    return F.xxhash64(*(F.get(words, start + step) for step in range(width)))
+
+
 def _with_shingles(rows: DataFrame, width: int) -> DataFrame:
     """Replace ``text`` by ``shingles``, which may repeat."""
-    split = rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (width - 1), F.lit(1)))
+    starts = F.sequence(F.lit(1), _shingle_count(width))
     shingles = F.transform(starts, lambda start: F.concat_ws(" ", F.slice("words", start, width)))
     shingles = F.when(F.size("words") > 0, shingles).otherwise(F.array())
-    return split.withColumn("shingles", shingles).drop("text", "words")
+    return _with_words(rows).withColumn("shingles", shingles).drop("words")
 
 
 def _needed(size: Column, min_percent: int) -> Column:
@@ -105,7 +119,7 @@ def _item_sets(items: DataFrame, width: int, min_percent: int) -> DataFrame:
     )
 
 
-def _item_sketches(sets: DataFrame, min_percent: int) -> DataFrame:
+def _item_sketches(sets: DataFrame, width: int, min_percent: int) -> DataFrame:
     """One row per hash of a sketch, with the number of hits that its item ``required``.
 
     Of twice as many least hashes as it needs, an item keeps those that the fewest items share.
@@ -118,22 +132,25 @@ def _item_sketches(sets: DataFrame, min_percent: int) -> DataFrame:
     sized = sized.withColumn("length", F.least(length, size))
     sized = sized.withColumn("required", F.col("length") - (size - F.col("needed")))
     facts = ("item", "partition", "needed", "required", "length")
-    hashes = F.sort_array(F.transform("wanted", lambda shingle: F.xxhash64(shingle)))
-    least = sized.select(*facts, F.explode(F.slice(hashes, 1, 2 * F.col("length"))).alias("hash"))
+    hashes = F.transform("wanted", lambda text: _shingle_hash(F.split(text, " "), F.lit(0), width))
+    lowest = F.slice(F.sort_array(hashes), 1, 2 * F.col("length"))
+    least = sized.select(*facts, F.explode(lowest).alias("hash"))
     ranked = least.join(as_lookup(least.groupBy("hash").count()), "hash")
     rarest = F.sort_array(F.collect_list(F.struct("count", "hash")))["hash"]
     sketches = ranked.groupBy(*facts).agg(F.slice(rarest, 1, F.col("length")).alias("sketch"))
     return sketches.withColumn("hash", F.explode("sketch")).drop("sketch", "length")
 
 
-def _document_sketches(docs: DataFrame, partitions: list, width: int) -> DataFrame:
+def _document_sketches(docs: DataFrame, partitions: list[Row], width: int) -> DataFrame:
+    """One row per hash of a sketch. No lambda is used, so this whole pass is generated code."""
     cutoff = F.lit(None).cast("long")
     for partition in sorted(partitions, key=lambda partition: partition.cutoff):
         cutoff = F.when(F.col("size") >= partition.needed, partition.cutoff).otherwise(cutoff)
-    shingled = _with_shingles(docs, width).withColumn("size", F.size("shingles"))
-    # Before a plain explode, Spark would compute all shingles again to test that there are any.
-    each = shingled.select("doc_id", "size", F.explode_outer("shingles").alias("shingle"))
-    hashed = each.select("doc_id", "size", F.xxhash64("shingle").alias("hash"))
+    sized = _with_words(docs).withColumn("size", _shingle_count(width))
+    # Before a plain explode, Spark would split every text again to test that it has any word.
+    each = sized.select("*", F.posexplode_outer("words").alias("start", "word"))
+    shingle_hash = _shingle_hash(F.col("words"), F.col("start"), width)
+    hashed = each.where("start < size").select("doc_id", "size", shingle_hash.alias("hash"))
     return hashed.where(F.coalesce(F.col("hash") <= cutoff, F.lit(False)))
 
 
