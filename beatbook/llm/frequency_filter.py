@@ -31,14 +31,19 @@ def build_filter(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return bits
 
 
+def typical_counts(levels: np.ndarray) -> np.ndarray:
+    """The count that each level stands for: the geometric middle of its range, and 0 for 0."""
+    return _TYPICAL_COUNTS[levels]
+
+
 class FrequencyFilter(NamedTuple):
     """The bits of one or more shards, laid end to end, and the ``bounds`` between them."""
 
     bits: np.ndarray
     bounds: np.ndarray
 
-    def counts(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
-        """For each key, the typical count of its level in its shard; 0 if it was not inserted."""
+    def levels(self, keys: np.ndarray, shards: np.ndarray) -> np.ndarray:
+        """For each key, in one byte, how many levels its shard holds before one is missing."""
         starts, sizes = self.bounds[shards], np.diff(self.bounds).astype(np.uint64)[shards]
         passed, alive = np.zeros(len(keys), np.intp), np.arange(len(keys))
         for step in range((len(_TYPICAL_COUNTS) - 1) * _WORDS_PER_ENTRY):
@@ -47,7 +52,7 @@ class FrequencyFilter(NamedTuple):
             if not len(alive):
                 break
             passed[alive] = step + 1
-        return _TYPICAL_COUNTS[passed // _WORDS_PER_ENTRY]
+        return (passed // _WORDS_PER_ENTRY).astype(np.uint8)
 
 
 def _probes(keys: np.ndarray, steps: np.ndarray, sizes) -> tuple[np.ndarray, np.ndarray]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import distinct, find, offsets, unpack
 from beatbook.llm.corpus import settle, texts
-from beatbook.llm.frequency_filter import FrequencyFilter
+from beatbook.llm.frequency_filter import FrequencyFilter, typical_counts
 from beatbook.llm.ngram_counts import (
     FOLLOWERS,
     FOLLOWING_REPEATS,
@@ -34,7 +34,8 @@ from beatbook.llm.ngram_counts import (
 from beatbook.llm.words import PIECE_BYTES, pieces
 
 WORD_COUNT = 3
-_STATISTICS = (REPEATS, FOLLOWING_REPEATS, FOLLOWERS, WORD_COUNT)
+_QUANTISED = (REPEATS, FOLLOWING_REPEATS, FOLLOWERS)
+_REPLY_SCHEMA = "shard int, block long, levels binary, word_counts binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _BLOCK_BYTES = 2 * PIECE_BYTES
 
@@ -86,8 +87,11 @@ class _Counts(NamedTuple):
             counts = np.zeros(len(keys))
             counts[found] = self.counts[places]
             return counts
+        return typical_counts(self.levels(keys, statistic))
+
+    def levels(self, keys: np.ndarray, statistic: int) -> np.ndarray:
         shards = shard_of(keys, len(self.bounds) - 1)
-        return FrequencyFilter(self.bits, self.bounds).counts(filter_keys(keys, statistic), shards)
+        return FrequencyFilter(self.bits, self.bounds).levels(filter_keys(keys, statistic), shards)
 
 
 class _Smoothing(NamedTuple):
@@ -148,7 +152,8 @@ def _assembled(model: NgramModel) -> dict[str, np.ndarray]:
 def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
     """Each block of texts asks the shards about its distinct n-grams, and is scored by the replies.
 
-    A block's keys depend only on its rows, so the replies need not name them again.
+    A block's keys depend only on its rows, so the replies need not name them again. A reply has
+    four bytes per key, its three levels and whether it is a known word, and those words' counts.
     """
     order, shard_count = model.order, model.shard_count
 
@@ -162,16 +167,24 @@ def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing
     def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
         bits, words, counts = (unpack(shard[name], "u8") for name in ("bits", "words", "counts"))
         bits = bits if len(bits) else np.zeros(1, np.uint64)
-        read = _Counts(bits, offsets([len(bits)]), words, counts).read
+        held = _Counts(bits, offsets([len(bits)]), words, counts)
         keys, inverse = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
-        values = np.column_stack([read(keys, statistic) for statistic in _STATISTICS])
+        exact = held.read(keys, WORD_COUNT)
+        levels = np.column_stack([*(held.levels(keys, i) for i in _QUANTISED), exact > 0])
         bounds = offsets([len(packed) // 8 for packed in asked["keys"].to_pylist()])
-        replies = [values[inverse[start:end]].tobytes() for start, end in zip(bounds, bounds[1:])]
-        return asked.drop_columns("keys").append_column("reply", pa.array(replies, pa.binary()))
+        parts = [inverse[start:end] for start, end in zip(bounds, bounds[1:])]
+        packed = {
+            "levels": [levels[part].tobytes() for part in parts],
+            "word_counts": [exact[part[exact[part] > 0]].tobytes() for part in parts],
+        }
+        packed = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+        return pa.table({"shard": asked["shard"], "block": asked["block"], **packed})
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         keys, block = keys_of(block), block.sort_by("text").combine_chunks()
-        values = unpack(replies.sort_by("shard")["reply"], np.float64).reshape(len(keys), -1)
+        replies = replies.sort_by("shard")
+        values = typical_counts(unpack(replies["levels"], np.uint8).reshape(len(keys), -1))
+        values[values[:, WORD_COUNT] > 0, WORD_COUNT] = unpack(replies["word_counts"], np.float64)
         scores = smoothing.score(
             block.to_batches()[0], lambda wanted, i: values[np.searchsorted(keys, wanted), i]
         )
@@ -182,7 +195,7 @@ def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing
     blocks = settle(docs.groupBy("doc_id", "text").count().withColumn("block", block))
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, keys binary, block long")
     meetings = by_shard(asked, shard_count).cogroup(by_shard(model.shards, shard_count))
-    replies = settle(meetings.applyInArrow(reply, "shard int, block long, reply binary"))
+    replies = settle(meetings.applyInArrow(reply, _REPLY_SCHEMA))
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     scores = answered.applyInArrow(score, f"{_SCORE_SCHEMA}, count long")
     return scores.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")

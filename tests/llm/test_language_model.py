@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatbook.llm.frequency_filter import GROWTH, FrequencyFilter, build_filter
+from beatbook.llm.frequency_filter import GROWTH, FrequencyFilter, build_filter, typical_counts
 from beatbook.llm.jobs import language_model_scores
 from beatbook.llm.language_model import score_texts
 from beatbook.llm.ngram_counts import fit_ngram_model
@@ -67,9 +67,9 @@ def test_the_filter_never_undercounts_and_rarely_invents():
     counts = np.minimum(random.zipf(1.5, len(keys)), 10**12)
     bits = build_filter(keys, counts)
     held, shards = FrequencyFilter(bits, np.array([0, len(bits)])), np.zeros(len(keys), int)
-    ratios = held.counts(keys, shards) / counts
+    ratios = typical_counts(held.levels(keys, shards)) / counts
     assert ratios.min() >= GROWTH**-0.5 - 1e-3 and (ratios > GROWTH**0.5).mean() < 0.003
-    assert (held.counts(absent, shards) > 0).mean() < 0.003
+    assert (held.levels(absent, shards) > 0).mean() < 0.003
 
 
 def test_the_smoothing_sums_to_one_over_the_known_words_and_one_unknown():
