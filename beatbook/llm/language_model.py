@@ -136,13 +136,17 @@ class _Smoothing(NamedTuple):
 
 
 def _assembled(model: NgramModel) -> dict[str, np.ndarray]:
-    """The arrays of a model whose size has been checked, fetched one partition at a time."""
+    """The arrays of a model whose size has been checked, fetched one partition at a time.
+
+    Every worker holds a copy, so the word counts are no wider than their sum needs.
+    """
     sizes = np.zeros((2, model.shard_count), np.int64)
     sizes[0] = 1
     for row in model.shards.select("shard", "size", "vocabulary").collect():
         sizes[:, row.shard] = row.size // 8 - 2 * row.vocabulary, row.vocabulary
     bounds = {"bits": offsets(sizes[0]), "words": offsets(sizes[1]), "counts": offsets(sizes[1])}
-    arrays = {name: np.zeros(ends[-1], np.uint64) for name, ends in bounds.items()}
+    types = {"bits": np.uint64, "words": np.uint64, "counts": np.min_scalar_type(model.tokens)}
+    arrays = {name: np.zeros(ends[-1], types[name]) for name, ends in bounds.items()}
     for row in model.shards.toLocalIterator():
         for name, ends in bounds.items():
             arrays[name][ends[row.shard] : ends[row.shard + 1]] = np.frombuffer(row[name], "u8")
