@@ -1,5 +1,8 @@
 """Spark steps that the corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,13 +24,19 @@ def settle(rows: DataFrame) -> DataFrame:
 
     No later failure leads back to those files, and they are often as large as the corpus.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with session_setting(rows.sparkSession, _FREE_SHUFFLE_FILES, True):
         return store(rows)
+
+
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: bool | int) -> Iterator[None]:
+    """Change a setting for the jobs that run within this block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(name, before)
 
 
 def id_lookup(rows: DataFrame) -> DataFrame:

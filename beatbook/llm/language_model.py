@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import distinct, find, offsets, unpack
-from beatbook.llm.corpus import settle, texts
+from beatbook.llm.corpus import session_setting, settle, texts
 from beatbook.llm.frequency_filter import FrequencyFilter, typical_counts
 from beatbook.llm.ngram_counts import (
     FOLLOWERS,
@@ -38,6 +38,8 @@ _QUANTISED = (REPEATS, FOLLOWING_REPEATS, FOLLOWERS)
 _REPLY_SCHEMA = "shard int, block long, levels binary, word_counts binary"
 _SCORE_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 _BLOCK_BYTES = 2 * PIECE_BYTES
+# A batch is held several times over on its way to Python, and by default may have 64 MB.
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Gives one statistic for each of some sorted keys.
 Reader = Callable[[np.ndarray, int], np.ndarray]
@@ -64,13 +66,7 @@ def score_texts(
     smoothing = _Smoothing(model.order, model.tokens, model.vocabulary, concentration)
     if model.size > max_broadcast_bytes:
         return _score_by_exchange(texts(docs), model, smoothing)
-    arrays = docs.sparkSession.sparkContext.broadcast(_assembled(model))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches):
-            yield smoothing.score(piece, _Counts(**arrays.value).read)
-
-    return texts(docs).mapInArrow(score, _SCORE_SCHEMA)
+    return _score_by_broadcast(texts(docs), model, smoothing)
 
 
 class _Counts(NamedTuple):
@@ -135,6 +131,24 @@ class _Smoothing(NamedTuple):
         )
 
 
+def _score_by_broadcast(docs: DataFrame, model: NgramModel, smoothing: _Smoothing) -> DataFrame:
+    """Every worker probes its own copy of the model, and holds it until the scores are stored."""
+    arrays = docs.sparkSession.sparkContext.broadcast(_assembled(model))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A worker that has counted n-grams still holds that memory, and the model comes on top.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        for piece in pieces(batches):
+            yield smoothing.score(piece, _Counts(**arrays.value).read)
+
+    try:
+        with session_setting(docs.sparkSession, _BATCH_BYTES, 4 * PIECE_BYTES):
+            return settle(docs.mapInArrow(score, _SCORE_SCHEMA))
+    finally:
+        arrays.destroy()
+
+
 def _assembled(model: NgramModel) -> dict[str, np.ndarray]:
     """The arrays of a model whose size has been checked, fetched one partition at a time.
 
