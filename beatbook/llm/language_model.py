@@ -14,10 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import distinct, find, offsets, unpack
+from beatbook.llm.arrays import distinct, find, offsets, runs, unpack
 from beatbook.llm.corpus import session_setting, settle, texts
 from beatbook.llm.frequency_filter import FrequencyFilter, typical_counts
 from beatbook.llm.ngram_counts import (
@@ -26,7 +27,7 @@ from beatbook.llm.ngram_counts import (
     REPEATS,
     NgramModel,
     Ngrams,
-    by_shard,
+    dealt_by_shard,
     filter_keys,
     packed_by_shard,
     shard_of,
@@ -77,6 +78,13 @@ class _Counts(NamedTuple):
     words: np.ndarray
     counts: np.ndarray
 
+    @classmethod
+    def of_shard(cls, row: pa.RecordBatch) -> "_Counts":
+        """From a shard's stored row. A shard that no n-gram fell into has none."""
+        bits, words, counts = (unpack(row[name], "u8") for name in ("bits", "words", "counts"))
+        bits = bits if len(bits) else np.zeros(1, np.uint64)
+        return cls(bits, offsets([len(bits)]), words, counts)
+
     def read(self, keys: np.ndarray, statistic: int) -> np.ndarray:
         if statistic == WORD_COUNT:
             found, places = find(self.words, keys)
@@ -182,22 +190,6 @@ def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing
         asked = pa.table(packed_by_shard({"keys": keys_of(block)}, shard_count))
         return asked.append_column("block", pa.repeat(block["block"][0], len(asked)))
 
-    def reply(asked: pa.Table, shard: pa.Table) -> pa.Table:
-        bits, words, counts = (unpack(shard[name], "u8") for name in ("bits", "words", "counts"))
-        bits = bits if len(bits) else np.zeros(1, np.uint64)
-        held = _Counts(bits, offsets([len(bits)]), words, counts)
-        keys, inverse = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
-        exact = held.read(keys, WORD_COUNT)
-        levels = np.column_stack([*(held.levels(keys, i) for i in _QUANTISED), exact > 0])
-        bounds = offsets([len(packed) // 8 for packed in asked["keys"].to_pylist()])
-        parts = [inverse[start:end] for start, end in zip(bounds, bounds[1:])]
-        packed = {
-            "levels": [levels[part].tobytes() for part in parts],
-            "word_counts": [exact[part[exact[part] > 0]].tobytes() for part in parts],
-        }
-        packed = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
-        return pa.table({"shard": asked["shard"], "block": asked["block"], **packed})
-
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         keys, block = keys_of(block), block.sort_by("text").combine_chunks()
         replies = replies.sort_by("shard")
@@ -212,8 +204,39 @@ def _score_by_exchange(docs: DataFrame, model: NgramModel, smoothing: _Smoothing
     block = F.pmod(F.xxhash64("doc_id", "text"), size // _BLOCK_BYTES + 1)
     blocks = settle(docs.groupBy("doc_id", "text").count().withColumn("block", block))
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, keys binary, block long")
-    meetings = by_shard(asked, shard_count).cogroup(by_shard(model.shards, shard_count))
-    replies = settle(meetings.applyInArrow(reply, _REPLY_SCHEMA))
+    both = dealt_by_shard(asked.unionByName(model.shards, allowMissingColumns=True), shard_count)
+    queued = both.sortWithinPartitions("shard", F.asc_nulls_first("block"))
+    replies = settle(queued.mapInArrow(_replies, _REPLY_SCHEMA))
     answered = blocks.groupBy("block").cogroup(replies.groupBy("block"))
     scores = answered.applyInArrow(score, f"{_SCORE_SCHEMA}, count long")
     return scores.withColumn("count", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
+
+
+def _replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer rows that are sorted by shard, with each shard's own row before its questions.
+
+    Every block asks about the most frequent words, so a shard's questions are never held at once.
+    """
+    current = None
+    for batch in batches:
+        shards = batch["shard"].to_numpy()
+        for start, count in zip(*runs(shards)):
+            rows = batch.slice(start, count)
+            own = rows["block"].null_count
+            if shards[start] != current:
+                current, held = shards[start], _Counts.of_shard(rows.slice(0, own))
+            if count > own:
+                yield _answered(rows.slice(own), held)
+
+
+def _answered(asked: pa.RecordBatch, held: _Counts) -> pa.RecordBatch:
+    keys, inverse = np.unique(unpack(asked["keys"], np.uint64), return_inverse=True)
+    exact = held.read(keys, WORD_COUNT)
+    levels = np.column_stack([*(held.levels(keys, i) for i in _QUANTISED), exact > 0])
+    parts = np.split(inverse, offsets(pc.binary_length(asked["keys"]).to_numpy() // 8)[1:-1])
+    packed = {
+        "levels": [levels[part].tobytes() for part in parts],
+        "word_counts": [exact[part[exact[part] > 0]].tobytes() for part in parts],
+    }
+    packed = {name: pa.array(values, pa.binary()) for name, values in packed.items()}
+    return pa.record_batch({"shard": asked["shard"], "block": asked["block"], **packed})

@@ -4,13 +4,13 @@ N-grams are 64-bit keys. Each task sums those of a few megabytes of text before
 packed by shard, so a word that makes up a third of the corpus weighs no more than any other.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatbook.llm.arrays import GOLDEN, INVERSE_GOLDEN, mix, runs, spread, unpack
@@ -87,10 +87,10 @@ def packed_by_shard(columns: dict[str, np.ndarray], shard_count: int) -> pa.Reco
     return pa.record_batch({"shard": shards[starts], **packed})
 
 
-def by_shard(rows: DataFrame, shard_count: int) -> GroupedData:
-    """Group by shard, dealing the shards to the tasks in turn; a hash would give some task many."""
+def dealt_by_shard(rows: DataFrame, shard_count: int) -> DataFrame:
+    """Deal the shards to the tasks in turn; a hash would give some task many."""
     tasks = min(shard_count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(tasks, "shard").groupBy("shard")
+    return rows.repartitionById(tasks, "shard")
 
 
 def fit_ngram_model(docs: DataFrame, *, order: int = 2, shard_bytes: int = 2**23) -> NgramModel:
@@ -113,10 +113,13 @@ def fit_ngram_model(docs: DataFrame, *, order: int = 2, shard_bytes: int = 2**23
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([{"shard": key[0], **_shard(_total(batches, _SUMMED))}])
 
+    def per_shard(rows: DataFrame, step: Callable, schema: str) -> DataFrame:
+        return dealt_by_shard(rows, shard_count).groupBy("shard").applyInArrow(step, schema)
+
     counted = corpus.mapInArrow(count, _schema(_COUNTED))
-    summed = by_shard(counted, shard_count).applyInArrow(credit_contexts, _schema(_SUMMED))
+    summed = per_shard(counted, credit_contexts, _schema(_SUMMED))
     schema = f"{_schema(['bits', 'words', 'counts'])}, tokens long, vocabulary long, size long"
-    shards = settle(by_shard(summed, shard_count).applyInArrow(build, schema))
+    shards = settle(per_shard(summed, build, schema))
     totals = (F.zeroifnull(F.sum(name)) for name in ("tokens", "vocabulary", "size"))
     return NgramModel(order, shard_count, shards, *shards.agg(*totals).first())
 

@@ -97,6 +97,17 @@ def test_scores_are_close_to_exact_ones_whether_broadcast_or_exchanged(spark, or
     assert_rows(score_texts(docs, model, concentration=CONCENTRATION, max_broadcast_bytes=0), found)
 
 
+def test_a_shard_answers_questions_that_come_in_many_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    writer = Writer(11)
+    training = documents(spark, [(1, writer.text(40)), (2, "la " * 400)])
+    model = fit_ngram_model(training, shard_bytes=20)
+    assert 8 < model.shards.count() < model.shard_count
+    docs = documents(spark, [(n, f"{writer.text()} la la {'x' * 600_000}") for n in range(16)])
+    exchanged = score_texts(docs, model, max_broadcast_bytes=0)
+    assert_rows(exchanged, rows_of(score_texts(docs, model)))
+
+
 @pytest.mark.parametrize("max_broadcast_bytes", [-1, 2**20])
 def test_an_untrained_model_scores_zero(spark, max_broadcast_bytes):
     model = fit_ngram_model(documents(spark, []))
