@@ -31,6 +31,7 @@ def find_contained_items(
     width: int = 5,
     min_percent: int = 80,
     max_broadcast_rows: int = 1_000_000,
+    part_items: int = 1024,
 ) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` wherever a document holds enough of an item.
 
@@ -41,12 +42,14 @@ def find_contained_items(
     Of rows that repeat an id, on either side, the best match counts. An ``item_id`` may be null.
 
     The sketches of the items are broadcast up to ``max_broadcast_rows`` hashes, and beyond that
-    joined by a shuffle.
+    joined by a shuffle. Copies of an item are searched for once. A document with very many
+    candidates is verified in parts of about ``part_items``, which does not change the result.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must lie between 1 and 100")
     named = texts(docs).where(F.col("doc_id").isNotNull())
-    sets = store(_item_sets(items, width, min_percent))
+    members = store(_item_sets(items, width, min_percent))
+    sets = store(members.drop("item_id").dropDuplicates(["item"]))
     index = store(_item_sketches(sets, width, min_percent))
     partitions = index.groupBy("partition").agg(
         F.min("needed").alias("needed"), F.max("hash").alias("cutoff"), F.count("*").alias("rows")
@@ -57,7 +60,9 @@ def find_contained_items(
     hits = _document_sketches(named, partitions, width).join(index, "hash")
     counted = hits.where("size >= needed").groupBy("doc_id", "item", "required").count()
     candidates = settle(counted.where("count >= required").select("doc_id", "item"))
-    return _verified(named, candidates, sets, width)
+    found = as_lookup(_verified(named, candidates, sets, width, part_items))
+    matches = found.join(members.select("item", "item_id"), "item")
+    return matches.groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment"))
 
 
 def flag_contaminated(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -128,7 +133,7 @@ def _item_sketches(sets: DataFrame, width: int, min_percent: int) -> DataFrame:
     """
     size, largest = F.size("wanted"), F.pow(F.lit(2), "partition").cast("long")
     length = (largest - _needed(largest, min_percent) + 1 + _SPARE_HASHES).cast("int")
-    sized = sets.dropDuplicates(["item"]).withColumn("partition", F.ceil(F.log2(size)))
+    sized = sets.withColumn("partition", F.ceil(F.log2(size)))
     sized = sized.withColumn("length", F.least(length, size))
     sized = sized.withColumn("required", F.col("length") - (size - F.col("needed")))
     facts = ("item", "partition", "needed", "required", "length")
@@ -154,19 +159,25 @@ def _document_sketches(docs: DataFrame, partitions: list[Row], width: int) -> Da
     return hashed.where(F.coalesce(F.col("hash") <= cutoff, F.lit(False)))
 
 
-def _verified(docs: DataFrame, candidates: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    suspected = F.collect_list(F.struct("item_id", "needed", "wanted")).alias("suspected")
-    suspects = as_lookup(candidates.join(sets, "item").groupBy("doc_id").agg(suspected))
+def _verified(
+    docs: DataFrame, candidates: DataFrame, sets: DataFrame, width: int, part_items: int
+) -> DataFrame:
+    """``doc_id``, ``item`` and ``containment`` of the candidates that hold enough of their set."""
+    parts = F.ceil(F.count("*") / part_items).alias("parts")
+    suspect_ids = id_lookup(candidates.groupBy("doc_id").agg(parts))
+    part = F.pmod(F.xxhash64("item"), "parts").alias("part")
+    suspected = F.collect_list(F.struct("item", "needed", "wanted")).alias("suspected")
+    dealt = candidates.join(suspect_ids, "doc_id").join(sets, "item")
+    suspects = as_lookup(dealt.groupBy("doc_id", part).agg(suspected))
 
     def compared(item: Column) -> Column:
         common = F.size(F.array_intersect("shingles", item["wanted"]))
         size = F.size(item["wanted"])
-        return F.struct(item["item_id"], item["needed"], common.alias("common"), size.alias("size"))
+        return F.struct(item["item"], item["needed"], common.alias("common"), size.alias("size"))
 
-    suspect_texts = docs.join(id_lookup(suspects.select("doc_id")), "doc_id", "semi")
+    suspect_texts = docs.join(suspect_ids, "doc_id", "semi")
     shingled = _with_shingles(suspect_texts.join(suspects, "doc_id"), width)
     # Read in two places, the shingles stay a column and are not computed again for every item.
     comparisons = F.when(F.size("shingles") > 0, F.transform("suspected", compared))
     found = shingled.select("doc_id", F.inline(comparisons)).where("common >= needed")
-    best = F.max(F.col("common") / F.col("size")).alias("containment")
-    return found.groupBy("doc_id", "item_id").agg(best)
+    return found.select("doc_id", "item", (F.col("common") / F.col("size")).alias("containment"))

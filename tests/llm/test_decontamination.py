@@ -55,6 +55,18 @@ def test_the_search_equals_a_comparison_of_all_pairs(
     assert rows_of(drop_contaminated(docs, found)) == clean
 
 
+def test_a_document_with_a_whole_benchmark_loses_no_item_and_no_copy_of_one(spark):
+    writer = Writer(17)
+    questions = [writer.text(12) for _ in range(60)]
+    items = list(enumerate([*questions, *[questions[0].upper()] * 30]))
+    rows = [(1, " ".join(questions)), (2, f"{writer.text()} {questions[0]}"), (3, writer.text())]
+    benchmark = frame(spark, items, TABLES["benchmark"])
+    found = find_contained_items(documents(spark, rows), benchmark, part_items=7)
+    expected = all_pairs(rows, items, 80)
+    assert len(expected) == 90 + 31
+    assert_rows(found, expected)
+
+
 def test_the_sample_matches_its_sql(spark, sample_dir):
     connection = duckdb.connect()
     for name in ("documents", "benchmark"):
