@@ -5,13 +5,19 @@ All grades share one weight per feature and differ only in their ordered thresho
     P(grade > k) = sigmoid(evidence - thresholds[k]),  evidence = weights . features
 """
 
+from collections import deque
+from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from beatbook.llm.arrays import sigmoid
 
-_MAX_STEPS = 500
+_MAX_PASSES = 12
+_STEPS_PER_PASS = 40
+_REMEMBERED_STEPS = 20
+_STEP_LENGTHS = 0.5 ** np.arange(20)
 _TOLERANCE = 1e-7
 _LEAST_GAP = 1e-3
 
@@ -28,6 +34,11 @@ class SparseRows(NamedTuple):
         """The weighted sum of each row."""
         return np.bincount(self.rows, self.values * weights[self.columns], self.count).astype(float)
 
+    def in_columns(self, chosen: np.ndarray) -> "SparseRows":
+        """The matrix with zeros in all columns but those marked as ``chosen``."""
+        kept = chosen[self.columns]
+        return SparseRows(self.count, self.rows[kept], self.columns[kept], self.values[kept])
+
 
 def exceedance(evidence: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """Per row and threshold ``k``, the probability of a grade above ``k``.
@@ -48,17 +59,17 @@ def fit_ordinal(
 
     Weights are not negative, so padding a text with harmless words never lowers its grade. Each
     has its own ridge penalty. Thresholds are fitted as the first one and the gaps after it, so that
-    all constraints are lower bounds. The loss is convex, and is minimised by accelerated projected
-    gradient steps, each scaled by its parameter's data. They begin at the weights and thresholds in
-    ``start``, or else without any weight.
+    all constraints are lower bounds. The loss is convex, and is minimised by quasi-Newton steps.
+    They begin at the weights and thresholds in ``start``, or else without any weight. Most weights
+    stay at zero, so each pass of steps reads only the features that can move at its start.
     """
     width = len(penalties)
 
-    def loss_and_slopes(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+    def loss_and_slopes(matrix: SparseRows, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds = parameters[:width], np.cumsum(parameters[width:])
-        loss, by_evidence, by_threshold = _log_loss(features.times(weights), thresholds, grades)
-        entries = by_evidence[features.rows] * features.values
-        by_weight = np.bincount(features.columns, entries, width) + penalties * weights
+        loss, by_evidence, by_threshold = _log_loss(matrix.times(weights), thresholds, grades)
+        entries = by_evidence[matrix.rows] * matrix.values
+        by_weight = np.bincount(matrix.columns, entries, width) + penalties * weights
         by_gap = np.cumsum(by_threshold[::-1])[::-1]
         return loss + penalties @ weights**2 / 2, np.append(by_weight, by_gap)
 
@@ -68,21 +79,57 @@ def fit_ordinal(
     scales = np.append(np.bincount(features.columns, features.values**2, width), above) + 1
     least = np.concatenate([np.zeros(width), [-np.inf], np.full(top_grade - 1, _LEAST_GAP)])
     first_weights, first_thresholds = start or (np.zeros(width), np.log(at_most / above))
-    best = np.maximum(np.append(first_weights, np.diff(first_thresholds, prepend=0)), least)
-    before, best_loss, rate, streak = best, np.inf, 1.0, 0
-    for _ in range(_MAX_STEPS):
-        ahead = np.maximum(best + streak / (streak + 3) * (best - before), least)
-        tried = np.maximum(ahead - rate * loss_and_slopes(ahead)[1] / scales, least)
-        loss = loss_and_slopes(tried)[0]
-        if abs(best_loss - loss) <= _TOLERANCE * (1 + loss):
+    first = np.append(first_weights, np.diff(first_thresholds, prepend=0))
+    best, last_loss = np.maximum(first, least), np.inf
+    for _ in range(_MAX_PASSES):
+        loss, slopes = loss_and_slopes(features, best)
+        if last_loss - loss <= _TOLERANCE * (1 + loss):
             break
-        if loss < best_loss:
-            before, best, best_loss, rate, streak = best, tried, loss, 1.1 * rate, streak + 1
-        else:
-            rate, streak = rate / 2, 0
+        moving = features.in_columns((best > least) | (slopes < 0))
+        best, last_loss = _improved(partial(loss_and_slopes, moving), best, least, scales), loss
     return best[:width], np.cumsum(best[width:])
 
 
+def _improved(
+    loss_and_slopes: Callable, best: np.ndarray, least: np.ndarray, scales: np.ndarray
+) -> np.ndarray:
+    """One pass of projected L-BFGS. A parameter that presses against its bound stays there."""
+    loss, slopes = loss_and_slopes(best)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_STEPS_PER_PASS):
+        free = (best > least) | (slopes < 0)
+        direction = np.zeros(len(best))
+        recent = [(step[free], change[free]) for step, change in history]
+        direction[free] = _descent(slopes[free], recent, scales[free])
+        for length in _STEP_LENGTHS:
+            tried = np.maximum(best + length * direction, least)
+            tried_loss, tried_slopes = loss_and_slopes(tried)
+            if tried_loss < loss:
+                break
+        else:
+            break
+        history.append((tried - best, tried_slopes - slopes))
+        best, loss, slopes = tried, tried_loss, tried_slopes
+    return best
+
+
+def _descent(
+    slopes: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]], scales: np.ndarray
+) -> np.ndarray:
+    """The Newton step under the curvature that earlier steps and their changes of slope show."""
+    curved = [(step, change) for step, change in history if step @ change > 0]
+    direction, shares = -slopes, []
+    for step, change in reversed(curved):
+        shares.append(step @ direction / (step @ change))
+        direction = direction - shares[-1] * change
+    direction = direction / scales
+    for step, change in curved[-1:]:
+        direction *= step @ change / (change @ (change / scales))
+    for (step, change), share in zip(curved, reversed(shares)):
+        direction += (share - change @ direction / (step @ change)) * step
+    return direction
+
+
 def _log_loss(
     evidence: np.ndarray, thresholds: np.ndarray, grades: np.ndarray
 ) -> tuple[float, np.ndarray, np.ndarray]:

@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatbook.llm.arrays import find, mix
+from beatbook.llm.arrays import find, flat_values, list_column, mix, spread
 from beatbook.llm.corpus import label_sample, settle, text_hash, texts
 from beatbook.llm.ordinal_regression import SparseRows, exceedance, fit_ordinal
 from beatbook.llm.words import Words, pieces
@@ -64,7 +65,7 @@ def fit_severity(
     toxic_share = np.count_nonzero(grades) / (len(grades) + 1)
     markers, strengths = _markers(examples, toxic_share, max_markers)
     penalties = _LEAST_PENALTY * np.maximum(_FULL_STRENGTH / strengths, 1) ** 2
-    features = _damped(_collected_counts(examples, known["example"].to_numpy(), markers))
+    features = _damped(_collected_counts(examples, markers))
     weights, thresholds = fit_ordinal(features, grades, grades.max(), penalties)
     if grades.max() == 1 and split_flags > 1:
         evidence = features.times(weights)
@@ -148,14 +149,18 @@ def _markers(examples: DataFrame, toxic_share: float, limit: int) -> tuple[np.nd
     return chosen["term"].to_numpy(), chosen["strength"].to_numpy()
 
 
-def _collected_counts(examples: DataFrame, ids: np.ndarray, markers: np.ndarray) -> SparseRows:
+def _collected_counts(examples: DataFrame, markers: np.ndarray) -> SparseRows:
+    """The uses of the markers, with one row per example in the order of their ids."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            _, rows, columns, values = _marker_counts(piece["text"], markers)
-            owners = piece["example"].take(rows)
-            yield pa.record_batch({"example": owners, "marker": columns, "uses": values})
-
-    entries = examples.mapInArrow(count, "example long, marker long, uses long").toArrow()
-    entries = entries.sort_by([("example", "ascending"), ("marker", "ascending")])
-    owners, columns, values = (column.to_numpy() for column in entries.columns)
-    return SparseRows(len(ids), np.searchsorted(ids, owners), columns, values)
+            _, rows, *entries = _marker_counts(piece["text"], markers)
+            bounds = np.searchsorted(rows, np.arange(1, len(piece)))
+            used, uses = (list_column(np.split(values, bounds), np.int32) for values in entries)
+            yield pa.record_batch({"example": piece["example"], "markers": used, "uses": uses})
+
+    schema = "example long, markers array<int>, uses array<int>"
+    counted = examples.mapInArrow(count, schema).toArrow().sort_by("example")
+    rows, _ = spread(pc.list_value_length(counted["markers"]).to_numpy())
+    columns = flat_values(counted["markers"]).astype(np.intp)
+    return SparseRows(len(counted), rows, columns, flat_values(counted["uses"]))
