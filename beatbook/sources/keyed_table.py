@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
 from beatbook.functions.arithmetic import floor_div
 from beatbook.operators.versions import latest_rows
@@ -120,12 +120,19 @@ class KeyedTable:
         match = [F.equal_null(name, f"_{name}") for name in self.key]
         if self._newest_by:
             # Only the columns that decide are read to find the updates that came too late.
-            rivals = oldest.select(*self.key, *self._newest_by, _VERSION)
+            rivals = self._near(oldest, updates).select(*self.key, *self._newest_by, _VERSION)
             rivals = rivals.join(keys(updates), match, "left_semi")
             updates = updates.unionByName(rivals, allowMissingColumns=True)
         winners = self._newest(updates).where(F.col(_VERSION) > parts[0].last)
         return oldest.join(keys(winners), match, "left_anti").unionByName(winners)
 
+    def _near(self, rows: DataFrame, updates: DataFrame) -> DataFrame:
+        """Where the key starts with a number, let the scan skip the ranges that have no update."""
+        column = self.key[0]
+        if self._schema[column].dataType != LongType():
+            return rows
+        return rows.where(_in_ranges(updates, column) | F.isnull(column))
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         return latest_rows(rows, self.key, [*self._newest_by, _VERSION])
 
@@ -185,5 +192,5 @@ def _in_ranges(values: DataFrame, column: str) -> Column:
     if least is None:
         return F.lit(False)
     section = floor_div(F.col(column), (greatest - least) // _RANGES + 1)
-    ranges = values.groupBy(section).agg(F.min(column), F.max(column)).collect()
+    ranges = values.groupBy(section).agg(F.min(column), F.max(column)).dropna().collect()
     return reduce(or_, (F.col(column).between(low, high) for _, low, high in ranges))

@@ -95,7 +95,8 @@ class LiveIncidents(BatchwiseJob):
     """The current incidents of a history, kept up to date from the topic.
 
     The latest filing wins; on a tie the stored row, and then the last message. The table itself
-    applies that rule, so a batch only writes its own rows and never searches the history.
+    applies that rule, so a batch only writes its own rows and never searches the history. That lies
+    in ranges of ids, and a read compares filing times only in the ranges that have updates.
     """
 
     topics = (RECORD_TOPIC,)
@@ -115,7 +116,7 @@ class LiveIncidents(BatchwiseJob):
         super().prepare()
         if self._incidents.version() is None:
             marks = {"stored": F.lit(True)} | {name: F.lit(None) for name in SEND_ORDER}
-            self._incidents.replace(current_rows(self._history).withColumns(marks), 0)
+            self._incidents.replace(current_rows(self._history).withColumns(marks).orderBy("id"), 0)
 
     def changes(self, messages: DataFrame) -> DataFrame:
         return where_known(payload_records(messages, keep=SEND_ORDER), "id", "updated_at")

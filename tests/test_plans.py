@@ -21,6 +21,7 @@ from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.tables import read_export, read_incidents, read_messages
 from beatbook.workspace import materialize
+from tests.support import assert_rows, frame
 
 SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -102,6 +103,16 @@ def test_a_small_merge_reads_only_the_ranges_of_its_ids(spark, tmp_path, plan):
     assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,7))" in pushed and found.count() == 3
 
 
+def test_stale_updates_are_sought_only_in_the_ranges_of_their_ids(spark, tmp_path, plan):
+    schema = "id long, filed long"
+    table = KeyedTable(spark, str(tmp_path), schema, ["id"], newest_by=["filed"])
+    stored = dict.fromkeys([None, *range(10_000)], 5)
+    table.replace(frame(spark, list(stored.items()), schema), 0)
+    table.upsert(frame(spark, [(None, 4), (5, 4), (7, 6), (20_000, 1)], schema), 1)
+    assert "And(GreaterThanOrEqual(id,5),LessThanOrEqual(id,7))" in plan(table.read())
+    assert_rows(table.read(), (stored | {7: 6, 20_000: 1}).items())
+
+
 def test_filters_on_parsed_fields_do_not_parse_again(spark, awkward_dir, plan):
     years = count_years(parse_records(read_export(spark, awkward_dir), ["occurred_at"]), [2018])
     assert plan(years).count("regexp_extract_all(") == 1
