@@ -7,6 +7,7 @@ from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
 from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import LINE_SCHEMA, RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
+from beatbook.sources.lines import with_file_paths
 from beatbook.sources.tables import read_feed, read_incidents
 from beatbook.workspace import output_folder, store
 
@@ -36,11 +37,12 @@ class MergedIncidents:
         self._csv = csv
         schema = f"{RECORD_DDL}, action string, merge_no long"
         self._incidents = KeyedTable(spark, f"{folder}/incidents", schema, ["id"])
+        # A sender may use one path for every delivery, so the line itself is part of the key.
         self._set_aside = KeyedTable(
             spark,
             f"{folder}/set_aside",
-            "line_id long, file_name string, line string",
-            ["file_name", "line_id"],
+            "line_id long, file_name string, line string, file_path string",
+            ["file_path", "line_id", "line"],
         )
 
     def start(self, history: DataFrame) -> None:
@@ -58,7 +60,8 @@ class MergedIncidents:
         self._incidents.compact()
         merge_no = (self._incidents.version() or 0) + 1
         usable = F.isnotnull("id") & F.isnotnull("updated_at")
-        records = parse_records(feed, keep=LINE_SCHEMA.names, csv=self._csv)
+        origin = [*LINE_SCHEMA.names, "file_path"]
+        records = parse_records(with_file_paths(feed), keep=origin, csv=self._csv)
         records = store(records.withColumn("line", F.when(~usable, F.col("line"))))
         self._set_aside.upsert(records.where(~usable), (self._set_aside.version() or 0) + 1)
 
@@ -81,7 +84,7 @@ class MergedIncidents:
         return self._incidents.read().select(*RECORD_FIELDS, action.alias("action"))
 
     def set_aside(self) -> DataFrame:
-        """The feed lines that could not be merged."""
+        """The lines of all feeds that could not be merged, each with its ``file_path``."""
         return self._set_aside.read()
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatbook.functions.csv_text import field_text, split_fields
 from beatbook.operators.records import USUAL_CSV, CsvFormat, record_lines, typed_field
 from beatbook.schema import FIELD_POSITION, LINE_SCHEMA, REQUIRED_FIELDS
+from beatbook.sources.lines import with_file_paths
 from beatbook.sources.tables import read_export
 from beatbook.workspace import output_folder
 
@@ -17,7 +18,7 @@ def check_lines(lines: DataFrame, csv: CsvFormat = USUAL_CSV) -> DataFrame:
     """Every record's line with its ``problems``, separated by commas; empty if it is sound."""
     fields = F.col("fields")
     texts = (
-        record_lines(lines, csv)
+        record_lines(with_file_paths(lines), csv)
         .withColumn("fields", split_fields(F.col("line"), REQUIRED_FIELDS))
         .withColumns(
             {name: field_text(fields, FIELD_POSITION[name]) for name in ("id", *_OPTIONAL_CHECKS)}
@@ -36,13 +37,14 @@ def check_lines(lines: DataFrame, csv: CsvFormat = USUAL_CSV) -> DataFrame:
         ),
     )
     problems = F.when(F.size(fields) < REQUIRED_FIELDS, "too_few_fields").otherwise(found)
-    return texts.select(*LINE_SCHEMA.names, problems.alias("problems"))
+    return texts.select(*LINE_SCHEMA.names, "file_path", problems.alias("problems"))
 
 
 def quarantine_lines(lines: DataFrame, folder: str, csv: CsvFormat = USUAL_CSV) -> DataFrame:
     """Sort records into ``verdict=accepted`` and ``verdict=quarantine``; return the problems.
 
-    One write fills both folders, so each record lands in exactly one of them.
+    One write fills both folders, so each record lands in exactly one of them. It is stored with its
+    ``file_path``, since several senders may use one file name.
     """
     verdict = F.when(F.col("problems") == "", "accepted").otherwise("quarantine")
     judged = check_lines(lines, csv).withColumn("verdict", verdict)

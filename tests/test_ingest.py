@@ -145,6 +145,17 @@ def test_a_feed_inserts_and_updates_once(spark, merged):
     assert_rows(merged.set_aside().select("line"), [(line,) for line in lines[5:]])
 
 
+def test_lines_set_aside_survive_later_deliveries_under_the_same_name(spark, tmp_path):
+    table = str(tmp_path / "table")
+    deliveries = [("jan", "first junk"), ("feb", "first junk"), ("feb", "second junk")]
+    for month, line in deliveries:
+        (tmp_path / month).mkdir(exist_ok=True)
+        (tmp_path / month / "feed.csv").write_text(line)
+        main(["merge", str(tmp_path / month), table])
+    aside = MergedIncidents(spark, table).set_aside()
+    assert_rows(aside.select(F.split_part("file_path", F.lit("/"), F.lit(-2)), "line"), deliveries)
+
+
 def test_a_preview_gives_every_record_the_first_status_that_applies(spark, tmp_path):
     feed = {
         feed_line(1, "OTHER", "21"): ("unusable", "block"),
