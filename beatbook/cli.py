@@ -24,6 +24,7 @@ from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
 from beatbook.streaming.apps import run_domestic_and_types, run_years_and_blocks
 from beatbook.streaming.job import run_together
 from beatbook.streaming.publisher import start_publisher
+from beatbook.workspace import temporary_tables
 
 _CSV = "CSV files, or a table of lines ending in .parquet"
 _RESULTS = "gets the folders domestic, type, block and year"
@@ -143,7 +144,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.action is describe:
         describe(args)
     else:
-        args.action(build_session(f"beatbook {args.command}"), args)
+        spark = build_session(f"beatbook {args.command}")
+        with temporary_tables(spark):
+            args.action(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:

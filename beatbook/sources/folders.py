@@ -80,6 +80,11 @@ class Folders:
             system.delete(location, True)
             self._own.remove(path)
 
+    def release_all(self) -> None:
+        """Remove every path that this object reserved."""
+        for path in list(self._own):
+            self.release(path)
+
     def _locate(self, path: str):
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._settings), location

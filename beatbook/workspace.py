@@ -3,11 +3,17 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from beatbook.sources.folders import Folders
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_TEMPORARY: ContextVar[Folders | None] = ContextVar("temporary_tables", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,8 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table, of which later steps read only what they need."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    spark, owner = rows.sparkSession, _TEMPORARY.get()
+    path = owner.reserve(f"{shared_folder(spark)}/table-") if owner else new_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -60,3 +66,19 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     split a hot key; a join that is fed straight by an aggregate cannot be split.
     """
     return store(rows)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """At the end of this block, remove the intermediate tables that its thread stored within it.
+
+    Results may still read those tables, so write or show them before the block ends. Outputs, and
+    whatever else lies in the shared folder, stay.
+    """
+    folders = Folders(spark)
+    outer = _TEMPORARY.set(folders)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        folders.release_all()

@@ -6,7 +6,15 @@ from unittest.mock import Mock
 import pytest
 
 from beatbook.sources.folders import Folders
-from beatbook.workspace import SHARED_FOLDER_SETTING, as_lookup, materialize, shared_folder
+from beatbook.workspace import (
+    SHARED_FOLDER_SETTING,
+    as_lookup,
+    materialize,
+    output_folder,
+    shared_folder,
+    store,
+    temporary_tables,
+)
 
 
 def session_without_shared_folder(master: str) -> Mock:
@@ -47,3 +55,15 @@ def test_only_a_reserved_path_can_be_released(spark, tmp_path):
     assert own.exists()
     folders.release(str(own))
     assert tmp_path.exists() and not own.exists()
+
+
+def test_a_block_removes_only_its_own_intermediate_tables_even_if_it_fails(spark):
+    shared, output = Path(spark.conf.get(SHARED_FOLDER_SETTING)), output_folder(spark, None)
+    earlier = store(spark.range(3))
+    before = set(shared.glob("table-*"))
+    with pytest.raises(InterruptedError), temporary_tables(spark):
+        store(earlier.where("id > 0")).write.parquet(output)
+        assert len(set(shared.glob("table-*")) - before) == 1
+        raise InterruptedError
+    assert set(shared.glob("table-*")) == before
+    assert earlier.count() == 3 and spark.read.parquet(output).count() == 2
