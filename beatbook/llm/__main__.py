@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from beatbook.llm.jobs import JOBS
 from beatbook.session import build_session
+from beatbook.workspace import temporary_tables
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -20,7 +21,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
     parser.add_argument("output", help="a new folder for the result, as Parquet")
     args = parser.parse_args(argv)
-    JOBS[args.job](build_session(f"beatbook {args.job}"), args.data_dir).write.parquet(args.output)
+    spark = build_session(f"beatbook {args.job}")
+    with temporary_tables(spark):
+        JOBS[args.job](spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
