@@ -1,8 +1,8 @@
 """Live counts of incidents instead of messages, where one incident may send many.
 
-What is known about each incident lies in Spark's state store. A batch looks up only the incidents
-that it mentions, and emits what they add to or take from each type's counts. Inside the state an
-unknown type is the empty text, which no unwrapped value can be.
+What is known about each incident lies in Spark's state store. A batch looks up only the buckets of
+the incidents that it mentions, and emits what these add to or take from each type's counts. Inside
+the state an unknown type is the empty text, which no unwrapped value can be.
 """
 
 from collections.abc import Sequence

@@ -1,5 +1,6 @@
 """Steps that keep the work of a batch small, however much came before and however often."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -7,7 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
+
+# This decides where a key's state lies, so a checkpoint is only good for the number that wrote it.
+_STATE_BUCKETS = 2**16
 
 
 def once_per_key(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -53,26 +57,41 @@ def folded_nearby(stream: DataFrame, folds: Mapping[str, str]) -> DataFrame:
 def per_key(
     stream: DataFrame, key: Sequence[str], transition: Callable, state: str, emitted: str
 ) -> DataFrame:
-    """Keep a ``state`` for each key in Spark's state store; a batch touches only its own keys.
+    """Keep a ``state`` for each key in Spark's state store; a batch changes only its own keys.
 
     ``transition`` gets the state and the key's new rows without the key columns. The result has the
     key and the ``emitted`` columns. It needs append mode, and the rows must have no nulls.
+
+    Handing a group to Python costs far more than a transition, so keys are grouped in buckets by
+    their hash. A backlog pays that cost once per bucket, however many keys it has, and a small
+    batch loads only the buckets of its keys. A bucket holds one array per key and state column.
     """
-    values = [name for name in stream.columns if name not in key]
-    schema = StructType([*(stream.schema[name] for name in key), *StructType.fromDDL(emitted)])
-
-    def update(group: tuple, frames: Iterator[pd.DataFrame], kept: GroupState):
-        rows = (tuple(row[len(group) :]) for frame in frames for row in frame.to_numpy(object))
-        new_state, results = transition(kept.getOption, rows)
-        kept.update(new_state)
-        if results:
-            keyed = [(*group, *row) for row in results]
+    width, values = len(key), [name for name in stream.columns if name not in key]
+    key_fields = [stream.schema[name] for name in key]
+    schema = StructType([*key_fields, *StructType.fromDDL(emitted)])
+    kept_fields = [*key_fields, *StructType.fromDDL(state)]
+    arrays = StructType([StructField(kept.name, ArrayType(kept.dataType)) for kept in kept_fields])
+
+    def update(_bucket: tuple, frames: Iterator[pd.DataFrame], kept: GroupState):
+        arrived = defaultdict(list)
+        for frame in frames:
+            for row in frame.to_numpy(object).tolist():
+                arrived[tuple(row[:width])].append(tuple(row[width:-1]))
+        states = {entry[:width]: entry[width:] for entry in zip(*kept.getOption or ())}
+        keyed = []
+        for group, rows in arrived.items():
+            states[group], results = transition(states.get(group), rows)
+            keyed += [(*group, *row) for row in results]
+        entries = [(*group, *fields) for group, fields in states.items()]
+        kept.update(tuple(map(list, zip(*entries))))
+        if keyed:
             yield pd.DataFrame(keyed, columns=schema.names, dtype=object)
 
+    bucket = F.crc32(F.concat_ws(",", *key)) % _STATE_BUCKETS
     return (
-        stream.select(*key, *values)
-        .groupBy(*key)
-        .applyInPandasWithState(update, schema, state, "append", GroupStateTimeout.NoTimeout)
+        stream.select(*key, *values, bucket.alias("_bucket"))
+        .groupBy("_bucket")
+        .applyInPandasWithState(update, schema, arrays, "append", GroupStateTimeout.NoTimeout)
     )
 
 

@@ -1,6 +1,6 @@
 """A batch costs what its own messages cost, and comes when its timer says. Messages are made up."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -10,7 +10,8 @@ from beatbook.sources.keyed_table import KeyedTable
 from beatbook.streaming.boards import BlockBoard, DomesticBoard, TypeBoard, YearBoard
 from beatbook.streaming.history import record_snapshots
 from beatbook.streaming.state import folded_nearby, greatest_nearby
-from tests.support import assert_rows, deliver, incident, message, write_tables
+from tests.awkward import awkward_tables
+from tests.support import assert_matches_sql, assert_rows, deliver, incident, message, write_tables
 
 
 def incidents_sent(numbers: range) -> list[dict]:
@@ -53,6 +54,40 @@ def test_a_small_batch_reads_no_more_after_the_state_has_grown_a_hundredfold(
     assert query.lastProgress.numInputRows <= 12 and max(table_rows, default=0) <= 1
 
 
+@pytest.fixture
+def in_three_buckets(spark, tmp_path, monkeypatch, awkward_dir):
+    """Runs a job on one more delivery, and checks that Python got at most three groups."""
+    monkeypatch.setattr("beatbook.streaming.state._STATE_BUCKETS", 3, raising=False)
+
+    def run(name: str, messages: list[dict]):
+        job = LIVE_JOBS[name].with_tables(spark, str(tmp_path / "job"), awkward_dir)
+        query = job.start(deliver(tmp_path / "inbox", messages), follow=False)
+        query.awaitTermination()
+        steps = {state.operatorName: state for state in query.lastProgress.stateOperators}
+        assert 0 < steps["applyInPandasWithState"].numRowsUpdated <= 3
+        return job.result()
+
+    return run
+
+
+def test_incidents_that_share_a_bucket_match_only_their_own_flags(in_three_buckets):
+    def flag(number: int) -> dict:
+        sent_at = datetime(2018, 6, 1) - timedelta(seconds=60 if number < 120 else 61)
+        return message(FLAG_TOPIC, number, str(number), str(number % 4 == 0), sent_at=sent_at)
+
+    types = [message(TYPE_TOPIC, n, str(n), "AB"[n % 2]) for n in range(200)]
+    assert_rows(in_three_buckets("domestic_by_type", types), [])
+    shares = in_three_buckets("domestic_by_type", [flag(n) for n in range(160)])
+    assert_rows(shares, [("A", 60, 30, 50.0), ("B", 60, 0, 0.0)])
+
+
+@pytest.mark.parametrize("name", ["block_bursts", "block_record_alerts"])
+def test_blocks_that_share_a_bucket_keep_their_own_state(in_three_buckets, awkward_dir, name):
+    messages = awkward_tables()["topic_messages"]
+    in_three_buckets(name, messages[::2])
+    assert_matches_sql(in_three_buckets(name, messages[1::2]), f"stream_{name}", awkward_dir)
+
+
 def test_a_hot_key_reaches_its_state_as_few_rows(spark):
     rows = spark.range(30_000, numPartitions=1).selectExpr("'hot' AS key", "id")
     firsts = range(0, 30_000, 10_000)
