@@ -81,6 +81,17 @@ def test_incidents_that_share_a_bucket_match_only_their_own_flags(in_three_bucke
     assert_rows(shares, [("A", 60, 30, 50.0), ("B", 60, 0, 0.0)])
 
 
+def test_a_revision_leaves_the_other_incidents_of_its_bucket_alone(in_three_buckets):
+    def counts_after(numbers: range, kind: str | None, day: int):
+        time = datetime(2018, 6, day)
+        sent = [message(TYPE_TOPIC, 1_000 * day + n, str(n), kind, sent_at=time) for n in numbers]
+        return in_three_buckets("current_type_counts", sent * 2)
+
+    assert_rows(counts_after(range(200), "A", day=1), [("A", 200)])
+    assert_rows(counts_after(range(50), None, day=3), [("A", 150), (None, 50)])
+    assert_rows(counts_after(range(20, 210), "B", day=2), [("B", 160), (None, 50)])
+
+
 @pytest.mark.parametrize("name", ["block_bursts", "block_record_alerts"])
 def test_blocks_that_share_a_bucket_keep_their_own_state(in_three_buckets, awkward_dir, name):
     messages = awkward_tables()["topic_messages"]
