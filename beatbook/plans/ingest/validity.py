@@ -2,25 +2,55 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatbook.functions.arithmetic import floor_div
 from beatbook.functions.times import second_number
-from beatbook.operators.running import SLICE, with_preceding
+from beatbook.operators.filters import where_known
+from beatbook.operators.running import SLICE, SLICE_ROWS, with_preceding
 from beatbook.operators.versions import changed_fields
 from beatbook.schema import RECORD_FIELDS
 from beatbook.sources.tables import read_incidents
 from beatbook.workspace import as_lookup, output_folder, store
 
 _VERSION = ["id", "updated_at"]
-# The versions of one incident are numbered in slices of this length, each in a task of its own.
+# The versions of a busy incident are numbered in slices of this length, each in a task of its own.
 _SLICE_SECONDS = 600
 
 
-def with_validity(incidents: DataFrame) -> DataFrame:
+def with_validity(incidents: DataFrame, busy_above: int = SLICE_ROWS) -> DataFrame:
     """Each version once, with its ``version_no``, ``valid_to`` and ``changed_fields``.
 
+    An incident's rows are shuffled once and compared in order. With more than ``busy_above`` rows
+    they are spread over many tasks instead, which takes several shuffles. So are incidents that
+    lack an id or a filing time, as a row without these must not be linked to another.
+    """
+    irregular = (F.count("*") > busy_above) | F.bool_or(F.isnull("id") | F.isnull("updated_at"))
+    ids = incidents.groupBy(F.col("id").alias("sliced_id")).agg(irregular.alias("irregular"))
+    ids = as_lookup(ids.where("irregular"))
+    usual = where_known(incidents, "id").join(ids, F.col("id") == F.col("sliced_id"), "left_anti")
+    sliced = incidents.join(ids, F.col("id").eqNullSafe(F.col("sliced_id")), "left_semi")
+    return _validity_in_one_pass(usual).unionByName(_validity_in_slices(sliced))
+
+
+def _validity_in_one_pass(incidents: DataFrame) -> DataFrame:
+    """Copies lie side by side in the order of filing, so the one sort also serves to drop them."""
+    filed = Window.partitionBy("id").orderBy("updated_at")
+    is_new = ~F.lag("updated_at").over(filed).eqNullSafe(F.col("updated_at"))
+    versions = incidents.withColumn("is_new", is_new).where("is_new")
+    compared = versions.select(
+        *RECORD_FIELDS,
+        F.row_number().over(filed).cast("long").alias("version_no"),
+        F.lead("updated_at").over(filed).alias("valid_to"),
+        F.lag(F.struct(*RECORD_FIELDS)).over(filed).alias("old"),
+    )
+    return compared.withColumn("changed_fields", changed_fields(F.col("old"))).drop("old")
+
+
+def _validity_in_slices(incidents: DataFrame) -> DataFrame:
+    """No task gets all versions of an incident.
+
     Only ids and filing times are put in order. Whole rows then meet their predecessors in joins on
     id and filing time, which are unique however often one incident was revised.
     """

@@ -22,6 +22,7 @@ from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA, SEND_ORD
 from beatbook.sources.lines import scan_numbered_lines, scan_text_lines
 from beatbook.sources.tables import read_export
 from beatbook.sources.topics import broker_options, from_kafka, scan_topic_folder, to_kafka
+from beatbook.workspace import store
 from tests.support import assert_rows, frame, incident, numbered, only_file, rows_of
 
 
@@ -181,6 +182,42 @@ def test_exactly_one_version_holds_from_the_first_filing_on(spark):
         assert rows_of(as_it_stood(history, datetime(year, 1, 1)).select("block")) == blocks
 
 
+def test_usual_incidents_get_their_validity_in_one_shuffle_and_are_not_stored(spark, monkeypatch):
+    stored = []
+
+    def noted_store(rows):
+        stored.append(store(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("beatbook.plans.ingest.validity.store", noted_store)
+    rows = [incident(n // 3, updated_at=datetime(2010 + n % 3, 1, 1)) for n in range(60)]
+    history = with_validity(frame(spark, rows * 2, RECORD_SCHEMA))
+    assert sorted(row.version_no for row in history.collect()) == [1] * 20 + [2] * 20 + [3] * 20
+    assert sum(table.count() for table in stored) == 0
+    final_plan = history._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("busy_above", [0, 5, 100])
+def test_validity_is_the_same_for_busy_and_usual_incidents(spark, busy_above):
+    first, second, third = (datetime(2020, 1, 1, 0, minute) for minute in (0, 1, 30))
+    expected = [
+        (1, None, first, 1, second, None),
+        (1, "", second, 2, third, "block"),
+        (1, "", third, 3, None, ""),
+        (2, "A", first, 1, third, None),
+        (2, "a", third, 2, None, "block"),
+        (3, "A", None, 1, None, None),
+        (3, "B", first, 1, None, None),
+        (None, "A", first, 1, None, None),
+        (None, "B", second, 1, None, None),
+    ]
+    rows = [incident(n, block=block, updated_at=time) for n, block, time, *_ in expected]
+    history = with_validity(frame(spark, rows[::-1] * 2, RECORD_SCHEMA), busy_above)
+    shown = ("id", "block", "updated_at", "version_no", "valid_to", "changed_fields")
+    assert_rows(history.select(*shown), expected)
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, merged):
     before = rows_of(merged.read())
     feed = frame(spark, numbered([feed_line(1, "NEW", 2021)]), LINE_SCHEMA)
