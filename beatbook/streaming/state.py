@@ -7,11 +7,15 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import StructType
+
+from beatbook.streaming.buckets import pack, unpack
 
 # This decides where a key's state lies, so a checkpoint is only good for the number that wrote it.
-_STATE_BUCKETS = 2**16
+# More buckets cost a large batch more calls of Python; fewer make a small batch copy more bytes.
+_STATE_BUCKETS = 2**14
 
 
 def once_per_key(stream: DataFrame, key: list[str]) -> DataFrame:
@@ -64,34 +68,32 @@ def per_key(
 
     Handing a group to Python costs far more than a transition, so keys are grouped in buckets by
     their hash. A backlog pays that cost once per bucket, however many keys it has, and a small
-    batch loads only the buckets of its keys. A bucket holds one array per key and state column.
+    batch loads only the buckets of its keys. A bucket is stored as packed bytes, of which only the
+    states of the batch's own keys are converted, so the other keys cost it little more than a copy.
     """
     width, values = len(key), [name for name in stream.columns if name not in key]
     key_fields = [stream.schema[name] for name in key]
     schema = StructType([*key_fields, *StructType.fromDDL(emitted)])
-    kept_fields = [*key_fields, *StructType.fromDDL(state)]
-    arrays = StructType([StructField(kept.name, ArrayType(kept.dataType)) for kept in kept_fields])
+    empty = pa.array([], to_arrow_type(StructType([*key_fields, *StructType.fromDDL(state)])))
 
     def update(_bucket: tuple, frames: Iterator[pd.DataFrame], kept: GroupState):
         arrived = defaultdict(list)
         for frame in frames:
             for row in frame.to_numpy(object).tolist():
                 arrived[tuple(row[:width])].append(tuple(row[width:-1]))
-        states = {entry[:width]: entry[width:] for entry in zip(*kept.getOption or ())}
+        states, others = unpack(kept.get[0], arrived) if kept.exists else ({}, empty)
         keyed = []
         for group, rows in arrived.items():
             states[group], results = transition(states.get(group), rows)
             keyed += [(*group, *row) for row in results]
-        entries = [(*group, *fields) for group, fields in states.items()]
-        kept.update(tuple(map(list, zip(*entries))))
+        kept.update((pack(states, others),))
         if keyed:
             yield pd.DataFrame(keyed, columns=schema.names, dtype=object)
 
     bucket = F.crc32(F.concat_ws(",", *key)) % _STATE_BUCKETS
-    return (
-        stream.select(*key, *values, bucket.alias("_bucket"))
-        .groupBy("_bucket")
-        .applyInPandasWithState(update, schema, arrays, "append", GroupStateTimeout.NoTimeout)
+    buckets = stream.select(*key, *values, bucket.alias("_bucket")).groupBy("_bucket")
+    return buckets.applyInPandasWithState(
+        update, schema, "packed binary", "append", GroupStateTimeout.NoTimeout
     )
 
 

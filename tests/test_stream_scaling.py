@@ -2,12 +2,14 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pytest
 
 from beatbook.catalog import LIVE_JOBS
 from beatbook.schema import FLAG_TOPIC, RECORD_TOPIC, TYPE_TOPIC
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.streaming.boards import BlockBoard, DomesticBoard, TypeBoard, YearBoard
+from beatbook.streaming.buckets import pack, unpack
 from beatbook.streaming.history import record_snapshots
 from beatbook.streaming.state import folded_nearby, greatest_nearby
 from tests.awkward import awkward_tables
@@ -99,6 +101,27 @@ def test_blocks_that_share_a_bucket_keep_their_own_state(in_three_buckets, awkwa
     assert_matches_sql(in_three_buckets(name, messages[1::2]), f"stream_{name}", awkward_dir)
 
 
+def test_a_backlog_calls_python_for_at_most_every_third_incident(spark, tmp_path):
+    sent = [message(TYPE_TOPIC, n, str(n), "AB"[n % 2]) for n in range(50_000)]
+    job = LIVE_JOBS["current_type_counts"](spark, str(tmp_path / "job"))
+    query = job.start(deliver(tmp_path / "inbox", sent), follow=False)
+    query.awaitTermination()
+    assert_rows(job.result(), [("A", 25_000), ("B", 25_000)])
+    assert 3 * query.lastProgress.stateOperators[0].numRowsUpdated <= len(sent)
+
+
+def test_only_the_wanted_states_of_a_bucket_are_converted():
+    run = pa.struct({"first": pa.int64(), "type": pa.string()})
+    entry = pa.struct({"key": pa.string(), "period": pa.int64(), "runs": pa.list_(run)})
+    stored = {(str(n), p): ([(2**62 + n, "É")] * p,) for n in range(500) for p in range(3)}
+    states, others = unpack(pack(stored, pa.array([], entry)), [("7", 2), ("new", 2)])
+    assert states == {("7", 2): stored["7", 2]} and len(others) == len(stored) - 1
+
+    states = {("7", 2): ([],), ("new", 2): ([(1, "")],)}
+    everything, others = unpack(pack(states, others), stored | states)
+    assert everything == stored | states and len(others) == 0
+
+
 def test_a_hot_key_reaches_its_state_as_few_rows(spark):
     rows = spark.range(30_000, numPartitions=1).selectExpr("'hot' AS key", "id")
     firsts = range(0, 30_000, 10_000)
