Shuffle whole rows once in current_incidents

Symptom: current_incidents shuffled 439 MB for 0.06 GB of input.
Evidence: Whole rows crossed two shuffles, 218 MB by id and filing time and then 221 MB by id.
Fix: One shuffle by id now serves both groupings. A first pass over the id column picks out very busy incidents, which stay spread over many tasks. Results are unchanged.
Effect: at 1 GB of input CPU 436 -> 427 s, shuffle 4.51 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.46 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 185 MB; at 6 GB of input CPU 1744 -> 1695 s, shuffle 27.65 -> 11.26 GB, spill 0.00 -> 0.00 GB, read 8.90 -> 9.21 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 839 -> 185 MB; with hot keys, at 1 GB of input CPU 440 -> 397 s, shuffle 4.45 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.44 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 503 -> 185 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatbook.operators.records import USUAL_CSV, CsvFormat, parse_records
+from beatbook.operators.running import SLICE_ROWS
 from beatbook.operators.versions import current_rows, latest_rows
 from beatbook.schema import LINE_SCHEMA, RECORD_DDL, RECORD_FIELDS
 from beatbook.sources.keyed_table import KeyedTable
@@ -11,6 +12,9 @@ from beatbook.sources.lines import with_file_paths
 from beatbook.sources.tables import read_feed, read_incidents
 from beatbook.workspace import output_folder, store
 
+# A summary of this many ids misses none that holds a thousandth of the rows.
+_TRACKED_IDS = 10_000
+
 
 def reduce_history(incidents: DataFrame) -> DataFrame:
     """Each incident's current row, with the number of its versions and of its stored rows."""
@@ -25,6 +29,22 @@ def reduce_history(incidents: DataFrame) -> DataFrame:
     return reduced.select("row.*", "versions", "stored_rows")
 
 
+def gather_and_reduce(incidents: DataFrame, busy_above: int = SLICE_ROWS) -> DataFrame:
+    """:func:`reduce_history` after one shuffle by id, which serves both of its groupings.
+
+    That would give all rows of a very busy id to one task. So a summary of the id column, of fixed
+    size, first picks out those with more than ``busy_above`` rows, which are spread by version
+    instead. It only chooses an incident's way: both give the same, exact result.
+    """
+    leaders = incidents.selectExpr(f"inline(approx_top_k(id, {_TRACKED_IDS}, {_TRACKED_IDS}))")
+    busy_ids = [row.item for row in leaders.where(F.col("count") > busy_above).collect()]
+    if not busy_ids:
+        return reduce_history(incidents.repartition("id"))
+    is_busy = F.isnull("id") | F.col("id").isin([key for key in busy_ids if key is not None])
+    usual = incidents.where(~is_busy).repartition("id")
+    return reduce_history(usual).unionByName(reduce_history(incidents.where(is_busy)))
+
+
 class MergedIncidents:
     """Current incidents into which CSV feeds are merged.
 
@@ -97,7 +117,7 @@ def current_incidents(
     the last filed record with its numbers of ``versions`` and ``stored_rows``.
     """
     table = f"{output_folder(spark, output_root)}/current_incidents"
-    current = reduce_history(read_incidents(spark, data_dir))
+    current = gather_and_reduce(read_incidents(spark, data_dir))
     current.write.parquet(table)
     return spark.read.schema(current.schema).parquet(table)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from beatbook.cli import main
 from beatbook.operators.records import record_lines
-from beatbook.plans.ingest.current import MergedIncidents
+from beatbook.plans.ingest.current import MergedIncidents, gather_and_reduce, reduce_history
 from beatbook.plans.ingest.load import read_loaded
 from beatbook.plans.ingest.preview import preview_feed
 from beatbook.plans.ingest.quarantine import quarantine_lines
@@ -282,3 +282,22 @@ def test_a_location_names_brokers_and_client_settings():
     assert broker_options("kafka://a:1,b:2") == servers
     secured = broker_options("kafka://a:1,b:2?security.protocol=SSL")
     assert secured == servers | {"kafka.security.protocol": "SSL"}
+
+
+@pytest.mark.parametrize("busy_above", [0, 2, 3, 100])
+def test_busy_and_usual_incidents_are_reduced_alike(spark, busy_above):
+    def filed(number: int | None, year: int | None, block: str | None) -> dict:
+        return incident(number, updated_at=year and datetime(year, 1, 1), block=block)
+
+    rows = [filed(1, 2018, "A"), filed(1, 2020, None), filed(1, 2020, None), filed(1, 2019, "B")]
+    rows += [filed(None, 2019, "C"), filed(None, 2018, "D"), filed(None, 2018, "D")]
+    rows += [filed(2, None, "E"), filed(2, 2018, "F"), filed(3, 2018, "G")]
+    rows += [filed(4, None, "H")] * 3
+    history = frame(spark, rows, RECORD_SCHEMA)
+    current = gather_and_reduce(history, busy_above)
+    assert_rows(current, rows_of(reduce_history(history)))
+    assert_rows(
+        current.select("id", "block", "versions", "stored_rows"),
+        [(1, None, 3, 4), (None, "C", 2, 3), (2, "F", 2, 2), (3, "G", 1, 1), (None, None, 1, 3)],
+    )
+    assert_rows(gather_and_reduce(history.limit(0), busy_above), [])

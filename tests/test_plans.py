@@ -10,14 +10,14 @@ from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import payload_records
 from beatbook.operators.records import parse_records
 from beatbook.operators.versions import current_rows
-from beatbook.plans.ingest.current import reduce_history
+from beatbook.plans.ingest.current import gather_and_reduce, reduce_history
 from beatbook.plans.ingest.load import load_lines, read_loaded
 from beatbook.plans.places.hotspots import join_hot_cells
 from beatbook.plans.quality.linked_reports import link_reports
 from beatbook.plans.quality.places import complete_places
 from beatbook.plans.quality.revisions import revised_versions
 from beatbook.plans.report.questions import count_years
-from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from beatbook.schema import LINE_SCHEMA, MESSAGE_SCHEMA, RECORD_SCHEMA
 from beatbook.sources.keyed_table import KeyedTable
 from beatbook.sources.tables import read_export, read_incidents, read_messages
 from beatbook.workspace import materialize
@@ -95,6 +95,30 @@ def test_the_history_is_reduced_in_one_scan(spark, awkward_dir, plan):
     assert plan(reduce_history(read_incidents(spark, awkward_dir))).count("FileScan") == 1
 
 
+def test_whole_rows_are_shuffled_once_for_the_current_table(spark, awkward_dir, plan, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    writer = frames.write.fget
+
+    def explained_writer(rows: DataFrame):
+        plans.append(plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(frames, "write", property(explained_writer))
+    JOBS["current_incidents"](spark, awkward_dir)
+    assert [text.count("Exchange") for text in plans] == [1]
+
+
+@pytest.mark.parametrize("busy_id", ["0", "NULL"])
+def test_only_a_busy_incident_is_spread_by_version(spark, plan, busy_id):
+    history = spark.range(100_000, numPartitions=4).selectExpr(
+        f"if(id % 500 = 0, {busy_id}, id) AS id",
+        "TIMESTAMP_NTZ '2018-01-01' + id * INTERVAL 1 SECOND AS updated_at",
+    )
+    by_version = re.compile(r"hashpartitioning\(id#\w+, updated_at")
+    assert by_version.search(plan(gather_and_reduce(history.to(RECORD_SCHEMA), 150)))
+    assert not by_version.search(plan(gather_and_reduce(history.to(RECORD_SCHEMA), 250)))
+
+
 def test_a_small_merge_reads_only_the_ranges_of_its_ids(spark, tmp_path, plan):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(10_000), 0)
