@@ -51,17 +51,11 @@ def trace_domestic_repeats(incidents: DataFrame) -> DataFrame:
 
 def measure_near_repeats(incidents: DataFrame, radius: int = 200, max_days: int = 7) -> DataFrame:
     """Per type and year, the incidents with one of their type within reach on an earlier date."""
-    known = located(where_known(current_rows(incidents), "primary_type", "occurred_at"))
+    dated = incidents.withColumn("day", F.unix_date(day_of("occurred_at")))
+    known = located(where_known(current_rows(dated), "primary_type", "day"))
     # Incidents of one type, day and point share their answer, so they are looked up as one site.
-    sites = materialize(
-        count_by_key(
-            known,
-            "primary_type",
-            F.unix_date(day_of("occurred_at")).alias("day"),
-            F.col("x_coord").alias("x"),
-            F.col("y_coord").alias("y"),
-        )
-    )
+    point = F.col("x_coord").alias("x"), F.col("y_coord").alias("y")
+    sites = materialize(count_by_key(known, "primary_type", "day", *point))
     repeats = _followers(sites, radius, max_days).withColumnRenamed("total", "near_repeats")
     return (
         sites.unionByName(repeats, allowMissingColumns=True)
@@ -99,46 +93,50 @@ def _followers(sites: DataFrame, radius: int, max_days: int) -> DataFrame:
     whole metres, so a patch has at most radius squared points, and a tile is reached by a fixed
     number of patches. The semi join stops at a site's first match and skips a patch whose bounding
     box is out of reach.
+
+    A patch is sent to every tile that it reaches, so it states its place only once. The box's size
+    and the steps from its own tile are small numbers that compress well, and a patch of one point
+    needs no list, as that point is its box.
     """
-    kind, x, y, day = "primary_type", F.col("x"), F.col("y"), F.col("day")
-    square_x, square_y = floor_div(x, radius), floor_div(y, radius)
-    period = _TILE_SPAN * max_days
+    kind, x, y, day = F.col("primary_type"), F.col("x"), F.col("y"), F.col("day")
+    square = floor_div(x, radius).alias("i"), floor_div(y, radius).alias("j")
+    side, period = _TILE_SPAN * radius, _TILE_SPAN * max_days
 
-    def tiles(column: str, before: int, after: int, width: int) -> Column:
-        first, last = (floor_div(F.col(column) + step, width) for step in (before, after))
+    def steps(column: str, before: int, after: int, size: int) -> Column:
+        first, last = (floor_div(F.pmod(column, size) + shift, size) for shift in (before, after))
         return F.explode(F.sequence(first, last))
 
     patches = (
-        sites.groupBy(day.alias("patch_day"), square_x.alias("i"), square_y.alias("j"), kind)
-        .agg(
-            F.collect_list(F.struct(x, y)).alias("points"),
-            F.min(x).alias("west"),
-            F.max(x).alias("east"),
-            F.min(y).alias("south"),
-            F.max(y).alias("north"),
-        )
-        .withColumn("tile_x", tiles("i", -1, 1, _TILE_SPAN))
-        .withColumn("tile_y", tiles("j", -1, 1, _TILE_SPAN))
-        .withColumn("period", tiles("patch_day", 1, max_days, period))
-        .withColumnRenamed(kind, "patch_type")
+        sites.groupBy(kind.alias("patch_type"), day.alias("patch_day"), *square)
+        .agg(F.collect_list(F.struct(x, y)).alias("points"))
+        .withColumn("west", F.array_min("points.x"))
+        .withColumn("south", F.array_min("points.y"))
+        .withColumn("width", F.array_max("points.x") - F.col("west"))
+        .withColumn("height", F.array_max("points.y") - F.col("south"))
+        .withColumn("points", F.when(F.size("points") > 1, F.col("points")))
+        .withColumn("step_x", steps("west", -radius, radius, side))
+        .withColumn("step_y", steps("south", -radius, radius, side))
+        .withColumn("step_period", steps("patch_day", 1, max_days, period))
     )
-    own_tile = [
-        floor_div(square_x, _TILE_SPAN),
-        floor_div(square_y, _TILE_SPAN),
-        floor_div(day, period),
+    own_tile = [floor_div(x, side), floor_div(y, side), floor_div(day, period)]
+    reached_tile = [
+        floor_div(F.col("west"), side) + F.col("step_x"),
+        floor_div(F.col("south"), side) + F.col("step_y"),
+        floor_div(F.col("patch_day"), period) + F.col("step_period"),
     ]
 
     def in_reach(dx: Column, dy: Column) -> Column:
         return dx * dx + dy * dy <= radius * radius
 
-    def outside(value: Column, low: str, high: str) -> Column:
-        return F.greatest(F.col(low) - value, value - F.col(high), F.lit(0))
+    def outside(value: Column, low: str, size: str) -> Column:
+        return F.greatest(F.col(low) - value, value - F.col(low) - F.col(size), F.lit(0))
 
+    near_a_point = F.exists("points", lambda point: in_reach(point["x"] - x, point["y"] - y))
     matches = [
-        F.xxhash64(kind, *own_tile) == F.xxhash64("patch_type", "tile_x", "tile_y", "period"),
-        F.col(kind) == F.col("patch_type"),
+        F.xxhash64(kind, *own_tile) == F.xxhash64("patch_type", *reached_tile),
+        kind == F.col("patch_type"),
         (day - F.col("patch_day")).between(1, max_days),
-        in_reach(outside(x, "west", "east"), outside(y, "south", "north")),
-        F.exists("points", lambda point: in_reach(point["x"] - x, point["y"] - y)),
+        in_reach(outside(x, "west", "width"), outside(y, "south", "height")),
+        F.isnull("points") | near_a_point,
     ]
     return sites.join(patches.hint("merge"), matches, "left_semi")

@@ -1,13 +1,14 @@
 """Results at the very limits of the jobs' rules, worked out by hand on made-up rows."""
 
 import json
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from beatbook.catalog import JOBS
 from beatbook.schema import DATE_TOPIC, FLAG_TOPIC, RECORD_TOPIC, TYPE_TOPIC
-from tests.support import assert_rows, incident, message, write_tables
+from tests.support import assert_matches_sql, assert_rows, incident, message, write_tables
 
 START = datetime(2018, 6, 1)
 
@@ -40,6 +41,37 @@ def test_a_near_repeat_is_within_200_metres_and_1_to_7_dates_later(run):
     assert_rows(run("near_repeat_share", incidents=rows), expected)
 
 
+def test_a_near_repeat_needs_a_current_and_complete_incident_in_reach(run):
+    def theft(number: int | None, x: int | None, y: int, day: int, **fields) -> dict:
+        place = {"x_coord": x, "y_coord": y, "occurred_at": after(days=day)}
+        return incident(number, primary_type="THEFT", **place) | fields
+
+    # The third is in reach of the box around the first two, but of neither point.
+    rows = [theft(1, 1, 199, 0), theft(2, 199, 1, 0), theft(3, -10, -10, 1)]
+    rows += [theft(4, 399, 1, 1)] * 2 + [theft(None, 399, 1, 1)] * 2
+    rows += [theft(5, 2**63 - 1, -(2**63), 0), theft(6, 2**63 - 201, -(2**63), 7)]
+    # None of these makes the third a repeat.
+    rows += [theft(7, -10, -10, 0), theft(7, None, -10, 0, updated_at=datetime(2021, 1, 1))]
+    rows += [theft(8, -10, -10, 0, primary_type=None), theft(9, -10, -10, 0, occurred_at=None)]
+    rows += [theft(10, 0, 0, 0)]
+    assert_rows(run("near_repeat_share", incidents=rows), [("THEFT", 2018, 7, 3, 300 / 7)])
+
+
+def test_near_repeats_are_found_across_tile_borders_on_both_sides_of_zero(run, tmp_path):
+    draw = random.Random(1).randint
+    rows = [
+        incident(
+            number,
+            primary_type=f"T{spread}",
+            x_coord=draw(-spread, spread),
+            y_coord=draw(-spread, spread),
+            occurred_at=datetime(1970, 1, 1) + timedelta(days=draw(-days, days)),
+        )
+        for number, (spread, days) in enumerate([(1_000, 60), (2_000, 1)] * 600)
+    ]
+    assert_matches_sql(run("near_repeat_share", incidents=rows), "near_repeat_share", str(tmp_path))
+
+
 def test_a_prior_domestic_incident_counts_for_exactly_30_days(run):
     times = [START, START, after(days=30), after(days=30, microseconds=1)]
     rows = [incident(n, block="A", domestic=True, occurred_at=at) for n, at in enumerate(times)]

@@ -119,6 +119,17 @@ def test_only_a_busy_incident_is_spread_by_version(spark, plan, busy_id):
     assert not by_version.search(plan(gather_and_reduce(history.to(RECORD_SCHEMA), 250)))
 
 
+def test_near_repeats_shuffle_no_times_and_derive_boxes_from_points(
+    spark, awkward_dir, plan, monkeypatch
+):
+    monkeypatch.setattr("beatbook.plans.places.repeats.materialize", lambda rows: rows)
+    text = plan(JOBS["near_repeat_share"](spark, awkward_dir), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", text)
+    columns = set(re.findall(r"(\w+)#", " ".join(shuffled)))
+    assert {"day", "west", "south"} <= columns
+    assert not columns & {"occurred_at", "min", "max", "i", "j"}
+
+
 def test_a_small_merge_reads_only_the_ranges_of_its_ids(spark, tmp_path, plan):
     table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
     table.replace(spark.range(10_000), 0)
