Parse each time once when export_incident_csv reads its files back

Symptom: Reading the files back took 29 of export_incident_csv's 46 task seconds.
Evidence: The generated code parsed every time in a chosen format three times, six parser calls per record. No scan or stage was repeated.
Fix: parse_time now words its conditions so that Spark shares one parse among all uses. Results are unchanged.
Effect: at 1 GB of input CPU 862 -> 607 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 3.76 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3662 -> 2606 s, shuffle 10.81 -> 10.81 GB, spill 0.00 -> 0.00 GB, read 22.80 -> 22.80 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 756 -> 637 s, shuffle 1.76 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -40,7 +40,9 @@ def parse_time(text: Column, pattern: str) -> Column:
     if pattern == CLOCK_FORMAT:
         return parse_clock_time(text)
     time = F.from_csv(text, "time timestamp_ntz", _as_one_field(pattern))["time"]
-    return F.when(F.upper(format_time(time, pattern)) == F.upper(text), time)
+    is_exact = F.upper(format_time(time, pattern)) == F.upper(text)
+    # As both conditions use the time, Spark parses it once instead of at each of its uses.
+    return F.when(time.isNull(), None).when(is_exact, time)
 
 
 def format_time(time: Column, pattern: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from beatbook.cli import main
-from beatbook.operators.records import record_lines
+from beatbook.operators.records import CsvFormat, parse_records, record_lines
 from beatbook.plans.ingest.current import MergedIncidents, gather_and_reduce, reduce_history
 from beatbook.plans.ingest.load import read_loaded
 from beatbook.plans.ingest.preview import preview_feed
@@ -301,3 +301,13 @@ def test_busy_and_usual_incidents_are_reduced_alike(spark, busy_above):
         [(1, None, 3, 4), (None, "C", 2, 3), (2, "F", 2, 2), (3, "G", 1, 1), (None, None, 1, 3)],
     )
     assert_rows(gather_and_reduce(history.limit(0), busy_above), [])
+
+
+def test_only_a_real_time_written_exactly_in_the_chosen_format_is_read(spark):
+    # Deliberately faulty times, made up for the test.
+    faulty = ["", " ", "soon", "02/30/2016 13:05:09", "2/29/2016 13:05:09", "02/28/2016 24:00:00"]
+    lines = [f"1,,{text}" for text in faulty] + ["1", "", *["2,,02/29/2016 13:05:09"] * 2]
+    csv = CsvFormat("ID,", "MM/dd/yyyy HH:mm:ss")
+    records = parse_records(frame(spark, numbered(lines), LINE_SCHEMA), csv=csv)
+    expected = [(1, None)] * 7 + [(2, datetime(2016, 2, 29, 13, 5, 9))] * 2
+    assert_rows(records.select("id", "occurred_at"), expected)

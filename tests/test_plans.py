@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from beatbook.catalog import JOBS
 from beatbook.operators.filters import qualifying, where_known
 from beatbook.operators.messages import payload_records
-from beatbook.operators.records import parse_records
+from beatbook.operators.records import CsvFormat, parse_records
 from beatbook.operators.versions import current_rows
 from beatbook.plans.ingest.current import gather_and_reduce, reduce_history
 from beatbook.plans.ingest.load import load_lines, read_loaded
@@ -156,6 +156,12 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, awkward_dir, plan):
     assert text.count("from_json(ArrayType(StringType") == 1
 
 
+def test_each_time_in_a_chosen_format_is_parsed_once(spark, awkward_dir, plan):
+    csv = CsvFormat("ID,", "MM/dd/yyyy HH:mm:ss")
+    code = plan(parse_records(read_export(spark, awkward_dir), csv=csv), "codegen")
+    assert code.count("CsvToStructsEvaluator") == 2
+
+
 def test_parsing_a_whole_record_stays_short_enough_for_the_jit(spark, awkward_dir, plan):
     for records in (
         parse_records(read_export(spark, awkward_dir)),
